@@ -1,0 +1,103 @@
+"""Repeated passes over training rows that are packed into arrays, one block per partition."""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from propensa.sources.workspace import checkpoint
+
+Arrays = Sequence[np.ndarray]
+
+_SCHEMA = "block int, arrays array<binary>, report binary"
+# A lost executor costs its blocks at most this many passes.
+_PASSES_PER_CHECKPOINT = 12
+# No task, and no final collect, adds up more reports than this.
+_FAN_IN = 32
+
+
+class BlockTable:
+    """Blocks of rows that each pass may update and that each report one vector to be summed.
+
+    The newest version is cached and every few passes it is checkpointed. Reports are added in
+    the order of their blocks, so the sum is the same on every run.
+    """
+
+    def __init__(self, rows: DataFrame, blocks: int, pack: Callable[[pa.Table], Arrays]) -> None:
+        """Gather the rows by their column ``block`` and let ``pack`` turn each into arrays."""
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if filled := [batch for batch in batches if batch.num_rows]:
+                table = pa.Table.from_batches(filled)
+                yield _block_row(table["block"][0].as_py(), pack(table), np.zeros(0))
+
+        packed = rows.repartitionById(blocks, "block").mapInArrow(gather, _SCHEMA)
+        self._table = checkpoint(packed)
+        self._blocks = blocks
+        self._passes = 0
+
+    def run(self, step: Callable[[int, Arrays], tuple[Arrays, np.ndarray]]) -> np.ndarray:
+        """Replace each block's arrays with those from ``step`` and return the summed reports."""
+
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    arrays = [_from_bytes(data) for data in row["arrays"]]
+                    yield _block_row(row["block"], *step(row["block"], arrays))
+
+        previous = self._table
+        self._table = previous.drop("report").mapInArrow(advance, previous.schema).persist()
+        try:
+            total = self._sum_reports()
+        finally:
+            previous.unpersist()
+
+        self._passes += 1
+        if self._passes % _PASSES_PER_CHECKPOINT == 0:
+            cached, self._table = self._table, checkpoint(self._table)
+            cached.unpersist()
+        return total
+
+    def close(self) -> None:
+        self._table.unpersist()
+
+    def _sum_reports(self) -> np.ndarray:
+        def add(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+            total = _add_reports(group.sort_by("block")["report"].to_pylist())
+            return pa.table({"block": [key[0]], "report": [_to_bytes(total)]})
+
+        reports, count = self._table.drop("arrays"), self._blocks
+        while count > _FAN_IN:
+            groups = reports.groupBy(F.expr(f"int(block div {_FAN_IN}) AS parent"))
+            reports, count = groups.applyInArrow(add, reports.schema), ceil(count / _FAN_IN)
+        return _add_reports([row.report for row in sorted(reports.collect())])
+
+
+def _add_reports(reports: Sequence[bytes]) -> np.ndarray:
+    return np.sum([_from_bytes(data) for data in reports], axis=0, dtype=np.float64)
+
+
+def _block_row(block: int, arrays: Arrays, report: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "block": pa.array([block], pa.int32()),
+            "arrays": pa.array([[_to_bytes(array) for array in arrays]], pa.list_(pa.binary())),
+            "report": pa.array([_to_bytes(report)], pa.binary()),
+        }
+    )
+
+
+def _to_bytes(array: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(data))

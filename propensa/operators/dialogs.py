@@ -30,8 +30,8 @@ def label_dialogs(dialogs: DataFrame, flags: DataFrame, how: str = "left") -> Da
     return lookup(with_label_month(dialogs), labels, LABEL_KEY, how)
 
 
-def dialog_features(dialogs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Per client id and cutoff: count, recency and, for scored dialogs, mean and highest scores."""
+def dialog_features(dialogs: DataFrame, roster: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Per listed client and cutoff: count, recency and any scores' mean and maximum."""
     scores = [score for score in DIALOG_SCORES if score in dialogs.columns]
     features = [
         *[f"avg({score}) AS {score}_mean" for score in scores],
@@ -39,9 +39,10 @@ def dialog_features(dialogs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         "count(*) AS dial_cnt",
         "max(event_time) AS dial_since_last",
     ]
-    return (
+    by_client = (
         expand_cutoffs(as_of(dialogs, cutoffs[-1]), "event_time", cutoffs)
         .groupBy("client_id", "cutoff")
         .agg(*map(F.expr, features))
         .withColumn("dial_since_last", days_since("dial_since_last"))
     )
+    return by_client.join(roster, "client_id").select("population", *by_client.columns)

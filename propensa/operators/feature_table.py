@@ -12,10 +12,10 @@ from propensa.functions.keys import in_holdout
 from propensa.functions.numeric import as_vector
 from propensa.operators.categories import cap, fit_top_lists
 from propensa.operators.dialogs import dialog_features
-from propensa.operators.geo import location_features
+from propensa.operators.geo import GEO_FEATURES, location_features
 from propensa.operators.label_features import label_history
 from propensa.operators.snapshots import attach_labels, tabular_snapshots
-from propensa.operators.transaction_features import transaction_features
+from propensa.operators.transaction_features import transaction_features, window_anchors
 from propensa.settings import Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.workspace import checkpoint
@@ -31,12 +31,12 @@ def feature_columns(table: DataFrame, prefix: str = "") -> list[str]:
 def point_in_time_features(extracts: Extracts, dialogs: DataFrame, settings: Settings) -> DataFrame:
     """All feature blocks for every client and cutoff with past flags; absent blocks are null."""
     cutoffs = settings.cutoffs
-    transactions = transaction_features(extracts.transactions, extracts.roster, settings)
+    anchors = window_anchors(extracts, settings)
     return (
         label_history(extracts.panel, cutoffs)
-        .join(dialog_features(dialogs, cutoffs), ["client_id", "cutoff"], "left")
+        .join(dialog_features(dialogs, extracts.roster, cutoffs), SNAPSHOT, "left")
         .join(location_features(extracts.pings, cutoffs), SNAPSHOT, "left")
-        .join(transactions, SNAPSHOT, "left")
+        .join(transaction_features(extracts.transactions, anchors, settings), SNAPSHOT, "left")
     )
 
 
@@ -79,3 +79,16 @@ def pack_blocks(table: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """Add ``<block>_values`` for each block: its features as one array, in order of name."""
     arrays = {f"{name}_values": as_vector(feature_columns(table, f"{name}_")) for name in blocks}
     return table.withColumns(arrays)
+
+
+def packed_features(table: DataFrame) -> DataFrame:
+    """A narrow view of the model-free table, with its two widest blocks as one array each."""
+    others = ["dial_cnt", "dial_since_last", *GEO_FEATURES, *TARGETS]
+    return pack_blocks(table, ["hist", "trx"]).select(*SNAPSHOT, "hist_values", "trx_values", *others)
+
+
+def packed_sample(sample: DataFrame) -> DataFrame:
+    """A narrow view of the stacked sample, with its three widest blocks as one array each."""
+    arrays = ["hist_values", "trx_values", "dial_values"]
+    others = [*GEO_FEATURES, "dt", *SEQUENCE_SCORES, *TARGETS]
+    return pack_blocks(sample, ["hist", "trx", "dial"]).select("id", *SNAPSHOT, *arrays, *others)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensa.columns import CLIENT, CODE_FIELDS, POPULATIONS, SNAPSHOT
+from propensa.columns import CLIENT, CODE_FIELDS, SNAPSHOT
 from propensa.functions.calendar import day_bit, days_since
 from propensa.operators.skew import split_busy, with_busy_rows
 from propensa.operators.snapshots import (
@@ -23,20 +24,22 @@ from propensa.operators.snapshots import (
     with_event_month,
 )
 from propensa.settings import Settings
+from propensa.sources.extracts import Extracts
 
 TYPE_STATISTICS = ("mean", "min", "sum", "max", "count", "sh")
 
 Anchors = dict[tuple[str, date], datetime]
 
 
-def window_anchors(transactions: DataFrame, roster: DataFrame, settings: Settings) -> Anchors:
+def window_anchors(extracts: Extracts, settings: Settings) -> Anchors:
     """Per population and cutoff, the time from which trailing windows are measured.
 
     By default this is the newest visible transaction of any listed client. It nearly always lies
     in the cutoff's last week, which a pushed-down filter reads cheaply; the whole log is searched
     only if some week turns out empty.
     """
-    slices = [(population, cutoff) for population in POPULATIONS for cutoff in settings.cutoffs]
+    transactions, roster = extracts.transactions, extracts.roster
+    slices = list(product(extracts.populations, settings.cutoffs))
     if settings.window_anchor == "cutoff":
         return {key: datetime.combine(key[1], time.min) for key in slices}
 
@@ -65,15 +68,12 @@ def _newest_by_month(transactions: DataFrame, roster: DataFrame) -> Anchors:
     return {(population, month): moment for population, month, moment in by_month.collect()}
 
 
-def transaction_features(
-    transactions: DataFrame, roster: DataFrame, settings: Settings
-) -> DataFrame:
+def transaction_features(transactions: DataFrame, anchors: Anchors, settings: Settings) -> DataFrame:
     """Volume, recency, trailing activity and amounts by type, per client and cutoff.
 
-    ``roster`` lists the clients whose transactions can anchor the trailing windows. A count is
-    null where there is nothing to count; a type with rows but no amounts has sum and count 0.
+    A count is null where there is nothing to count, but a type with rows and no amounts has sum
+    and count 0.
     """
-    anchors = window_anchors(transactions, roster, settings)
     partials = _partial_aggregates(as_of(transactions, settings.last_cutoff), anchors, settings)
     cases = "".join(
         f" WHEN cutoff = '{cutoff}' AND population = '{population}' THEN TIMESTAMP_NTZ '{moment}'"

@@ -7,18 +7,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.columns import SNAPSHOT, TARGETS
+from propensa.columns import SNAPSHOT
 from propensa.functions.flags import label_vector
 from propensa.functions.numeric import as_vector
 from propensa.operators.backfill import monthly_backfill
-from propensa.operators.feature_table import feature_columns, model_free_table, pack_blocks
-from propensa.operators.geo import GEO_FEATURES, location_features
+from propensa.operators.feature_table import feature_columns, model_free_table, packed_features
+from propensa.operators.geo import location_features
 from propensa.operators.label_features import label_history
 from propensa.operators.snapshots import known_clients
 from propensa.operators.transaction_features import (
     TYPE_STATISTICS,
     code_diversity,
     transaction_features,
+    window_anchors,
 )
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
@@ -34,16 +35,16 @@ def label_history_features(spark: SparkSession, input_dir: str, settings: Settin
 def transaction_activity_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each client's transaction count, active days, recency, trailing activity and mean amount."""
     extracts = Extracts(spark, input_dir)
+    anchors = window_anchors(extracts, settings)
     without_types = replace(settings, event_types=())
-    features = transaction_features(extracts.transactions, extracts.roster, without_types)
+    features = transaction_features(extracts.transactions, anchors, without_types)
     return known_clients(features, extracts.roster)
 
 
 def transaction_type_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Six amount statistics per client, each as an array with one element per listed type."""
     extracts = Extracts(spark, input_dir)
-    without_windows = replace(settings, windows=(), window_anchor="cutoff")
-    features = transaction_features(extracts.transactions, extracts.roster, without_windows)
+    features = transaction_features(extracts.transactions, {}, replace(settings, windows=()))
     arrays = [
         F.array(*[f"trx_{kind}_{name}" for kind in settings.event_types]).alias(f"trx_type_{name}")
         for name in TYPE_STATISTICS
@@ -75,13 +76,6 @@ def client_feature_table(spark: SparkSession, input_dir: str, output_dir: str |
     return packed_features(store(table, f"{output_folder(spark, output_dir)}/client_features"))
 
 
-def packed_features(table: DataFrame) -> DataFrame:
-    """A narrow view of the feature table, with its two widest blocks as one array each."""
-    return pack_blocks(table, ["hist", "trx"]).select(
-        *SNAPSHOT, "hist_values", "trx_values", "dial_cnt", "dial_since_last", *GEO_FEATURES, *TARGETS
-    )
-
-
 def model_input_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the feature table as numeric vectors for any learner, and the name of each position."""
     folder = output_folder(spark, output_dir)

@@ -20,8 +20,8 @@ class Boosting:
     depth: int
     rate: float
     seed: int = 1
-    l2: float = 10.0
-    feature_share: float = 0.15
+    l2: float = 20.0
+    feature_share: float = 0.25
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 1 <= self.depth <= 8:
@@ -32,9 +32,11 @@ class Boosting:
 
 @dataclass(frozen=True)
 class SequenceTraining:
-    """The shape and training schedule of the sequence model."""
+    """The sequence model: its training rounds, optimiser steps per round and summary length."""
 
     rounds: int = 5
+    steps: int = 8
+    summary_size: int = 32
     seed: int = 1
 
 
@@ -67,7 +69,7 @@ class Settings:
         Boosting(trees=700, depth=2, rate=0.03),
         Boosting(trees=400, depth=2, rate=0.03),
     )
-    deep_model: Boosting = Boosting(trees=1000, depth=6, rate=0.03)
+    deep_model: Boosting = Boosting(trees=1000, depth=6, rate=0.03, feature_share=0.1)
 
     def __post_init__(self) -> None:
         if not self.cutoffs or list(self.cutoffs) != sorted(set(self.cutoffs)):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, POPULATIONS
 from propensa.functions.calendar import through_day
 from propensa.functions.numeric import nan_to_null
+from propensa.sources.files import describe
 from propensa.sources.schemas import RAW, read_checked
 
 
@@ -38,6 +39,11 @@ class Extracts:
     def path(self, kind: str, population: str) -> str:
         return f"{self.folder}/{kind}_{population}.parquet"
 
+    def fingerprint(self, *kinds: str) -> str:
+        """A text that changes when one of these tables is delivered anew."""
+        paths = [self.path(kind, population) for kind in kinds for population in self.populations]
+        return "\n".join(describe(self.spark, path) for path in paths)
+
     def raw(self, kind: str) -> DataFrame:
         """The rows of one kind as delivered, with their table's suffix as ``population``."""
         if kind not in self._opened:
