@@ -41,6 +41,13 @@ def log_loss(log_odds: Column, label: Column) -> Column:
     return F.greatest(log_odds, F.lit(0.0)) - log_odds * label + F.log1p(F.exp(-F.abs(log_odds)))
 
 
+def round_half_up(column: str, decimals: int) -> Column:
+    """Rounding in double arithmetic; Spark's ``round`` takes each value through a decimal text."""
+    scaled = f"(`{column}` * 1e{decimals})"
+    halfway = f"abs({scaled} - rint({scaled})) = 0.5D"
+    return F.expr(f"if({halfway}, {scaled} + sign({scaled}) / 2, rint({scaled})) / 1e{decimals}")
+
+
 def as_vector(columns: Sequence[str]) -> Column:
     """Numeric columns as one array of doubles, with nulls kept as elements."""
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")

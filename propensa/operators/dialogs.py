@@ -24,14 +24,28 @@ def with_label_month(events: DataFrame) -> DataFrame:
     return events.withColumn("label_mon", next_month_end("event_time"))
 
 
+def with_population(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """Keep the rows of listed clients, under the population that lists them."""
+    return lookup(rows.drop("population"), roster, ["client_id"])
+
+
 def label_dialogs(dialogs: DataFrame, flags: DataFrame, how: str = "left") -> DataFrame:
-    """Give each dialog its client's flags of the following month; 'inner' drops those without."""
-    labels = flags.withColumnRenamed("mon", "label_mon").select(*LABEL_KEY, *TARGETS).distinct()
-    return lookup(with_label_month(dialogs), labels, LABEL_KEY, how)
+    """Give each dialog its client's flags of the following month; 'inner' drops those without.
+
+    Most months of most clients have no dialog, so the flags are first cut down to those asked for.
+    """
+    dialogs = with_label_month(dialogs)
+    labels = (
+        flags.withColumnRenamed("mon", "label_mon")
+        .groupBy(LABEL_KEY)
+        .agg(*[F.expr(f"max({flag}) AS {flag}") for flag in TARGETS])
+        .join(dialogs.select(LABEL_KEY).distinct(), LABEL_KEY, "left_semi")
+    )
+    return lookup(dialogs, labels, LABEL_KEY, how)
 
 
-def dialog_features(dialogs: DataFrame, roster: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Per listed client and cutoff: count, recency and any scores' mean and maximum."""
+def dialog_features(dialogs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Per client id and cutoff: count, recency and the mean and maximum of any scores."""
     scores = [score for score in DIALOG_SCORES if score in dialogs.columns]
     features = [
         *[f"avg({score}) AS {score}_mean" for score in scores],
@@ -39,10 +53,9 @@ def dialog_features(dialogs: DataFrame, roster: DataFrame, cutoffs: Sequence[dat
         "count(*) AS dial_cnt",
         "max(event_time) AS dial_since_last",
     ]
-    by_client = (
+    return (
         expand_cutoffs(as_of(dialogs, cutoffs[-1]), "event_time", cutoffs)
         .groupBy("client_id", "cutoff")
         .agg(*map(F.expr, features))
         .withColumn("dial_since_last", days_since("dial_since_last"))
     )
-    return by_client.join(roster, "client_id").select("population", *by_client.columns)

@@ -34,7 +34,7 @@ def point_in_time_features(extracts: Extracts, dialogs: DataFrame, settings: Set
     anchors = window_anchors(extracts, settings)
     return (
         label_history(extracts.panel, cutoffs)
-        .join(dialog_features(dialogs, extracts.roster, cutoffs), SNAPSHOT, "left")
+        .join(dialog_features(dialogs, cutoffs), ["client_id", "cutoff"], "left")
         .join(location_features(extracts.pings, cutoffs), SNAPSHOT, "left")
         .join(transaction_features(extracts.transactions, anchors, settings), SNAPSHOT, "left")
     )
@@ -66,7 +66,7 @@ def stacked_sample(
     sampled = extracts.only(F.expr("population = 'test'") | in_holdout(settings.holdout))
     sequence_scores = sum_rounds(round_scores, settings.sequence_model.rounds)
     sample = checkpoint(
-        tabular_snapshots(sampled.flags, settings)
+        tabular_snapshots(sampled.panel, settings)
         .join(sequence_scores.select("id", *SEQUENCE_SCORES), "id", "left")
         .join(point_in_time_features(sampled, dialog_scores, settings), SNAPSHOT)
         .withColumn("dt", F.month("cutoff"))

@@ -33,7 +33,7 @@ def label_history(panel: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         f"{' + '.join(f'max({flag})' for flag in TARGETS)} AS hist_target_nunique",
     ]
     return (
-        expand_cutoffs(panel.repartition(*CLIENT), "mon", cutoffs)
+        expand_cutoffs(panel, "mon", cutoffs)
         .withColumns({"target_any": any_flag(), "age": months_since("mon")})
         .groupBy(SNAPSHOT)
         .agg(*map(F.expr, features))

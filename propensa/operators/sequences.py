@@ -40,9 +40,10 @@ def collect_newest(
     event = F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
     return (
         ordinary.unionByName(busy)
+        .select(*keys, "busy_rows", event.alias("event"))
         .repartition(*keys)
         .groupBy(*keys)
-        .agg(newest_in_order(F.collect_list(event), limit).alias("events"), *extras)
+        .agg(newest_in_order(F.collect_list("event"), limit).alias("events"), *extras)
     )
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,23 +69,35 @@ def months_at_cutoffs(partials: DataFrame, cutoffs: Sequence[date]) -> DataFrame
     return expand_cutoffs(gathered, "event_month", cutoffs)
 
 
-def event_counts(events: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Per client and cutoff, the ``event_count`` and ``last_time`` of the events it can see."""
-    per_cutoff = ", ".join(
-        f"struct(DATE '{cutoff}' AS cutoff, count_if(day <= '{cutoff}') AS event_count,"
-        f" max(event_time) FILTER (WHERE day <= '{cutoff}') AS last_time)"
-        for cutoff in cutoffs
-    )
+def aggregate_at_cutoffs(
+    events: DataFrame, aggregates: Mapping[str, str], cutoffs: Sequence[date]
+) -> DataFrame:
+    """Named SQL aggregates per client and each cutoff at which it has events; also for streams.
+
+    ``{visible}`` after an aggregate call restricts it to the events that the cutoff can see. All
+    cutoffs are computed side by side in one row per client, so no event is repeated.
+    """
+    structs = []
+    for cutoff in cutoffs:
+        visible = f"FILTER (WHERE event_time < TIMESTAMP_NTZ '{cutoff + timedelta(days=1)}')"
+        fields = [f"{text.format(visible=visible)} AS {name}" for name, text in aggregates.items()]
+        structs.append(f"struct(DATE '{cutoff}' AS cutoff, {', '.join(fields)})")
     return (
         as_of(events, cutoffs[-1])
-        .withColumn("day", event_date())
         .groupBy(CLIENT)
-        .agg(F.expr(f"array({per_cutoff}) AS cutoffs"))
-        .select(*CLIENT, F.inline("cutoffs"))
-        .where("event_count > 0")
+        .agg(F.expr("min(event_time) AS first"), F.expr(f"array({', '.join(structs)}) AS cutoffs"))
+        .select(*CLIENT, "first", F.inline("cutoffs"))
+        .where("to_date(first) <= cutoff")
+        .drop("first")
     )
 
 
+def event_counts(events: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Per client and cutoff, the ``event_count`` and ``last_time`` of the events it can see."""
+    aggregates = {"event_count": "count(*) {visible}", "last_time": "max(event_time) {visible}"}
+    return aggregate_at_cutoffs(events, aggregates, cutoffs)
+
+
 def next_month_labels(panel: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """The flags of the month after each cutoff, keyed by that cutoff."""
     labels = panel.withColumn("cutoff", previous_month_end("mon"))
@@ -110,17 +122,14 @@ def snapshot_groups(settings: Settings) -> list[tuple[str, date, bool]]:
     ]
 
 
-def snapshot_candidates(flags: DataFrame, settings: Settings) -> DataFrame:
-    """The members of :func:`snapshot_groups`, with their labels and whether they have past flags.
-
-    Only minima and maxima are taken, so resent flag rows need not be removed first.
-    """
+def snapshot_candidates(panel: DataFrame, settings: Settings) -> DataFrame:
+    """The members of :func:`snapshot_groups`, with labels and whether they have past flags."""
     groups = ", ".join(
         f"('{population}', DATE '{cutoff}', {labelled})"
         for population, cutoff, labelled in snapshot_groups(settings)
     )
     return (
-        with_cutoffs(flags, settings.cutoffs)
+        with_cutoffs(panel, settings.cutoffs)
         .withColumn("label_mon", next_month_end("cutoff"))
         .groupBy(SNAPSHOT)
         .agg(
@@ -134,9 +143,9 @@ def snapshot_candidates(flags: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def tabular_snapshots(flags: DataFrame, settings: Settings) -> DataFrame:
+def tabular_snapshots(panel: DataFrame, settings: Settings) -> DataFrame:
     """The snapshots of the final models, which learn from holdout clients only."""
-    candidates = snapshot_candidates(flags, settings).where("has_history")
+    candidates = snapshot_candidates(panel, settings).where("has_history")
     return (
         candidates.withColumn("fold", F.when(F.col("labelled"), client_fold(settings.holdout)))
         .where("NOT labelled OR fold IS NOT NULL")
@@ -149,10 +158,10 @@ def sequence_split(labelled: Column, holdout: Sequence[str]) -> Column:
     return F.when(~labelled, "test").when(in_holdout(holdout, "id"), "val").otherwise("train")
 
 
-def sequence_snapshots(flags: DataFrame, transactions: DataFrame, settings: Settings) -> DataFrame:
+def sequence_snapshots(panel: DataFrame, transactions: DataFrame, settings: Settings) -> DataFrame:
     """The snapshots of the sequence model: all candidates that have a transaction to show."""
     return (
-        snapshot_candidates(flags, settings)
+        snapshot_candidates(panel, settings)
         .join(event_counts(transactions, settings.cutoffs), SNAPSHOT)
         .withColumn("id", snapshot_id())
         .select(

@@ -17,6 +17,7 @@ from propensa.columns import CLIENT, CODE_FIELDS, SNAPSHOT
 from propensa.functions.calendar import day_bit, days_since
 from propensa.operators.skew import split_busy, with_busy_rows
 from propensa.operators.snapshots import (
+    aggregate_at_cutoffs,
     as_of,
     expand_cutoffs,
     known_clients,
@@ -145,22 +146,24 @@ def _type_features(kind: int) -> list[str]:
 def code_diversity(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Per client and cutoff, the exact number of different values of each transaction code.
 
-    An ordinary client's rows are shuffled once, before they are turned into one row per code. A
-    busy client's rows stay where they are, and only its distinct values are shuffled.
+    An ordinary client's rows are shuffled once and their values gathered in sets. A busy client's
+    rows stay where they are, and only its distinct values are shuffled, spread over all tasks.
     """
     ordinary, busy = split_busy(with_busy_rows(as_of(transactions, cutoffs[-1]), CLIENT))
-    gathered = _count_values(ordinary.repartition(*CLIENT), cutoffs)
-    return gathered.unionByName(_count_values(busy, cutoffs))
-
+    set_sizes = {
+        f"trx_{field}_nunique": f"bigint(size(collect_set({field}) {{visible}}))"
+        for field in CODE_FIELDS
+    }
+    gathered = aggregate_at_cutoffs(ordinary.repartition(*CLIENT), set_sizes, cutoffs)
 
-def _count_values(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     first_uses = (
-        transactions.select(*CLIENT, "event_time", F.posexplode(F.array(*CODE_FIELDS)))
+        busy.select(*CLIENT, "event_time", F.posexplode(F.array(*CODE_FIELDS)))
         .groupBy(*CLIENT, "pos", "col")
         .agg(F.expr("min(event_time) AS first_use"))
     )
     counts = [
-        F.expr(f"count(col) FILTER (WHERE pos = {position}) AS trx_{field}_nunique")
-        for position, field in enumerate(CODE_FIELDS)
+        F.expr(f"count(col) FILTER (WHERE pos = {position}) AS {name}")
+        for position, name in enumerate(set_sizes)
     ]
-    return expand_cutoffs(first_uses, "first_use", cutoffs).groupBy(SNAPSHOT).agg(*counts)
+    spread = expand_cutoffs(first_uses, "first_use", cutoffs).groupBy(SNAPSHOT).agg(*counts)
+    return gathered.unionByName(spread)

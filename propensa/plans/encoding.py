@@ -14,7 +14,6 @@ from propensa.operators.event_sample import (
     fit_event_encoder,
     snapshot_events,
     snapshot_transactions,
-    snapshots_by_client,
 )
 from propensa.operators.geo import first_cells, modal_cells, with_capped_cell
 from propensa.operators.quantiles import bin_table, exact_edges
@@ -75,9 +74,7 @@ def monthly_modal_cell(spark: SparkSession, input_dir: str, settings: Settings =
 
 def quantile_bins(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact equal-frequency bins of amount and age over all snapshots, with their row counts."""
-    extracts = Extracts(spark, input_dir)
-    clients = snapshots_by_client(extracts.flags, settings)
-    events = snapshot_transactions(extracts.transactions, clients, settings)
+    events = snapshot_transactions(Extracts(spark, input_dir), settings)
     counts = checkpoint(value_counts(events, BINNED_FIELDS))
     return bin_table(counts, exact_edges(counts, settings.quantiles))
 

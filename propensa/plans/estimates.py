@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from propensa.columns import BINNED_FIELDS, CAPPED_FIELDS, CLIENT, CODE_FIELDS, POPULATIONS
-from propensa.operators.event_sample import snapshot_transactions, snapshots_by_client
+from propensa.operators.event_sample import snapshot_transactions
 from propensa.operators.sketches import (
     estimated_edges,
     estimated_top_values,
@@ -21,9 +21,7 @@ from propensa.sources.extracts import Extracts
 
 def approx_quantile_edges(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Equal-frequency edges of amount and age, each within 0.1% of the rows of its true rank."""
-    extracts = Extracts(spark, input_dir)
-    clients = snapshots_by_client(extracts.flags, settings)
-    events = snapshot_transactions(extracts.transactions, clients, settings)
+    events = snapshot_transactions(Extracts(spark, input_dir), settings)
     return estimated_edges(events, BINNED_FIELDS, settings.quantiles)
 
 

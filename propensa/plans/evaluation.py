@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propensa.columns import PRODUCTS, SNAPSHOT, TARGETS
 from propensa.functions.flags import has_labels
-from propensa.functions.numeric import as_vector
+from propensa.functions.numeric import as_vector, round_half_up
 from propensa.operators.auc import (
     by_target,
     fold_auc_table,
@@ -26,7 +26,7 @@ from propensa.sources.extracts import Extracts
 def baseline_fold_auc(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """AUC by client fold and product when a flag's past rate is its prediction."""
     extracts = Extracts(spark, input_dir)
-    labelled = tabular_snapshots(extracts.flags, settings).where("labelled")
+    labelled = tabular_snapshots(extracts.panel, settings).where("labelled")
     scored = labelled.join(label_history(extracts.panel, settings.cutoffs), SNAPSHOT)
     return fold_auc_table(by_target(scored, ["fold"], score=PAST_RATES, label=TARGETS), settings.folds)
 
@@ -46,7 +46,7 @@ def feature_auc_screen(spark: SparkSession, input_dir: str, settings: Settings =
     table = model_free_table(Extracts(spark, input_dir), settings).where(has_labels())
     names = feature_columns(table.drop("geo_top"))
     values = table.select(*TARGETS, F.posexplode(as_vector(names)))
-    aucs = roc_auc_per_target(values.withColumn("score", F.round("col", 6)), ["pos"])
+    aucs = roc_auc_per_target(values.withColumn("score", round_half_up("col", 6)), ["pos"])
     cells = [(pos, name, product) for pos, name in enumerate(names) for product in PRODUCTS]
     screen = on_grid(aucs, cells, "pos int, feature string, target int")
     return screen.select("feature", "target", "positives", "negatives", "auc")

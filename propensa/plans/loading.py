@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from propensa.columns import CLIENT, CODE_FIELDS
 from propensa.functions.calendar import event_date, previous_month_end
 from propensa.functions.flags import any_flag, label_vector, pack_bits
+from propensa.operators.dialogs import with_population
 from propensa.operators.geo import daily_cell_counts
 from propensa.operators.quality import table_profiles
-from propensa.operators.skew import lookup
-from propensa.operators.snapshots import known_events
+from propensa.operators.snapshots import known_clients, known_events
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import store
 from propensa.sources.validation import check_embeddings, check_flags
@@ -48,7 +48,7 @@ def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Check the embeddings and store the dialogs of listed clients under the client's population."""
     extracts = Extracts(spark, input_dir)
     check_embeddings(extracts.dialogs)
-    dialogs = lookup(extracts.dialogs.drop("population"), extracts.roster, ["client_id"]).select(
+    dialogs = with_population(extracts.dialogs, extracts.roster).select(
         *CLIENT, "event_time", event_date().alias("event_date"), "embedding"
     )
     return store(dialogs, f"{output_folder(spark, output_dir)}/dialogs")
@@ -57,7 +57,7 @@ def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def geo_daily_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the pings of listed clients as counts per client, day and coarse cell."""
     extracts = Extracts(spark, input_dir)
-    daily = known_events(daily_cell_counts(extracts.pings), extracts.roster)
+    daily = known_clients(daily_cell_counts(extracts.pings), extracts.roster)
     return store(daily, f"{output_folder(spark, output_dir)}/geo_daily")
 
 

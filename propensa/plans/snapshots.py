@@ -51,20 +51,20 @@ def client_folds(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
 
 def tabular_spine(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshots that the final models learn from or score, with their labels and folds."""
-    return tabular_snapshots(Extracts(spark, input_dir).flags, settings)
+    return tabular_snapshots(Extracts(spark, input_dir).panel, settings)
 
 
 def sequence_spine(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sequence model's snapshots with split, labels and length before and after the cut."""
     extracts = Extracts(spark, input_dir)
-    return sequence_snapshots(extracts.flags, extracts.transactions, settings).drop("labelled")
+    return sequence_snapshots(extracts.panel, extracts.transactions, settings).drop("labelled")
 
 
 def snapshot_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of clients in each snapshot group of the tabular and the sequence sample."""
     extracts = Extracts(spark, input_dir)
-    tabular = tabular_snapshots(extracts.flags, settings)
-    sequence = sequence_snapshots(extracts.flags, extracts.transactions, settings)
+    tabular = tabular_snapshots(extracts.panel, settings)
+    sequence = sequence_snapshots(extracts.panel, extracts.transactions, settings)
     return (
         group_sizes(tabular, settings)
         .selectExpr("'tabular' AS sample", "*")

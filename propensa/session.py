@@ -11,6 +11,12 @@ RECOMMENDED_CONF = {
     # Joins of raw events count on adaptive execution to split the partition of a busy client.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Feature blocks leave their shuffle partitioned by client and can be joined as they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Stream state grows with the clients, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Training checkpoints its state again and again; superseded copies can go.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.

@@ -9,7 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.columns import CLIENT, POPULATIONS
+from propensa.columns import CLIENT, POPULATIONS, TARGETS
 from propensa.functions.calendar import through_day
 from propensa.functions.numeric import nan_to_null
 from propensa.sources.files import describe
@@ -68,8 +68,13 @@ class Extracts:
 
     @cached_property
     def panel(self) -> DataFrame:
-        """One row of flags per client and month."""
-        return self.flags.distinct()
+        """One row of flags per client and month.
+
+        Resent rows collapse before the only shuffle, which is by client, so later work per client
+        needs no other. A client's set is as long as the calendar at most.
+        """
+        months = F.collect_set(F.struct("mon", *TARGETS)).alias("months")
+        return self.flags.groupBy(CLIENT).agg(months).select(*CLIENT, F.inline("months"))
 
     @cached_property
     def roster(self) -> DataFrame:

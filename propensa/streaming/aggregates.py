@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, SNAPSHOT, TARGETS
 from propensa.functions.calendar import days_since
 from propensa.operators.geo import CLIENT_MONTH, daily_cell_counts, first_cells
-from propensa.operators.snapshots import expand_cutoffs, known_clients
+from propensa.operators.snapshots import aggregate_at_cutoffs, known_clients
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.workspace import output_folder
@@ -32,16 +32,15 @@ def stream_geo_daily_counts(spark: SparkSession, input_dir: str, output_dir: str
 
 def stream_transaction_activity(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each cutoff's transaction count, active days, recency and mean amount current."""
-    activity = (
-        expand_cutoffs(Arrivals(spark, input_dir).transactions, "event_time", settings.cutoffs)
-        .groupBy(SNAPSHOT)
-        .agg(
-            F.expr("count(*) AS trx_cnt"),
-            F.expr("bigint(size(collect_set(to_date(event_time)))) AS trx_nunique_dt"),
-            days_since(F.max("event_time")).alias("trx_since_last"),
-            F.expr("avg(amount) AS trx_amount_mean"),
-        )
-    )
+    aggregates = {
+        "trx_cnt": "count(*) {visible}",
+        "trx_nunique_dt": "bigint(size(collect_set(to_date(event_time)) {visible}))",
+        "trx_since_last": "max(event_time) {visible}",
+        "trx_amount_mean": "avg(amount) {visible}",
+    }
+    arriving = Arrivals(spark, input_dir).transactions
+    activity = aggregate_at_cutoffs(arriving, aggregates, settings.cutoffs)
+    activity = activity.withColumn("trx_since_last", days_since("trx_since_last"))
     path = f"{output_folder(spark, output_dir)}/current_activity"
     return keep_current(spark, activity, path, SNAPSHOT, _listed_only(spark, input_dir))
 
