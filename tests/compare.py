@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from propensa.columns import POPULATIONS
+from propensa.columns import POPULATIONS, TARGETS
 from propensa.sources.schemas import RAW
 
 
@@ -42,6 +47,28 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert ours.equals(theirs), name
 
 
+def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float | None:
+    """ROC AUC by its definition: every positive is compared with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    positives, negatives = scores[labels == 1, None], scores[labels == 0]
+    if not len(positives) or not len(negatives):
+        return None
+    return float(np.mean((positives > negatives) + (positives == negatives) / 2))
+
+
+def mean_auc(rows: pd.DataFrame, scores: Sequence[str]) -> float:
+    """The mean over the products of each score's AUC against its flag."""
+    return float(np.mean([pairwise_auc(rows[flag], rows[name]) for flag, name in zip(TARGETS, scores)]))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        frame.explain()
+    return printed.getvalue()
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
