@@ -23,7 +23,9 @@ def feature_store(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/monthly_features", SNAPSHOT)
 
 
-def refresh_month(spark: SparkSession, input_dir: str, output_dir: str, month: date, settings: Settings = DEFAULTS) -> DataFrame:
+def refresh_month(
+    spark: SparkSession, input_dir: str, output_dir: str, month: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the snapshots of one month-end and give the previous month's snapshots their labels.
 
     Only rows dated through that day are read. Both changes become visible at once, so a refresh
@@ -48,7 +50,12 @@ def refresh_month(spark: SparkSession, input_dir: str, output_dir: str, month: d
     return table.read()
 
 
-def monthly_feature_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_feature_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Refresh the stored feature table as of each cutoff in turn, and return its rows packed."""
     folder = output_folder(spark, output_dir)
     for cutoff in settings.cutoffs:

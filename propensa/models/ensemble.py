@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,11 @@ from propensa.sources.files import is_finished, mark_finished, read_text, write_
 from propensa.sources.schemas import InvalidInput
 from propensa.sources.tables import small_table
 
-_SAVED_SCHEMA = "place int, name string, base double, depth int, splits array<int>, leaves array<float>"
+_SAVED_SCHEMA = (
+    "place int, name string, base double, depth int, splits array<int>, leaves array<float>"
+)
 _FEATURES_FILE = "_features.json"
+_NOTES_FILE = "_notes.txt"
 
 
 class Booster(NamedTuple):
@@ -57,16 +59,21 @@ class Ensemble:
         scored = rows.withColumn("log_odds", score(self.bins.vector()))
         return scored.select("*", "log_odds.*").drop("log_odds")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write a Parquet table with one row per booster, and the features beside it as JSON."""
+    def save(self, spark: SparkSession, folder: str, notes: str = "") -> None:
+        """Write a Parquet table with one row per booster, with the features and any notes."""
         rows = [
             (place, name, base, splits.shape[1], splits.ravel(), values.ravel())
             for place, (name, (base, (splits, values))) in enumerate(self.boosters.items())
         ]
         small_table(spark, rows, _SAVED_SCHEMA).write.mode("overwrite").parquet(folder)
         write_text(spark, f"{folder}/{_FEATURES_FILE}", json.dumps(asdict(self.bins)))
+        write_text(spark, f"{folder}/{_NOTES_FILE}", notes)
         mark_finished(spark, folder)
 
+    @staticmethod
+    def notes(spark: SparkSession, folder: str) -> str:
+        return read_text(spark, f"{folder}/{_NOTES_FILE}")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
         if not is_finished(spark, folder):

@@ -73,7 +73,8 @@ def propose_splits(
     options = np.arange(count * width, dtype=np.int32).reshape(count, width, 1)
     for level in range(depth):
         features = candidates[:, level]
-        cells = (bins[features].astype(np.int32) << level | leaves[:, None]) * options.size + options
+        bin_and_node = bins[features].astype(np.int32) << level | leaves[:, None]
+        cells = bin_and_node * options.size + options
         histogram = np.zeros((BINS, 2**level, count, width), np.complex64)
         np.add.at(histogram.ravel(), cells.ravel(), repeated)
 

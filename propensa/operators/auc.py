@@ -55,26 +55,24 @@ def roc_auc_per_target(
     groups = _join_runs(buckets, by, "bucket", labels)
     results = ", ".join(
         f"struct({number} AS {position}, {name} AS positives, rows - {name} AS negatives,"
-        f" try_divide({name}_ranks - {name} * ({name} / 2), double({name}) * (rows - {name})) AS auc)"
+        f" try_divide({name}_ranks - {name} * ({name} / 2),"
+        f" double({name}) * (rows - {name})) AS auc)"
         for number, name in enumerate(labels, start=1)
     )
     return groups.selectExpr(*by, f"inline(array({results}))")
 
 
-def _join_runs(runs: DataFrame, keys: Sequence[str], order: str, labels: Sequence[str]) -> DataFrame:
+def _join_runs(
+    runs: DataFrame, keys: Sequence[str], order: str, labels: Sequence[str]
+) -> DataFrame:
     """Chain runs of ascending scores into one run per key; ranks grow by the rows before them."""
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        runs.withColumn("rows_through", F.sum("rows").over(so_far))
-        .groupBy(*keys)
-        .agg(
-            *[F.expr(f"sum({name}) AS {name}") for name in ("rows", *labels)],
-            *[
-                F.expr(f"sum({name}_ranks + double({name}) * (rows_through - rows)) AS {name}_ranks")
-                for name in labels
-            ],
-        )
-    )
+    totals = [f"sum({name}) AS {name}" for name in ("rows", *labels)] + [
+        f"sum({name}_ranks + double({name}) * (rows_through - rows)) AS {name}_ranks"
+        for name in labels
+    ]
+    placed = runs.withColumn("rows_through", F.sum("rows").over(so_far))
+    return placed.groupBy(*keys).agg(*map(F.expr, totals))
 
 
 def on_grid(aucs: DataFrame, cells: Sequence[Sequence], ddl: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.columns import OTHER_TOP_CELL, ROUND_SCORES, SEQUENCE_SCORES, SNAPSHOT, TARGETS
@@ -63,7 +64,8 @@ def stacked_sample(
     Train clients outside the holdout taught the base models, so they are left out from the start,
     also when the trailing windows are anchored. ``geo_top`` becomes a category.
     """
-    sampled = extracts.only(F.expr("population = 'test'") | in_holdout(settings.holdout))
+    in_sample = F.expr("population = 'test'") | in_holdout(settings.holdout)
+    sampled = replace(extracts, clients=in_sample)
     sequence_scores = sum_rounds(round_scores, settings.sequence_model.rounds)
     sample = checkpoint(
         tabular_snapshots(sampled.panel, settings)
@@ -75,20 +77,19 @@ def stacked_sample(
     return sample.withColumn("geo_top", cap("geo_top", common, OTHER_TOP_CELL).cast("string"))
 
 
-def pack_blocks(table: DataFrame, blocks: Sequence[str]) -> DataFrame:
-    """Add ``<block>_values`` for each block: its features as one array, in order of name."""
-    arrays = {f"{name}_values": as_vector(feature_columns(table, f"{name}_")) for name in blocks}
-    return table.withColumns(arrays)
-
-
 def packed_features(table: DataFrame) -> DataFrame:
     """A narrow view of the model-free table, with its two widest blocks as one array each."""
-    others = ["dial_cnt", "dial_since_last", *GEO_FEATURES, *TARGETS]
-    return pack_blocks(table, ["hist", "trx"]).select(*SNAPSHOT, "hist_values", "trx_values", *others)
+    arrays = _block_arrays(table, ["hist", "trx"])
+    return table.select(*SNAPSHOT, *arrays, "dial_cnt", "dial_since_last", *GEO_FEATURES, *TARGETS)
 
 
 def packed_sample(sample: DataFrame) -> DataFrame:
     """A narrow view of the stacked sample, with its three widest blocks as one array each."""
-    arrays = ["hist_values", "trx_values", "dial_values"]
-    others = [*GEO_FEATURES, "dt", *SEQUENCE_SCORES, *TARGETS]
-    return pack_blocks(sample, ["hist", "trx", "dial"]).select("id", *SNAPSHOT, *arrays, *others)
+    arrays = _block_arrays(sample, ["hist", "trx", "dial"])
+    return sample.select("id", *SNAPSHOT, *arrays, *GEO_FEATURES, "dt", *SEQUENCE_SCORES, *TARGETS)
+
+
+def _block_arrays(table: DataFrame, blocks: Sequence[str]) -> list[Column]:
+    return [
+        as_vector(feature_columns(table, f"{block}_")).alias(f"{block}_values") for block in blocks
+    ]

@@ -76,7 +76,8 @@ def coverage_by_source(extracts: Extracts, cutoffs: Sequence[date]) -> DataFrame
     clients = extracts.flags.groupBy(CLIENT).agg(F.expr("min(mon) AS first_mon"))
     for name, (events, keys) in sources.items():
         first_day = F.expr(f"to_date(min(event_time)) AS first_{name}")
-        clients = clients.join(as_of(events, cutoffs[-1]).groupBy(keys).agg(first_day), keys, "left")
+        first_days = as_of(events, cutoffs[-1]).groupBy(keys).agg(first_day)
+        clients = clients.join(first_days, keys, "left")
 
     present = [F.expr(f"(first_{name} <= cutoff) IS TRUE AS has_{name}") for name in sources]
     everyone = F.sum("client_count").over(Window.partitionBy("population", "cutoff"))

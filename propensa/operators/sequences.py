@@ -99,10 +99,12 @@ def _busy_pairs(events: DataFrame) -> DataFrame:
     )
     within_slices = _with_previous(runs, [*CLIENT, "slice"])
 
-    row = "struct(event_time, event_type)"
-    ends = runs.groupBy(*CLIENT, "slice").agg(F.expr(f"min({row}) AS a"), F.expr(f"max({row}) AS z"))
-    before = F.lag("z").over(Window.partitionBy(CLIENT).orderBy("slice"))
-    across_cuts = ends.select(*CLIENT, "a.*", before.alias("previous"))
+    ends = runs.groupBy(*CLIENT, "slice").agg(
+        F.expr("min(struct(event_time, event_type)) AS head"),
+        F.expr("max(struct(event_time, event_type)) AS tail"),
+    )
+    before = F.lag("tail").over(Window.partitionBy(CLIENT).orderBy("slice"))
+    across_cuts = ends.select(*CLIENT, "head.*", before.alias("previous"))
     return among_copies.unionByName(_pairs(within_slices)).unionByName(_pairs(across_cuts))
 
 

@@ -26,7 +26,7 @@ _AUC_POINTS = 1000
 def field_cardinalities(
     events: DataFrame, fields: Sequence[str], populations: Sequence[str]
 ) -> DataFrame:
-    """Per population and for 'all': each field's exact value and null counts, and distinct values."""
+    """Per population and for 'all': each field's value, null and estimated distinct counts."""
     per_field = ", ".join(
         f"struct('{field}' AS field, count({field}) AS filled, count(*) AS rows,"
         f" hll_sketch_agg({field}, {_HLL_BITS}) AS sketch)"
@@ -52,9 +52,10 @@ def field_cardinalities(
 def monthly_reach(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and ``event_month``: exact rows, and distinct clients in the month and to date."""
     to_date = Window.partitionBy(*by).orderBy("event_month")
+    ids = F.hll_sketch_agg("client_id", _HLL_BITS).alias("ids")
     return (
         events.groupBy(*by, "event_month")
-        .agg(F.expr("count(*) AS event_count"), F.hll_sketch_agg("client_id", _HLL_BITS).alias("ids"))
+        .agg(F.expr("count(*) AS event_count"), ids)
         .withColumn("active_clients", F.hll_sketch_estimate("ids"))
         .withColumn("clients_to_date", F.hll_sketch_estimate(F.hll_union_agg("ids").over(to_date)))
         .drop("ids")
@@ -87,7 +88,8 @@ def estimated_top_values(frame: DataFrame, fields: Sequence[str], keep: int) ->
     """
     per_field = ", ".join(
         f"struct('{field}' AS field, count({field}) AS n,"
-        f" approx_top_k({field}, {keep}, {_TRACKED_VALUES}) FILTER (WHERE {field} IS NOT NULL) AS top)"
+        f" approx_top_k({field}, {keep}, {_TRACKED_VALUES})"
+        f" FILTER (WHERE {field} IS NOT NULL) AS top)"
         for field in fields
     )
     sketched = frame.agg(F.expr(f"array({per_field}) AS fields")).select(F.inline("fields"))

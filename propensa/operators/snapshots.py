@@ -208,7 +208,8 @@ def with_group_size(clients: DataFrame, group: str, name: str) -> DataFrame:
 def month_ordinals(flags: DataFrame) -> DataFrame:
     """The distinct flag months, numbered from 1 as ``month_number``."""
     calendar = flags.select("mon").distinct().selectExpr("sort_array(collect_list(mon)) AS months")
-    return calendar.select(F.posexplode("months")).selectExpr("pos + 1 AS month_number", "col AS mon")
+    numbered = calendar.select(F.posexplode("months"))
+    return numbered.selectExpr("pos + 1 AS month_number", "col AS mon")
 
 
 def with_event_month(events: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def _newest_by_month(transactions: DataFrame, roster: DataFrame) -> Anchors:
     return {(population, month): moment for population, month, moment in by_month.collect()}
 
 
-def transaction_features(transactions: DataFrame, anchors: Anchors, settings: Settings) -> DataFrame:
+def transaction_features(
+    transactions: DataFrame, anchors: Anchors, settings: Settings
+) -> DataFrame:
     """Volume, recency, trailing activity and amounts by type, per client and cutoff.
 
     A count is null where there is nothing to count, but a type with rows and no amounts has sum

@@ -28,19 +28,25 @@ def code_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count every value of every code in train and test, to see rare, shifted and unseen ones."""
     extracts = Extracts(spark, input_dir)
     transactions = known_events(extracts.transactions, extracts.roster)
+    side_by_side = [f"sum(if(population = '{p}', row_count, 0)) AS {p}_count" for p in POPULATIONS]
     counts = (
         value_counts(transactions, CODE_FIELDS, by=["population"])
         .where("value IS NOT NULL")
         .groupBy("field", "value")
-        .agg(*[F.expr(f"sum(if(population = '{p}', row_count, 0)) AS {p}_count") for p in POPULATIONS])
+        .agg(*map(F.expr, side_by_side))
     )
     totals = counts.groupBy("field").agg(*[F.sum(f"{p}_count").alias(p) for p in POPULATIONS])
     shares = [share(f"{p}_count", p).alias(f"{p}_share") for p in POPULATIONS]
     return counts.join(F.broadcast(totals), "field").select(*counts.columns, *shares)
 
 
-def top_code_values(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the most frequent train values of the high-cardinality codes and the rows they cover."""
+def top_code_values(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store the most frequent train values of the high-cardinality codes, with their coverage."""
     train = Extracts(spark, input_dir, ["train"])
     counts = checkpoint(value_counts(known_events(train.transactions, train.roster), CAPPED_FIELDS))
     totals = counts.groupBy("field").agg(F.sum("row_count").alias("rows"))
@@ -53,7 +59,9 @@ def top_code_values(spark: SparkSession, input_dir: str, output_dir: str | None
     return store(lists, f"{output_folder(spark, output_dir)}/top_codes")
 
 
-def capped_transactions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def capped_transactions(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The high-cardinality codes with a sentinel for every value outside train's top lists."""
     extracts = Extracts(spark, input_dir)
     transactions = known_events(extracts.transactions, extracts.roster)
@@ -61,13 +69,17 @@ def capped_transactions(spark: SparkSession, input_dir: str, settings: Settings
     return capped.select(*CLIENT, "event_time", *CAPPED_FIELDS)
 
 
-def monthly_first_cell(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_first_cell(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each client's location of the month by its first ping, also capped to the common cells."""
     cells = first_cells(Extracts(spark, input_dir).pings).drop("first_time")
     return with_capped_cell(cells, settings.top_codes)
 
 
-def monthly_modal_cell(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_modal_cell(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each client's most visited cell of the month, also capped to the common cells."""
     return with_capped_cell(modal_cells(Extracts(spark, input_dir).pings), settings.top_codes)
 
@@ -79,14 +91,20 @@ def quantile_bins(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return bin_table(counts, exact_edges(counts, settings.quantiles))
 
 
-def field_dictionaries(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def field_dictionaries(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The frequency-rank dictionary of every field that the sequence model reads."""
-    extracts = Extracts(spark, input_dir)
-    events = snapshot_events(extracts, extracts.transactions, settings)
+    events = snapshot_events(Extracts(spark, input_dir), settings)
     return fit_event_encoder(events, settings).dictionary
 
 
-def encode_new_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def encode_new_transactions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Fit and store an encoder on train alone, then encode the test transactions from its files."""
     fields = ["amount", *CODE_FIELDS]
     folder = f"{output_folder(spark, output_dir)}/transaction_encoder"

@@ -110,11 +110,11 @@ _BIN = """CASE WHEN {0} IS NOT NULL THEN len(
 # The dictionaries of the table "tokens".
 _DICTIONARY = """
 dictionary AS MATERIALIZED (
-    SELECT field,
-        (row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value NULLS LAST))::INT AS code,
+    SELECT field, (row_number() OVER by_count)::INT AS code,
         value::BIGINT AS value, count(*) AS row_count,
         (count(*) OVER (PARTITION BY field) + 2)::INT AS dictionary_size
     FROM tokens GROUP BY field, value
+    WINDOW by_count AS (PARTITION BY field ORDER BY count(*) DESC, value NULLS LAST)
 )"""
 
 # The code of column {0} of the table "binned".

@@ -19,13 +19,17 @@ from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 
 
-def approx_quantile_edges(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_quantile_edges(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Equal-frequency edges of amount and age, each within 0.1% of the rows of its true rank."""
     events = snapshot_transactions(Extracts(spark, input_dir), settings)
     return estimated_edges(events, BINNED_FIELDS, settings.quantiles)
 
 
-def approx_top_code_values(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_top_code_values(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The most frequent train values of the high-cardinality codes, counted to within n / 2000."""
     train = Extracts(spark, input_dir, ["train"])
     transactions = known_events(train.transactions, train.roster)

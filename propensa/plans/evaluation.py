@@ -23,12 +23,15 @@ from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 
 
-def baseline_fold_auc(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def baseline_fold_auc(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """AUC by client fold and product when a flag's past rate is its prediction."""
     extracts = Extracts(spark, input_dir)
     labelled = tabular_snapshots(extracts.panel, settings).where("labelled")
     scored = labelled.join(label_history(extracts.panel, settings.cutoffs), SNAPSHOT)
-    return fold_auc_table(by_target(scored, ["fold"], score=PAST_RATES, label=TARGETS), settings.folds)
+    predictions = by_target(scored, ["fold"], score=PAST_RATES, label=TARGETS)
+    return fold_auc_table(predictions, settings.folds)
 
 
 def monthly_multilabel_auc(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,7 +41,9 @@ def monthly_multilabel_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     return aucs.withColumnRenamed("row_count", "client_count")
 
 
-def feature_auc_screen(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_auc_screen(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How well each numeric feature alone separates each flag, to find strong or leaking ones.
 
     Features are rounded to six decimals so that the order of summation breaks no ties.

@@ -9,7 +9,8 @@ _NUMERIC_FEATURES = [name for name in FEATURE_NAMES if name != "geo_top"]
 
 BASELINE_FOLD_AUC = f"""
 WITH scored AS (
-    SELECT fold, {_PER_TARGET}, unnest([{", ".join(f"hist_{flag}_mean" for flag in FLAGS)}]) AS score
+    SELECT fold, {_PER_TARGET},
+        unnest([{", ".join(f"hist_{flag}_mean" for flag in FLAGS)}]) AS score
     FROM ({TABULAR_SPINE}) JOIN ({LABEL_HISTORY_FEATURES}) USING (population, client_id, cutoff)
     WHERE labelled
 ),
@@ -52,7 +53,8 @@ WITH scored AS (
         FROM ({WIDE_FEATURES}) WHERE target_1 IS NOT NULL
     )
 )
-SELECT feature, target, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives, auc
+SELECT feature, target,
+    coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives, auc
 FROM (SELECT unnest({_NUMERIC_FEATURES}) AS feature, range::INT AS target FROM range(1, 5))
 LEFT JOIN {AUC.format(keys="feature, target", scored="scored")} USING (feature, target)
 """

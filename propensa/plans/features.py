@@ -27,12 +27,16 @@ from propensa.sources.tables import small_table, store
 from propensa.sources.workspace import output_folder
 
 
-def label_history_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def label_history_features(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rates, total, recency and breadth of each client's past product flags."""
     return label_history(Extracts(spark, input_dir).panel, settings.cutoffs)
 
 
-def transaction_activity_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transaction_activity_features(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each client's transaction count, active days, recency, trailing activity and mean amount."""
     extracts = Extracts(spark, input_dir)
     anchors = window_anchors(extracts, settings)
@@ -41,7 +45,9 @@ def transaction_activity_features(spark: SparkSession, input_dir: str, settings:
     return known_clients(features, extracts.roster)
 
 
-def transaction_type_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transaction_type_features(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Six amount statistics per client, each as an array with one element per listed type."""
     extracts = Extracts(spark, input_dir)
     features = transaction_features(extracts.transactions, {}, replace(settings, windows=()))
@@ -58,25 +64,39 @@ def geo_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return known_clients(location_features(extracts.pings, settings.cutoffs), extracts.roster)
 
 
-def transaction_code_diversity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transaction_code_diversity(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many different values of each transaction code a client has used."""
     extracts = Extracts(spark, input_dir)
     return known_clients(code_diversity(extracts.transactions, settings.cutoffs), extracts.roster)
 
 
-def monthly_snapshot_backfill(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_snapshot_backfill(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Core features and next month's flags for every month of every client."""
     extracts = Extracts(spark, input_dir)
     return monthly_backfill(extracts.flags, extracts.transactions, settings.windows)
 
 
-def client_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def client_feature_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Store all features that need no model, one column each, and return the rows packed."""
     table = model_free_table(Extracts(spark, input_dir), settings)
     return packed_features(store(table, f"{output_folder(spark, output_dir)}/client_features"))
 
 
-def model_input_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def model_input_vectors(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Store the feature table as numeric vectors for any learner, and the name of each position."""
     folder = output_folder(spark, output_dir)
     table = model_free_table(Extracts(spark, input_dir), settings)

@@ -22,7 +22,9 @@ _HISTORY = {
     **{f"hist_{flag}_mean": f"avg({flag})" for flag in [*FLAGS, "target_any"]},
     "hist_target_any_sum": f"sum({' + '.join(FLAGS)})::BIGINT",
     **{
-        f"hist_{flag}_since_{end}": f"date_diff('month', {pick}(mon) FILTER ({flag} = 1), cutoff)::INT"
+        f"hist_{flag}_since_{end}": (
+            f"date_diff('month', {pick}(mon) FILTER ({flag} = 1), cutoff)::INT"
+        )
         for flag in [*FLAGS, "target_any"]
         for end, pick in [("last", "max"), ("first", "min")]
     },
@@ -53,7 +55,9 @@ _BY_TYPE = {
 }
 
 GEO_NAMES = ["geo_nunique_dt", "geo_nunique", "geo_cnt", "geo_top", "geo_since_last"]
-FEATURE_NAMES = sorted([*_HISTORY, *_ACTIVITY, *_BY_TYPE, *GEO_NAMES, "dial_cnt", "dial_since_last"])
+FEATURE_NAMES = sorted(
+    [*_HISTORY, *_ACTIVITY, *_BY_TYPE, *GEO_NAMES, "dial_cnt", "dial_since_last"]
+)
 PACKED_BLOCKS = f"""
     [{", ".join(sorted(_HISTORY))}]::DOUBLE[] AS hist_values,
     [{", ".join(sorted([*_ACTIVITY, *_BY_TYPE]))}]::DOUBLE[] AS trx_values
@@ -109,7 +113,8 @@ FROM {VISIBLE_TRANSACTIONS} GROUP BY {_KEY}
 MONTHLY_SNAPSHOT_BACKFILL = f"""
 WITH months AS (
     SELECT population, client_id, mon AS cutoff,
-        avg(greatest({FLAG_LIST})) OVER (PARTITION BY client_id ORDER BY mon) AS hist_target_any_mean
+        avg(greatest({FLAG_LIST})) OVER (PARTITION BY client_id ORDER BY mon)
+            AS hist_target_any_mean
     FROM {PANEL}
 ),
 activity AS (

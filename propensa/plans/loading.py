@@ -17,7 +17,9 @@ from propensa.sources.validation import check_embeddings, check_flags
 from propensa.sources.workspace import output_folder
 
 
-def load_label_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_label_panel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check both flag tables and store one row per client and month.
 
     The flags also come as their maximum, a vector and a packed code; ``cutoff`` is the day from
@@ -35,7 +37,9 @@ def load_label_panel(spark: SparkSession, input_dir: str, output_dir: str | None
     return store(panel, f"{output_folder(spark, output_dir)}/label_panel")
 
 
-def load_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_transactions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the dated transactions of each population's own clients. Repeated rows all stay."""
     extracts = Extracts(spark, input_dir)
     transactions = known_events(extracts.transactions, extracts.roster).select(
@@ -45,7 +49,7 @@ def load_transactions(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the embeddings and store the dialogs of listed clients under the client's population."""
+    """Check the embeddings and store the dialogs of listed clients under their population."""
     extracts = Extracts(spark, input_dir)
     check_embeddings(extracts.dialogs)
     dialogs = with_population(extracts.dialogs, extracts.roster).select(
@@ -54,7 +58,9 @@ def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return store(dialogs, f"{output_folder(spark, output_dir)}/dialogs")
 
 
-def geo_daily_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def geo_daily_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the pings of listed clients as counts per client, day and coarse cell."""
     extracts = Extracts(spark, input_dir)
     daily = known_clients(daily_cell_counts(extracts.pings), extracts.roster)

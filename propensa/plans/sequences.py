@@ -20,23 +20,28 @@ from propensa.sources.extracts import Extracts
 
 def event_snapshot(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each transaction once per snapshot that sees it, with calendar, age, location and flags."""
-    extracts = Extracts(spark, input_dir)
-    events = snapshot_events(extracts, extracts.transactions, settings)
+    events = snapshot_events(Extracts(spark, input_dir), settings)
     return events.select("id", "event_time", *SEQUENCE_FIELDS)
 
 
-def sequence_sample(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sequence_sample(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sequence model's input: per snapshot, its newest events as aligned arrays of codes."""
     sequences, _ = encoded_sequences(Extracts(spark, input_dir), settings)
     return sequences
 
 
-def sequence_token_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sequence_token_counts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each encoded sequence as sparse counts of its codes, the input of a bag-of-events model."""
     return token_counts(sequence_sample(spark, input_dir, settings), SEQUENCE_FIELDS)
 
 
-def client_event_sequences(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def client_event_sequences(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each listed client's newest raw transactions as aligned arrays in order of time."""
     extracts = Extracts(spark, input_dir)
     recent = recent_transactions(extracts.transactions, settings.sequence_length)

@@ -28,7 +28,9 @@ from propensa.sources.extracts import Extracts
 from propensa.sources.tables import small_table
 
 
-def scoring_cohorts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scoring_cohorts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each test client's last flag month, which decides when it is scored, if at all."""
     clients = last_months(Extracts(spark, input_dir, ["test"]).flags)
     scored = F.col("last_mon").isin(list(settings.cutoffs))
@@ -110,7 +112,9 @@ def label_month_check(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def labelled_dialogs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def labelled_dialogs(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every dialog with its client's flags of the next month, and whether it trains the models."""
     extracts = Extracts(spark, input_dir)
     return (
@@ -120,6 +124,8 @@ def labelled_dialogs(spark: SparkSession, input_dir: str, settings: Settings = D
     )
 
 
-def source_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def source_coverage(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many clients have transactions, pings and dialogs, and so which features will be null."""
     return coverage_by_source(Extracts(spark, input_dir), settings.cutoffs)

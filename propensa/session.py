@@ -1,9 +1,12 @@
-"""The Spark session that the command line runs on."""
+"""Building the Spark session, and running independent steps on it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -19,6 +22,8 @@ RECOMMENDED_CONF = {
     ),
     # Training checkpoints its state again and again; superseded copies can go.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature table needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,3 +33,13 @@ def build_session(name: str = "propensa", conf: Mapping[str, str] | None = None)
     """A session with the recommended options; master, memory and folders come from the caller."""
     options = {**RECOMMENDED_CONF, **(conf or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps whose Spark jobs fill each other's idle executors.
+
+    All steps run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, is_dataclass, replace
 from datetime import date, timedelta
 from typing import Any, Literal
@@ -91,6 +93,10 @@ class Settings:
     def folds(self) -> list[int]:
         return sorted({int(digit, 16) for digit in self.holdout})
 
+    def to_toml(self, names: Sequence[str]) -> str:
+        """Some settings that are numbers, texts or lists of them, as a TOML document."""
+        return "".join(f"{name} = {json.dumps(getattr(self, name))}\n" for name in names)
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """The defaults, overridden by the keys of a TOML document."""

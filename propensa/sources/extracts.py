@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
 
@@ -16,25 +17,21 @@ from propensa.sources.files import describe
 from propensa.sources.schemas import RAW, read_checked
 
 
+@dataclass(frozen=True, eq=False)
 class Extracts:
     """A folder with ``<kind>_<population>.parquet`` for the kinds target, trx, geo and dial.
 
     A table is opened and checked when it is first used, so a job needs only the tables it reads.
-    With ``through``, everything dated after that day is hidden, as if it had not arrived yet.
+    ``through`` hides everything dated after that day, as if it had not arrived yet. ``clients`` is
+    a condition on population and client_id that hides all other clients.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        populations: Sequence[str] = POPULATIONS,
-        through: date | None = None,
-    ) -> None:
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.populations = tuple(populations)
-        self.through = through
-        self._opened: dict[str, DataFrame] = {}
+    spark: SparkSession
+    folder: str
+    populations: Sequence[str] = POPULATIONS
+    through: date | None = None
+    clients: Column | None = None
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, kind: str, population: str) -> str:
         return f"{self.folder}/{kind}_{population}.parquet"
@@ -46,19 +43,9 @@ class Extracts:
 
     def raw(self, kind: str) -> DataFrame:
         """The rows of one kind as delivered, with their table's suffix as ``population``."""
-        if kind not in self._opened:
-            tables = [
-                self._open(kind, population).selectExpr(f"'{population}' AS population", "*")
-                for population in self.populations
-            ]
-            self._opened[kind] = reduce(DataFrame.unionByName, tables)
-        return self._opened[kind]
-
-    def only(self, clients: Column) -> Extracts:
-        """The same delivery for the clients that meet a condition on population and client_id."""
-        subset = Extracts(self.spark, self.folder, self.populations, self.through)
-        subset._opened = {kind: self.raw(kind).where(clients) for kind in RAW}
-        return subset
+        tables = [self._table(kind, population) for population in self.populations]
+        rows = reduce(DataFrame.unionByName, tables)
+        return rows if self.clients is None else rows.where(self.clients)
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -100,5 +87,12 @@ class Extracts:
             return events
         return events.where(through_day("event_time", self.through))
 
+    def _table(self, kind: str, population: str) -> DataFrame:
+        path = self.path(kind, population)
+        if path not in self._opened:
+            rows = self._open(kind, population)
+            self._opened[path] = rows.selectExpr(f"'{population}' AS population", "*")
+        return self._opened[path]
+
     def _open(self, kind: str, population: str) -> DataFrame:
         return read_checked(self.spark, self.path(kind, population), RAW[kind])

@@ -22,7 +22,9 @@ from propensa.sources.workspace import output_folder
 from propensa.streaming.arrivals import Arrivals, keep_current
 
 
-def stream_geo_daily_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_geo_daily_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the pings per listed client, day and coarse cell current."""
     counts = daily_cell_counts(Arrivals(spark, input_dir).pings)
     path = f"{output_folder(spark, output_dir)}/current_geo_daily"
@@ -30,7 +32,12 @@ def stream_geo_daily_counts(spark: SparkSession, input_dir: str, output_dir: str
     return keep_current(spark, counts, path, keys, _listed_only(spark, input_dir))
 
 
-def stream_transaction_activity(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_transaction_activity(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Keep each cutoff's transaction count, active days, recency and mean amount current."""
     aggregates = {
         "trx_cnt": "count(*) {visible}",
@@ -45,7 +52,9 @@ def stream_transaction_activity(spark: SparkSession, input_dir: str, output_dir:
     return keep_current(spark, activity, path, SNAPSHOT, _listed_only(spark, input_dir))
 
 
-def stream_amounts_by_type(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_amounts_by_type(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the amount statistics of each listed client and transaction type current."""
     keys = [*CLIENT, "event_type"]
     typed = Arrivals(spark, input_dir).transactions.where("event_type IS NOT NULL")
@@ -61,13 +70,17 @@ def stream_amounts_by_type(spark: SparkSession, input_dir: str, output_dir: str
     return keep_current(spark, amounts, path, keys, _listed_only(spark, input_dir))
 
 
-def stream_monthly_first_cell(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_first_cell(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each client's first ping of each month current, replacing it if an earlier one comes."""
     path = f"{output_folder(spark, output_dir)}/current_first_cells"
     return keep_current(spark, first_cells(Arrivals(spark, input_dir).pings), path, CLIENT_MONTH)
 
 
-def stream_label_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_label_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each client's months, product rates and last purchases current.
 
     The state is the set of a client's months with their flags, so a resent row changes nothing.

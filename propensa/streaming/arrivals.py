@@ -21,8 +21,9 @@ class Arrivals(Extracts):
     def _open(self, kind: str, population: str) -> DataFrame:
         schema = super()._open(kind, population).schema
         files = self.spark.conf.get(FILES_PER_BATCH, str(_DEFAULT_FILES_PER_BATCH))
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
         # However old a file's modification time is, it must not be skipped.
-        reader = self.spark.readStream.schema(schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")
+        reader = reader.option("maxFileAge", "36500d")
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{kind}_{population}.parquet}}")
 
@@ -46,6 +47,9 @@ def keep_current(
     under the same version. ``finish`` sees the changed rows before they are stored.
     """
     table = KeyedTable(spark, table_path, keys)
-    writer = aggregate.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda changed, batch: table.upsert(finish(changed), batch)), table_path)
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        table.upsert(finish(changed), batch)
+
+    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(upsert), table_path)
     return table.read()

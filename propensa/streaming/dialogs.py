@@ -24,7 +24,12 @@ from propensa.streaming.arrivals import Arrivals, catch_up
 _DIALOG = ["client_id", "event_time", "embedding", "label_mon"]
 
 
-def stream_dialog_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_dialog_scoring(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Append the four log-odds of each arriving dialog to a stored table.
 
     The first run fits the models on what is there and saves them; every later run keeps them.
@@ -39,7 +44,9 @@ def stream_dialog_scoring(spark: SparkSession, input_dir: str, output_dir: str |
     return spark.read.schema(DIALOG_SCORE_TABLE).parquet(path)
 
 
-def stream_labelled_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_labelled_dialogs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append each dialog to the training table once it and its next month's flags have arrived.
 
     Either may come first, by any margin. A stream-stream join would hold every embedding in its

@@ -20,7 +20,12 @@ from propensa.sources.workspace import output_folder
 from propensa.streaming.arrivals import Arrivals, catch_up
 
 
-def stream_recent_sequences(spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_recent_sequences(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Keep each listed client's newest transactions as aligned arrays in order of time.
 
     The stored table is the only state. A batch is cut to length by itself and then merged with
@@ -32,7 +37,8 @@ def stream_recent_sequences(spark: SparkSession, input_dir: str, output_dir: str
     def merge(transactions: DataFrame, batch: int) -> None:
         changed = known_clients(recent_transactions(transactions, limit), roster)
         if table.versions(before=batch):
-            stored = table.read(before=batch).toDF(*CLIENT, "stored_events", "stored_count")
+            names = {"events": "stored_events", "event_count": "stored_count"}
+            stored = table.read(before=batch).withColumnsRenamed(names)
             together = F.expr("concat(events, coalesce(stored_events, array()))")
             changed = changed.join(stored, CLIENT, "left").select(
                 *CLIENT,
@@ -42,5 +48,6 @@ def stream_recent_sequences(spark: SparkSession, input_dir: str, output_dir: str
         table.upsert(changed, batch)
 
     arriving = Arrivals(spark, input_dir).transactions
-    catch_up(arriving.select(*CLIENT, "event_time", *RAW_SEQUENCE_FIELDS).writeStream.foreachBatch(merge), path)
+    needed = arriving.select(*CLIENT, "event_time", *RAW_SEQUENCE_FIELDS)
+    catch_up(needed.writeStream.foreachBatch(merge), path)
     return table.read().select(*CLIENT, "event_count", *aligned_arrays(RAW_SEQUENCE_FIELDS))

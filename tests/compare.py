@@ -58,7 +58,7 @@ def pairwise_auc(labels: ArrayLike, scores: ArrayLike) -> float | None:
 
 def mean_auc(rows: pd.DataFrame, scores: Sequence[str]) -> float:
     """The mean over the products of each score's AUC against its flag."""
-    return float(np.mean([pairwise_auc(rows[flag], rows[name]) for flag, name in zip(TARGETS, scores)]))
+    return np.mean([pairwise_auc(rows[flag], rows[name]) for flag, name in zip(TARGETS, scores)])
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -71,17 +71,16 @@ def plan_of(frame: DataFrame) -> str:
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
+        (name, f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind))
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    keys = {}
-    for name, column in zip(table.column_names, table.columns):
-        if pa.types.is_list(column.type):
-            column = pc.list_element(pc.list_slice(column, 0, 1, return_fixed_size_list=True), 0)
-        keys[name] = column
-    exact_first = sorted(keys, key=lambda name: pa.types.is_floating(keys[name].type))
-    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in exact_first]))
+    scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
+    exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
+    keys = {field.name: table[field.name] for field in exact_first}
+    if "embedding" in table.column_names:
+        keys["embedding"] = pc.binary_join(table["embedding"].cast(pa.list_(pa.string())), ",")
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))

@@ -17,9 +17,8 @@ pytest.register_assert_rewrite("tests.compare")
 TEST_CONF = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
-    # On tables this small, the optimising compiler costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
     # A zone with daylight saving shows up any arithmetic that depends on it.

@@ -101,11 +101,15 @@ def _moment(draw: random.Random) -> datetime:
 
 def _fields(kind: str, draw: random.Random) -> dict:
     if kind == "geo":
-        cell = draw.choice([None, -5, 7, 2**62, 2**62 + 1, draw.randrange(400), draw.randrange(400)])
+        cell = draw.choice(
+            [None, -5, 7, 2**62, 2**62 + 1, draw.randrange(400), draw.randrange(400)]
+        )
         return {"geohash_4": cell, "geohash_5": draw.choice([None, 1, 2])}
     if kind == "dial":
         varied = [draw.gauss(0, 1) for _ in range(5)]
-        return {"embedding": draw.choice([[0.0] * 5, [-0.0, 1.0, -1.0, 1e-40, 3e38], varied, varied])}
+        return {
+            "embedding": draw.choice([[0.0] * 5, [-0.0, 1.0, -1.0, 1e-40, 3e38], varied, varied])
+        }
     amount = draw.choice([None, math.nan, 0.0, -0.0, -5.0, 100.0, *[draw.randrange(10**6) / 4] * 4])
     codes = {field: draw.choice([None, -1, 0, draw.randrange(120)]) for field in CODE_FIELDS}
     return {"amount": amount, **codes, "event_type": draw.choice([None, 7, 16, 25, 54, 54, 56])}

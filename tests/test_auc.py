@@ -25,7 +25,11 @@ def test_auc_is_exact_for_any_shape_of_scores(spark):
     scored = small_table(spark, rows, "shape string, score double, label int")
     found = {row.shape: row[1:] for row in roc_auc(scored, ["shape"]).collect()}
     assert found == {
-        name: (LABELS.sum(), ROWS - LABELS.sum(), pytest.approx(pairwise_auc(LABELS, scores), abs=1e-12))
+        name: (
+            LABELS.sum(),
+            ROWS - LABELS.sum(),
+            pytest.approx(pairwise_auc(LABELS, scores), abs=1e-12),
+        )
         for name, scores in SCORES.items()
     }
 

@@ -57,7 +57,9 @@ def test_edges_equal_those_of_a_full_sort(spark, draw):
 
 
 @pytest.mark.parametrize("shared_size", [encoding.SHARED_DICTIONARY_SIZE, 4, 0])
-def test_a_stored_encoder_numbers_values_by_frequency(spark, set_conf, monkeypatch, tmp_path, shared_size):
+def test_a_stored_encoder_numbers_values_by_frequency(
+    spark, set_conf, monkeypatch, tmp_path, shared_size
+):
     set_conf(AS_IF_HUGE)
     monkeypatch.setattr(encoding, "SHARED_DICTIONARY_SIZE", shared_size)
     ddl = "place int, amount double, cell bigint"

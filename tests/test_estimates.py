@@ -50,10 +50,13 @@ def test_estimated_top_values_are_the_frequent_ones(spark, folder):
 
 
 def test_a_field_without_frequent_values_still_gets_a_full_list(spark):
-    rows = spark.range(100_000).selectExpr("int(id) AS flat", "int(id % 3) AS few", "int(NULL) AS none")
+    rows = spark.range(100_000).selectExpr(
+        "int(id) AS flat", "int(id % 3) AS few", "int(NULL) AS none"
+    )
     found = estimated_top_values(rows, rows.columns, keep=5).orderBy("rank").collect()
     assert [row.value for row in found if row.field == "few"] == [0, 1, 2]
-    assert [row.estimated_count for row in found if row.field == "flat"] == [pytest.approx(1, abs=50)] * 5
+    counts = [row.estimated_count for row in found if row.field == "flat"]
+    assert counts == pytest.approx([1] * 5, abs=50)
     assert len(found) == 8
 
 

@@ -89,7 +89,9 @@ def test_worked_example(example):
 
 
 def test_windows_and_types_follow_the_settings(example):
-    custom = replace(OCTOBER, window_anchor="cutoff", windows=(("m", 30), ("d", 0)), event_types=(7,))
+    custom = replace(
+        OCTOBER, window_anchor="cutoff", windows=(("m", 30), ("d", 0)), event_types=(7,)
+    )
     table = model_free_table(example, custom).orderBy("client_id")
     rows = table.select("trx_cnt_m", "trx_cnt_d", "trx_7_max").collect()
     assert [tuple(row) for row in rows] == [(3, 1, None), (None, None, 5), (None, None, None)]
@@ -97,7 +99,7 @@ def test_windows_and_types_follow_the_settings(example):
 
 @pytest.mark.parametrize(("choice", "cell"), [("first", 20), ("modal", 10)])
 def test_events_carry_past_flags_but_never_their_own_labels(example, choice, cell):
-    events = snapshot_events(example, example.transactions, replace(OCTOBER, monthly_cell=choice))
+    events = snapshot_events(example, replace(OCTOBER, monthly_cell=choice))
     rows = events.where("client_id = '0a'").orderBy("event_time")
     seen = [tuple(row) for row in rows.select("hist_target", "geohash_4", "till_dt").collect()]
     assert seen == [(8, None, 30), (8, None, 30), (None, cell, -1)]

@@ -71,7 +71,10 @@ def test_magnitude_buckets_keep_the_order_of_values(spark, values):
 def test_flags_pack_with_the_first_one_highest(spark):
     ddl = "target_1 int, target_2 int, target_3 int, target_4 int"
     rows = small_table(spark, [(1, 0, 0, 1), (0, 1, 0, 0), (0, 0, 0, 0), (None,) * 4], ddl).select(
-        flags.pack_bits(), flags.any_flag(), flags.label_vector(), flags.unpack_bits(flags.pack_bits())
+        flags.pack_bits(),
+        flags.any_flag(),
+        flags.label_vector(),
+        flags.unpack_bits(flags.pack_bits()),
     )
     assert [tuple(row) for row in rows.collect()] == [
         (9, 1, [1, 0, 0, 1], [1, 0, 0, 1]),

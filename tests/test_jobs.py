@@ -16,7 +16,12 @@ from propensa.jobs.saved_models import refit_save_and_score, score_from_saved
 from propensa.jobs.stacked import stacked_propensity_job
 from propensa.operators.feature_table import feature_columns, stacked_sample
 from propensa.plans.features_sql import LABEL_HISTORY_FEATURES
-from propensa.plans.snapshots_sql import LABELLED_DIALOGS, SEQUENCE_SPINE, SNAPSHOT_AUDIT, TABULAR_SPINE
+from propensa.plans.snapshots_sql import (
+    LABELLED_DIALOGS,
+    SEQUENCE_SPINE,
+    SNAPSHOT_AUDIT,
+    TABULAR_SPINE,
+)
 from propensa.settings import DEFAULTS
 from propensa.sources import tables
 from propensa.sources.extracts import Extracts
@@ -56,8 +61,8 @@ def full_run(spark, small_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def due(small_dir):
     """The snapshots to score, with their past rates."""
-    spine = run_sql(TABULAR_SPINE, small_dir).to_pandas().query("not labelled").drop(columns=TARGETS)
-    return spine.merge(run_sql(LABEL_HISTORY_FEATURES, small_dir).to_pandas())
+    spine = run_sql(TABULAR_SPINE, small_dir).to_pandas().query("not labelled")
+    return spine.drop(columns=TARGETS).merge(run_sql(LABEL_HISTORY_FEATURES, small_dir).to_pandas())
 
 
 def test_every_due_client_gets_sensible_probabilities(full_run, due):
@@ -79,7 +84,9 @@ def test_the_auc_report_follows_from_the_stored_predictions(full_run, small_dir)
 
     aucs = read_report(full_run, "cross_validated_auc").set_index(["fold", "target"]).auc
     for (fold, product), rows in stored.groupby(["fold", "target"]):
-        assert aucs[str(fold), str(product)] == pytest.approx(pairwise_auc(rows.label, rows.p_blend))
+        assert aucs[str(fold), str(product)] == pytest.approx(
+            pairwise_auc(rows.label, rows.p_blend)
+        )
     assert 0.75 < aucs["all", "all"] < 0.95
 
 

@@ -40,7 +40,9 @@ def test_a_lookup_is_broadcast_only_within_its_budget(set_conf, lopsided):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_shuffled_lookup_splits_the_busy_client_even_between_aggregations(set_conf, lopsided, how):
+def test_a_shuffled_lookup_splits_the_busy_client_even_between_aggregations(
+    set_conf, lopsided, how
+):
     set_conf(
         AS_IF_HUGE
         | {
@@ -111,7 +113,9 @@ def test_relational_plans_stay_parallel_and_in_the_jvm(spark, set_conf, tiny_dir
 
 
 def test_more_cutoffs_and_types_add_no_scan_or_shuffle(spark, set_conf, tiny_dir):
-    set_conf({"spark.sql.maxMetadataStringLength": 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    set_conf(
+        {"spark.sql.maxMetadataStringLength": 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    )
     cutoffs = tuple(date(2022, month, 1) - timedelta(days=1) for month in range(3, 13))
     wider = replace(DEFAULTS, cutoffs=cutoffs, event_types=tuple(range(20)))
     usual, wide = (

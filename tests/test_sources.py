@@ -82,13 +82,17 @@ def test_predictions_survive_csv_without_loss(spark, tmp_path):
 def test_writing_a_training_round_again_replaces_only_that_one(spark, tmp_path):
     def write(number, value, splits):
         rows = [(split, number, split, value, 0.0, 0.0, 0.0) for split in splits]
-        scores.write_round_scores(small_table(spark, rows, ROUND_SCORE_TABLE.toDDL()), tmp_path, number)
+        scores.write_round_scores(
+            small_table(spark, rows, ROUND_SCORE_TABLE.toDDL()), tmp_path, number
+        )
 
     write(0, 1.0, ["val", "test"])
     write(1, 2.0, ["val", "test"])
     write(2, 9.0, ["val"])
     write(1, 3.0, ["val"])
-    stored = scores.read_round_scores(spark, tmp_path, rounds=2).select("round", "split", "out_0000")
+    stored = scores.read_round_scores(spark, tmp_path, rounds=2).select(
+        "round", "split", "out_0000"
+    )
     assert sorted(map(tuple, stored.collect())) == [(0, "test", 1), (0, "val", 1), (1, "val", 3)]
 
 

@@ -55,7 +55,9 @@ def test_a_stream_over_single_files_equals_its_statement(spark, small_dir, strea
 
 
 @pytest.mark.parametrize("stream", EXACT_STREAMS)
-def test_late_files_and_replays_lose_and_double_nothing(spark, set_conf, awkward_dir, tmp_path, stream):
+def test_late_files_and_replays_lose_and_double_nothing(
+    spark, set_conf, awkward_dir, tmp_path, stream
+):
     set_conf({FILES_PER_BATCH: 1})
     statement = getattr(tables_sql, stream.__name__.upper())
     assert_same_rows(run_in_pieces(spark, stream, tmp_path), run_sql(statement, awkward_dir))
