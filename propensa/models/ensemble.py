@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propensa.models.binning import FeatureBins, to_bins
 from propensa.models.trees import Trees, predict
-from propensa.sources.files import is_finished, mark_finished, read_text, write_text
+from propensa.sources.files import claim, is_finished, mark_finished, read_text, write_text
 from propensa.sources.schemas import InvalidInput
 from propensa.sources.tables import small_table
 
@@ -65,7 +65,8 @@ class Ensemble:
             (place, name, base, splits.shape[1], splits.ravel(), values.ravel())
             for place, (name, (base, (splits, values))) in enumerate(self.boosters.items())
         ]
-        small_table(spark, rows, _SAVED_SCHEMA).write.mode("overwrite").parquet(folder)
+        table = small_table(spark, rows, _SAVED_SCHEMA)
+        table.write.mode("overwrite").parquet(claim(spark, folder))
         write_text(spark, f"{folder}/{_FEATURES_FILE}", json.dumps(asdict(self.bins)))
         write_text(spark, f"{folder}/{_NOTES_FILE}", notes)
         mark_finished(spark, folder)

@@ -43,6 +43,20 @@ def describe(spark: SparkSession, path: str) -> str:
     return f"{path}: {content.getLength()} bytes in {content.getFileCount()} files at {modified}"
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Reserve a folder for a result that reruns will replace, and return it.
+
+    A folder that this library did not create is refused, so nobody else's data is overwritten.
+    """
+    parent, _, name = folder.rpartition("/")
+    marker = f"{parent}/.{name}.propensa"
+    if not exists(spark, marker):
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} was not written by propensa and will not be replaced")
+        write_text(spark, marker, "")
+    return folder
+
+
 def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
     """Record that a folder is complete. ``stamp`` says what it was made from.
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from propensa.sources.files import mark_finished
+from propensa.sources.files import claim, mark_finished
 
 
 def store(frame: DataFrame, path: str, stamp: str = "") -> DataFrame:
     """Write a Parquet table in place of an earlier one, mark it finished and return its rows."""
     spark = frame.sparkSession
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(claim(spark, path))
     mark_finished(spark, path, stamp)
     return spark.read.schema(frame.schema).parquet(path)
 

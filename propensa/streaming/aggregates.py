@@ -29,7 +29,9 @@ def stream_geo_daily_counts(
     counts = daily_cell_counts(Arrivals(spark, input_dir).pings)
     path = f"{output_folder(spark, output_dir)}/current_geo_daily"
     keys = [*CLIENT, "event_date", "geohash_4"]
-    return keep_current(spark, counts, path, keys, _listed_only(spark, input_dir))
+    # A busy client can have very many days and cells, so these rows are joined like raw events.
+    listed_only = partial(known_events, roster=Extracts(spark, input_dir).roster)
+    return keep_current(spark, counts, path, keys, listed_only)
 
 
 def stream_transaction_activity(

@@ -70,6 +70,15 @@ def test_a_rerun_replaces_its_own_table_and_nothing_else(spark, awkward_dir, tmp
     assert neighbour.read_text() == "keep me"
 
 
+def test_somebody_elses_folder_is_never_overwritten(spark, awkward_dir, tmp_path):
+    theirs = tmp_path / "transactions" / "ledger.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        load_transactions(spark, awkward_dir, tmp_path)
+    assert theirs.read_text() == "keep me"
+
+
 def test_predictions_survive_csv_without_loss(spark, tmp_path):
     rows = [("0012", 0.1 + 0.2, 1 / 3, 5e-324, 1.0), (' a,"b" ', 0.0, 1e-17, 0.5, 1 - 2**-53)]
     scores.write_predictions(small_table(spark, rows * 2, PREDICTION_TABLE.toDDL()), tmp_path)
