@@ -18,7 +18,10 @@ _LONGEST_STEP = 1.5
 
 
 class Trees(NamedTuple):
-    """``splits[tree, level]`` is (feature, lowest bin, highest bin); ``values[tree, leaf]``."""
+    """``splits[tree, level]`` is (feature, first bin, end bin); ``values[tree, leaf]``.
+
+    The end bin is not in the range, so a split of all zeros separates nothing.
+    """
 
     splits: np.ndarray
     values: np.ndarray
@@ -87,7 +90,7 @@ def propose_splits(
 
         high, place = np.divmod(gain.swapaxes(0, 1).reshape(count, -1).argmax(axis=1), width)
         chosen = features[np.arange(count), place]
-        splits[:, level] = np.column_stack([chosen, high * nominal[chosen], high])
+        splits[:, level] = np.column_stack([chosen, high * nominal[chosen], high + 1])
         leaves = _descend(bins, leaves, splits[:, level])
     return splits
 
@@ -107,4 +110,4 @@ def _fit(sums: np.ndarray, l2: float) -> np.ndarray:
 
 def _descend(bins: np.ndarray, leaves: np.ndarray, splits: np.ndarray) -> np.ndarray:
     values, bounds = bins[splits[:, 0]], splits[:, 1:].astype(np.uint8)
-    return leaves + leaves + ((bounds[:, :1] <= values) & (values <= bounds[:, 1:]))
+    return leaves + leaves + ((bounds[:, :1] <= values) & (values < bounds[:, 1:]))

@@ -1,22 +1,29 @@
-"""One-pass estimates that shuffle fixed-size sketches in place of distinct values."""
+"""One-pass estimates that shuffle fixed-size sketches in place of distinct values.
+
+Every input partition yields a sketch, and a huge table has too many for one task to merge. They
+are therefore merged within a fixed number of lanes first, and the lanes after that.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from propensa.columns import PRODUCTS, TARGETS
 from propensa.operators.auc import by_target, on_grid, roc_auc
-from propensa.operators.categories import top_values, value_counts
+from propensa.operators.categories import field_name, top_values, value_counts
 from propensa.sources.tables import small_table
 from propensa.sources.workspace import checkpoint
 
+_LANES = 256
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8%.
 _HLL_BITS = 14
-# A quantile sketch misses the wanted rank by at most 1 / accuracy of the rows.
+# A lane's sketch misses a rank by at most 1 / 5000 of its rows, and passing the lane on as 2000
+# evenly spaced points adds at most 1 / 4000.
 _QUANTILE_ACCURACY = 5000
+_LANE_POINTS = 2000
 # A frequent-items sketch with this many counters misses a count by less than rows / 4000.
 _TRACKED_VALUES = 12_000
 # Each class is represented by this many of its quantiles when AUC is estimated.
@@ -27,20 +34,13 @@ def field_cardinalities(
     events: DataFrame, fields: Sequence[str], populations: Sequence[str]
 ) -> DataFrame:
     """Per population and for 'all': each field's value, null and estimated distinct counts."""
-    per_field = ", ".join(
-        f"struct('{field}' AS field, count({field}) AS filled, count(*) AS rows,"
-        f" hll_sketch_agg({field}, {_HLL_BITS}) AS sketch)"
-        for field in fields
-    )
     estimates = (
-        events.groupBy("population")
-        .agg(F.expr(f"array({per_field}) AS fields"))
-        .selectExpr("explode(array(population, 'all')) AS population", "fields")
-        .select("population", F.inline("fields"))
+        _sketch_fields(events, ["population"], fields, f"hll_sketch_agg({{0}}, {_HLL_BITS})")
+        .withColumn("population", F.expr("explode(array(population, 'all'))"))
         .groupBy("population", "field")
         .agg(
-            F.expr("sum(filled) AS value_count"),
-            F.expr("sum(rows - filled) AS null_count"),
+            F.expr("sum(n) AS value_count"),
+            F.expr("sum(rows - n) AS null_count"),
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
         )
     )
@@ -52,10 +52,11 @@ def field_cardinalities(
 def monthly_reach(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and ``event_month``: exact rows, and distinct clients in the month and to date."""
     to_date = Window.partitionBy(*by).orderBy("event_month")
-    ids = F.hll_sketch_agg("client_id", _HLL_BITS).alias("ids")
     return (
-        events.groupBy(*by, "event_month")
-        .agg(F.expr("count(*) AS event_count"), ids)
+        _by_lane(events, [*by, "event_month"])
+        .agg(F.expr("count(*) AS rows"), F.hll_sketch_agg("client_id", _HLL_BITS).alias("ids"))
+        .groupBy(*by, "event_month")
+        .agg(F.expr("sum(rows) AS event_count"), F.expr("hll_union_agg(ids) AS ids"))
         .withColumn("active_clients", F.hll_sketch_estimate("ids"))
         .withColumn("clients_to_date", F.hll_sketch_estimate(F.hll_union_agg("ids").over(to_date)))
         .drop("ids")
@@ -64,19 +65,12 @@ def monthly_reach(events: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def estimated_edges(frame: DataFrame, fields: Sequence[str], quantiles: int) -> DataFrame:
     """Per field with values, its count ``n`` and each ``edge`` k; the outer two are exact."""
-    shares = ", ".join(f"{k / quantiles}D" for k in range(quantiles + 1))
-    per_field = ", ".join(
-        f"struct('{field}' AS field, count({field}) AS n, double(min({field})) AS lowest,"
-        f" double(max({field})) AS highest,"
-        f" percentile_approx(double({field}), array({shares}), {_QUANTILE_ACCURACY}) AS edges)"
-        for field in fields
-    )
+    values = frame.select(F.posexplode(F.array(*fields))).selectExpr("pos", "double(col) AS value")
     edge = f"CASE k WHEN 0 THEN lowest WHEN {quantiles} THEN highest ELSE estimate END AS edge"
     return (
-        frame.agg(F.expr(f"array({per_field}) AS fields"))
-        .select(F.inline("fields"))
-        .selectExpr("*", "posexplode(edges) AS (k, estimate)")
-        .selectExpr("field", "k", "n", edge)
+        _estimated_quantiles(values, ["pos"], [k / quantiles for k in range(quantiles + 1)])
+        .selectExpr("*", "posexplode(quantiles) AS (k, estimate)")
+        .select(field_name(fields), "k", "n", F.expr(edge))
     )
 
 
@@ -86,14 +80,10 @@ def estimated_top_values(frame: DataFrame, fields: Sequence[str], keep: int) ->
     A sketch reports only values that stand out. A field that is too flat to yield ``keep`` of
     them is counted exactly in a second pass.
     """
-    per_field = ", ".join(
-        f"struct('{field}' AS field, count({field}) AS n,"
-        f" approx_top_k({field}, {keep}, {_TRACKED_VALUES})"
-        f" FILTER (WHERE {field} IS NOT NULL) AS top)"
-        for field in fields
-    )
-    sketched = frame.agg(F.expr(f"array({per_field}) AS fields")).select(F.inline("fields"))
-    sketched = checkpoint(sketched)
+    sketch = f"approx_top_k_accumulate({{0}}, {_TRACKED_VALUES}) FILTER (WHERE {{0}} IS NOT NULL)"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {keep}) AS top"
+    lanes = _sketch_fields(frame, [], fields, sketch).where("n > 0")
+    sketched = checkpoint(lanes.groupBy("field").agg(F.expr("sum(n) AS n"), F.expr(top)))
     counts = sketched.selectExpr("field", "inline(top) AS (value, row_count)")
 
     is_short = f"array_size(top) < {keep} AND aggregate(top.count, 0L, (a, b) -> a + b) < n"
@@ -110,20 +100,64 @@ def estimated_auc(labelled: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Per ``target``, exact class counts and a ROC AUC that is off by less than 0.002.
 
     Evenly spaced quantiles stand in for each class, and their AUC is computed exactly. Each class
-    adds at most half a spacing and the sketch's rank error, whatever the scores look like.
+    adds at most half a spacing and the quantiles' rank error, whatever the scores look like.
     """
-    shares = ", ".join(f"{(point + 0.5) / _AUC_POINTS}D" for point in range(_AUC_POINTS))
-    classes = checkpoint(
-        by_target(labelled, [], score=scores, label=TARGETS)
-        .groupBy("target", "label")
-        .agg(
-            F.expr("count(score) AS rows"),
-            F.expr(f"percentile_approx(score, array({shares}), {_QUANTILE_ACCURACY}) AS points"),
-        )
-    )
-    points = classes.selectExpr("target", "label", "explode(points) AS score")
+    values = by_target(labelled, [], value=scores, label=TARGETS)
+    classes = checkpoint(_estimated_quantiles(values, ["target", "label"], _midpoints(_AUC_POINTS)))
+    points = classes.selectExpr("target", "label", "explode(quantiles) AS score")
     sizes = classes.groupBy("target").agg(
-        F.expr("sum(rows * label) AS positives"), F.expr("sum(rows * (1 - label)) AS negatives")
+        F.expr("sum(n * label) AS positives"), F.expr("sum(n * (1 - label)) AS negatives")
     )
     aucs = sizes.join(roc_auc(points, ["target"]).select("target", "auc"), "target")
     return on_grid(aucs, [(product,) for product in PRODUCTS], "target int")
+
+
+def _by_lane(frame: DataFrame, by: Sequence[str]) -> GroupedData:
+    return frame.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(*by, "lane")
+
+
+def _sketch_fields(
+    frame: DataFrame, by: Sequence[str], fields: Sequence[str], sketch: str
+) -> DataFrame:
+    """Per group, lane and ``field``: ``rows``, values ``n`` and the aggregate ``sketch`` of {0}."""
+    per_field = ", ".join(
+        f"struct('{field}' AS field, count({field}) AS n, {sketch.format(field)} AS sketch)"
+        for field in fields
+    )
+    return (
+        _by_lane(frame, by)
+        .agg(F.expr("count(*) AS rows"), F.expr(f"array({per_field}) AS fields"))
+        .select(*by, "rows", F.inline("fields"))
+    )
+
+
+def _estimated_quantiles(
+    values: DataFrame, by: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """Per group: ``n``, ``lowest``, ``highest`` and the ``quantiles`` of its non-null ``value``."""
+    points = F.percentile_approx("value", _doubles(_midpoints(_LANE_POINTS)), _QUANTILE_ACCURACY)
+    lanes = _by_lane(values.where("value IS NOT NULL"), by).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
+        points.alias("points"),
+    )
+    return (
+        lanes.selectExpr(*by, "rows", "lowest", "highest", "explode(points) AS point")
+        .groupBy(*by)
+        .agg(
+            F.expr(f"sum(rows) div {_LANE_POINTS} AS n"),
+            F.expr("min(lowest) AS lowest"),
+            F.expr("max(highest) AS highest"),
+            F.percentile("point", _doubles(shares), F.col("rows")).alias("quantiles"),
+        )
+    )
+
+
+def _midpoints(count: int) -> list[float]:
+    return [(point + 0.5) / count for point in range(count)]
+
+
+def _doubles(values: Sequence[float]) -> Column:
+    """A literal array, sent as one text because ``lit`` makes a JVM call for each element."""
+    return F.expr(f"array({', '.join(f'{value}D' for value in values)})")

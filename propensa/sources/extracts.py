@@ -51,9 +51,8 @@ class Extracts:
     def flags(self) -> DataFrame:
         """Monthly product flags with ``mon`` as a date. Resent rows are still in."""
         # Joins would add this filter to some uses only, which could then not share a shuffle.
-        flags = self.raw("target").where("client_id IS NOT NULL").withColumn(
-            "mon", F.to_date("mon")
-        )
+        flags = self.raw("target").where("client_id IS NOT NULL")
+        flags = flags.withColumn("mon", F.to_date("mon"))
         return flags if self.through is None else flags.where(F.col("mon") <= self.through)
 
     @cached_property

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, SNAPSHOT, TARGETS
 from propensa.functions.calendar import days_since
 from propensa.operators.geo import CLIENT_MONTH, daily_cell_counts, first_cells
-from propensa.operators.snapshots import aggregate_at_cutoffs, known_clients
+from propensa.operators.snapshots import aggregate_at_cutoffs, known_clients, known_events
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.workspace import output_folder

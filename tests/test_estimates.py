@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from propensa.operators.sketches import estimated_top_values, field_cardinalities
+from propensa.operators.sketches import estimated_edges, estimated_top_values, field_cardinalities
 from propensa.plans import estimates
 from propensa.plans.common_sql import CODE_LIST, DIALOGS, PINGS, TRANSACTIONS
 from propensa.plans.encoding_sql import CODE_VALUE_COUNTS, SNAPSHOT_EVENTS
@@ -36,6 +36,14 @@ def test_estimated_edges_lie_near_their_ranks(spark, folder):
         assert (np.searchsorted(values, rows.edge, "right") >= wanted - slack).all()
 
 
+def test_edges_stay_close_when_many_unlike_partitions_are_merged(spark):
+    rows = spark.range(0, 3_000_000, numPartitions=300).where("id < 1000000 OR id % 100 = 0")
+    edges = estimated_edges(rows, ["id"], quantiles=128).orderBy("k").toPandas()
+    values = np.concatenate([np.arange(10**6), np.arange(10**6, 3 * 10**6, 100)])
+    assert set(edges.n) == {len(values)}
+    assert abs(np.searchsorted(values, edges.edge) / len(values) - edges.k / 128).max() < 0.0005
+
+
 def test_estimated_top_values_are_the_frequent_ones(spark, folder):
     exact = run_sql(CODE_VALUE_COUNTS, folder).to_pandas().query("train_count > 0")
     estimated = estimates.approx_top_code_values(spark, folder).orderBy("rank").toPandas()
