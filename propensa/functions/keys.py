@@ -14,7 +14,7 @@ def snapshot_id(client: Column | str = "client_id", cutoff: Column | str = "cuto
 
 
 def in_holdout(digits: Sequence[str], key: Column | str = "client_id") -> Column:
-    """Whether a client or snapshot id starts with one of the holdout digits."""
+    """Whether a client id starts with one of the holdout digits."""
     return F.substring(key, 1, 1).isin(list(digits))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from propensa.columns import DIALOG_SCORES, TARGETS
 from propensa.functions.calendar import days_since, next_month_end
-from propensa.operators.skew import lookup
+from propensa.operators.skew import Lookup
 from propensa.operators.snapshots import as_of, expand_cutoffs
 
 LABEL_KEY = ["client_id", "label_mon"]
@@ -26,7 +26,7 @@ def with_label_month(events: DataFrame) -> DataFrame:
 
 def with_population(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the rows of listed clients, under the population that lists them."""
-    return lookup(rows.drop("population"), roster, ["client_id"])
+    return Lookup(roster, ["client_id"]).join(rows.drop("population"))
 
 
 def label_dialogs(dialogs: DataFrame, flags: DataFrame, how: str = "left") -> DataFrame:
@@ -41,7 +41,7 @@ def label_dialogs(dialogs: DataFrame, flags: DataFrame, how: str = "left") -> Da
         .agg(*[F.expr(f"max({flag}) AS {flag}") for flag in TARGETS])
         .join(dialogs.select(LABEL_KEY).distinct(), LABEL_KEY, "left_semi")
     )
-    return lookup(dialogs, labels, LABEL_KEY, how)
+    return Lookup(labels, LABEL_KEY).join(dialogs, how)
 
 
 def dialog_features(dialogs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.columns import CLIENT
-from propensa.functions.calendar import epoch_seconds, seconds_between
+from propensa.functions.calendar import epoch_seconds, event_date, month_end, seconds_between
 from propensa.operators.categories import field_name
 from propensa.operators.ordering import first_rows, sorted_slices
-from propensa.operators.skew import split_busy, with_busy_rows
+from propensa.operators.skew import Lookup, by_group_size
 
 RAW_SEQUENCE_FIELDS = ["event_type", "amount"]
 
@@ -22,29 +22,45 @@ def newest_in_order(events: Column, limit: int) -> Column:
 
 
 def collect_newest(
-    events: DataFrame, keys: Sequence[str], fields: Sequence[str], limit: int, *extras: Column
+    events: DataFrame, keys: Sequence[str], fields: Sequence[str], limit: int
 ) -> DataFrame:
-    """Per key, ``events``: the newest ``limit`` rows in order of time, ties by ``fields``.
+    """Per key, its ``event_count`` and ``events``: the newest ``limit`` by time, then ``fields``.
 
-    The rows must carry ``busy_rows``. Ordinary groups are collected at once. A busy group of n rows
-    is dealt into sqrt(n / limit) lanes, each lane keeps its newest rows, and the survivors are cut
-    once more; both steps are sorts that can spill, over about sqrt(n * limit) rows.
+    A group is held in memory, so busy ones must go through :func:`cut_busy` first.
+    """
+    event = F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
+    newest = newest_in_order(F.collect_list("event"), limit)
+    groups = events.select(*keys, event.alias("event")).groupBy(*keys)
+    return groups.agg(F.expr("count(*) AS event_count"), newest.alias("events"))
+
+
+def closing_days(events: DataFrame, limit: int) -> DataFrame:
+    """Drop the days that ``limit`` events of the same client follow within their month.
+
+    No event of such a day is among the newest ``limit`` at any month-end. Finding them takes only
+    daily counts, and it spares nearly all of a busy client's rows from being shuffled at all.
+    """
+    dated = events.withColumn("day", event_date())
+    later = Window.partitionBy(*CLIENT, month_end("day")).orderBy(F.desc("day"))
+    days = dated.groupBy(*CLIENT, "day").count().withColumn("from_then", F.sum("count").over(later))
+    needed = days.where(f"from_then - count < {limit}")
+    return Lookup(needed, [*CLIENT, "day"]).join(dated, "left_semi").drop("day")
+
+
+def cut_busy(
+    events: DataFrame, keys: Sequence[str], fields: Sequence[str], limit: int
+) -> DataFrame:
+    """Exactly the newest ``limit`` rows of groups that have up to n = ``busy_rows`` rows.
+
+    A group is dealt into sqrt(n / limit) lanes, each lane keeps its newest rows, and the survivors
+    are cut once more. Both steps are sorts that can spill, over sqrt(n * limit) rows at most.
     """
-    ordinary, busy = split_busy(events.select(*keys, "event_time", *fields, "busy_rows"))
     # With the input partition in the hash, even copies of one row spread over the lanes.
     lane = f"pmod(xxhash64(event_time, spark_partition_id()), ceil(sqrt(busy_rows / {limit})))"
     newest_first = [F.desc_nulls_last(name) for name in ("event_time", *fields)]
-    busy = first_rows(busy.withColumn("lane", F.expr(lane)), [*keys, "lane"], newest_first, limit)
-    busy = first_rows(busy, keys, newest_first, limit).select(ordinary.columns)
-
-    event = F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
-    return (
-        ordinary.unionByName(busy)
-        .select(*keys, "busy_rows", event.alias("event"))
-        .repartition(*keys)
-        .groupBy(*keys)
-        .agg(newest_in_order(F.collect_list("event"), limit).alias("events"), *extras)
-    )
+    dealt = events.withColumn("lane", F.expr(lane))
+    survivors = first_rows(dealt, [*keys, "lane"], newest_first, limit)
+    return first_rows(survivors, keys, newest_first, limit).drop("lane", "rank")
 
 
 def aligned_arrays(fields: Sequence[str]) -> list[Column]:
@@ -55,9 +71,17 @@ def aligned_arrays(fields: Sequence[str]) -> list[Column]:
 
 def recent_transactions(transactions: DataFrame, limit: int) -> DataFrame:
     """Per client, its newest raw transactions as ``events`` and its whole ``event_count``."""
-    event_count = F.expr("coalesce(max(busy_rows), count(*)) AS event_count")
-    sized = with_busy_rows(transactions, CLIENT)
-    return collect_newest(sized, CLIENT, RAW_SEQUENCE_FIELDS, limit, event_count)
+    fields = RAW_SEQUENCE_FIELDS
+
+    def ordinary(events: DataFrame) -> DataFrame:
+        return collect_newest(events, CLIENT, fields, limit)
+
+    def busy(events: DataFrame) -> DataFrame:
+        kept = cut_busy(closing_days(events, limit), CLIENT, fields, limit)
+        collected = collect_newest(kept, [*CLIENT, "busy_rows"], fields, limit)
+        return collected.selectExpr(*CLIENT, "busy_rows AS event_count", "events")
+
+    return by_group_size(transactions, CLIENT, ordinary, busy)
 
 
 def token_counts(sequences: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -80,10 +104,12 @@ def token_counts(sequences: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def type_transitions(transactions: DataFrame) -> DataFrame:
     """Per client, how often one transaction type directly follows another, and how quickly."""
-    typed = transactions.where("event_type IS NOT NULL").select(*CLIENT, "event_time", "event_type")
-    ordinary, busy = split_busy(with_busy_rows(typed, CLIENT))
-    pairs = _pairs(_with_previous(ordinary, CLIENT))
-    return _count_pairs(pairs).unionByName(_count_pairs(_busy_pairs(busy)))
+    return by_group_size(
+        transactions.where("event_type IS NOT NULL"),
+        CLIENT,
+        ordinary=lambda events: _count_pairs(_pairs(_with_previous(events, CLIENT))),
+        busy=lambda events: _count_pairs(_busy_pairs(events)),
+    )
 
 
 def _busy_pairs(events: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ are for steps that must keep every event.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.sources.workspace import checkpoint
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Session options that fit these tools to a cluster, with their defaults. They change no result.
 BROADCAST_BYTES = "spark.propensa.broadcastBytes"
 BUSY_ROWS = "spark.propensa.busyRows"
@@ -23,34 +25,44 @@ def _option(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def lookup(
-    events: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    row_bytes: int = 128,
-) -> DataFrame:
-    """Join raw events to a table with one row, of about ``row_bytes``, per key.
+class Lookup:
+    """A table with one row per key, of about ``row_bytes``, prepared for joins with raw events.
 
-    The table is counted first. If it fits the broadcast budget, no event moves. Otherwise both
-    sides are shuffled and adaptive execution splits the partitions of busy keys. It does so only
-    if the join has shuffles of its own, so a hash of the keys joins in: no aggregation before or
-    after the join can then share its partitioning.
+    It is checkpointed and counted once. If it fits the broadcast budget, no event has to move.
     """
-    table = checkpoint(table)
-    if table.count() * row_bytes <= _option(events, BROADCAST_BYTES):
-        return events.join(F.broadcast(table), list(keys), how)
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (events, table))
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: int = 128) -> None:
+        table = checkpoint(table)
+        self.keys = list(keys)
+        self.rows = table.count()
+        self.fits = self.rows * row_bytes <= _option(table, BROADCAST_BYTES)
+        self.table = F.broadcast(table) if self.fits else table
 
-def with_busy_rows(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``busy_rows``: the size of the row's group if one task should not hold it, else null."""
-    sizes = events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))
-    busy = sizes.where(f"busy_rows > {_option(events, BUSY_ROWS)}")
-    return lookup(events, busy, keys, "left")
+    def join(self, events: DataFrame, how: str = "inner") -> DataFrame:
+        """Join events of any skew.
+
+        Beyond the budget both sides are shuffled, and adaptive execution splits the partitions of
+        busy keys. It does so only if the join has shuffles of its own, so a hash of the keys joins
+        in: no aggregation before or after the join can then share its partitioning.
+        """
+        if self.fits:
+            return events.join(self.table, self.keys, how)
+        key_hash = F.xxhash64(*self.keys)
+        left, right = (side.withColumn("key_hash", key_hash) for side in (events, self.table))
+        return left.join(right, ["key_hash", *self.keys], how).drop("key_hash")
 
 
-def split_busy(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups and of busy groups, as marked by :func:`with_busy_rows`."""
-    return events.where("busy_rows IS NULL"), events.where("busy_rows IS NOT NULL")
+def by_group_size(
+    events: DataFrame, keys: Sequence[str], ordinary: Transform, busy: Transform
+) -> DataFrame:
+    """Handle ordinary groups in one way and those too large for a task in another, and unite both.
+
+    ``ordinary`` gets its rows already shuffled by the keys. ``busy`` gets its rows where they lie,
+    with the size of their group as ``busy_rows``.
+    """
+    sizes = events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))
+    large = Lookup(sizes.where(f"busy_rows > {_option(events, BUSY_ROWS)}"), keys)
+    if not large.rows:
+        return ordinary(events.repartition(*keys))
+    gathered = large.join(events, "left_anti").repartition(*keys)
+    return ordinary(gathered).unionByName(busy(large.join(events)))

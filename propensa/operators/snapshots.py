@@ -18,7 +18,7 @@ from propensa.functions.calendar import (
 )
 from propensa.functions.flags import has_labels, label_vector
 from propensa.functions.keys import client_fold, in_holdout, snapshot_id
-from propensa.operators.skew import lookup
+from propensa.operators.skew import Lookup
 from propensa.settings import Settings
 from propensa.sources.tables import small_table
 
@@ -30,7 +30,7 @@ def known_clients(summary: DataFrame, roster: DataFrame) -> DataFrame:
 
 def known_events(events: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the raw events whose client is listed in the same population."""
-    return lookup(events, roster, CLIENT, "left_semi")
+    return Lookup(roster, CLIENT).join(events, "left_semi")
 
 
 def as_of(events: DataFrame, cutoff: date) -> DataFrame:
@@ -155,7 +155,7 @@ def tabular_snapshots(panel: DataFrame, settings: Settings) -> DataFrame:
 
 def sequence_split(labelled: Column, holdout: Sequence[str]) -> Column:
     """'test' for snapshots to score, 'val' for labelled holdout ones and 'train' for the rest."""
-    return F.when(~labelled, "test").when(in_holdout(holdout, "id"), "val").otherwise("train")
+    return F.when(~labelled, "test").when(in_holdout(holdout), "val").otherwise("train")
 
 
 def sequence_snapshots(panel: DataFrame, transactions: DataFrame, settings: Settings) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from propensa.columns import CLIENT, CODE_FIELDS, SNAPSHOT
 from propensa.functions.calendar import day_bit, days_since
-from propensa.operators.skew import split_busy, with_busy_rows
+from propensa.operators.skew import by_group_size
 from propensa.operators.snapshots import (
     aggregate_at_cutoffs,
     as_of,
@@ -151,21 +151,19 @@ def code_diversity(transactions: DataFrame, cutoffs: Sequence[date]) -> DataFram
     An ordinary client's rows are shuffled once and their values gathered in sets. A busy client's
     rows stay where they are, and only its distinct values are shuffled, spread over all tasks.
     """
-    ordinary, busy = split_busy(with_busy_rows(as_of(transactions, cutoffs[-1]), CLIENT))
-    set_sizes = {
-        f"trx_{field}_nunique": f"bigint(size(collect_set({field}) {{visible}}))"
-        for field in CODE_FIELDS
-    }
-    gathered = aggregate_at_cutoffs(ordinary.repartition(*CLIENT), set_sizes, cutoffs)
-
-    first_uses = (
-        busy.select(*CLIENT, "event_time", F.posexplode(F.array(*CODE_FIELDS)))
-        .groupBy(*CLIENT, "pos", "col")
-        .agg(F.expr("min(event_time) AS first_use"))
-    )
-    counts = [
-        F.expr(f"count(col) FILTER (WHERE pos = {position}) AS {name}")
-        for position, name in enumerate(set_sizes)
-    ]
-    spread = expand_cutoffs(first_uses, "first_use", cutoffs).groupBy(SNAPSHOT).agg(*counts)
-    return gathered.unionByName(spread)
+    names = [f"trx_{field}_nunique" for field in CODE_FIELDS]
+
+    def ordinary(events: DataFrame) -> DataFrame:
+        sizes = [f"bigint(size(collect_set({field}) {{visible}}))" for field in CODE_FIELDS]
+        return aggregate_at_cutoffs(events, dict(zip(names, sizes)), cutoffs)
+
+    def busy(events: DataFrame) -> DataFrame:
+        values = events.select(*CLIENT, "event_time", F.posexplode(F.array(*CODE_FIELDS)))
+        first_uses = values.groupBy(*CLIENT, "pos", "col").agg(F.expr("min(event_time) AS first"))
+        counts = [
+            F.expr(f"count(col) FILTER (WHERE pos = {position}) AS {name}")
+            for position, name in enumerate(names)
+        ]
+        return expand_cutoffs(first_uses, "first", cutoffs).groupBy(SNAPSHOT).agg(*counts)
+
+    return by_group_size(as_of(transactions, cutoffs[-1]), CLIENT, ordinary, busy)

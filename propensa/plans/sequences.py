@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propensa.columns import CLIENT, SEQUENCE_FIELDS
+from propensa.functions.keys import snapshot_id
 from propensa.operators.event_sample import encoded_sequences, snapshot_events
 from propensa.operators.sequences import (
     RAW_SEQUENCE_FIELDS,
@@ -21,7 +22,7 @@ from propensa.sources.extracts import Extracts
 def event_snapshot(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each transaction once per snapshot that sees it, with calendar, age, location and flags."""
     events = snapshot_events(Extracts(spark, input_dir), settings)
-    return events.select("id", "event_time", *SEQUENCE_FIELDS)
+    return events.select(snapshot_id().alias("id"), "event_time", *SEQUENCE_FIELDS)
 
 
 def sequence_sample(

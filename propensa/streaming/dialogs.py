@@ -12,7 +12,7 @@ from propensa.functions.flags import has_labels
 from propensa.models.dialog import fit_dialog_models, score_dialogs
 from propensa.models.ensemble import Ensemble
 from propensa.operators.dialogs import LABEL_KEY, with_label_month
-from propensa.operators.skew import lookup
+from propensa.operators.skew import Lookup
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.files import is_finished
@@ -73,11 +73,12 @@ def _match_batch(spark: SparkSession, path: str, arrived: DataFrame, batch: int)
     new_flags = seen.append(new_flags, batch)
 
     new_dialogs = arrived.where(~has_labels()).select(_DIALOG)
-    joined = lookup(new_dialogs, seen.read(before=batch + 1).where(in_play), LABEL_KEY, "left")
+    all_flags = seen.read(before=batch + 1).where(in_play)
+    joined = Lookup(all_flags, LABEL_KEY).join(new_dialogs, "left")
     waiting.append(joined.where(~has_labels()).select(_DIALOG), batch)
 
     matched = joined.where(has_labels())
     if resumed:
-        released = lookup(waiting.read(before=batch).where(in_play), new_flags, LABEL_KEY)
+        released = Lookup(new_flags, LABEL_KEY).join(waiting.read(before=batch).where(in_play))
         matched = matched.unionByName(released)
     AppendTable(spark, path).append(matched.select(*_DIALOG, *TARGETS), batch)

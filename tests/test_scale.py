@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT
 from propensa.operators.ordering import rank_rows, sorted_slices
 from propensa.operators.sequences import recent_transactions, type_transitions
-from propensa.operators.skew import BROADCAST_BYTES, lookup
+from propensa.operators.skew import BROADCAST_BYTES, Lookup
 from propensa.plans import evaluation, features, sequences, snapshots
 from propensa.settings import DEFAULTS
 from propensa.sources.extracts import Extracts
@@ -34,9 +34,9 @@ def largest_partition(frame) -> int:
 def test_a_lookup_is_broadcast_only_within_its_budget(set_conf, lopsided):
     clients = lopsided.select("client_id").distinct()
     set_conf(AS_IF_HUGE | {BROADCAST_BYTES: 1000 * 128})
-    assert "BroadcastHashJoin" in plan_of(lookup(lopsided, clients, ["client_id"]))
+    assert "BroadcastHashJoin" in plan_of(Lookup(clients, ["client_id"]).join(lopsided))
     set_conf({BROADCAST_BYTES: 999 * 128})
-    assert "Broadcast" not in plan_of(lookup(lopsided, clients, ["client_id"]))
+    assert "Broadcast" not in plan_of(Lookup(clients, ["client_id"]).join(lopsided))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -51,7 +51,7 @@ def test_a_shuffled_lookup_splits_the_busy_client_even_between_aggregations(
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    joined = lookup(lopsided, lopsided.select("client_id").distinct(), ["client_id"], how)
+    joined = Lookup(lopsided.select("client_id").distinct(), ["client_id"]).join(lopsided, how)
     summary = joined.groupBy("client_id").agg(F.count("*").alias("rows"), F.max("payload"))
     assert sum(row.rows for row in summary.collect()) == 60_000
     assert "skew=true" in plan_of(summary)
