@@ -2,8 +2,10 @@
 
 POPULATIONS = ("train", "test")
 
-CLIENT = ["population", "client_id"]
-SNAPSHOT = ["population", "client_id", "cutoff"]
+# The keys to group, join and sort by. The id leads, because Spark sorts on a prefix of the first
+# key and has to compare whole rows wherever those prefixes tie.
+CLIENT = ["client_id", "population"]
+SNAPSHOT = [*CLIENT, "cutoff"]
 
 PRODUCTS = (1, 2, 3, 4)
 TARGETS = [f"target_{product}" for product in PRODUCTS]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from propensa.columns import DIALOG_SCORES, TARGETS
 from propensa.functions.calendar import days_since, next_month_end
 from propensa.operators.skew import Lookup
-from propensa.operators.snapshots import as_of, expand_cutoffs
+from propensa.operators.snapshots import aggregate_at_cutoffs
 
 LABEL_KEY = ["client_id", "label_mon"]
 
@@ -47,15 +47,11 @@ def label_dialogs(dialogs: DataFrame, flags: DataFrame, how: str = "left") -> Da
 def dialog_features(dialogs: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Per client id and cutoff: count, recency and the mean and maximum of any scores."""
     scores = [score for score in DIALOG_SCORES if score in dialogs.columns]
-    features = [
-        *[f"avg({score}) AS {score}_mean" for score in scores],
-        *[f"max({score}) AS {score}_max" for score in scores],
-        "count(*) AS dial_cnt",
-        "max(event_time) AS dial_since_last",
-    ]
-    return (
-        expand_cutoffs(as_of(dialogs, cutoffs[-1]), "event_time", cutoffs)
-        .groupBy("client_id", "cutoff")
-        .agg(*map(F.expr, features))
-        .withColumn("dial_since_last", days_since("dial_since_last"))
-    )
+    aggregates = {
+        **{f"{score}_mean": f"avg({score}) {{visible}}" for score in scores},
+        **{f"{score}_max": f"max({score}) {{visible}}" for score in scores},
+        "dial_cnt": "count(*) {visible}",
+        "dial_since_last": "max(event_time) {visible}",
+    }
+    features = aggregate_at_cutoffs(dialogs, aggregates, cutoffs, keys=["client_id"])
+    return features.withColumn("dial_since_last", days_since("dial_since_last"))

@@ -19,6 +19,7 @@ from propensa.operators.snapshots import attach_labels, tabular_snapshots
 from propensa.operators.transaction_features import transaction_features, window_anchors
 from propensa.settings import Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.tables import keys_first
 from propensa.sources.workspace import checkpoint
 
 _NOT_FEATURES = {"id", *SNAPSHOT, "labelled", "fold", *TARGETS}
@@ -33,9 +34,13 @@ def point_in_time_features(extracts: Extracts, dialogs: DataFrame, settings: Set
     """All feature blocks for every client and cutoff with past flags; absent blocks are null."""
     cutoffs = settings.cutoffs
     anchors = window_anchors(extracts, settings)
+    # A client's dialogs count in whichever population lists it. Offering them to both gives all
+    # blocks the same keys, so the wide ones are joined where they lie.
+    either_population = F.explode(F.lit(list(extracts.populations)))
+    dialog_block = dialog_features(dialogs, cutoffs).withColumn("population", either_population)
     return (
         label_history(extracts.panel, cutoffs)
-        .join(dialog_features(dialogs, cutoffs), ["client_id", "cutoff"], "left")
+        .join(dialog_block, SNAPSHOT, "left")
         .join(location_features(extracts.pings, cutoffs), SNAPSHOT, "left")
         .join(transaction_features(extracts.transactions, anchors, settings), SNAPSHOT, "left")
     )
@@ -44,7 +49,7 @@ def point_in_time_features(extracts: Extracts, dialogs: DataFrame, settings: Set
 def model_free_table(extracts: Extracts, settings: Settings) -> DataFrame:
     """The features that need no base model, with next month's flags where they are known."""
     features = point_in_time_features(extracts, extracts.dialogs, settings)
-    return attach_labels(features, extracts.panel, settings.cutoffs)
+    return keys_first(attach_labels(features, extracts.panel, settings.cutoffs))
 
 
 def sum_rounds(round_scores: DataFrame, rounds: int) -> DataFrame:
@@ -80,13 +85,15 @@ def stacked_sample(
 def packed_features(table: DataFrame) -> DataFrame:
     """A narrow view of the model-free table, with its two widest blocks as one array each."""
     arrays = _block_arrays(table, ["hist", "trx"])
-    return table.select(*SNAPSHOT, *arrays, "dial_cnt", "dial_since_last", *GEO_FEATURES, *TARGETS)
+    others = ["dial_cnt", "dial_since_last", *GEO_FEATURES, *TARGETS]
+    return keys_first(table.select(*SNAPSHOT, *arrays, *others))
 
 
 def packed_sample(sample: DataFrame) -> DataFrame:
     """A narrow view of the stacked sample, with its three widest blocks as one array each."""
     arrays = _block_arrays(sample, ["hist", "trx", "dial"])
-    return sample.select("id", *SNAPSHOT, *arrays, *GEO_FEATURES, "dt", *SEQUENCE_SCORES, *TARGETS)
+    others = [*GEO_FEATURES, "dt", *SEQUENCE_SCORES, *TARGETS]
+    return keys_first(sample.select("id", *SNAPSHOT, *arrays, *others))
 
 
 def _block_arrays(table: DataFrame, blocks: Sequence[str]) -> list[Column]:

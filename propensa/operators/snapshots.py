@@ -70,7 +70,10 @@ def months_at_cutoffs(partials: DataFrame, cutoffs: Sequence[date]) -> DataFrame
 
 
 def aggregate_at_cutoffs(
-    events: DataFrame, aggregates: Mapping[str, str], cutoffs: Sequence[date]
+    events: DataFrame,
+    aggregates: Mapping[str, str],
+    cutoffs: Sequence[date],
+    keys: Sequence[str] = CLIENT,
 ) -> DataFrame:
     """Named SQL aggregates per client and each cutoff at which it has events; also for streams.
 
@@ -84,9 +87,9 @@ def aggregate_at_cutoffs(
         structs.append(f"struct(DATE '{cutoff}' AS cutoff, {', '.join(fields)})")
     return (
         as_of(events, cutoffs[-1])
-        .groupBy(CLIENT)
+        .groupBy(*keys)
         .agg(F.expr("min(event_time) AS first"), F.expr(f"array({', '.join(structs)}) AS cutoffs"))
-        .select(*CLIENT, "first", F.inline("cutoffs"))
+        .select(*keys, "first", F.inline("cutoffs"))
         .where("to_date(first) <= cutoff")
         .drop("first")
     )

@@ -20,7 +20,7 @@ from propensa.operators.quantiles import bin_table, exact_edges
 from propensa.operators.snapshots import known_events
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
-from propensa.sources.tables import store
+from propensa.sources.tables import keys_first, store
 from propensa.sources.workspace import checkpoint, output_folder
 
 
@@ -66,7 +66,7 @@ def capped_transactions(
     extracts = Extracts(spark, input_dir)
     transactions = known_events(extracts.transactions, extracts.roster)
     capped = cap_fields(transactions, fit_code_caps(transactions, settings))
-    return capped.select(*CLIENT, "event_time", *CAPPED_FIELDS)
+    return keys_first(capped.select(*CLIENT, "event_time", *CAPPED_FIELDS))
 
 
 def monthly_first_cell(

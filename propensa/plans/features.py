@@ -23,7 +23,7 @@ from propensa.operators.transaction_features import (
 )
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
-from propensa.sources.tables import small_table, store
+from propensa.sources.tables import keys_first, small_table, store
 from propensa.sources.workspace import output_folder
 
 
@@ -31,7 +31,7 @@ def label_history_features(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rates, total, recency and breadth of each client's past product flags."""
-    return label_history(Extracts(spark, input_dir).panel, settings.cutoffs)
+    return keys_first(label_history(Extracts(spark, input_dir).panel, settings.cutoffs))
 
 
 def transaction_activity_features(
@@ -42,7 +42,7 @@ def transaction_activity_features(
     anchors = window_anchors(extracts, settings)
     without_types = replace(settings, event_types=())
     features = transaction_features(extracts.transactions, anchors, without_types)
-    return known_clients(features, extracts.roster)
+    return keys_first(known_clients(features, extracts.roster))
 
 
 def transaction_type_features(
@@ -55,13 +55,14 @@ def transaction_type_features(
         F.array(*[f"trx_{kind}_{name}" for kind in settings.event_types]).alias(f"trx_type_{name}")
         for name in TYPE_STATISTICS
     ]
-    return known_clients(features, extracts.roster).select(*SNAPSHOT, *arrays)
+    return keys_first(known_clients(features, extracts.roster).select(*SNAPSHOT, *arrays))
 
 
 def geo_features(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each client's days with pings, distinct cells, pings, most visited cell and recency."""
     extracts = Extracts(spark, input_dir)
-    return known_clients(location_features(extracts.pings, settings.cutoffs), extracts.roster)
+    features = location_features(extracts.pings, settings.cutoffs)
+    return keys_first(known_clients(features, extracts.roster))
 
 
 def transaction_code_diversity(
@@ -69,7 +70,8 @@ def transaction_code_diversity(
 ) -> DataFrame:
     """How many different values of each transaction code a client has used."""
     extracts = Extracts(spark, input_dir)
-    return known_clients(code_diversity(extracts.transactions, settings.cutoffs), extracts.roster)
+    features = code_diversity(extracts.transactions, settings.cutoffs)
+    return keys_first(known_clients(features, extracts.roster))
 
 
 def monthly_snapshot_backfill(
@@ -77,7 +79,7 @@ def monthly_snapshot_backfill(
 ) -> DataFrame:
     """Core features and next month's flags for every month of every client."""
     extracts = Extracts(spark, input_dir)
-    return monthly_backfill(extracts.flags, extracts.transactions, settings.windows)
+    return keys_first(monthly_backfill(extracts.flags, extracts.transactions, settings.windows))
 
 
 def client_feature_table(
@@ -109,4 +111,4 @@ def model_input_vectors(
         F.expr(f"{len(names)} - array_size(array_compact(features)) AS missing_count"),
         label_vector().alias("target"),
     )
-    return store(vectors, f"{folder}/feature_vectors")
+    return store(keys_first(vectors), f"{folder}/feature_vectors")

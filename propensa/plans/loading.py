@@ -12,7 +12,7 @@ from propensa.operators.geo import daily_cell_counts
 from propensa.operators.quality import table_profiles
 from propensa.operators.snapshots import known_events
 from propensa.sources.extracts import Extracts
-from propensa.sources.tables import store
+from propensa.sources.tables import keys_first, store
 from propensa.sources.validation import check_embeddings, check_flags
 from propensa.sources.workspace import output_folder
 
@@ -34,7 +34,7 @@ def load_label_panel(
         "cutoff": previous_month_end("mon"),
     }
     panel = extracts.panel.withColumns(views)
-    return store(panel, f"{output_folder(spark, output_dir)}/label_panel")
+    return store(keys_first(panel), f"{output_folder(spark, output_dir)}/label_panel")
 
 
 def load_transactions(
@@ -45,7 +45,7 @@ def load_transactions(
     transactions = known_events(extracts.transactions, extracts.roster).select(
         *CLIENT, "event_time", event_date().alias("event_date"), "amount", *CODE_FIELDS
     )
-    return store(transactions, f"{output_folder(spark, output_dir)}/transactions")
+    return store(keys_first(transactions), f"{output_folder(spark, output_dir)}/transactions")
 
 
 def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = N
     dialogs = with_population(extracts.dialogs, extracts.roster).select(
         *CLIENT, "event_time", event_date().alias("event_date"), "embedding"
     )
-    return store(dialogs, f"{output_folder(spark, output_dir)}/dialogs")
+    return store(keys_first(dialogs), f"{output_folder(spark, output_dir)}/dialogs")
 
 
 def geo_daily_counts(
@@ -64,7 +64,7 @@ def geo_daily_counts(
     """Store the pings of listed clients as counts per client, day and coarse cell."""
     extracts = Extracts(spark, input_dir)
     daily = known_events(daily_cell_counts(extracts.pings), extracts.roster)
-    return store(daily, f"{output_folder(spark, output_dir)}/geo_daily")
+    return store(keys_first(daily), f"{output_folder(spark, output_dir)}/geo_daily")
 
 
 def input_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:

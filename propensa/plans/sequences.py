@@ -17,6 +17,7 @@ from propensa.operators.sequences import (
 from propensa.operators.snapshots import known_clients
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.tables import keys_first
 
 
 def event_snapshot(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,11 +47,11 @@ def client_event_sequences(
     """Each listed client's newest raw transactions as aligned arrays in order of time."""
     extracts = Extracts(spark, input_dir)
     recent = recent_transactions(extracts.transactions, settings.sequence_length)
-    arrays = aligned_arrays(RAW_SEQUENCE_FIELDS)
-    return known_clients(recent, extracts.roster).select(*CLIENT, "event_count", *arrays)
+    arrays = recent.select(*CLIENT, "event_count", *aligned_arrays(RAW_SEQUENCE_FIELDS))
+    return keys_first(known_clients(arrays, extracts.roster))
 
 
 def event_type_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each listed client, which transaction type follows which, how often and how quickly."""
     extracts = Extracts(spark, input_dir)
-    return known_clients(type_transitions(extracts.transactions), extracts.roster)
+    return keys_first(known_clients(type_transitions(extracts.transactions), extracts.roster))

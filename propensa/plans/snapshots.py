@@ -25,7 +25,7 @@ from propensa.operators.snapshots import (
 )
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
-from propensa.sources.tables import small_table
+from propensa.sources.tables import keys_first, small_table
 
 
 def scoring_cohorts(
@@ -48,18 +48,19 @@ def client_folds(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     clients = Extracts(spark, input_dir).roster.withColumns(
         {"holdout": in_holdout(settings.holdout), "fold": client_fold(settings.holdout)}
     )
-    return with_group_size(clients, "fold", "group_size")
+    return keys_first(with_group_size(clients, "fold", "group_size"))
 
 
 def tabular_spine(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshots that the final models learn from or score, with their labels and folds."""
-    return tabular_snapshots(Extracts(spark, input_dir).panel, settings)
+    return keys_first(tabular_snapshots(Extracts(spark, input_dir).panel, settings))
 
 
 def sequence_spine(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sequence model's snapshots with split, labels and length before and after the cut."""
     extracts = Extracts(spark, input_dir)
-    return sequence_snapshots(extracts.panel, extracts.transactions, settings).drop("labelled")
+    snapshots = sequence_snapshots(extracts.panel, extracts.transactions, settings)
+    return keys_first(snapshots.drop("labelled"))
 
 
 def snapshot_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,7 +118,7 @@ def labelled_dialogs(
 ) -> DataFrame:
     """Every dialog with its client's flags of the next month, and whether it trains the models."""
     extracts = Extracts(spark, input_dir)
-    return (
+    return keys_first(
         label_dialogs(extracts.dialogs, extracts.flags)
         .select(*CLIENT, "event_time", "embedding", "label_mon", *TARGETS)
         .withColumn("is_training", has_labels() & ~in_holdout(settings.holdout))

@@ -1,4 +1,4 @@
-"""Storing result tables, and making small ones from settings."""
+"""Laying out and storing result tables, and making small ones from settings."""
 
 from __future__ import annotations
 
@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 from propensa.sources.files import claim, mark_finished
 
 
+def keys_first(frame: DataFrame) -> DataFrame:
+    """The layout of every result: id, population and client lead, as far as they are there."""
+    keys = [name for name in ("id", "population", "client_id") if name in frame.columns]
+    return frame.select(*keys, *[name for name in frame.columns if name not in keys])
+
+
 def store(frame: DataFrame, path: str, stamp: str = "") -> DataFrame:
     """Write a Parquet table in place of an earlier one, mark it finished and return its rows."""
     spark = frame.sparkSession

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from propensa.sources.extracts import Extracts
+from propensa.sources.tables import keys_first
 from propensa.sources.versioned import KeyedTable
 
 # The session option that limits how many files of each table one micro-batch reads.
@@ -52,4 +53,4 @@ def keep_current(
         table.upsert(finish(changed), batch)
 
     catch_up(aggregate.writeStream.outputMode("update").foreachBatch(upsert), table_path)
-    return table.read()
+    return keys_first(table.read())

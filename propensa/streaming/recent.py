@@ -15,6 +15,7 @@ from propensa.operators.sequences import (
 from propensa.operators.snapshots import known_clients
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.tables import keys_first
 from propensa.sources.versioned import KeyedTable
 from propensa.sources.workspace import output_folder
 from propensa.streaming.arrivals import Arrivals, catch_up
@@ -50,4 +51,5 @@ def stream_recent_sequences(
     arriving = Arrivals(spark, input_dir).transactions
     needed = arriving.select(*CLIENT, "event_time", *RAW_SEQUENCE_FIELDS)
     catch_up(needed.writeStream.foreachBatch(merge), path)
-    return table.read().select(*CLIENT, "event_count", *aligned_arrays(RAW_SEQUENCE_FIELDS))
+    arrays = aligned_arrays(RAW_SEQUENCE_FIELDS)
+    return keys_first(table.read().select(*CLIENT, "event_count", *arrays))

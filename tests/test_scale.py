@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensa.columns import CLIENT
+from propensa.operators.feature_table import model_free_table
 from propensa.operators.ordering import rank_rows, sorted_slices
 from propensa.operators.sequences import recent_transactions, type_transitions
 from propensa.operators.skew import BROADCAST_BYTES, Lookup
@@ -112,6 +113,14 @@ def test_relational_plans_stay_parallel_and_in_the_jvm(spark, set_conf, tiny_dir
         assert hazard not in plan
 
 
+def test_the_wide_feature_blocks_are_joined_where_they_lie(spark, set_conf, tiny_dir):
+    set_conf(AS_IF_HUGE)
+    plan = plan_of(model_free_table(Extracts(spark, tiny_dir), DEFAULTS))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffles
+    assert not any("cutoff" in shuffle for shuffle in shuffles)
+
+
 def test_more_cutoffs_and_types_add_no_scan_or_shuffle(spark, set_conf, tiny_dir):
     set_conf(
         {"spark.sql.maxMetadataStringLength": 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
