@@ -20,6 +20,11 @@ BROADCAST_BYTES = "spark.propensa.broadcastBytes"
 BUSY_ROWS = "spark.propensa.busyRows"
 _DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, BUSY_ROWS: 50_000}
 
+# These bound the broadcast and the repeated rows of a salted join. A key that goes unsalted has
+# less than 1 / 100,000 of the events and is joined in the ordinary way.
+_MOST_SALTED_KEYS = 100_000
+_MOST_LANES = 20_000
+
 
 def _option(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -41,15 +46,25 @@ class Lookup:
     def join(self, events: DataFrame, how: str = "inner") -> DataFrame:
         """Join events of any skew.
 
-        Beyond the budget both sides are shuffled, and adaptive execution splits the partitions of
-        busy keys. It does so only if the join has shuffles of its own, so a hash of the keys joins
-        in: no aggregation before or after the join can then share its partitioning.
+        Beyond the budget both sides are shuffled, and the busiest keys are salted: their events
+        are dealt into lanes by input partition, and their table rows are repeated for each lane.
         """
         if self.fits:
             return events.join(self.table, self.keys, how)
-        key_hash = F.xxhash64(*self.keys)
-        left, right = (side.withColumn("key_hash", key_hash) for side in (events, self.table))
-        return left.join(right, ["key_hash", *self.keys], how).drop("key_hash")
+
+        # Counting hashes keeps the shuffle narrow, and a collision only salts one key too many.
+        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        lanes = f"least(ceil(count / {_option(events, BUSY_ROWS)}), {_MOST_LANES}) AS lanes"
+        busy = events.groupBy(key_hash).count().selectExpr("key_hash", lanes).where("lanes > 1")
+        busiest = F.broadcast(checkpoint(busy.orderBy(F.desc("lanes")).limit(_MOST_SALTED_KEYS)))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            with_lanes = side.select("*", key_hash).join(busiest, "key_hash", "left")
+            return with_lanes.withColumn("salt", F.expr(salt)).drop("key_hash", "lanes")
+
+        left = salted(events, "spark_partition_id() % coalesce(lanes, 1)")
+        right = salted(self.table, "explode(sequence(0, coalesce(lanes, 1) - 1))")
+        return left.join(right, [*self.keys, "salt"], how).drop("salt")
 
 
 def by_group_size(

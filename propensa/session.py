@@ -11,9 +11,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
-    # Joins of raw events count on adaptive execution to split the partition of a busy client.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Feature blocks leave their shuffle partitioned by client and can be joined as they lie.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Stream state grows with the clients, so it belongs on disk rather than on the heap.

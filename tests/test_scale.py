@@ -10,12 +10,12 @@ from propensa.columns import CLIENT
 from propensa.operators.feature_table import model_free_table
 from propensa.operators.ordering import rank_rows, sorted_slices
 from propensa.operators.sequences import recent_transactions, type_transitions
-from propensa.operators.skew import BROADCAST_BYTES, Lookup
+from propensa.operators.skew import BROADCAST_BYTES, BUSY_ROWS, Lookup
 from propensa.plans import evaluation, features, sequences, snapshots
 from propensa.settings import DEFAULTS
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import small_table
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 from tests.deliveries import AS_IF_HUGE
 
 TRANSACTION = "population string, client_id string, event_time timestamp_ntz, event_type int"
@@ -32,30 +32,21 @@ def largest_partition(frame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_a_lookup_is_broadcast_only_within_its_budget(set_conf, lopsided):
-    clients = lopsided.select("client_id").distinct()
-    set_conf(AS_IF_HUGE | {BROADCAST_BYTES: 1000 * 128})
-    assert "BroadcastHashJoin" in plan_of(Lookup(clients, ["client_id"]).join(lopsided))
-    set_conf({BROADCAST_BYTES: 999 * 128})
-    assert "Broadcast" not in plan_of(Lookup(clients, ["client_id"]).join(lopsided))
+@pytest.mark.parametrize(("budget", "broadcast"), [(1000 * 128, True), (999 * 128, False)])
+def test_a_lookup_is_broadcast_only_within_its_budget(set_conf, lopsided, budget, broadcast):
+    set_conf(AS_IF_HUGE | {BROADCAST_BYTES: budget})
+    plan = plan_of(Lookup(lopsided.select("client_id").distinct(), ["client_id"]).join(lopsided))
+    assert ("BroadcastHashJoin [client_id" in plan) == broadcast
+    assert ("SortMergeJoin [client_id" in plan) != broadcast
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_shuffled_lookup_splits_the_busy_client_even_between_aggregations(
-    set_conf, lopsided, how
-):
-    set_conf(
-        AS_IF_HUGE
-        | {
-            "spark.sql.shuffle.partitions": 32,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        }
-    )
-    joined = Lookup(lopsided.select("client_id").distinct(), ["client_id"]).join(lopsided, how)
-    summary = joined.groupBy("client_id").agg(F.count("*").alias("rows"), F.max("payload"))
-    assert sum(row.rows for row in summary.collect()) == 60_000
-    assert "skew=true" in plan_of(summary)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_shuffled_lookup_spreads_the_busy_client_and_changes_no_row(set_conf, lopsided, how):
+    set_conf(AS_IF_HUGE | {BUSY_ROWS: 500, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    clients = lopsided.where("client_id <> '7'").groupBy("client_id").count()
+    joined = Lookup(clients, ["client_id"]).join(lopsided, how)
+    assert largest_partition(joined) < 60_000 / 4
+    assert_same_rows(joined, lopsided.join(clients, "client_id", how))
 
 
 def test_ranking_spreads_a_tied_group_over_all_tasks(set_conf, lopsided):
