@@ -39,7 +39,7 @@ JOBS = {
 # The options that only some jobs take, by the parameter they fill.
 _OPTIONS = {
     "score_dir": ("--scores", str, "the output folder of the dialog and sequence jobs"),
-    "model_dir": ("--models", str, "the output folder of the fit job"),
+    "model_dir": ("--models", str, "the folder for fitted models and encoders"),
     "month": ("--month", date.fromisoformat, "the month-end to add, as yyyy-MM-dd"),
 }
 

@@ -11,11 +11,12 @@ leaves, which sets the leaf values. A stage averages Newton steps, so training l
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ from propensa.models.trees import (
 )
 from propensa.settings import Boosting
 
+log = logging.getLogger(__name__)
+
 _ROWS_PER_BLOCK = 65_536
 _FEWEST_BLOCKS = 8
 _LARGEST_STAGE = 64
@@ -65,7 +68,9 @@ def fit_boosters(
     tallies = ", ".join(f"array(count({task.label}), count_if({task.label} = 1))" for task in tasks)
     row_count, counts = rows.selectExpr("count(*)", f"array({tallies})").first()
     growing = [_GrowingModel(task, bins, *count) for task, count in zip(tasks, counts)]
-    blocks = max(_FEWEST_BLOCKS, ceil(row_count / block_rows))
+    if untaught := [task.name for task, (n, hits) in zip(tasks, counts) if not 0 < hits < n]:
+        log.warning("these models lack rows of one class or of both: %s", ", ".join(untaught))
+    blocks = max(_FEWEST_BLOCKS, math.ceil(row_count / block_rows))
 
     pack = partial(_pack_block, bins.edges, [model.base for model in growing])
     with closing(BlockTable(_blocked_rows(rows, bins, tasks, blocks), blocks, pack)) as table:
@@ -105,7 +110,7 @@ class _GrowingModel:
     """The trees of one task so far, and the stage whose leaf values are still to be measured."""
 
     def __init__(self, task: Task, bins: FeatureBins, labelled: int, positives: int) -> None:
-        self.base = log((positives + 0.5) / (labelled - positives + 0.5))
+        self.base = math.log((positives + 0.5) / (labelled - positives + 0.5))
         self._shape = task.boosting
         self._features = np.flatnonzero(np.isin(bins.names, task.features or bins.names))
         self._random = np.random.default_rng(self._shape.seed)
@@ -120,7 +125,7 @@ class _GrowingModel:
     def next_order(self, blocks: int) -> _Order:
         shape = self._shape
         count = min(int(1 / shape.rate), _LARGEST_STAGE, shape.trees - self._proposed)
-        width = ceil(shape.feature_share * len(self._features))
+        width = math.ceil(shape.feature_share * len(self._features))
         shuffled = self._random.permuted(np.tile(self._features, (count, shape.depth, 1)), axis=2)
         proposers = (self._proposed + np.arange(count)) % blocks
         self._proposed += count

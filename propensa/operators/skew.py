@@ -31,16 +31,17 @@ def _option(frame: DataFrame, name: str) -> int:
 
 
 class Lookup:
-    """A table with one row per key, of about ``row_bytes``, prepared for joins with raw events.
+    """A table with one row per key, prepared for joins with raw events.
 
-    It is checkpointed and counted once. If it fits the broadcast budget, no event has to move.
+    It is checkpointed and measured once. If it fits the broadcast budget, no event has to move.
+    The length of a row as JSON stands in for its size, which Spark offers no function for.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: int = 128) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         table = checkpoint(table)
         self.keys = list(keys)
-        self.rows = table.count()
-        self.fits = self.rows * row_bytes <= _option(table, BROADCAST_BYTES)
+        self.size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        self.fits = self.size <= _option(table, BROADCAST_BYTES)
         self.table = F.broadcast(table) if self.fits else table
 
     def join(self, events: DataFrame, how: str = "inner") -> DataFrame:
@@ -77,7 +78,7 @@ def by_group_size(
     """
     sizes = events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))
     large = Lookup(sizes.where(f"busy_rows > {_option(events, BUSY_ROWS)}"), keys)
-    if not large.rows:
+    if not large.size:
         return ordinary(events.repartition(*keys))
     gathered = large.join(events, "left_anti").repartition(*keys)
     return ordinary(gathered).unionByName(busy(large.join(events)))

@@ -102,12 +102,12 @@ def field_dictionaries(
 def encode_new_transactions(
     spark: SparkSession,
     input_dir: str,
-    output_dir: str | None = None,
+    model_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit and store an encoder on train alone, then encode the test transactions from its files."""
     fields = ["amount", *CODE_FIELDS]
-    folder = f"{output_folder(spark, output_dir)}/transaction_encoder"
+    folder = f"{output_folder(spark, model_dir)}/transaction_encoder"
     train = Extracts(spark, input_dir, ["train"]).transactions
     EventEncoder.fit(train, fields, ["amount"], settings.quantiles).save(folder)
 

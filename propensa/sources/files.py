@@ -65,10 +65,16 @@ def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
     write_text(spark, f"{folder}/{_FINISHED}", stamp)
 
 
+def finished_stamp(spark: SparkSession, folder: str) -> str | None:
+    """The stamp of a completed folder, or None if it was not completed."""
+    marker = f"{folder}/{_FINISHED}"
+    return read_text(spark, marker) if exists(spark, marker) else None
+
+
 def is_finished(spark: SparkSession, folder: str, stamp: str | None = None) -> bool:
     """Whether a folder was completed and, if a stamp is given, made from the same things."""
-    marker = f"{folder}/{_FINISHED}"
-    return exists(spark, marker) and (stamp is None or read_text(spark, marker) == stamp)
+    found = finished_stamp(spark, folder)
+    return found is not None and stamp in (None, found)
 
 
 def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:

@@ -32,7 +32,7 @@ def largest_partition(frame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize(("budget", "broadcast"), [(1000 * 128, True), (999 * 128, False)])
+@pytest.mark.parametrize(("budget", "broadcast"), [(20_000, True), (18_000, False)])
 def test_a_lookup_is_broadcast_only_within_its_budget(set_conf, lopsided, budget, broadcast):
     set_conf(AS_IF_HUGE | {BROADCAST_BYTES: budget})
     plan = plan_of(Lookup(lopsided.select("client_id").distinct(), ["client_id"]).join(lopsided))

@@ -105,11 +105,15 @@ def test_writing_a_training_round_again_replaces_only_that_one(spark, tmp_path):
     assert sorted(map(tuple, stored.collect())) == [(0, "test", 1), (0, "val", 1), (1, "val", 3)]
 
 
-def test_missing_base_scores_are_reported(spark, tmp_path):
+def test_missing_or_mixed_base_scores_are_refused(spark, tmp_path):
     with pytest.raises(InvalidInput, match="no finished dialog scores"):
         scores.read_dialog_scores(spark, tmp_path)
-    with pytest.raises(InvalidInput, match="no finished sequence scores"):
-        scores.read_round_scores(spark, tmp_path, rounds=5)
+    empty = small_table(spark, [], ROUND_SCORE_TABLE.toDDL())
+    for number, stamp in enumerate(["new training", "old training"]):
+        scores.write_round_scores(empty, tmp_path, number, stamp)
+        with pytest.raises(InvalidInput, match="2 finished rounds of one training"):
+            scores.read_round_scores(spark, tmp_path, rounds=2)
+    assert scores.read_round_scores(spark, tmp_path, rounds=1).isEmpty()
 
 
 def test_a_keyed_table_acts_like_a_dictionary_through_replays_and_compaction(spark, tmp_path):

@@ -54,6 +54,14 @@ def test_a_stream_over_single_files_equals_its_statement(spark, small_dir, strea
     assert_same_rows(stream(spark, small_dir), run_sql(statement, small_dir))
 
 
+@pytest.mark.parametrize("stream", EXACT_STREAMS)
+def test_a_stream_copes_without_any_listed_client(spark, tmp_path, stream):
+    events = {name: rows for name, rows in awkward_tables().items() if "target" not in name}
+    folder = write_delivery(tmp_path, events)
+    statement = getattr(tables_sql, stream.__name__.upper())
+    assert_same_rows(stream(spark, folder), run_sql(statement, folder))
+
+
 @pytest.mark.parametrize("stream", EXACT_STREAMS)
 def test_late_files_and_replays_lose_and_double_nothing(
     spark, set_conf, awkward_dir, tmp_path, stream
