@@ -5,7 +5,7 @@ from propensa.plans.features_sql import FEATURE_NAMES, LABEL_HISTORY_FEATURES, W
 from propensa.plans.snapshots_sql import LABELLED_DIALOGS, TABULAR_SPINE
 
 _PER_TARGET = f"unnest([1, 2, 3, 4]) AS target, unnest([{FLAG_LIST}]) AS label"
-_NUMERIC_FEATURES = [name for name in FEATURE_NAMES if name != "geo_top"]
+NUMERIC_FEATURES = [name for name in FEATURE_NAMES if name != "geo_top"]
 
 BASELINE_FOLD_AUC = f"""
 WITH scored AS (
@@ -48,14 +48,14 @@ FEATURE_AUC_SCREEN = f"""
 WITH scored AS (
     SELECT feature, score, {_PER_TARGET}
     FROM (
-        SELECT {FLAG_LIST}, unnest({_NUMERIC_FEATURES}) AS feature,
-            round(unnest([{", ".join(_NUMERIC_FEATURES)}]::DOUBLE[]), 6) AS score
+        SELECT {FLAG_LIST}, unnest({NUMERIC_FEATURES}) AS feature,
+            round(unnest([{", ".join(NUMERIC_FEATURES)}]::DOUBLE[]), 6) AS score
         FROM ({WIDE_FEATURES}) WHERE target_1 IS NOT NULL
     )
 )
 SELECT feature, target,
     coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives, auc
-FROM (SELECT unnest({_NUMERIC_FEATURES}) AS feature, range::INT AS target FROM range(1, 5))
+FROM (SELECT unnest({NUMERIC_FEATURES}) AS feature, range::INT AS target FROM range(1, 5))
 LEFT JOIN {AUC.format(keys="feature, target", scored="scored")} USING (feature, target)
 """
 
