@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every positive double lies above 2 ** -1075.
-_SMALLEST_EXPONENT = -1075
+# Larger values share one bucket, because scaling them would overflow.
+_LARGEST_BUCKET = 1e290
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -54,11 +54,12 @@ def as_vector(columns: Sequence[str]) -> Column:
 
 
 def magnitude_bucket(column: str, per_doubling: int) -> Column:
-    """A bucket number that never falls as the value rises, found without looking at the data.
+    """The value rounded to one of ``per_doubling`` steps, a power of two, per doubling of its size.
 
-    Each doubling of the magnitude is cut into ``per_doubling`` buckets, so values of any scale
-    spread over many buckets. Ordered work can then run within buckets in parallel and be joined
-    up over the far fewer bucket totals. The values must be finite.
+    The bucket never falls as the value rises, and values of any scale spread over many buckets
+    without a look at the data. Ordered work can then run within buckets in parallel and be joined
+    up over the far fewer bucket totals. The rounding is Veltkamp's split of a double.
     """
-    steps = f"ceil((log2(abs(`{column}`)) - ({_SMALLEST_EXPONENT})) * {per_doubling})"
-    return F.expr(f"if(`{column}` = 0, 0L, bigint(sign(`{column}`)) * {steps})")
+    value = f"greatest(least(double(`{column}`), {_LARGEST_BUCKET}), -{_LARGEST_BUCKET})"
+    scaled = f"{value} * {2**52 // per_doubling + 1}D"
+    return F.expr(f"{scaled} - ({scaled} - {value})")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from propensa.functions.numeric import magnitude_bucket
 from propensa.models.trees import BINS
 from propensa.operators.categories import fit_top_lists
+from propensa.sources.workspace import checkpoint
 
 # Bin 0 holds missing values, so no row is dropped or imputed; the other bins share these edges.
 EDGES = BINS - 2
@@ -71,8 +72,10 @@ class FeatureBins:
         so_far = Window.partitionBy("pos").orderBy("bucket")
         ends_bin = f"{EDGES + 1} * through div total > {EDGES + 1} * (through - rows) div total"
         starts_bin = f"{EDGES + 1} * next_rows >= 2 * total"
+        # Exploding a wide vector in the stage that builds it is several times slower than this.
+        vectors = checkpoint(rows.select(self.vector().alias("vector")))
         found = (
-            rows.select(F.posexplode(self.vector()))
+            vectors.select(F.posexplode("vector"))
             .where("NOT isnan(col) AND col IS NOT NULL")
             .groupBy("pos", magnitude_bucket("col", _BUCKETS_PER_DOUBLING).alias("bucket"))
             .agg(F.expr("count(*) AS rows"), F.expr("max(col) AS edge"))

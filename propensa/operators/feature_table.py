@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from propensa.columns import OTHER_TOP_CELL, ROUND_SCORES, SEQUENCE_SCORES, SNAPSHOT, TARGETS
 from propensa.functions.keys import in_holdout
-from propensa.functions.numeric import as_vector
+from propensa.functions.numeric import as_vector, round_half_up
 from propensa.operators.categories import cap, fit_top_lists
 from propensa.operators.dialogs import dialog_features
 from propensa.operators.geo import GEO_FEATURES, location_features
@@ -82,6 +82,17 @@ def stacked_sample(
     return sample.withColumn("geo_top", cap("geo_top", common, OTHER_TOP_CELL).cast("string"))
 
 
+def feature_values(table: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per snapshot and feature: the columns ``keep``, its place ``pos`` and its ``value``.
+
+    Values are rounded to six decimals, so that the order of summation does not tell equal ones
+    apart. Exploding the vectors in the stage that builds them would be several times slower.
+    """
+    vectors = checkpoint(table.select(*keep, as_vector(names).alias("vector")))
+    values = vectors.select(*keep, F.posexplode("vector"))
+    return values.select(*keep, "pos", round_half_up("col", 6).alias("value"))
+
+
 def packed_features(table: DataFrame) -> DataFrame:
     """A narrow view of the model-free table, with its two widest blocks as one array each."""
     arrays = _block_arrays(table, ["hist", "trx"])

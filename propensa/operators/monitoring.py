@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.functions.numeric import share
-from propensa.operators.categories import value_counts
+from propensa.operators.categories import field_name
 from propensa.operators.ordering import rank_rows
 from propensa.operators.quantiles import exact_edges
 from propensa.sources.tables import small_table
@@ -19,7 +19,7 @@ _SMALLEST_SHARE = 1e-4
 
 
 def stability_index(
-    frame: DataFrame,
+    values: DataFrame,
     fields: Sequence[str],
     by: Sequence[str],
     baseline: Column,
@@ -27,13 +27,15 @@ def stability_index(
 ) -> DataFrame:
     """Per ``field`` and group, the population stability index ``psi`` against one of the groups.
 
-    The bins are the quantiles of the group that meets ``baseline``. Its smallest value and null
-    get a bin each, so a shift shows even in a field that is mostly zero or missing.
+    Each row of ``values`` is one ``value`` of the field at place ``pos``. The bins are the
+    quantiles of the group that meets ``baseline``. Its smallest value and null get a bin each, so
+    a shift shows even in a field that is mostly zero or missing.
     """
-    counts = checkpoint(value_counts(frame, fields, by))
+    counts = values.groupBy(*by, "pos", "value").agg(F.expr("count(*) AS row_count"))
+    counts = checkpoint(counts.select("*", field_name(fields)))
     edges = exact_edges(counts.where(baseline), quantiles)
     cuts = [(field, edges.get(field, [])[:-1]) for field in fields]
-    cuts = small_table(frame.sparkSession, cuts, "field string, cuts array<double>")
+    cuts = small_table(values.sparkSession, cuts, "field string, cuts array<double>")
 
     bin_number = "if(value IS NULL, 0, 1 + size(filter(cuts, cut -> cut < value)))"
     shares = [f"sum(if(bin = {k}, row_count, 0)) / sum(row_count)" for k in range(quantiles + 2)]

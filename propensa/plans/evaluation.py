@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from propensa.columns import PRODUCTS, SNAPSHOT, TARGETS
 from propensa.functions.flags import has_labels
-from propensa.functions.numeric import as_vector, round_half_up
 from propensa.operators.auc import (
     by_target,
     fold_auc_table,
@@ -16,7 +15,7 @@ from propensa.operators.auc import (
     roc_auc_per_target,
 )
 from propensa.operators.dialogs import label_dialogs
-from propensa.operators.feature_table import feature_columns, model_free_table
+from propensa.operators.feature_table import feature_columns, feature_values, model_free_table
 from propensa.operators.label_features import PAST_RATES, label_history, with_earlier_rates
 from propensa.operators.snapshots import tabular_snapshots
 from propensa.settings import DEFAULTS, Settings
@@ -44,14 +43,10 @@ def monthly_multilabel_auc(spark: SparkSession, input_dir: str) -> DataFrame:
 def feature_auc_screen(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How well each numeric feature alone separates each flag, to find strong or leaking ones.
-
-    Features are rounded to six decimals so that the order of summation breaks no ties.
-    """
+    """How well each numeric feature alone separates each flag, to find strong or leaking ones."""
     table = model_free_table(Extracts(spark, input_dir), settings).where(has_labels())
     names = feature_columns(table.drop("geo_top"))
-    values = table.select(*TARGETS, F.posexplode(as_vector(names)))
-    aucs = roc_auc_per_target(values.withColumn("score", round_half_up("col", 6)), ["pos"])
+    aucs = roc_auc_per_target(feature_values(table, names, TARGETS), ["pos"], "value")
     cells = [(pos, name, product) for pos, name in enumerate(names) for product in PRODUCTS]
     screen = on_grid(aucs, cells, "pos int, feature string, target int")
     return screen.select("feature", "target", "positives", "negatives", "auc")
@@ -61,6 +56,8 @@ def embedding_position_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """How well each position of the dialog embedding alone separates each next-month flag."""
     extracts = Extracts(spark, input_dir)
     labelled = label_dialogs(extracts.dialogs, extracts.flags, "inner")
-    elements = labelled.select(*TARGETS, F.posexplode("embedding"))
+    # Each dialog is about to become many rows, so the dialogs are first spread evenly.
+    spread = labelled.select(*TARGETS, "embedding").hint("rebalance")
+    elements = spread.select(*TARGETS, F.posexplode("embedding"))
     scored = elements.selectExpr("pos + 1 AS position", "col AS score", *TARGETS)
     return roc_auc_per_target(scored, ["position"])

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.functions.numeric import round_half_up
-from propensa.operators.feature_table import feature_columns, point_in_time_features
+from propensa.operators.feature_table import feature_columns, feature_values, point_in_time_features
 from propensa.operators.monitoring import lift_table, stability_index
 from propensa.plans.experiments import out_of_time_backtest
 from propensa.settings import DEFAULTS, Settings
@@ -17,15 +16,13 @@ def feature_drift(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     """How far each numeric feature has moved from the train clients at the first cutoff.
 
     The models learn from some populations and cutoffs and score others. A stability index above
-    about 0.25 marks a feature for which that is doubtful. Features are rounded to six decimals so
-    that the order of summation moves no value across a bin edge.
+    about 0.25 marks a feature for which that is doubtful.
     """
-    extracts = Extracts(spark, input_dir)
+    extracts, by = Extracts(spark, input_dir), ["population", "cutoff"]
     table = point_in_time_features(extracts, extracts.dialogs, settings)
     names = feature_columns(table.drop("geo_top"))
-    rounded = table.withColumns({name: round_half_up(name, 6) for name in names})
     baseline = F.expr(f"population = 'train' AND cutoff = '{settings.cutoffs[0]}'")
-    drift = stability_index(rounded, names, ["population", "cutoff"], baseline)
+    drift = stability_index(feature_values(table, names, by), names, by, baseline)
     return drift.withColumnRenamed("field", "feature")
 
 

@@ -68,6 +68,13 @@ def test_magnitude_buckets_keep_the_order_of_values(spark, values):
     assert buckets == sorted(buckets)
 
 
+def test_each_doubling_is_cut_into_as_many_buckets_as_asked_for(spark):
+    rows = spark.range(2**16 + 1).selectExpr("pow(2, -20) * (1 + id / 65536) AS x")
+    buckets = rows.select(numeric.magnitude_bucket("x", 512)).toArrow()[0].to_pylist()
+    assert buckets == sorted(buckets)
+    assert len(set(buckets)) == 512 + 1
+
+
 def test_flags_pack_with_the_first_one_highest(spark):
     ddl = "target_1 int, target_2 int, target_3 int, target_4 int"
     rows = small_table(spark, [(1, 0, 0, 1), (0, 1, 0, 0), (0, 0, 0, 0), (None,) * 4], ddl).select(

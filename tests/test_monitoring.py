@@ -13,8 +13,8 @@ from tests.deliveries import QUICK
 
 def test_only_a_shifted_group_has_a_stability_index(spark):
     groups = {"base": [0, 0, 1, None], "same": [0, 0, 1, None] * 3, "shifted": [0, 1, None, None]}
-    rows = [(name, value) for name, values in groups.items() for value in values]
-    frame = small_table(spark, rows, "name string, x double")
+    rows = [(name, 0, value) for name, values in groups.items() for value in values]
+    frame = small_table(spark, rows, "name string, pos int, value double")
     found = stability_index(frame, ["x"], ["name"], F.col("name") == "base")
     assert {row.name: row[2:] for row in found.collect()} == {
         "base": (4, 0.25, 0),
