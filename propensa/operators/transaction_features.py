@@ -1,6 +1,6 @@
 """Point-in-time features from transactions.
 
-The log is scanned and shuffled once, as narrow partial aggregates per client, month and type.
+One scan reduces the log to narrow partial aggregates per client, month and type.
 Cutoffs, trailing windows and the wide pivot are all worked out from those.
 """
 
