@@ -251,7 +251,8 @@ def _table_lines(table: Element, style: _Style) -> list[str]:
         widths[column + span - 1] += max(wanted - sum(widths[column : column + span]), 0)
     starts = [min(start, _WIDEST_ROW) for start in accumulate(widths, initial=0)]
 
-    laid_out = [line for caption in _shown(table, {"caption"}, style) for line in _lines_of(*caption)]
+    captions = _shown(table, {"caption"}, style)
+    laid_out = [line for caption in captions for line in _lines_of(*caption)]
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)
         parts, used = [[] for _ in range(height)], [0] * height

@@ -86,9 +86,9 @@ def _spaced_out(ends: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 class SubsequenceKernel:
     """Each skipped letter costs a factor ``decay``, and at most ``max_gap`` are skipped in all."""
 
-    decay: float = 0.7
+    decay: float = 0.8
     max_gap: int = 2
-    power: int = 3
+    power: int = 2
 
     def subsequences(self, framed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For rows of equally many code points: their subsequences, and weights of unit norm."""

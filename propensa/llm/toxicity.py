@@ -40,6 +40,9 @@ _SLICE_BYTES = 6 * 2**20
 _SENTENCES_PER_STEP = 1024
 # A longer word is no landmark, and a sentence with one is no example. Both are still scored.
 _LONGEST_EXAMPLE_WORD = 64
+_UNCALIBRATED = (1.0, 0.0, 0.0)
+
+_Sentence = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -61,31 +64,28 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus, per word, its kernel values times ``coefficients``.
+    """A sentence's margin is -1 plus, per word, its kernel values times ``coefficients``.
 
-    A text's log-odds are ``slope`` times its greatest margin plus ``intercept``.
+    The -1 is not learned, so a sentence unlike any landmark is clean whatever the examples were.
+    A text's log-odds are its :func:`_evidence` times ``calibration``.
     """
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    bias: float = -1.0
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: tuple[float, ...] = _UNCALIBRATED
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         words, offsets, _ = sentences
         shares = self.landmarks.similarities(words.dictionary, self.coefficients)
-        return self.bias + run_sums(shares[to_numpy(words.indices)], offsets)
+        return run_sums(shares[to_numpy(words.indices)], offsets) - 1
 
-    def worst_margins(self, texts: pa.Array) -> np.ndarray:
-        """The greatest margin of each text, or minus infinity if it has no word."""
-        worst = np.full(len(texts), -np.inf)
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        scores = np.zeros(len(texts))
         for part in text_slices(texts, _SLICE_BYTES):
             sentences = split_sentences(texts[part])
-            worded = np.flatnonzero(np.diff(sentences.offsets))
-            firsts = sentences.offsets[worded]
-            worst[part.start + worded] = np.maximum.reduceat(self.margins(sentences), firsts)
-        return worst
+            evidence = _evidence(self.margins(sentences), sentences.offsets)
+            scores[part][np.diff(sentences.offsets) > 0] = _sigmoid(evidence @ self.calibration)
+        return scores
 
 
 def fit_toxicity_model(
@@ -99,22 +99,25 @@ def fit_toxicity_model(
     rows = labelled.select(valid_text().alias("text"), F.col("toxic").cast("int").alias("toxic"))
     sample = _sample(rows.where("text IS NOT NULL"), training.rows_per_class)
     words = _typical_words(sample, training.toxic_landmarks)
-    model = ToxicityModel(Landmarks(words, training.kernel), np.ones(len(words), np.float32))
     if not words:
-        return model
+        return ToxicityModel(Landmarks([], training.kernel), np.zeros(0, np.float32))
+    typical = {(word,) for word in words}
+    model = _fit_machine(typical, set(), Landmarks(words, training.kernel), training.cost)
 
-    examples: set[tuple[int, tuple[str, ...]]] = set()
+    clean: set[_Sentence] = set()
     for number in range(1, training.passes + 1):
-        suspects = [(row.toxic, tuple(row.words)) for row in _most_suspect(sample, model).collect()]
-        examples = {example for example in examples if not example[0]} | set(suspects)
-        confused = _most_blamed([sentence for toxic, sentence in suspects if not toxic], model)
+        suspects = _most_suspect(sample, model).collect()
+        harmless, toxic = ({tuple(s.words) for s in suspects if s.toxic == k} for k in (0, 1))
+        clean |= harmless
+        toxic |= _misspellings(_blame(toxic, model), training.seed)
+        confused = [word for word, _ in _blame(harmless, model).most_common()]
         room = len(words) + training.clean_landmarks * number // training.passes
         landmarks = list(dict.fromkeys(model.landmarks.words + confused))[:room]
-        model = _fit_machine(sorted(examples), Landmarks(landmarks, training.kernel), training)
+        model = _fit_machine(toxic, clean, Landmarks(landmarks, training.kernel), training.cost)
 
-    judged = np.array(sorted(_most_suspect(sample, model).select("margin", "toxic").collect()))
-    slope, intercept = _fit_sigmoid(*judged.reshape(-1, 2).T)
-    return replace(model, slope=slope, intercept=intercept)
+    judged = sorted(_most_suspect(sample, model).drop("words").collect())
+    evidence = np.reshape([row.evidence for row in judged], (-1, len(_UNCALIBRATED)))
+    return replace(model, calibration=_calibrate(evidence, np.array([row.toxic for row in judged])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,10 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("score double, predicted int")
     def score(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        margins = model.worst_margins(texts)
-        worded, scores = np.isfinite(margins), np.zeros(len(texts))
-        scores[worded] = _sigmoid(model.slope * margins[worded] + model.intercept)
+        scores = shared.value.scores(texts)
         return pa.StructArray.from_arrays([scores, (scores >= 0.5).astype(np.int32)], names)
 
     return with_fields(docs, score(valid_text()), names)
@@ -166,7 +166,7 @@ def _typical_words(sample: DataFrame, count: int) -> list[str]:
 
 
 def _most_suspect(sample: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per text with words: ``toxic``, and the ``margin`` and ``words`` of its worst sentence."""
+    """Per text with words: ``toxic``, its ``evidence`` and the ``words`` of its worst sentence."""
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,60 +177,65 @@ def _most_suspect(sample: DataFrame, model: ToxicityModel) -> DataFrame:
             worst = np.array([low + margins[low:high].argmax() for low, high in texts], int)
             words = to_lists(sentences.words.dictionary_decode(), sentences.word_offsets)
             toxic = part["toxic"].filter(np.diff(sentences.offsets) > 0)
-            columns = {"toxic": toxic, "margin": margins[worst], "words": words.take(worst)}
+            evidence = pa.array(list(_evidence(margins, sentences.offsets)), pa.list_(pa.float64()))
+            columns = {"toxic": toxic, "evidence": evidence, "words": words.take(worst)}
             yield pa.record_batch(columns)
 
-    chosen = sample.mapInArrow(choose, "toxic int, margin double, words array<string>")
+    chosen = sample.mapInArrow(choose, "toxic int, evidence array<double>, words array<string>")
     return chosen.where(F.forall("words", lambda word: F.length(word) <= _LONGEST_EXAMPLE_WORD))
 
 
-def _most_blamed(sentences: list[tuple[str, ...]], model: ToxicityModel) -> list[str]:
-    """The word of each sentence that adds most to its margin, the most blamed first."""
+def _blame(sentences: set[_Sentence], model: ToxicityModel) -> Counter[str]:
+    """How often each word adds most to a sentence's margin, the weightiest words first."""
     words = pa.array(sorted({word for sentence in sentences for word in sentence}), pa.string())
     shares = dict(zip(words.to_pylist(), model.landmarks.similarities(words, model.coefficients)))
-    blamed = Counter(max(sentence, key=shares.get) for sentence in sentences)
-    return sorted(blamed, key=lambda word: (-blamed[word] * max(shares[word], 0) ** 2, word))
+    blamed = (max(sentence, key=shares.get) for sentence in sentences)
+    return Counter(sorted(blamed, key=lambda word: (-shares[word], word)))
 
 
-def _fit_machine(
-    examples: list[tuple[int, tuple[str, ...]]], landmarks: Landmarks, training: ToxicityTraining
-) -> ToxicityModel:
-    """Fit the machine to sentences, and to the toxic ones again with a letter put in each word."""
-    noise = random.Random(training.seed)
-
-    def misspelt(word: str) -> str:
+def _misspellings(insults: Counter[str], seed: int) -> set[_Sentence]:
+    """Further toxic examples: each use of an insult after its first, with a letter put in."""
+    noise, examples = random.Random(seed), set()
+    for word in (insults - Counter(insults.keys())).elements():
         place = noise.randint(1, len(word))
-        return word[:place] + noise.choice(string.ascii_lowercase) + word[place:]
+        examples.add((word[:place] + noise.choice(string.ascii_lowercase) + word[place:],))
+    return examples
 
-    examples = examples + [(1, tuple(map(misspelt, words))) for toxic, words in examples if toxic]
-    sentences = pa.array([words for _, words in examples], pa.list_(pa.string()))
-    signs = np.array([2.0 * toxic - 1 for toxic, _ in examples])
 
-    values, vectors = np.linalg.eigh(landmarks.similarities(pa.array(landmarks.words)).astype(float))
+def _fit_machine(
+    toxic: set[_Sentence], clean: set[_Sentence], landmarks: Landmarks, cost: float
+) -> ToxicityModel:
+    """Fit a linear machine to the sentences' kernel values, whitened by those of the landmarks."""
+    examples = pa.array(sorted(toxic) + sorted(clean), pa.list_(pa.string()))
+    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    among_landmarks = landmarks.similarities(pa.array(landmarks.words))
+    values, vectors = np.linalg.eigh(among_landmarks.astype(float))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
+    features = np.empty((len(examples), whitening.shape[1]), np.float32)
     for start in range(0, len(examples), _SENTENCES_PER_STEP):
-        some = sentences[start : start + _SENTENCES_PER_STEP]
+        some = examples[start : start + _SENTENCES_PER_STEP]
         by_word = landmarks.similarities(pc.list_flatten(some))
         sums = run_sums(by_word, list_offsets(some), np.float32)
-        features[start : start + len(some), :-1] = sums @ whitening
-    weights = _solve_svm(features, signs, training.cost)
-    return ToxicityModel(landmarks, np.float32(whitening @ weights[:-1]), weights[-1])
+        features[start : start + len(some)] = sums @ whitening
+    weights = _solve_svm(features, signs, cost)
+    return ToxicityModel(landmarks, np.float32(whitening @ weights))
 
 
 def _solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """Minimise the squared hinge loss by Newton steps (Keerthi and DeCoste's finite method)."""
 
+    def slack(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ weights.astype(np.float32) - 1), 0)
+
     def objective(weights: np.ndarray) -> float:
-        slack = np.maximum(1 - signs * (features @ np.float32(weights)), 0)
-        return weights @ weights + cost * slack @ slack
+        return weights @ weights + cost * (slack(weights) ** 2).sum()
 
     weights = np.zeros(features.shape[1])
     for _ in range(50):
-        violating = signs * (features @ np.float32(weights)) < 1
+        violating = slack(weights) > 0
         support = features[violating]
         hessian = support.T @ support + np.eye(len(weights)) / cost
-        step = np.linalg.solve(hessian, np.float32(signs[violating]) @ support) - weights
+        step = np.linalg.solve(hessian, 2 * support[signs[violating] > 0].sum(axis=0)) - weights
         best = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
         if objective(best) >= objective(weights) * (1 - 1e-5):
             break
@@ -238,16 +243,26 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarr
     return weights
 
 
-def _fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic curve, drawn weakly to 1 and 0."""
-    inputs, prior = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
-    weights = prior
-    for _ in range(50):
-        chances = _sigmoid(inputs @ weights)
-        hessian = inputs.T * (chances * (1 - chances)) @ inputs + np.eye(2)
-        gradient = inputs.T @ (chances - labels) + weights - prior
-        weights = weights - np.linalg.solve(hessian, gradient)
-    return float(weights[0]), float(weights[1])
+def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text with sentences: the greatest margin, how suspect they are on average, and a 1.
+
+    The average keeps one near miss among thousands of sentences from condemning a text.
+    """
+    bounds = np.unique(offsets)
+    greatest = np.maximum.reduceat(margins, bounds[:-1])
+    share = run_sums(np.clip((margins + 1) / 2, 0, 1), bounds) / np.diff(bounds)
+    return np.column_stack([greatest, 10 * share, np.ones(len(share))])
+
+
+def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Platt scaling: a logistic regression that is drawn weakly to the plain greatest margin."""
+    weights = prior = np.array(_UNCALIBRATED)
+    for _ in range(100):
+        chances = _sigmoid(evidence @ weights)
+        hessian = evidence.T * (chances * (1 - chances)) @ evidence + np.eye(len(prior))
+        step = np.linalg.solve(hessian, evidence.T @ (chances - labels) + weights - prior)
+        weights = weights - step / max(np.abs(step).max(), 1) / 2
+    return tuple(weights)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

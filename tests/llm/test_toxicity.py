@@ -1,4 +1,4 @@
-"""The string kernel and the toxicity model. The texts and their insults are made up for the tests."""
+"""The string kernel and the toxicity model. The texts and insults are made up for the tests."""
 
 import math
 import random
