@@ -7,17 +7,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.functions.numeric import magnitude_bucket
-from propensa.models.trees import BINS
 from propensa.operators.categories import fit_top_lists
 from propensa.sources.workspace import checkpoint
 
-# Bin 0 holds missing values, so no row is dropped or imputed; the other bins share these edges.
-EDGES = BINS - 2
-
 # Values within half a percent of each other may be kept in one bin.
 _BUCKETS_PER_DOUBLING = 128
 
@@ -27,6 +24,7 @@ class FeatureBins:
     """The order of a model's features, the edges of each, and the values of the nominal ones.
 
     The features are columns of their own or, with ``embedding``, the positions of that array.
+    Bin 0 holds missing values, so no row is dropped or imputed.
     """
 
     names: list[str]
@@ -36,29 +34,34 @@ class FeatureBins:
 
     @classmethod
     def for_columns(
-        cls, rows: DataFrame, names: Sequence[str], nominal: Sequence[str] = (), keep: int = EDGES
+        cls, rows: DataFrame, names: Sequence[str], bins: int, nominal: Sequence[str], keep: int
     ) -> FeatureBins:
-        """Fit to scalar columns. A nominal one has ``keep`` categories and one for the rest."""
-        if keep > EDGES:
-            raise ValueError(f"a nominal feature can keep at most {EDGES} values, not {keep}")
+        """Fit ``bins`` per scalar column. A nominal one has ``keep`` categories and a rest."""
         as_text = rows.selectExpr(*[f"string({name})" for name in nominal])
         categories = fit_top_lists(as_text, nominal, keep) if nominal else {}
-        return cls(list(names), [], dict(categories))._with_edges(rows)
+        return cls(list(names), [], dict(categories))._with_edges(rows, bins)
 
     @classmethod
-    def for_embedding(cls, rows: DataFrame, column: str, length: int) -> FeatureBins:
-        """Fit to the positions of an array column."""
+    def for_embedding(cls, rows: DataFrame, column: str, length: int, bins: int) -> FeatureBins:
+        """Fit ``bins`` per position of an array column."""
         names = [f"{column}_{position}" for position in range(1, length + 1)]
-        return cls(names, [], {}, column)._with_edges(rows)
+        return cls(names, [], {}, column)._with_edges(rows, bins)
 
     @property
     def nominal(self) -> np.ndarray:
         return np.array([name in self.categories for name in self.names])
 
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of bins of each feature."""
+        return np.array([len(edges) + 2 for edges in self.edges])
+
     def vector(self) -> Column:
         """A row's features as floats; a category is its place in the list, or 0 if unlisted."""
         if self.embedding:
-            return F.col(self.embedding)
+            complaint = F.lit(f"every {self.embedding} must hold {len(self.names)} numbers")
+            fits = F.array_size(self.embedding) == len(self.names)
+            return F.when(fits, F.col(self.embedding)).otherwise(F.raise_error(complaint))
         values = [
             F.coalesce(F.array_position(F.lit(listed), F.col(name).cast("string")), F.lit(0))
             if (listed := self.categories.get(name))
@@ -67,11 +70,11 @@ class FeatureBins:
         ]
         return F.array(*values).cast("array<float>")
 
-    def _with_edges(self, rows: DataFrame) -> FeatureBins:
+    def _with_edges(self, rows: DataFrame, bins: int) -> FeatureBins:
         """Roughly equal-frequency edges, from a histogram that does not depend on row order."""
         so_far = Window.partitionBy("pos").orderBy("bucket")
-        ends_bin = f"{EDGES + 1} * through div total > {EDGES + 1} * (through - rows) div total"
-        starts_bin = f"{EDGES + 1} * next_rows >= 2 * total"
+        ends_bin = f"{bins - 1} * through div total > {bins - 1} * (through - rows) div total"
+        starts_bin = f"{bins - 1} * next_rows >= 2 * total"
         # Exploding a wide vector in the stage that builds it is several times slower than this.
         vectors = checkpoint(rows.select(self.vector().alias("vector")))
         found = (
@@ -91,10 +94,8 @@ class FeatureBins:
             .agg(F.expr("sort_array(collect_list(edge))"))
         )
         numeric = dict(found.collect())
-        edges = [
-            list(range(EDGES)) if name in self.categories else numeric.get(position, [])
-            for position, name in enumerate(self.names)
-        ]
+        places = {name: list(range(len(listed))) for name, listed in self.categories.items()}
+        edges = [places.get(name, numeric.get(pos, [])) for pos, name in enumerate(self.names)]
         return replace(self, edges=edges)
 
 
@@ -106,3 +107,9 @@ def to_bins(vectors: pa.Array, edges: Sequence[Sequence[float]]) -> np.ndarray:
         row += ~np.isnan(feature)
         row += (feature > np.float32(feature_edges)[:, None]).sum(axis=0, dtype=np.uint8)
     return bins
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more equally long lists as (position, row)."""
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(values.reshape(len(lists), -1).T)

@@ -1,23 +1,15 @@
-"""Training many boosted-tree classifiers in the same few passes over the data.
+"""Training many gradient-boosted classifiers together.
 
-MLlib boosts one model at a time with one pass per tree level, which comes to 140,000 passes for a
-cross-validated run at the default sizes. Here all models share each pass, and a pass adds a whole
-stage of trees to each of them: as many as make up one full step at the model's learning rate.
-
-The rows are hashed into blocks. In one pass the blocks take turns to propose the splits of the
-next stage's trees, and in the following pass Spark sums the derivatives of all rows over their
-leaves, which sets the leaf values. A stage averages Newton steps, so training loss never rises.
+Each tree is fitted to the gradients that the trees before it leave, and each split is the best
+over all labelled rows, features and bins. MLlib would boost one model at a time, which comes to
+140,000 Spark jobs for a cross-validated run at the default sizes, so the models share their passes.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.models.binning import FeatureBins, to_bins
+from propensa.models.by_models import grow_by_models
+from propensa.models.by_rows import grow_by_rows
 from propensa.models.ensemble import Booster, Ensemble
-from propensa.models.passes import Arrays, BlockTable
-from propensa.models.trees import (
-    Trees,
-    derivatives,
-    find_leaves,
-    leaf_sums,
-    leaf_totals,
-    newton_step,
-    predict,
-    propose_splits,
-)
+from propensa.models.growth import UNLABELLED, GrowingModel
+from propensa.models.trees import Trees
+from propensa.operators.skew import fits_broadcast
 from propensa.settings import Boosting
+from propensa.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_BLOCK = 65_536
-_FEWEST_BLOCKS = 8
-_LARGEST_STAGE = 64
-_UNLABELLED = -1
-
 
 @dataclass(frozen=True)
 class Task:
@@ -61,132 +43,38 @@ class Task:
     features: Sequence[str] | None = None
 
 
-def fit_boosters(
-    rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task], block_rows: int = _ROWS_PER_BLOCK
-) -> Ensemble:
-    """Train all tasks together. ``rows`` is read twice; its order and partitioning don't matter."""
+def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> Ensemble:
+    """Train all tasks together. ``rows`` is read twice.
+
+    The binned rows take a byte per feature and task. They are broadcast if that fits the budget
+    and otherwise stay where they are. Neither this nor their order or partitioning changes a tree.
+    """
     tallies = ", ".join(f"array(count({task.label}), count_if({task.label} = 1))" for task in tasks)
     row_count, counts = rows.selectExpr("count(*)", f"array({tallies})").first()
-    growing = [_GrowingModel(task, bins, *count) for task, count in zip(tasks, counts)]
     if untaught := [task.name for task, (n, hits) in zip(tasks, counts) if not 0 < hits < n]:
         log.warning("these models lack rows of one class or of both: %s", ", ".join(untaught))
-    blocks = max(_FEWEST_BLOCKS, math.ceil(row_count / block_rows))
-
-    pack = partial(_pack_block, bins.edges, [model.base for model in growing])
-    with closing(BlockTable(_blocked_rows(rows, bins, tasks, blocks), blocks, pack)) as table:
-        while row_count and not all(model.finished for model in growing):
-            orders = [model.next_order(blocks) for model in growing]
-            report = table.run(partial(_work_block, orders, bins.nominal))
-            for model, order in zip(growing, orders):
-                report = model.take_report(order, report)
-    return Ensemble(bins, {task.name: model.booster() for task, model in zip(tasks, growing)})
-
-
-def _blocked_rows(
-    rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task], blocks: int
-) -> DataFrame:
-    """Equal rows become one with a weight, so that no number of copies can swell a block."""
-    labels = ", ".join(f"tinyint(coalesce({task.label}, {_UNLABELLED}))" for task in tasks)
-    return (
-        rows.groupBy(bins.vector().alias("vector"), F.expr(f"array({labels}) AS labels"))
-        .agg(F.expr("count(*) AS weight"))
-        .selectExpr("*", "xxhash64(vector) AS key", "xxhash64(labels) AS label_key")
-        .withColumn("block", F.expr(f"int(pmod(key, {blocks}))"))
-    )
-
-
-class _Order(NamedTuple):
-    """What every block does for one model in one pass."""
-
-    settled: Trees
-    to_measure: np.ndarray
-    candidates: np.ndarray
-    proposers: np.ndarray
-    rate: float
-    block_l2: float
-
-
-class _GrowingModel:
-    """The trees of one task so far, and the stage whose leaf values are still to be measured."""
-
-    def __init__(self, task: Task, bins: FeatureBins, labelled: int, positives: int) -> None:
-        self.base = math.log((positives + 0.5) / (labelled - positives + 0.5))
-        self._shape = task.boosting
-        self._features = np.flatnonzero(np.isin(bins.names, task.features or bins.names))
-        self._random = np.random.default_rng(self._shape.seed)
-        self._proposed = 0
-        self._to_measure = np.zeros((0, self._shape.depth, 3), np.int32)
-        self._stages = [Trees(self._to_measure, np.zeros((0, 2**self._shape.depth), np.float32))]
-
-    @property
-    def finished(self) -> bool:
-        return self._proposed == self._shape.trees and not len(self._to_measure)
-
-    def next_order(self, blocks: int) -> _Order:
-        shape = self._shape
-        count = min(int(1 / shape.rate), _LARGEST_STAGE, shape.trees - self._proposed)
-        width = math.ceil(shape.feature_share * len(self._features))
-        shuffled = self._random.permuted(np.tile(self._features, (count, shape.depth, 1)), axis=2)
-        proposers = (self._proposed + np.arange(count)) % blocks
-        self._proposed += count
-        return _Order(
-            self._stages[-1],
-            self._to_measure,
-            shuffled[..., :width].astype(np.int16),
-            proposers,
-            shape.rate,
-            shape.l2 / blocks,
-        )
-
-    def take_report(self, order: _Order, report: np.ndarray) -> np.ndarray:
-        """Settle the measured stage from the front of a summed report, and return the rest."""
-        depth, measured = self._shape.depth, len(order.to_measure)
-        sizes = [measured * 2**depth * 2, len(order.proposers) * depth * 3]
-        sums, proposals, rest = np.split(report, np.cumsum(sizes))
-        values = newton_step(sums.view(np.complex128), self._shape.rate, self._shape.l2)
-        self._stages.append(Trees(order.to_measure, np.float32(values).reshape(-1, 2**depth)))
-        self._to_measure = proposals.astype(np.int32).reshape(-1, depth, 3)
-        return rest
-
-    def booster(self) -> Booster:
-        return Booster(self.base, Trees(*map(np.concatenate, zip(*self._stages))))
-
-
-def _pack_block(edges: list[list[float]], bases: list[float], rows: pa.Table) -> Arrays:
-    rows = rows.sort_by([("key", "ascending"), ("label_key", "ascending")])
-    labels = rows["labels"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    return (
-        to_bins(rows["vector"].combine_chunks(), edges),
-        np.ascontiguousarray(labels.T),
-        rows["weight"].to_numpy().astype(np.float32),
-        np.repeat(np.float32(bases)[:, None], rows.num_rows, axis=1),
-    )
-
-
-def _work_block(
-    orders: Sequence[_Order], nominal: np.ndarray, block: int, arrays: Arrays
-) -> tuple[Arrays, np.ndarray]:
-    """Per model: add the settled stage, measure the next one and propose for the one after.
-
-    Each tree has one proposer and all other blocks report zeros for it, so summing the reports
-    also gathers the proposals.
-    """
-    bins, all_labels, row_weights, all_log_odds = arrays
-    report = []
-    for order, labels, log_odds in zip(orders, all_labels, all_log_odds):
-        depth = order.candidates.shape[1]
-        weights = row_weights * (labels != _UNLABELLED)
-        log_odds += predict(bins, order.settled)
-        leaves = find_leaves(bins, order.to_measure)
-        sums = leaf_sums(leaves, weights * derivatives(log_odds, labels), depth)
-
-        proposals = np.zeros((len(order.proposers), depth, 3), np.float32)
-        if (mine := order.proposers == block).any():
-            # The measured stage is not settled yet; the block's own estimate stands in for it.
-            ahead = log_odds + leaf_totals(leaves, newton_step(sums, order.rate, order.block_l2))
-            slopes = weights * derivatives(ahead, labels)
-            proposals[mine] = propose_splits(
-                bins, slopes, order.candidates[mine], nominal, order.block_l2
-            )
-        report += [sums.view(np.float32).ravel(), proposals.ravel()]
-    return arrays, np.concatenate(report)
+    models = [
+        GrowingModel(task.boosting, np.isin(bins.names, task.features or bins.names), *count)
+        for task, count in zip(tasks, counts)
+    ]
+
+    if row_count and bins.names:
+        binned = _binned_rows(rows, bins, tasks)
+        if fits_broadcast(rows, row_count * (len(bins.names) + len(tasks))):
+            grow_by_models(binned, bins, models)
+        else:
+            grow_by_rows(checkpoint(binned), bins, models)
+    boosters = [Booster(model.base, Trees(model.splits, model.values)) for model in models]
+    return Ensemble(bins, {task.name: booster for task, booster in zip(tasks, boosters)})
+
+
+def _binned_rows(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> DataFrame:
+    edges = bins.edges
+
+    @F.arrow_udf("array<tinyint>")
+    def bin_row(vectors: pa.Array) -> pa.Array:
+        binned = to_bins(vectors, edges).T.ravel().view(np.int8)
+        return pa.FixedSizeListArray.from_arrays(binned, len(edges)).cast(pa.list_(pa.int8()))
+
+    labels = ", ".join(f"tinyint(coalesce({task.label}, {UNLABELLED}))" for task in tasks)
+    return rows.select(bin_row(bins.vector()).alias("bins"), F.expr(f"array({labels}) AS labels"))

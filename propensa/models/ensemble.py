@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,22 @@ from propensa.sources.schemas import InvalidInput
 from propensa.sources.tables import small_table
 
 _SAVED_SCHEMA = (
-    "place int, name string, base double, depth int, splits array<int>, leaves array<float>"
+    "place int, name string, base double, depth int, splits array<int>, leaves array<float>,"
+    " leaf_counts array<bigint>"
 )
 _FEATURES_FILE = "_features.json"
 _NOTES_FILE = "_notes.txt"
 
 
 class Booster(NamedTuple):
-    """One classifier: its log-odds are ``base`` plus the sum of its trees."""
+    """One classifier: its log-odds are ``base`` plus the sum of its trees.
+
+    ``leaf_counts``, the training rows of each leaf tree by tree, is needed only to explain it.
+    """
 
     base: float
     trees: Trees
+    leaf_counts: np.ndarray | None = None
 
     def first(self, count: int) -> Booster:
         """The model as it stood after ``count`` trees."""
@@ -53,7 +59,7 @@ class Ensemble:
         @F.arrow_udf(", ".join(f"{name} double" for name in boosters))
         def score(vectors: pa.Array) -> pa.Array:
             bins = to_bins(vectors, edges)
-            scores = [base + predict(bins, trees) for base, trees in boosters.values()]
+            scores = [predict(bins, model.trees, model.base) for model in boosters.values()]
             return pa.StructArray.from_arrays(scores, list(boosters))
 
         scored = rows.withColumn("log_odds", score(self.bins.vector()))
@@ -62,8 +68,8 @@ class Ensemble:
     def save(self, spark: SparkSession, folder: str, notes: str = "") -> None:
         """Write a Parquet table with one row per booster, with the features and any notes."""
         rows = [
-            (place, name, base, splits.shape[1], splits.ravel(), values.ravel())
-            for place, (name, (base, (splits, values))) in enumerate(self.boosters.items())
+            (place, name, base, splits.shape[1], splits.ravel(), values.ravel(), counts)
+            for place, (name, (base, (splits, values), counts)) in enumerate(self.boosters.items())
         ]
         table = small_table(spark, rows, _SAVED_SCHEMA)
         table.write.mode("overwrite").parquet(claim(spark, folder))
@@ -80,9 +86,10 @@ class Ensemble:
         if not is_finished(spark, folder):
             raise InvalidInput(f"{folder} holds no saved models")
         saved = spark.read.schema(_SAVED_SCHEMA).parquet(folder).toArrow().sort_by("place")
-        boosters = {
-            name: Booster(base, Trees(splits.reshape(-1, depth, 3), values.reshape(-1, 2**depth)))
-            for _, name, base, depth, splits, values in saved.to_pandas().itertuples(index=False)
-        }
+        boosters = {}
+        for row in saved.to_pandas().itertuples():
+            splits = row.splits.reshape(-1, row.depth, 3)
+            trees = Trees(splits, row.leaves.reshape(len(splits), -1))
+            boosters[row.name] = Booster(row.base, trees, row.leaf_counts)
         bins = FeatureBins(**json.loads(read_text(spark, f"{folder}/{_FEATURES_FILE}")))
         return cls(bins, boosters)

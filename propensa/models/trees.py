@@ -7,14 +7,15 @@ Bins are laid out as (feature, row). Gradients and Hessians travel as one comple
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
-
-# A Newton step of at most this many log-odds cannot raise the logistic loss.
-_LONGEST_STEP = 1.5
+# Derivatives are multiples of one over this. Their sums over up to 2 ** 33 rows are then exact, so
+# no tree depends on the order of the rows or on how they are partitioned.
+_RESOLUTION = 2.0**20
+_CELLS_PER_STEP = 2**14
 
 
 class Trees(NamedTuple):
@@ -27,87 +28,105 @@ class Trees(NamedTuple):
     values: np.ndarray
 
 
+class Split(NamedTuple):
+    """A question, how well its answers fit, and the summed derivatives of the nodes it makes."""
+
+    gain: float
+    feature: int
+    low: int
+    end: int
+    sums: np.ndarray
+
+
 def derivatives(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The gradient (real part) and Hessian (imaginary part) of each row's logistic loss."""
     p = 0.5 + 0.5 * np.tanh(log_odds / 2)
-    return (p - labels + 1j * p * (1 - p)).astype(np.complex64)
+    parts = np.rint(np.column_stack([p - labels, p * (1 - p)]) * _RESOLUTION) / _RESOLUTION
+    return parts.view(complex).ravel()
 
 
-def find_leaves(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The leaf of every row in every tree, as (tree, row)."""
-    leaves = np.zeros((len(splits), bins.shape[1]), np.uint8)
-    for level in range(splits.shape[1]):
-        leaves = _descend(bins, leaves, splits[:, level])
-    return leaves
+class Histograms:
+    """Sums of derivatives as (node, cell). The cells are the bins of some features, end to end.
 
+    A cell stands for a question and sums the rows that answer yes: those up to its bin for a
+    numeric feature, and those in its bin for a nominal one. Histograms of disjoint rows add up.
+    """
 
-def leaf_totals(leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Per row, the sum over the trees of the value of its leaf."""
-    total = np.zeros(leaves.shape[1])
-    for tree_leaves, tree_values in zip(leaves, values):
-        total += tree_values.take(tree_leaves)
-    return total
-
+    def __init__(self, features: np.ndarray, sizes: np.ndarray, nominal: np.ndarray) -> None:
+        self.features = features
+        self.offsets = np.append(0, sizes[features].cumsum())
+        self.owners = np.repeat(features, sizes[features])
+        self._nominal, self._nominal_cells = nominal, np.flatnonzero(nominal[self.owners])
+
+    def cells(self, bins: np.ndarray) -> np.ndarray:
+        """The cells of each row's own bins, as (row, feature)."""
+        return np.add(bins[self.features].T, self.offsets[:-1].astype(np.int32), order="C")
+
+    def add_up(
+        self, cells: np.ndarray, nodes: np.ndarray, slopes: np.ndarray, sums: np.ndarray
+    ) -> np.ndarray:
+        """Fill ``sums`` with the histogram of rows that lie in these ``nodes``."""
+        sums.fill(0)
+        for some in _steps(len(cells), len(self.features)):
+            places = cells[some] + nodes[some, None].astype(np.intp) * len(self.owners)
+            np.add.at(sums.ravel(), places.ravel(), slopes[some].repeat(len(self.features)))
+        by_category = sums[:, self._nominal_cells]
+        # Each feature's bins add up to the whole node, so this starts the running sum afresh.
+        sums[:, self.offsets[1:-1]] -= sums[:, : self.offsets[1]].sum(axis=1, keepdims=True)
+        np.cumsum(sums, axis=1, out=sums)
+        sums[:, self._nominal_cells] = by_category
+        return sums
+
+    def best_split(self, sums: np.ndarray, l2: float, offered: np.ndarray) -> Split:
+        """The first of the best questions about the ``offered`` features."""
+        first = sums[:, : self.offsets[1]]
+        whole = first.sum(axis=1) if self._nominal[self.features[0]] else first[:, -1]
+        totals, gains = whole.astype(np.complex64)[:, None], np.float32(0)
+        for some in _steps(len(sums), len(self.owners)):
+            slope, curve = sums[some].real.astype(np.float32), sums[some].imag.astype(np.float32)
+            fits = _fit(totals[some].real - slope, totals[some].imag - curve, l2)
+            fits += _fit(slope, curve, l2)
+            fits[0] += gains
+            gains = fits.sum(axis=0)
+
+        cell = np.where(offered[self.owners], gains, -1).argmax()
+        feature = self.owners[cell]
+        last = cell - np.searchsorted(self.owners, feature)
+        children = np.concatenate([whole - sums[:, cell], sums[:, cell]])
+        return Split(gains[cell], feature, last * self._nominal[feature], last + 1, children)
+
+
+def _steps(rows: int, width: int) -> Iterator[slice]:
+    """Slices of a matrix that stay within the cache."""
+    step = _CELLS_PER_STEP // width + 1
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def _fit(slope: np.ndarray, curve: np.ndarray, l2: float) -> np.ndarray:
+    """Twice the loss that a Newton step saves. Both arguments are used up."""
+    slope *= slope
+    curve += l2
+    return np.divide(slope, curve, out=slope)
 
-def leaf_sums(leaves: np.ndarray, slopes: np.ndarray, depth: int) -> np.ndarray:
-    """The derivatives of the rows in each leaf, added up, as (tree, leaf)."""
-    sums = np.zeros((len(leaves), 2**depth), np.complex64)
-    for tree_sums, tree_leaves in zip(sums, leaves):
-        np.add.at(tree_sums, tree_leaves.astype(np.intp), slopes)
-    return sums
 
+def find_leaves(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The leaf of every row in every tree, as (tree, row). The root gives the lowest bit."""
+    leaves = np.zeros((len(splits), bins.shape[1]), np.uint8)
+    for level in splits.swapaxes(0, 1)[::-1]:
+        values, bounds = bins[level[:, 0]], level[:, 1:].astype(bins.dtype)
+        leaves = leaves + leaves + ((bounds[:, :1] <= values) & (values < bounds[:, 1:]))
+    return leaves
 
-def newton_step(sums: np.ndarray, rate: float, l2: float) -> np.ndarray:
-    """The leaf values that go ``rate`` of the way to the minimum of the penalised loss."""
-    return rate * np.clip(-sums.real / (sums.imag + l2), -_LONGEST_STEP, _LONGEST_STEP)
 
+def leaves_by_tree(bins: np.ndarray, splits: np.ndarray) -> Iterator[np.ndarray]:
+    """:func:`find_leaves` tree by tree. They are found a few at a time to stay within the cache."""
+    for first in range(0, len(splits), 32):
+        yield from find_leaves(bins, splits[first : first + 32])
 
-def propose_splits(
-    bins: np.ndarray, slopes: np.ndarray, candidates: np.ndarray, nominal: np.ndarray, l2: float
-) -> np.ndarray:
-    """Greedy splits for trees that may use the features ``candidates[tree, level]``.
 
-    A numeric feature is cut at a bin; a nominal one sets a single bin against the rest.
-    """
-    count, depth, width = candidates.shape
-    splits = np.zeros((count, depth, 3), np.int32)
-    leaves = np.zeros((count, bins.shape[1]), np.uint8)
-    repeated = np.tile(slopes, count * width)
-    options = np.arange(count * width, dtype=np.int32).reshape(count, width, 1)
-    for level in range(depth):
-        features = candidates[:, level]
-        bin_and_node = bins[features].astype(np.int32) << level | leaves[:, None]
-        cells = bin_and_node * options.size + options
-        histogram = np.zeros((BINS, 2**level, count, width), np.complex64)
-        np.add.at(histogram.ravel(), cells.ravel(), repeated)
-
-        inside = histogram.copy()
-        for upper in range(1, BINS):
-            inside[upper] += inside[upper - 1]
-        whole = inside[-1].copy()
-        inside[..., nominal[features]] = histogram[..., nominal[features]]
-        gain = (_fit(inside, l2) + _fit(whole - inside, l2)).sum(axis=1)
-
-        high, place = np.divmod(gain.swapaxes(0, 1).reshape(count, -1).argmax(axis=1), width)
-        chosen = features[np.arange(count), place]
-        splits[:, level] = np.column_stack([chosen, high * nominal[chosen], high + 1])
-        leaves = _descend(bins, leaves, splits[:, level])
-    return splits
-
-
-def predict(bins: np.ndarray, trees: Trees) -> np.ndarray:
-    """Per row, the sum of all trees. They are taken a few at a time to stay within the cache."""
-    total = np.zeros(bins.shape[1])
-    for first in range(0, len(trees.splits), 32):
-        some = slice(first, first + 32)
-        total += leaf_totals(find_leaves(bins, trees.splits[some]), trees.values[some])
+def predict(bins: np.ndarray, trees: Trees, start: float | np.ndarray) -> np.ndarray:
+    """Per row, ``start`` plus the value of its leaf in each tree."""
+    total = np.zeros(bins.shape[1]) + start
+    for leaves, values in zip(leaves_by_tree(bins, trees.splits), trees.values):
+        total += values.take(leaves)
     return total
-
-
-def _fit(sums: np.ndarray, l2: float) -> np.ndarray:
-    return sums.real**2 / (sums.imag + l2)
-
-
-def _descend(bins: np.ndarray, leaves: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    values, bounds = bins[splits[:, 0]], splits[:, 1:].astype(np.uint8)
-    return leaves + leaves + ((bounds[:, :1] <= values) & (values < bounds[:, 1:]))

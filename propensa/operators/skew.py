@@ -30,6 +30,16 @@ def _option(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def fits_broadcast(frame: DataFrame, size: int) -> bool:
+    """Whether the frame's session allows a broadcast of so many bytes."""
+    return size <= _option(frame, BROADCAST_BYTES)
+
+
+def task_rows(frame: DataFrame) -> int:
+    """The most rows of one key that the frame's session lets a single task handle."""
+    return _option(frame, BUSY_ROWS)
+
+
 class Lookup:
     """A table with one row per key, prepared for joins with raw events.
 
@@ -41,23 +51,25 @@ class Lookup:
         table = checkpoint(table)
         self.keys = list(keys)
         self.size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-        self.fits = self.size <= _option(table, BROADCAST_BYTES)
+        self.fits = fits_broadcast(table, self.size)
         self.table = F.broadcast(table) if self.fits else table
 
-    def join(self, events: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, events: DataFrame, how: str = "inner", busy: Lookup | None = None) -> DataFrame:
         """Join events of any skew.
 
         Beyond the budget both sides are shuffled, and the busiest keys are salted: their events
         are dealt into lanes by input partition, and their table rows are repeated for each lane.
+        ``busy`` holds the ``busy_rows`` of such keys; without it the events are counted.
         """
         if self.fits:
             return events.join(self.table, self.keys, how)
 
         # Counting hashes keeps the shuffle narrow, and a collision only salts one key too many.
         key_hash = F.xxhash64(*self.keys).alias("key_hash")
-        lanes = f"least(ceil(count / {_option(events, BUSY_ROWS)}), {_MOST_LANES}) AS lanes"
-        busy = events.groupBy(key_hash).count().selectExpr("key_hash", lanes).where("lanes > 1")
-        busiest = F.broadcast(checkpoint(busy.orderBy(F.desc("lanes")).limit(_MOST_SALTED_KEYS)))
+        counted = busy.table if busy else events.withColumn("busy_rows", F.lit(1))
+        lanes = f"least(ceil(sum(busy_rows) / {task_rows(events)}), {_MOST_LANES}) AS lanes"
+        wide = counted.groupBy(key_hash).agg(F.expr(lanes)).where("lanes > 1")
+        busiest = F.broadcast(checkpoint(wide.orderBy(F.desc("lanes")).limit(_MOST_SALTED_KEYS)))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             with_lanes = side.select("*", key_hash).join(busiest, "key_hash", "left")
@@ -77,8 +89,8 @@ def by_group_size(
     with the size of their group as ``busy_rows``.
     """
     sizes = events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))
-    large = Lookup(sizes.where(f"busy_rows > {_option(events, BUSY_ROWS)}"), keys)
+    large = Lookup(sizes.where(f"busy_rows > {task_rows(events)}"), keys)
     if not large.size:
         return ordinary(events.repartition(*keys))
-    gathered = large.join(events, "left_anti").repartition(*keys)
-    return ordinary(gathered).unionByName(busy(large.join(events)))
+    gathered = large.join(events, "left_anti", large).repartition(*keys)
+    return ordinary(gathered).unionByName(busy(large.join(events, "inner", large)))

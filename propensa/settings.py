@@ -14,8 +14,8 @@ from typing import Any, Literal
 class Boosting:
     """The shape of one boosted-tree model.
 
-    ``l2`` shrinks leaves that rest on few rows. ``feature_share`` is the share of the features
-    from which a tree may choose each split.
+    ``l2`` shrinks leaves that rest on few rows. Every tree is offered all features unless
+    ``feature_share`` is lowered; ``seed`` then decides which ones it gets.
     """
 
     trees: int
@@ -23,7 +23,7 @@ class Boosting:
     rate: float
     seed: int = 1
     l2: float = 20.0
-    feature_share: float = 0.25
+    feature_share: float = 1.0
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 1 <= self.depth <= 8:
@@ -47,6 +47,8 @@ class Settings:
     """The calendar, splits, feature sizes and models of a run."""
 
     cutoffs: tuple[date, ...] = (date(2022, 10, 31), date(2022, 11, 30), date(2022, 12, 31))
+    # Whether test clients teach at the last cutoff too, as they do at all earlier ones.
+    test_teaches_last: bool = False
     # First hex digits of the clients kept away from the base models. Each digit is one fold.
     holdout: tuple[str, ...] = ("0", "1", "2", "3")
 
@@ -62,6 +64,8 @@ class Settings:
     quantiles: int = 128
     sequence_length: int = 4096
 
+    # The most bins into which the trees divide a numeric feature, that of missing values included.
+    bins: int = 64
     dialog_model: Boosting = Boosting(trees=500, depth=2, rate=0.1)
     sequence_model: SequenceTraining = SequenceTraining()
     # One shallow model per product, in product order.
@@ -71,7 +75,7 @@ class Settings:
         Boosting(trees=700, depth=2, rate=0.03),
         Boosting(trees=400, depth=2, rate=0.03),
     )
-    deep_model: Boosting = Boosting(trees=1000, depth=6, rate=0.03, feature_share=0.1)
+    deep_model: Boosting = Boosting(trees=1000, depth=6, rate=0.03)
 
     def __post_init__(self) -> None:
         if not self.cutoffs or list(self.cutoffs) != sorted(set(self.cutoffs)):
@@ -80,6 +84,8 @@ class Settings:
             raise ValueError(f"every cutoff must be the last day of a month, got {self.cutoffs}")
         if not self.holdout or not set(self.holdout) <= set("0123456789abcdef"):
             raise ValueError(f"holdout must list lower-case hex digits, got {self.holdout}")
+        if not (3 <= self.bins <= 127 and self.top_cells <= 125):
+            raise ValueError("a tree's feature has 3 to 127 bins, and so at most 125 top cells")
         if self.window_anchor not in ("newest", "cutoff"):
             raise ValueError(f"window_anchor is 'newest' or 'cutoff', got {self.window_anchor!r}")
         if self.monthly_cell not in ("first", "modal"):

@@ -1,4 +1,6 @@
-"""The boosted trees on planted signals, against MLlib, and under reordering and lost caches."""
+"""The boosted trees on planted signals, against MLlib and a plain search, and under reordering."""
+
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,16 +10,19 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from propensa.models.binning import FeatureBins
+from propensa.models import by_rows
+from propensa.models.binning import FeatureBins, to_bins
 from propensa.models.boosting import Task, fit_boosters
 from propensa.models.ensemble import Ensemble
-from propensa.models.passes import BlockTable
+from propensa.models.explain import explain, with_leaf_counts
+from propensa.operators.skew import BROADCAST_BYTES
 from propensa.settings import Boosting
 from propensa.sources.workspace import checkpoint
 from tests.compare import pairwise_auc
 
 FEATURES = ["a", "b", "gappy", "place", "noise"]
-SHAPE = Boosting(trees=100, depth=3, rate=0.1, feature_share=0.6)
+SHAPE = Boosting(trees=100, depth=3, rate=0.1)
+BINS = 64
 SIGNALS = ["additive", "interaction", "by_gap", "by_place", "rare"]
 
 
@@ -44,8 +49,8 @@ def to_spark(spark, frame):
     return checkpoint(spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False)))
 
 
-def fit(rows, tasks, **options):
-    return fit_boosters(rows, FeatureBins.for_columns(rows, FEATURES, ["place"]), tasks, **options)
+def fit(rows, tasks):
+    return fit_boosters(rows, FeatureBins.for_columns(rows, FEATURES, BINS, ["place"], 30), tasks)
 
 
 def assert_same_trees(first, second):
@@ -82,13 +87,15 @@ def test_held_out_auc_comes_close_to_that_of_the_truth(scored, name):
     assert predicted_rate == pytest.approx(scored[name].mean(), abs=0.03)
 
 
-def test_held_out_auc_matches_that_of_mllib(train, held_out, scored):
-    assemble = VectorAssembler(inputCols=["a", "b", "noise"], outputCol="features").transform
-    theirs = GBTClassifier(labelCol="additive", maxIter=25, maxDepth=3, seed=1).fit(assemble(train))
-    rows = theirs.transform(assemble(held_out))
-    rows = rows.select("additive", vector_to_array("probability")[1].alias("p")).toPandas()
-    ours = pairwise_auc(scored.additive, scored.additive_score)
-    assert ours > pairwise_auc(rows.additive, rows.p) - 0.005
+def test_held_out_auc_matches_that_of_mllib_at_equal_settings(train, held_out):
+    shape, names = Boosting(trees=40, depth=3, rate=0.1), ["a", "b", "noise"]
+    assemble = VectorAssembler(inputCols=names, outputCol="features").transform
+    equal = {"maxIter": shape.trees, "maxDepth": shape.depth, "stepSize": shape.rate}
+    theirs = GBTClassifier(labelCol="additive", maxBins=BINS, seed=1, **equal).fit(assemble(train))
+    ours = fit(train, [Task("score", "additive", shape, names)])
+    rows = theirs.transform(assemble(ours.with_log_odds(held_out)))
+    rows = rows.select("additive", "score", vector_to_array("probability")[1].alias("p")).toPandas()
+    assert pairwise_auc(rows.additive, rows.score) > pairwise_auc(rows.additive, rows.p) - 0.005
 
 
 def test_models_have_the_shape_asked_for_and_their_loss_never_rises(models, train):
@@ -99,35 +106,69 @@ def test_models_have_the_shape_asked_for_and_their_loss_never_rises(models, trai
     assert losses == sorted(losses, reverse=True)
 
 
-def test_leaf_values_rest_on_every_row_of_every_block(spark):
+def plain_boosting(bins, nominal, labels, shape, log_odds):
+    """Trees found by trying every split on all rows, each on what the ones before it leave."""
+    questions = [
+        (feature, last if nominal[feature] else 0, last + 1)
+        for feature in range(len(bins))
+        for last in range(bins[feature].max() + 1)
+    ]
+
+    def divided(question):
+        feature, low, end = question
+        return leaves + 2 ** len(asked) * ((low <= bins[feature]) & (bins[feature] < end))
+
+    def newton(nodes):
+        pulls = np.bincount(nodes, labels - p, 2**shape.depth)
+        return pulls, pulls / (np.bincount(nodes, p * (1 - p), 2**shape.depth) + shape.l2)
+
+    for _ in range(shape.trees):
+        p, leaves, asked = 1 / (1 + np.exp(-log_odds)), 0, []
+        for _ in range(shape.depth):
+            best = max(questions, key=lambda question: np.dot(*newton(divided(question))))
+            leaves, asked = divided(best), [*asked, best]
+        values = shape.rate * newton(leaves)[1].clip(-1.5, 1.5)
+        log_odds = log_odds + values[leaves]
+        yield asked, values
+
+
+@pytest.mark.parametrize("budget", [0, 2**20])
+def test_each_split_is_the_best_for_all_rows_and_the_latest_residuals(spark, set_conf, budget):
+    set_conf({BROADCAST_BYTES: budget})
     frame = planted(1500, seed=3)
-    frame = pd.concat([frame, frame.iloc[[0] * 750]])
-    rows = to_spark(spark, frame)
-    shape = Boosting(trees=1, depth=2, rate=0.5, l2=500)
-    model = fit(rows, [Task("score", "interaction", shape)], block_rows=50)
+    rows = to_spark(spark, pd.concat([frame, frame.iloc[[0] * 750]])).repartition(5)
+    shape, signals = Boosting(trees=3, depth=3, rate=0.5), ["additive", "by_place"]
+    models = fit(rows, [Task(name, name, shape) for name in signals])
 
-    base = model.boosters["score"].base
-    p = 1 / (1 + np.exp(-base))
-    for score, leaf in model.with_log_odds(rows).toPandas().groupby("score").interaction:
-        step = (leaf - p).sum() / (len(leaf) * p * (1 - p) + shape.l2)
-        assert score == pytest.approx(base + shape.rate * step, abs=1e-5)
+    table = rows.select(*signals, models.bins.vector().alias("vector")).toArrow()
+    bins = to_bins(table["vector"].combine_chunks(), models.bins.edges)
+    for name, (base, trees, _) in models.boosters.items():
+        labels = table[name].to_numpy()
+        plain = plain_boosting(bins, models.bins.nominal, labels, shape, np.full(len(labels), base))
+        splits, values = zip(*plain)
+        np.testing.assert_array_equal(trees.splits, splits)
+        np.testing.assert_allclose(trees.values, values, atol=1e-5)
 
 
-def test_row_order_companions_and_lost_caches_change_no_tree(spark, monkeypatch, train, models):
-    run = BlockTable.run
+def test_plan_partitions_row_order_and_companions_change_no_tree(
+    set_conf, monkeypatch, train, models
+):
+    set_conf({BROADCAST_BYTES: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    monkeypatch.setattr(by_rows, "_PASSES_PER_UPDATE", 5)
+    tasks = [Task("s", "additive", replace(SHAPE, trees=4)), Task("t", "rare", Boosting(2, 1, 1))]
+    spread = fit(train.repartition(3).sortWithinPartitions("noise"), tasks)
+    assert spread.bins == models.bins
+    assert_same_trees(spread.boosters["s"], models.boosters["additive_score"].first(4))
 
-    def run_after_losing_the_cache(table, step):
-        spark.catalog.clearCache()
-        return run(table, step)
 
-    monkeypatch.setattr(BlockTable, "run", run_after_losing_the_cache)
-    alone = fit(train.repartition(3).sortWithinPartitions("noise"), [Task("s", "additive", SHAPE)])
-    assert alone.bins == models.bins
-    assert_same_trees(alone.boosters["s"], models.boosters["additive_score"])
+def test_the_bin_count_and_the_number_of_categories_are_settings(train):
+    many_places = train.withColumn("place", (train.noise * 40).cast("int"))
+    bins = FeatureBins.for_columns(many_places, ["a", "place"], 100, ["place"], keep=80)
+    assert bins.sizes.tolist() == [100, 82]
 
 
 def test_a_task_sees_only_its_own_rows_and_features(train):
-    shape = Boosting(trees=20, depth=2, rate=0.1)
+    shape = Boosting(trees=20, depth=2, rate=0.1, feature_share=0.25)
     tasks = [
         Task("half", "if(noise > 0, additive, NULL)", shape),
         Task("whole", "additive", shape, features=["b", "noise"]),
@@ -139,6 +180,16 @@ def test_a_task_sees_only_its_own_rows_and_features(train):
     assert {FEATURES[position] for position in used} == {"b", "noise"}
 
 
+def test_contributions_add_up_and_credit_the_feature_that_matters(train, models):
+    some = with_leaf_counts(models.renamed({"by_gap_score": "gappy", "rare_score": "a"}), train)
+    for name, rows in explain(train, some, ["noise"]).toPandas().groupby("name"):
+        shares = np.stack(rows.contributions)
+        np.testing.assert_allclose(rows.baseline, rows.log_odds.mean(), atol=1e-9)
+        np.testing.assert_allclose(rows.baseline + shares.sum(axis=1), rows.log_odds, atol=1e-9)
+        assert list(rows.top_feature) == [FEATURES[top] for top in abs(shares).argmax(axis=1)]
+        assert (rows.top_feature == name).mean() > 0.95
+
+
 def test_saving_and_loading_changes_no_score(spark, tmp_path, models, held_out, scored):
     models.save(spark, str(tmp_path / "models"))
     reloaded = Ensemble.load(spark, str(tmp_path / "models")).with_log_odds(held_out).toPandas()
