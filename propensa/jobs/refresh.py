@@ -13,14 +13,14 @@ from propensa.operators.feature_table import model_free_table, packed_features
 from propensa.operators.snapshots import next_month_labels
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
-from propensa.sources.versioned import KeyedTable
+from propensa.sources.versioned import AppendTable
 from propensa.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
-def feature_store(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/monthly_features", SNAPSHOT)
+def feature_store(spark: SparkSession, output_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{output_dir}/monthly_features", by="cutoff")
 
 
 def refresh_month(
@@ -29,27 +29,33 @@ def refresh_month(
     """Add the snapshots of one month-end and give the previous month's snapshots their labels.
 
     Only rows dated through that day are read. Both changes become visible at once, so a refresh
-    that stopped halfway can simply be run again. Months that later ones build on stay as they are.
+    that stopped halfway can simply be run again. Months that were skipped are added first, each as
+    of its own end, and months that later ones build on stay as they are.
     """
-    table, version = feature_store(spark, output_dir), month.year * 100 + month.month
-    stored = table.versions()
-    if stored and version < stored[-1]:
-        if version not in stored:
-            raise ValueError(f"cannot add {month} to a table that is already at {stored[-1]}")
+    table, version = feature_store(spark, output_dir), _version(month)
+    latest, previous = table.latest() or version, month.replace(day=1) - timedelta(days=1)
+    if version < latest:
+        if table.latest(before=version + 1) != version:
+            raise ValueError(f"cannot add {month} to a table that is already at {latest}")
         log.info("%s is already in the table", month)
         return table.read()
+    if latest < _version(previous):
+        refresh_month(spark, input_dir, output_dir, previous, settings)
 
     extracts = Extracts(spark, input_dir, through=month)
     changes = model_free_table(extracts, replace(settings, cutoffs=(month,)))
-    if table.versions(before=version):
-        previous = month.replace(day=1) - timedelta(days=1)
-        waiting = table.read(before=version).where(f"cutoff = '{previous}'").drop(*TARGETS)
-        labelled = waiting.join(next_month_labels(extracts.panel, [previous]), SNAPSHOT)
+    if table.latest(before=version):
+        waiting = table.read(version, [previous]).drop(*TARGETS)
+        labelled = waiting.join(next_month_labels(extracts.panel, [previous]), SNAPSHOT, "left")
         changes = changes.unionByName(labelled)
-    table.upsert(changes, version)
+    table.append(changes, version, replacing=[previous])
     return table.read()
 
 
+def _version(month: date) -> int:
+    return month.year * 100 + month.month
+
+
 def monthly_feature_refresh(
     spark: SparkSession,
     input_dir: str,

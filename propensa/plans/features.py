@@ -90,7 +90,8 @@ def client_feature_table(
 ) -> DataFrame:
     """Store all features that need no model, one column each, and return the rows packed."""
     table = model_free_table(Extracts(spark, input_dir), settings)
-    return packed_features(store(table, f"{output_folder(spark, output_dir)}/client_features"))
+    path = f"{output_folder(spark, output_dir)}/client_features"
+    return packed_features(store(table, path, by="cutoff"))
 
 
 def model_input_vectors(
@@ -111,4 +112,4 @@ def model_input_vectors(
         F.expr(f"{len(names)} - array_size(array_compact(features)) AS missing_count"),
         label_vector().alias("target"),
     )
-    return store(keys_first(vectors), f"{folder}/feature_vectors")
+    return store(keys_first(vectors), f"{folder}/feature_vectors", by="cutoff")

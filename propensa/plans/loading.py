@@ -10,7 +10,7 @@ from propensa.functions.flags import any_flag, label_vector, pack_bits
 from propensa.operators.dialogs import with_population
 from propensa.operators.geo import daily_cell_counts
 from propensa.operators.quality import table_profiles
-from propensa.operators.snapshots import known_events
+from propensa.operators.snapshots import known_events, with_event_month
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import keys_first, store
 from propensa.sources.validation import check_embeddings, check_flags
@@ -40,12 +40,14 @@ def load_label_panel(
 def load_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the dated transactions of each population's own clients. Repeated rows all stay."""
+    """Store the dated transactions of each population's own clients by month. Repeats stay."""
     extracts = Extracts(spark, input_dir)
     transactions = known_events(extracts.transactions, extracts.roster).select(
         *CLIENT, "event_time", event_date().alias("event_date"), "amount", *CODE_FIELDS
     )
-    return store(keys_first(transactions), f"{output_folder(spark, output_dir)}/transactions")
+    path = f"{output_folder(spark, output_dir)}/transactions"
+    stored = store(with_event_month(keys_first(transactions)), path, by="event_month")
+    return stored.drop("event_month")
 
 
 def load_dialogs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,8 +22,9 @@ class Extracts:
     """A folder with ``<kind>_<population>.parquet`` for the kinds target, trx, geo and dial.
 
     A table is opened and checked when it is first used, so a job needs only the tables it reads.
-    ``through`` hides everything dated after that day, as if it had not arrived yet. ``clients`` is
-    a condition on population and client_id that hides all other clients.
+    ``through`` hides everything dated after that day, as if it had not arrived yet, and
+    ``flags_through`` sets another such day for the flags. ``clients`` is a condition on population
+    and client_id that hides all other clients.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class Extracts:
     populations: Sequence[str] = POPULATIONS
     through: date | None = None
     clients: Column | None = None
+    flags_through: date | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, kind: str, population: str) -> str:
@@ -39,7 +41,7 @@ class Extracts:
     def fingerprint(self, *kinds: str) -> str:
         """A text that changes when one of these tables is delivered anew."""
         paths = [self.path(kind, population) for kind in kinds for population in self.populations]
-        return "\n".join(describe(self.spark, path) for path in paths)
+        return describe(self.spark, paths)
 
     def raw(self, kind: str) -> DataFrame:
         """The rows of one kind as delivered, with their table's suffix as ``population``."""
@@ -53,7 +55,8 @@ class Extracts:
         # Joins would add this filter to some uses only, which could then not share a shuffle.
         flags = self.raw("target").where("client_id IS NOT NULL")
         flags = flags.withColumn("mon", F.to_date("mon"))
-        return flags if self.through is None else flags.where(F.col("mon") <= self.through)
+        last = self.flags_through or self.through
+        return flags if last is None else flags.where(F.col("mon") <= last)
 
     @cached_property
     def panel(self) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 _FINISHED = "_FINISHED"
@@ -35,12 +38,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def describe(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of a file or folder, to notice that it changed."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getLength()} bytes in {content.getFileCount()} files at {modified}"
+def describe(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the path, size and time of every data file under some paths. None is opened."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    count, value = files.selectExpr("count(*)", f"hex({digest})").first()
+    return f"{', '.join(paths)}: {count} files, digest {value}"
 
 
 def claim(spark: SparkSession, folder: str) -> str:
@@ -60,9 +63,14 @@ def claim(spark: SparkSession, folder: str) -> str:
 def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
     """Record that a folder is complete. ``stamp`` says what it was made from.
 
-    Spark's own success marker is not used, because clusters can turn it off.
+    Spark's own success marker is not used, because clusters can turn it off. The mark appears by
+    a rename, so it is never seen half written.
     """
-    write_text(spark, f"{folder}/{_FINISHED}", stamp)
+    marker = f"{folder}/{_FINISHED}"
+    write_text(spark, f"{marker}.draft", stamp)
+    file_system, draft = _locate(spark, f"{marker}.draft")
+    if not file_system.rename(draft, _locate(spark, marker)[1]):
+        raise OSError(f"could not mark {folder} as finished")
 
 
 def finished_stamp(spark: SparkSession, folder: str) -> str | None:
@@ -77,8 +85,10 @@ def is_finished(spark: SparkSession, folder: str, stamp: str | None = None) -> b
     return found is not None and stamp in (None, found)
 
 
-def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """The numbers of the completed subfolders ``<name>=<number>``, ascending."""
-    file_system, pattern = _locate(spark, f"{folder}/{name}=*/{_FINISHED}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(int(found.getPath().getParent().getName().split("=")[1]) for found in markers)
+def subfolders(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The values, numbers or dates, of the subfolders ``<name>=<value>``."""
+    file_system, pattern = _locate(spark, f"{folder}/{name}=*")
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # One text for all paths spares a call into the JVM for each.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+    return re.findall(rf"/{name}=([\w-]+)[,}}]", listing)

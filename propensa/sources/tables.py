@@ -18,12 +18,16 @@ def keys_first(frame: DataFrame) -> DataFrame:
     return frame.select(*keys, *[name for name in frame.columns if name not in keys])
 
 
-def store(frame: DataFrame, path: str, stamp: str = "") -> DataFrame:
-    """Write a Parquet table in place of an earlier one, mark it finished and return its rows."""
+def store(frame: DataFrame, path: str, stamp: str = "", by: str | None = None) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, mark it finished and return its rows.
+
+    With ``by`` it gets a subfolder per value of that column, which filters on it can skip.
+    """
     spark = frame.sparkSession
-    frame.write.mode("overwrite").parquet(claim(spark, path))
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(claim(spark, path), partitionBy=by)
     mark_finished(spark, path, stamp)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -1,88 +1,138 @@
 """Parquet tables that grow by numbered versions, for streams and monthly refreshes.
 
-Each version is a folder that counts once it is marked finished. Writing a version again replaces
-it, and no other, so work that is repeated after a stop neither loses nor doubles rows.
+Each attempt at a version goes to a new folder and counts once it is marked finished. The mark
+lists the folders that make up the table from then on. Work that is repeated after a stop therefore
+neither loses nor doubles rows, and never touches what readers see until it is complete. Folders
+that the two newest versions do not list can be expired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensa.sources.files import finished_parts, is_finished
+from propensa.sources.files import finished_stamp, mark_finished, subfolders
 from propensa.sources.schemas import InvalidInput
-from propensa.sources.tables import store
 
-_COMPLETE = "holds every row"
+# Per partition value, its folders from old to new, each with how often its rows were merged.
+Parts = dict[str, list[tuple[str, int]]]
 
 
-class AppendTable:
-    """A table whose rows are those of all its versions."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
-    def versions(self, before: float = inf) -> list[int]:
-        return [n for n in finished_parts(self.spark, self.folder, "version") if n < before]
+class _Listing(NamedTuple):
+    version: int
+    schema: str
+    columns: list[str]
+    parts: Parts
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        return store(rows, self._path(version))
 
-    def read(self, before: float = inf) -> DataFrame:
-        """The table as it stood before a version, by default as it stands now."""
-        return self._scan(self.versions(before)).drop("version")
+class AppendTable:
+    """A table whose rows are those of all its versions, in partitions ``by`` a column if given.
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    Once a partition has ``fan_in`` folders that were merged equally often, the next version merges
+    them. So readers open few folders, and a row is rewritten only a logarithmic number of times.
+    """
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        if not versions:
+    def __init__(
+        self, spark: SparkSession, folder: str, by: str | None = None, fan_in: int = 8
+    ) -> None:
+        self.spark, self.folder, self.by, self.fan_in = spark, folder, by, fan_in
+
+    def latest(self, before: float = inf) -> int | None:
+        """The newest finished version, if there is any."""
+        listing = self._listing(before)
+        return listing and listing.version
+
+    def append(self, rows: DataFrame, version: int, replacing: Iterable = ()) -> None:
+        """Add rows as the given version, and with it empty the partitions ``replacing`` first."""
+        listing, emptied = self._listing(version), set(map(str, replacing))
+        parts = {k: v for k, v in listing.parts.items() if k not in emptied} if listing else {}
+        merged = {}
+        for value, folders in parts.items():
+            if [merges for _, merges in folders[-self.fan_in :]] == [folders[-1][1]] * self.fan_in:
+                parts[value], merged[value] = folders[: -self.fan_in], folders[-self.fan_in :]
+        if merged:
+            older = self._scan(listing, merged)
+            rows = self._combine(rows.withColumn("version", F.lit(version)).unionByName(older))
+
+        attempts = subfolders(self.spark, f"{self.folder}/version={version}", "attempt")
+        place = f"version={version}/attempt={max(map(int, attempts), default=-1) + 1}"
+        path = f"{self.folder}/{place}"
+        rows.write.parquet(path, partitionBy=self.by)
+        for value in subfolders(self.spark, path, self.by) if self.by else [""]:
+            merges = merged[value][-1][1] + 1 if value in merged else 0
+            folder = f"{place}/{self.by}={value}" if self.by else place
+            parts.setdefault(value, []).append((folder, merges))
+        listing = _Listing(version, rows.schema.toDDL(), rows.columns, parts)
+        mark_finished(self.spark, path, json.dumps(listing))
+
+    def read(self, before: float = inf, partitions: Iterable | None = None) -> DataFrame:
+        """Some or all partitions as they stood before a version, by default as they stand now."""
+        return self._scan(*self._chosen(before, partitions)).drop("version")
+
+    def _combine(self, versioned: DataFrame) -> DataFrame:
+        return versioned.drop("version")
+
+    def _listing(self, before: float) -> _Listing | None:
+        versions = map(int, subfolders(self.spark, self.folder, "version"))
+        for version in sorted((number for number in versions if number < before), reverse=True):
+            folder = f"{self.folder}/version={version}"
+            for attempt in sorted(subfolders(self.spark, folder, "attempt"), key=int, reverse=True):
+                if mark := finished_stamp(self.spark, f"{folder}/attempt={attempt}"):
+                    return _Listing(*json.loads(mark))
+        return None
+
+    def _chosen(self, before: float, partitions: Iterable | None) -> tuple[_Listing, Parts]:
+        listing = self._listing(before)
+        if listing is None:
             raise InvalidInput(f"{self.folder} holds no finished version")
-        return self.spark.read.option("basePath", self.folder).parquet(*map(self._path, versions))
+        values = listing.parts if partitions is None else set(map(str, partitions))
+        return listing, {value: listing.parts.get(value, []) for value in values}
+
+    def _scan(self, listing: _Listing, parts: Parts) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folders in parts.values() for folder, _ in folders]
+        reader = self.spark.read.schema(f"{listing.schema}, version int")
+        rows = reader.option("basePath", self.folder).parquet(*paths)
+        return rows.select(*listing.columns, "version")
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, in which a later version replaces the rows of its keys.
 
-    An upsert writes only the changed rows. Once ``compact_after`` of them have piled up, the next
-    version holds the whole table again; older folders are then never read and can be expired.
+    A version has at most one row per key, and a key always lies in the same partition.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        by: str | None = None,
+        fan_in: int = 8,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, by, fan_in)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store ``changes``, which has at most one row per key, as the given version."""
-        if len(self._live_versions(version)) <= self.compact_after:
-            self.append(changes, version)
-        else:
-            # Storing the changes first computes them once, however often the merge reads them.
-            staged = store(changes, f"{self.folder}/_changes")
-            store(self._merge(self.read(version), staged), self._path(version), _COMPLETE)
-
-    def read(self, before: float = inf) -> DataFrame:
-        versions = self._live_versions(before)
-        base = self._scan(versions[:1]).drop("version")
-        if not versions[1:]:
-            return base
+
+    def read(
+        self,
+        before: float = inf,
+        partitions: Iterable | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """``narrow`` may drop keys. It is applied to the stored rows before any is shuffled."""
+        listing, parts = self._chosen(before, partitions)
+        oldest = narrow(self._scan(listing, {value: parts[value][:1] for value in parts}))
+        later = {value: parts[value][1:] for value in parts}
+        if not any(later.values()):
+            return oldest.select(listing.columns)
+        changes = self._combine(narrow(self._scan(listing, later)))
+        unchanged = oldest.drop("version").join(changes.select(self.keys), self.keys, "left_anti")
+        return changes.unionByName(unchanged).select(listing.columns)
+
+    def _combine(self, versioned: DataFrame) -> DataFrame:
         newest_first = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))
-        changes = self._scan(versions[1:]).withColumn("version", newest_first).where("version = 1")
-        return self._merge(base, changes.drop("version"))
-
-    def _live_versions(self, before: float) -> list[int]:
-        versions = self.versions(before)
-        for place in reversed(range(1, len(versions))):
-            if is_finished(self.spark, self._path(versions[place]), _COMPLETE):
-                return versions[place:]
-        return versions
-
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(base.join(changes.select(self.keys), self.keys, "left_anti"))
+        return versioned.withColumn("version", newest_first).where("version = 1").drop("version")

@@ -50,7 +50,7 @@ def keep_current(
     table = KeyedTable(spark, table_path, keys)
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        table.upsert(finish(changed), batch)
+        table.append(finish(changed), batch)
 
     catch_up(aggregate.writeStream.outputMode("update").foreachBatch(upsert), table_path)
     return keys_first(table.read())

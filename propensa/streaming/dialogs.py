@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from propensa.sources.extracts import Extracts
 from propensa.sources.files import is_finished
 from propensa.sources.schemas import DIALOG_SCORE_TABLE
 from propensa.sources.versioned import AppendTable
-from propensa.sources.workspace import output_folder
+from propensa.sources.workspace import checkpoint, output_folder
 from propensa.streaming.arrivals import Arrivals, catch_up
 
 _DIALOG = ["client_id", "event_time", "embedding", "label_mon"]
@@ -57,28 +58,33 @@ def stream_labelled_dialogs(
     dialogs = with_label_month(arrivals.dialogs).select(_DIALOG)
     flags = arrivals.flags.withColumnRenamed("mon", "label_mon").select(*LABEL_KEY, *TARGETS)
     both = dialogs.unionByName(flags, allowMissingColumns=True)
-    catch_up(both.writeStream.foreachBatch(partial(_match_batch, spark, path)), path)
+    catch_up(both.writeStream.foreachBatch(partial(match_batch, spark, path)), path)
     return AppendTable(spark, path).read()
 
 
-def _match_batch(spark: SparkSession, path: str, arrived: DataFrame, batch: int) -> None:
-    """Match new dialogs with all flags so far, and waiting dialogs with first-seen flags."""
-    seen, waiting = AppendTable(spark, f"{path}_flags"), AppendTable(spark, f"{path}_waiting")
-    new_flags = arrived.where(has_labels()).select(*LABEL_KEY, *TARGETS).distinct()
-    in_play = F.lit(True)
-    if resumed := bool(seen.versions(before=batch)):
-        # Only the batch's own calendar months are read back from the stored tables.
-        in_play = F.col("label_mon").isin(arrived.agg(F.collect_set("label_mon")).first()[0])
-        new_flags = new_flags.join(seen.read(before=batch).where(in_play), LABEL_KEY, "left_anti")
-    new_flags = seen.append(new_flags, batch)
-
-    new_dialogs = arrived.where(~has_labels()).select(_DIALOG)
-    all_flags = seen.read(before=batch + 1).where(in_play)
-    joined = Lookup(all_flags, LABEL_KEY).join(new_dialogs, "left")
-    waiting.append(joined.where(~has_labels()).select(_DIALOG), batch)
-
-    matched = joined.where(has_labels())
-    if resumed:
-        released = Lookup(new_flags, LABEL_KEY).join(waiting.read(before=batch).where(in_play))
-        matched = matched.unionByName(released)
-    AppendTable(spark, path).append(matched.select(*_DIALOG, *TARGETS), batch)
+def match_batch(spark: SparkSession, path: str, arrived: DataFrame, batch: int) -> None:
+    """Match new dialogs with all flags so far, and release the dialogs that new flags label.
+
+    Both side tables are partitioned by month. A batch reads the flags of its own months only, and
+    the waiting dialogs of the months in which it brings new flags, whose rest it then writes anew.
+    """
+    seen = AppendTable(spark, f"{path}_flags", by="label_mon")
+    waiting = AppendTable(spark, f"{path}_waiting", by="label_mon")
+    flags = new_flags = arrived.where(has_labels()).select(*LABEL_KEY, *TARGETS).distinct()
+    dialogs, reopened = arrived.where(~has_labels()).select(_DIALOG), []
+    if seen.latest(before=batch) is not None:
+        keys = Lookup(arrived.select(LABEL_KEY).distinct(), LABEL_KEY)
+        known = checkpoint(keys.join(seen.read(batch, _months(keys.table)), "left_semi"))
+        new_flags = checkpoint(new_flags.join(known, LABEL_KEY, "left_anti"))
+        flags, reopened = new_flags.unionByName(known), _months(new_flags)
+        dialogs = dialogs.unionByName(waiting.read(batch, reopened))
+
+    joined = Lookup(flags, LABEL_KEY).join(dialogs, "left")
+    unmatched = joined.where(~has_labels()).select(_DIALOG)
+    AppendTable(spark, path).append(joined.where(has_labels()).select(*_DIALOG, *TARGETS), batch)
+    waiting.append(unmatched.hint("rebalance", "label_mon"), batch, replacing=reopened)
+    seen.append(new_flags.hint("rebalance", "label_mon"), batch)
+
+
+def _months(rows: DataFrame) -> list[date]:
+    return rows.agg(F.collect_set("label_mon")).first()[0]

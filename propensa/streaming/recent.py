@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ from propensa.operators.sequences import (
     newest_in_order,
     recent_transactions,
 )
+from propensa.operators.skew import Lookup
 from propensa.operators.snapshots import known_clients
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import keys_first
 from propensa.sources.versioned import KeyedTable
-from propensa.sources.workspace import output_folder
+from propensa.sources.workspace import checkpoint, output_folder
 from propensa.streaming.arrivals import Arrivals, catch_up
 
+# The stored table is partitioned by a hash of the client into this many buckets.
+_BUCKETS = 32
+
 
 def stream_recent_sequences(
     spark: SparkSession,
@@ -32,24 +38,30 @@ def stream_recent_sequences(
     The stored table is the only state. A batch is cut to length by itself and then merged with
     the table as it stood before that batch, so late rows take their place and replays are safe.
     """
-    path, limit = f"{output_folder(spark, output_dir)}/current_sequences", settings.sequence_length
-    table, roster = KeyedTable(spark, path, CLIENT), Extracts(spark, input_dir).roster
-
-    def merge(transactions: DataFrame, batch: int) -> None:
-        changed = known_clients(recent_transactions(transactions, limit), roster)
-        if table.versions(before=batch):
-            names = {"events": "stored_events", "event_count": "stored_count"}
-            stored = table.read(before=batch).withColumnsRenamed(names)
-            together = F.expr("concat(events, coalesce(stored_events, array()))")
-            changed = changed.join(stored, CLIENT, "left").select(
-                *CLIENT,
-                newest_in_order(together, limit).alias("events"),
-                F.expr("event_count + coalesce(stored_count, 0) AS event_count"),
-            )
-        table.upsert(changed, batch)
-
+    path = f"{output_folder(spark, output_dir)}/current_sequences"
+    table, roster = KeyedTable(spark, path, CLIENT, by="bucket"), Extracts(spark, input_dir).roster
     arriving = Arrivals(spark, input_dir).transactions
     needed = arriving.select(*CLIENT, "event_time", *RAW_SEQUENCE_FIELDS)
+    merge = partial(merge_recent, table, roster, settings.sequence_length)
     catch_up(needed.writeStream.foreachBatch(merge), path)
     arrays = aligned_arrays(RAW_SEQUENCE_FIELDS)
     return keys_first(table.read().select(*CLIENT, "event_count", *arrays))
+
+
+def merge_recent(
+    table: KeyedTable, roster: DataFrame, limit: int, transactions: DataFrame, batch: int
+) -> None:
+    """Merge one batch. Only its clients' buckets are opened, and only their rows are shuffled."""
+    bucket = F.pmod(F.xxhash64("client_id"), F.lit(_BUCKETS))
+    changed = known_clients(recent_transactions(transactions, limit), roster)
+    changed = changed.withColumn("bucket", bucket)
+    if table.latest(before=batch) is not None:
+        changed = checkpoint(changed)
+        buckets = changed.agg(F.collect_set("bucket")).first()[0]
+        of_changed = partial(Lookup(changed.select(CLIENT), CLIENT).join, how="left_semi")
+        stored = table.read(batch, buckets, of_changed)
+        changed = changed.unionByName(stored).groupBy(*CLIENT, "bucket").agg(
+            F.sum("event_count").alias("event_count"),
+            newest_in_order(F.flatten(F.collect_list("events")), limit).alias("events"),
+        )
+    table.append(changed.hint("rebalance", "bucket"), batch)

@@ -21,6 +21,9 @@ TEST_CONF = {
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
+    # Tests that measure their jobs read them from one plain event log.
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
     # A zone with daylight saving shows up any arithmetic that depends on it.
     "spark.sql.session.timeZone": "America/New_York",
 }

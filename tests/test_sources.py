@@ -1,5 +1,6 @@
 """Refusing bad deliveries, and storing results so that reruns and stops do no harm."""
 
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,12 +10,14 @@ import pytest
 from propensa.plans.loading import load_dialogs, load_label_panel, load_transactions
 from propensa.sources import scores
 from propensa.sources.extracts import Extracts
+from propensa.sources.files import describe
 from propensa.sources.schemas import PREDICTION_TABLE, ROUND_SCORE_TABLE, InvalidInput
 from propensa.sources.tables import small_table
 from propensa.sources.versioned import KeyedTable
 from propensa.sources.workspace import output_folder, shared_folder
 from tests.compare import assert_same_rows
 from tests.deliveries import event, flags, write_delivery
+from tests.effort import measured
 
 GOOD = flags("0a", "2022-10-31", 0, 1, 0, 0)
 
@@ -117,24 +120,47 @@ def test_missing_or_mixed_base_scores_are_refused(spark, tmp_path):
 
 
 def test_a_keyed_table_acts_like_a_dictionary_through_replays_and_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2), {}
     batches = [{1: "a", 2: "b"}, {2: "c"}, {}, {3: "d", 1: None}, {3: "e"}, {4: "f"}, {2: "g"}]
     for version, changes in enumerate(batches):
         for _ in range(2 if version % 3 == 0 else 1):
-            table.upsert(small_table(spark, changes.items(), "key int, value string"), version)
+            table.append(small_table(spark, changes.items(), "key int, value string"), version)
         expected |= changes
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=6"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"version=6"}
     assert dict(table.read(before=2).collect()) == {1: "a", 2: "c"}
 
 
 def test_a_half_written_version_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.upsert(spark.range(2), 0)
-    spark.range(5).write.parquet(str(tmp_path / "version=1"))
+    table.append(spark.range(2), 0)
+    for folder in ("version=0/attempt=1", "version=1/attempt=0"):
+        spark.range(5).write.parquet(str(tmp_path / folder))
     assert table.read().count() == 2
 
 
+def test_a_rewrite_of_equal_size_in_a_subfolder_changes_the_stamp(spark, tmp_path):
+    part = tmp_path / "month=1" / "part.parquet"
+    part.parent.mkdir()
+    stamps = []
+    for content, modified in (("old", 10**9), ("old", 10**9), ("new", 10**9 + 1)):
+        part.write_text(content)
+        for path, moment in ((part, modified), (part.parent, 10**9), (tmp_path, 10**9)):
+            os.utime(path, (moment, moment))
+        stamps.append(describe(spark, [str(tmp_path)]))
+    assert stamps[0] == stamps[1] != stamps[2]
+
+
+def test_a_filter_on_the_month_opens_only_that_month(spark, set_conf, tiny_dir, tmp_path):
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    load_transactions(spark, tiny_dir, tmp_path)
+    stored = spark.read.parquet(str(tmp_path / "transactions"))
+    with measured(spark) as effort:
+        assert stored.where("event_month = '2022-05-31'").collect()
+    may = list(tmp_path.glob("transactions/event_month=2022-05-31/*.parquet"))
+    assert effort.files_opened("transactions") == len(may) < len(stored.inputFiles()) / 10
+
+
 def test_each_run_gets_a_new_folder_in_the_shared_one(spark):
     first, second = output_folder(spark), output_folder(spark)
     assert first != second

@@ -2,18 +2,23 @@
 
 import os
 from dataclasses import replace
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from propensa.columns import CLIENT, TARGETS
 from propensa.models.dialog import score_dialogs
 from propensa.models.ensemble import Ensemble
 from propensa.plans.sequences import client_event_sequences
 from propensa.settings import DEFAULTS
 from propensa.sources.extracts import Extracts
+from propensa.sources.versioned import AppendTable, KeyedTable
 from propensa.streaming import aggregates, dialogs, recent, tables_sql
 from propensa.streaming.arrivals import FILES_PER_BATCH
 from tests.compare import assert_same_rows, run_sql
-from tests.deliveries import AS_IF_HUGE, QUICK, awkward_tables, write_delivery
+from tests.deliveries import AS_IF_HUGE, QUICK, awkward_tables, event, write_delivery
+from tests.effort import measured
 
 EXACT_STREAMS = [
     aggregates.stream_geo_daily_counts,
@@ -83,3 +88,65 @@ def test_a_restarted_scoring_stream_keeps_its_models(spark, set_conf, awkward_di
     streamed = run_in_pieces(spark, dialogs.stream_dialog_scoring, tmp_path, settings=QUICK)
     models = Ensemble.load(spark, str(tmp_path / "out" / "dialog_models"))
     assert_same_rows(streamed, score_dialogs(Extracts(spark, awkward_dir).dialogs, models))
+
+
+def test_arriving_embeddings_of_another_length_are_refused(spark, tmp_path):
+    folder = write_delivery(tmp_path / "in", awkward_tables(), part="0.parquet")
+    dialogs.stream_dialog_scoring(spark, folder, tmp_path / "out", QUICK)
+    ragged = [event("0a", "2022-05-01", embedding=[1.0] * length) for length in (6, 4)]
+    write_delivery(tmp_path / "in", {"dial_train": ragged}, part="1.parquet")
+    with pytest.raises(StreamingQueryException, match="must hold 5 numbers"):
+        dialogs.stream_dialog_scoring(spark, folder, tmp_path / "out", QUICK)
+
+
+def efforts_of_small_batches(spark, handle, batches):
+    """The effort of each batch after the first, which fills the tables."""
+    handle(batches[0], 0)
+    for number, batch in enumerate(batches[1:], start=1):
+        with measured(spark) as effort:
+            handle(batch, number)
+        yield effort
+
+
+def test_a_small_batch_of_transactions_costs_little_in_a_large_table(spark, set_conf, tmp_path):
+    def batch(clients, hour):
+        moment = f"make_timestamp_ntz(2022, 5, 1, {hour}, 0, 0) AS event_time"
+        names = "string(id) AS client_id", "'train' AS population"
+        rows = spark.range(clients, numPartitions=1)
+        return rows.selectExpr(*names, moment, "1 AS event_type", "1D AS amount")
+
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    batches = [batch(2000, 0), *(batch(2, hour) for hour in range(1, 21))]
+    table = KeyedTable(spark, str(tmp_path), CLIENT, by="bucket", fan_in=3)
+    merge = partial(recent.merge_recent, table, batches[0].select(CLIENT), 5)
+    efforts = list(efforts_of_small_batches(spark, merge, batches))
+    assert 0 < max(effort.files_opened(tmp_path.name) for effort in efforts) <= 32
+    # Now and then a batch also merges the folders of its two buckets.
+    shuffled = sorted(effort.rows_shuffled for effort in efforts)
+    assert shuffled[-4] < 100 and shuffled[-1] < 300
+    counts = table.read().groupBy("event_count").count().collect()
+    assert sorted(counts) == [(1, 1998), (21, 2)]
+
+
+def test_released_dialogs_stop_waiting_and_small_batches_cost_little(spark, set_conf, tmp_path):
+    def rows(first, end, month, *columns):
+        names = "string(id) AS client_id", f"last_day(make_date(2022, {month}, 1)) AS label_mon"
+        return spark.range(first, end, numPartitions=1).selectExpr(*names, *columns)
+
+    def batch(talking, flagged):
+        moment = "TIMESTAMP_NTZ '2022-01-01' AS event_time"
+        talks = rows(*talking, moment, "array(float(1)) AS embedding")
+        labels = rows(*flagged, *(f"1 AS {flag}" for flag in TARGETS))
+        return talks.unionByName(labels, allowMissingColumns=True)
+
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    path = str(tmp_path / "labelled")
+    small = [batch((n + 1, n + 2, 6), (n, n + 1, 6)) for n in range(20)]
+    batches = [batch((0, 2000, 12), (0, 2000, 3)), *small]
+    match = partial(dialogs.match_batch, spark, path)
+    efforts = list(efforts_of_small_batches(spark, match, batches))
+    assert 0 < max(effort.files_opened(tmp_path.name) for effort in efforts) <= 32
+    assert max(effort.rows_shuffled + effort.rows_read(tmp_path.name) for effort in efforts) < 100
+    waiting = AppendTable(spark, f"{path}_waiting").read().where("month(label_mon) = 6")
+    assert [row.client_id for row in waiting.collect()] == ["20"]
+    assert AppendTable(spark, path).read().count() == 19
