@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT
 from propensa.functions.calendar import epoch_seconds, event_date, month_end, seconds_between
 from propensa.operators.categories import field_name
-from propensa.operators.ordering import first_rows, sorted_slices
-from propensa.operators.skew import Lookup, by_group_size
+from propensa.operators.ordering import sorted_slices
+from propensa.operators.skew import Lookup, by_group_size, task_rows
 
 RAW_SEQUENCE_FIELDS = ["event_type", "amount"]
 
@@ -21,46 +21,80 @@ def newest_in_order(events: Column, limit: int) -> Column:
     return F.reverse(F.slice(F.sort_array(events, asc=False), 1, limit))
 
 
-def collect_newest(
-    events: DataFrame, keys: Sequence[str], fields: Sequence[str], limit: int
-) -> DataFrame:
-    """Per key, its ``event_count`` and ``events``: the newest ``limit`` by time, then ``fields``.
-
-    A group is held in memory, so busy ones must go through :func:`cut_busy` first.
-    """
-    event = F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
-    newest = newest_in_order(F.collect_list("event"), limit)
-    groups = events.select(*keys, event.alias("event")).groupBy(*keys)
-    return groups.agg(F.expr("count(*) AS event_count"), newest.alias("events"))
+def map_neighbours(array: str, function: Callable[[Column, Column], Column]) -> Column:
+    """A function of each element of a non-empty array and the one that follows it."""
+    pairs = F.array_size(array) - 1
+    return F.zip_with(F.slice(array, 1, pairs), F.slice(array, 2, pairs), function)
 
 
-def closing_days(events: DataFrame, limit: int) -> DataFrame:
-    """Drop the days that ``limit`` events of the same client follow within their month.
+class Lanes:
+    """How a log's clients are dealt out so that their newest ``limit`` events can be collected.
 
-    No event of such a day is among the newest ``limit`` at any month-end. Finding them takes only
-    daily counts, and it spares nearly all of a busy client's rows from being shuffled at all.
+    The log is counted once, by client and day, and all else follows from those counts. A busy
+    client's days are dropped if ``limit`` of its events follow them within the month, as none of
+    them is among the newest at any month-end. Its n other rows are dealt into sqrt(n / limit)
+    lanes, so that no task collects more than about sqrt(n * limit). Other clients have one lane.
     """
-    dated = events.withColumn("day", event_date())
-    later = Window.partitionBy(*CLIENT, month_end("day")).orderBy(F.desc("day"))
-    days = dated.groupBy(*CLIENT, "day").count().withColumn("from_then", F.sum("count").over(later))
-    needed = days.where(f"from_then - count < {limit}")
-    return Lookup(needed, [*CLIENT, "day"]).join(dated, "left_semi").drop("day")
-
 
-def cut_busy(
-    events: DataFrame, keys: Sequence[str], fields: Sequence[str], limit: int
-) -> DataFrame:
-    """Exactly the newest ``limit`` rows of groups that have up to n = ``busy_rows`` rows.
+    def __init__(self, events: DataFrame, limit: int) -> None:
+        later = Window.partitionBy(*CLIENT, "month").orderBy(F.desc("day"))
+        days = events.groupBy(*CLIENT, event_date().alias("day")).count().repartition(*CLIENT)
+        months = (
+            days.withColumn("month", month_end("day"))
+            .withColumn("needed", F.sum("count").over(later) - F.col("count") < limit)
+            .groupBy(*CLIENT, "month")
+            .agg(
+                F.expr("sum(count) AS rows"),
+                F.expr("sum(count) FILTER (WHERE needed) AS needed_rows"),
+                F.expr("min(day) FILTER (WHERE needed) AS first_day"),
+            )
+        )
+        clients = months.groupBy(CLIENT).agg(
+            F.expr("sum(rows) AS busy_rows"),
+            F.expr(f"ceil(sqrt(sum(needed_rows) / {limit})) AS lane_count"),
+            F.expr("map_from_entries(collect_list(struct(month, first_day))) AS first_days"),
+        )
+        self.limit = limit
+        self.busy = Lookup(clients.where(f"busy_rows > {task_rows(events)}"), CLIENT)
+
+    def deal(self, events: DataFrame) -> DataFrame:
+        """The events that can be among the newest, shuffled by client and ``lane``."""
+        first_day = F.try_element_at("first_days", month_end("event_time"))
+        # With the input partition in the hash, even copies of one row spread over the lanes.
+        lane = "pmod(xxhash64(event_time, spark_partition_id()), coalesce(lane_count, 1))"
+        return (
+            self.busy.join(events, "left", self.busy)
+            .where(F.isnull("busy_rows") | (event_date() >= first_day))
+            .withColumn("lane", F.expr(lane))
+            .drop("first_days", "lane_count")
+            .repartition(*CLIENT, "lane")
+        )
 
-    A group is dealt into sqrt(n / limit) lanes, each lane keeps its newest rows, and the survivors
-    are cut once more. Both steps are sorts that can spill, over sqrt(n * limit) rows at most.
-    """
-    # With the input partition in the hash, even copies of one row spread over the lanes.
-    lane = f"pmod(xxhash64(event_time, spark_partition_id()), ceil(sqrt(busy_rows / {limit})))"
-    newest_first = [F.desc_nulls_last(name) for name in ("event_time", *fields)]
-    dealt = events.withColumn("lane", F.expr(lane))
-    survivors = first_rows(dealt, [*keys, "lane"], newest_first, limit)
-    return first_rows(survivors, keys, newest_first, limit).drop("lane", "rank")
+    def join(self, dealt: DataFrame, clients: Lookup) -> DataFrame:
+        """Join a table with one row per client to dealt events, without moving them again."""
+        if clients.fits:
+            return clients.join(dealt)
+        counted = clients.table.join(self.busy.table.select(*CLIENT, "lane_count"), CLIENT, "left")
+        lane = F.expr("explode(sequence(0L, coalesce(lane_count, 1) - 1))")
+        return dealt.join(counted.withColumn("lane", lane).drop("lane_count"), [*CLIENT, "lane"])
+
+    def collect(self, dealt: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        """Per key, which includes the client: its newest ``events`` by time, then ``fields``.
+
+        ``event_count`` is right if the key is the client alone.
+        """
+        event = F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
+        lanes = dealt.withColumn("event", event).groupBy(*keys, "lane")
+        newest = lanes.agg(
+            F.expr("coalesce(max(busy_rows), count(*)) AS event_count"),
+            newest_in_order(F.collect_list("event"), self.limit).alias("events"),
+        )
+        if not self.busy.size:
+            return newest.drop("lane")
+        return newest.groupBy(*keys).agg(
+            F.expr("max(event_count) AS event_count"),
+            newest_in_order(F.flatten(F.collect_list("events")), self.limit).alias("events"),
+        )
 
 
 def aligned_arrays(fields: Sequence[str]) -> list[Column]:
@@ -71,17 +105,8 @@ def aligned_arrays(fields: Sequence[str]) -> list[Column]:
 
 def recent_transactions(transactions: DataFrame, limit: int) -> DataFrame:
     """Per client, its newest raw transactions as ``events`` and its whole ``event_count``."""
-    fields = RAW_SEQUENCE_FIELDS
-
-    def ordinary(events: DataFrame) -> DataFrame:
-        return collect_newest(events, CLIENT, fields, limit)
-
-    def busy(events: DataFrame) -> DataFrame:
-        kept = cut_busy(closing_days(events, limit), CLIENT, fields, limit)
-        collected = collect_newest(kept, [*CLIENT, "busy_rows"], fields, limit)
-        return collected.selectExpr(*CLIENT, "busy_rows AS event_count", "events")
-
-    return by_group_size(transactions, CLIENT, ordinary, busy)
+    lanes = Lanes(transactions, limit)
+    return lanes.collect(lanes.deal(transactions), CLIENT, RAW_SEQUENCE_FIELDS)
 
 
 def token_counts(sequences: DataFrame, fields: Sequence[str]) -> DataFrame:

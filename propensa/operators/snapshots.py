@@ -28,9 +28,9 @@ def known_clients(summary: DataFrame, roster: DataFrame) -> DataFrame:
     return summary.join(roster, CLIENT, "left_semi")
 
 
-def known_events(events: DataFrame, roster: DataFrame) -> DataFrame:
+def known_events(events: DataFrame, roster: DataFrame, busy: Lookup | None = None) -> DataFrame:
     """Keep the raw events whose client is listed in the same population."""
-    return Lookup(roster, CLIENT).join(events, "left_semi")
+    return Lookup(roster, CLIENT).join(events, "left_semi", busy)
 
 
 def as_of(events: DataFrame, cutoff: date) -> DataFrame:
@@ -115,12 +115,13 @@ def attach_labels(snapshots: DataFrame, panel: DataFrame, cutoffs: Sequence[date
 def snapshot_groups(settings: Settings) -> list[tuple[str, date, bool]]:
     """The population, cutoff and labelling of every group of snapshots.
 
-    Train clients teach at every cutoff. Test clients teach at all but the last one, and each is
-    scored at the cutoff where its flags end.
+    Train clients teach at every cutoff. Test clients usually teach at all but the last one, and
+    each is scored at the cutoff where its flags end.
     """
+    teaching = settings.cutoffs if settings.test_teaches_last else settings.cutoffs[:-1]
     return [
         *[("train", cutoff, True) for cutoff in settings.cutoffs],
-        *[("test", cutoff, True) for cutoff in settings.cutoffs[:-1]],
+        *[("test", cutoff, True) for cutoff in teaching],
         *[("test", cutoff, False) for cutoff in settings.cutoffs],
     ]
 

@@ -17,6 +17,7 @@ from propensa.sources.extracts import Extracts
 from propensa.sources.tables import small_table
 from tests.compare import assert_same_rows, plan_of
 from tests.deliveries import AS_IF_HUGE
+from tests.effort import measured
 
 TRANSACTION = "population string, client_id string, event_time timestamp_ntz, event_type int"
 
@@ -126,3 +127,14 @@ def test_more_cutoffs_and_types_add_no_scan_or_shuffle(spark, set_conf, tiny_dir
     assert usual.count("Exchange") == wide.count("Exchange")
     assert "LessThan(event_time,2023-01-01T00:00)" in usual
     assert "src_type" not in usual
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(sequences.client_event_sequences, 2), (sequences.sequence_sample, 4)]
+)
+def test_sequences_read_the_log_only_a_few_times(spark, set_conf, tiny_dir, query, scans):
+    set_conf(AS_IF_HUGE | {"spark.sql.maxMetadataStringLength": 1000})
+    with measured(spark) as effort:
+        query(spark, tiny_dir).write.format("noop").mode("overwrite").save()
+    rows = spark.read.parquet(f"{tiny_dir}/trx_train.parquet").count()
+    assert rows <= effort.rows_read("trx_train") <= scans * rows
