@@ -1,7 +1,8 @@
 """Exact ROC AUC for many groups at once, without sorting any group in a single task.
 
 AUC follows from the sum of the positives' ranks. Equal scores are counted together first, ranks
-are taken within magnitude buckets, and a second pass over the bucket totals shifts them into place.
+are taken within fine magnitude buckets, and two passes over bucket totals shift them into place. A
+double has 52 binary places, so no bucket has more than 2 ** 21 members, however the scores cluster.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from propensa.columns import PRODUCTS, TARGETS
 from propensa.functions.numeric import magnitude_bucket
 from propensa.sources.tables import small_table
 
-_BUCKETS_PER_DOUBLING = 1024
+# Buckets per doubling of the score.
+_FINE, _COARSE = 2**31, 2**10
 
 
 def by_target(frame: DataFrame, keys: Sequence[str], **columns: Sequence[str]) -> DataFrame:
@@ -48,11 +50,12 @@ def roc_auc_per_target(
         scored.where(F.isnotnull(score))
         .groupBy(*by, score)
         .agg(F.expr("count(*) AS rows"), *[F.expr(f"sum({name}) AS {name}") for name in labels])
-        .withColumn("bucket", magnitude_bucket(score, _BUCKETS_PER_DOUBLING))
+        .withColumn("fine", magnitude_bucket(score, _FINE))
         .withColumns({f"{name}_ranks": F.expr(f"{name} * (rows / 2)") for name in labels})
     )
-    buckets = _join_runs(runs, [*by, "bucket"], score, labels)
-    groups = _join_runs(buckets, by, "bucket", labels)
+    fine = _join_runs(runs, [*by, "fine"], score, labels)
+    fine = fine.withColumn("coarse", magnitude_bucket("fine", _COARSE))
+    groups = _join_runs(_join_runs(fine, [*by, "coarse"], "fine", labels), by, "coarse", labels)
     results = ", ".join(
         f"struct({number} AS {position}, {name} AS positives, rows - {name} AS negatives,"
         f" try_divide({name}_ranks - {name} * ({name} / 2),"

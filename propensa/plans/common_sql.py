@@ -6,10 +6,19 @@ settings and import nothing from the Spark code, so that they check it independe
 
 FLAGS = ["target_1", "target_2", "target_3", "target_4"]
 FLAG_LIST = ", ".join(FLAGS)
-CODES = (
-    "event_type event_subtype currency src_type11 src_type12 dst_type11 dst_type12"
-    " src_type21 src_type22 src_type31 src_type32"
-).split()
+CODES = [
+    "event_type",
+    "event_subtype",
+    "currency",
+    "src_type11",
+    "src_type12",
+    "dst_type11",
+    "dst_type12",
+    "src_type21",
+    "src_type22",
+    "src_type31",
+    "src_type32",
+]
 CODE_LIST = ", ".join(CODES)
 CAPPED_CODES = ["src_type12", "dst_type12", "src_type21", "src_type31"]
 

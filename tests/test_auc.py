@@ -16,6 +16,7 @@ SCORES = {
     "smooth": RANDOM.normal(LABELS, 1),
     "tied": np.round(RANDOM.normal(LABELS, 1)) * (RANDOM.random(ROWS) < 0.5),
     "narrow": 0.5 + 1e-12 * RANDOM.normal(-LABELS, 1),
+    "saturated": 1 - 1e-5 * RANDOM.random(ROWS) ** (1 + LABELS),
     "vast": RANDOM.choice([-1, 1], ROWS) * 10 ** RANDOM.uniform(-300, 300, ROWS),
 }
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from propensa.operators import encoding
+from propensa.operators import encoding, quantiles
 from propensa.operators.categories import cap_fields, fit_top_lists, value_counts
 from propensa.operators.encoding import EventEncoder
 from propensa.operators.quantiles import bin_table, exact_edges, with_bin
@@ -29,6 +29,18 @@ def test_bins_are_closed_on_the_right(spark):
     assert bins == [0, 0, 0, 0, 0, 1, 1, 2, 2, None]
 
 
+def test_clustered_values_are_divided_until_a_task_can_sort_them(spark, set_conf, monkeypatch):
+    def sort_small_buckets(values):
+        assert values.groupBy("rows_before").count().where("count > 40").isEmpty()
+        return sort(values)
+
+    set_conf(AS_IF_HUGE)
+    sort, values = quantiles._values_at_ranks, 1e9 + np.random.default_rng(1).normal(size=3000) * 50
+    monkeypatch.setattr(quantiles, "_values_at_ranks", sort_small_buckets)
+    edges = exact_edges(value_counts(column(spark, values), ["x"]), quantiles=16)["x"]
+    np.testing.assert_allclose(edges, np.quantile(values, np.linspace(0, 1, 17)), rtol=1e-15)
+
+
 def test_both_zeros_fall_in_the_same_bin(spark):
     binned = with_bin(column(spark, [-0.0, 0.0, 5e-324]), "x", [-1.0, 0.0, 1.0], "bin")
     assert [row.bin for row in binned.collect()] == [0, 0, 1]
