@@ -15,10 +15,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from propensa import plans, streaming
+from propensa.jobs.ablation import base_score_ablation
 from propensa.jobs.dialog_scoring import dialog_scoring_job
+from propensa.jobs.event_order import event_order_scores
 from propensa.jobs.final_scoring import final_scoring_job
 from propensa.jobs.refresh import refresh_month
-from propensa.jobs.saved_models import fit_and_save, score_from_saved
+from propensa.jobs.saved_models import explain_from_saved, fit_and_save, score_from_saved
+from propensa.jobs.saved_sequences import fit_and_save_sequences, score_saved_sequences
 from propensa.jobs.sequence_scoring import sequence_scoring_job, sequence_summary_vectors
 from propensa.jobs.stacked import stacked_propensity_job
 from propensa.session import build_session
@@ -33,6 +36,11 @@ JOBS = {
     "final": final_scoring_job,
     "fit": fit_and_save,
     "score": score_from_saved,
+    "explain": explain_from_saved,
+    "fit-sequences": fit_and_save_sequences,
+    "score-sequences": score_saved_sequences,
+    "event-order": event_order_scores,
+    "ablation": base_score_ablation,
     "refresh": refresh_month,
 }
 
@@ -41,6 +49,7 @@ _OPTIONS = {
     "score_dir": ("--scores", str, "the output folder of the dialog and sequence jobs"),
     "model_dir": ("--models", str, "the folder for fitted models and encoders"),
     "month": ("--month", date.fromisoformat, "the month-end to add, as yyyy-MM-dd"),
+    "cutoff": ("--cutoff", date.fromisoformat, "the month-end to score, as yyyy-MM-dd"),
 }
 
 

@@ -10,11 +10,13 @@ import pytest
 
 from propensa.columns import DIALOG_SCORES, PRODUCTS, ROUND_SCORES, TARGETS
 from propensa.jobs import sequence_scoring
+from propensa.jobs.ablation import base_score_ablation
 from propensa.jobs.dialog_scoring import dialog_scoring_job
 from propensa.jobs.refresh import feature_store, refresh_month
-from propensa.jobs.saved_models import refit_save_and_score, score_from_saved
+from propensa.jobs.refresh_sql import MONTHLY_FEATURE_REFRESH
+from propensa.jobs.saved_models import explain_from_saved, refit_save_and_score, score_from_saved
 from propensa.jobs.stacked import stacked_propensity_job
-from propensa.operators.feature_table import feature_columns, stacked_sample
+from propensa.operators.feature_table import feature_columns, packed_features, stacked_sample
 from propensa.plans.features_sql import LABEL_HISTORY_FEATURES
 from propensa.plans.snapshots_sql import (
     LABELLED_DIALOGS,
@@ -23,14 +25,14 @@ from propensa.plans.snapshots_sql import (
     TABULAR_SPINE,
 )
 from propensa.settings import DEFAULTS
-from propensa.sources import tables
+from propensa.sources import versioned
 from propensa.sources.extracts import Extracts
 from propensa.sources.schemas import InvalidInput
 from propensa.sources.scores import read_dialog_scores, read_round_scores
 from tests.compare import assert_same_rows, mean_auc, pairwise_auc, run_sql
 from tests.deliveries import QUICK, awkward_tables, write_delivery
 
-OCTOBER, NOVEMBER = DEFAULTS.cutoffs[:2]
+OCTOBER, NOVEMBER, DECEMBER = DEFAULTS.cutoffs
 
 
 class Stopped(Exception):
@@ -193,12 +195,18 @@ def test_the_stack_refuses_a_client_in_both_populations(spark, tmp_path):
         stacked_propensity_job(spark, write_delivery(tmp_path, altered))
 
 
-def test_saved_models_score_without_refitting(spark, small_dir, tmp_path, due):
+def test_saved_models_score_and_explain_without_refitting(spark, small_dir, tmp_path, due):
     first = refit_save_and_score(spark, small_dir, tmp_path, QUICK).toArrow()
     saved = files_under(tmp_path)
     assert_same_rows(score_from_saved(spark, small_dir, tmp_path), first)
+    explained = explain_from_saved(spark, small_dir, tmp_path).toPandas().merge(first.to_pandas())
     assert files_under(tmp_path) == saved
 
+    assert np.stack(explained.contributions).shape == (2 * first.num_rows, 92)
+    own = explained.p_deep.where(explained.model == "deep", explained.p_shallow)
+    summed = explained.baseline + explained.contributions.map(sum)
+    np.testing.assert_allclose(1 / (1 + np.exp(-summed)), own, atol=1e-9)
+
     rows = first.to_pandas().merge(due)
     assert len(rows) == first.num_rows == len(due) * len(PRODUCTS)
     for product, scored in rows.groupby("target"):
@@ -209,13 +217,40 @@ def test_saved_models_score_without_refitting(spark, small_dir, tmp_path, due):
 def test_a_refresh_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     october = refresh_month(spark, awkward_dir, tmp_path, OCTOBER).toArrow()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(tables, "mark_finished", stop)
+        patch.setattr(versioned, "mark_finished", stop)
         refresh_month(spark, awkward_dir, tmp_path, NOVEMBER)
     assert_same_rows(feature_store(spark, tmp_path).read(), october)
 
     november = refresh_month(spark, awkward_dir, tmp_path, NOVEMBER).toArrow()
     assert november["target_1"].null_count < november.num_rows
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(versioned, "mark_finished", stop)
+        refresh_month(spark, awkward_dir, tmp_path, NOVEMBER)
+    assert_same_rows(feature_store(spark, tmp_path).read(), november)
+
     for month in (NOVEMBER, OCTOBER):
         assert_same_rows(refresh_month(spark, awkward_dir, tmp_path, month), november)
     with pytest.raises(ValueError, match="already at 202211"):
         refresh_month(spark, awkward_dir, tmp_path, date(2022, 9, 30))
+
+
+def test_a_refresh_adds_the_months_that_were_skipped(spark, awkward_dir, tmp_path):
+    refresh_month(spark, awkward_dir, tmp_path, OCTOBER)
+    table = refresh_month(spark, awkward_dir, tmp_path, DECEMBER)
+    assert_same_rows(packed_features(table), run_sql(MONTHLY_FEATURE_REFRESH, awkward_dir))
+
+
+def test_the_ablation_grades_each_choice_on_the_same_rows(spark, awkward_dir, tmp_path):
+    rows = base_score_ablation(spark, awkward_dir, tmp_path, QUICK).toPandas()
+    choices = dict(zip(rows.base_scores, rows.feature_count))
+    assert (len(rows), choices) == (84, {"both": 105, "dialog": 101, "sequence": 97, "none": 93})
+    assert len(rows[["fold", "target", "positives", "negatives"]].drop_duplicates()) == 21
+
+    table = rows.set_index(["base_scores", "fold", "target"]).sort_index()
+    for choice in choices:
+        gains = table.auc[choice] - table.auc["none"]
+        np.testing.assert_array_equal(table.auc_gain[choice], gains)
+        stored = pd.read_parquet(tmp_path / "ablation" / choice / "out_of_fold")
+        for (fold, product), cell in stored.groupby(["fold", "target"]):
+            expected = np.float64(pairwise_auc(cell.label, cell.p_blend))
+            np.testing.assert_allclose(table.auc[choice, str(fold), str(product)], expected)
