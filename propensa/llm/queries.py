@@ -22,7 +22,7 @@ from propensa.llm.piece_vocabulary import PieceVocabulary
 from propensa.llm.pieces import encode_and_verify
 from propensa.llm.substring_dedup import remove_repeated_passages
 from propensa.llm.suffix_tree import fit_suffix_tree, score_texts
-from propensa.llm.toxicity import fit_toxicity_model, score_toxicity
+from propensa.llm.toxicity import fit_toxicity_model, labelled_texts, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -53,10 +53,9 @@ def suffix_tree_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labelled documents that are not held out."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    held_out = _held_out(5, 0)
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = fit_toxicity_model(docs.join(labels, "doc_id"))
+    docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(5, 0)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    model = fit_toxicity_model(labelled_texts(docs, labels))
     return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
 
 

@@ -88,6 +88,18 @@ class ToxicityModel:
         return scores
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+) -> DataFrame:
+    """``text`` and ``toxic`` of as many labelled documents as a fit reads, joined by ``doc_id``.
+
+    The ids are chosen first and broadcast, so the corpus is not shuffled to meet its labels.
+    """
+    keyed = labels.selectExpr("doc_id", "int(toxic) AS toxic", "xxhash64(doc_id) AS key")
+    chosen = _first_of_each_class(keyed, training.rows_per_class)
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+
+
 def fit_toxicity_model(
     labelled: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
@@ -141,9 +153,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _sample(rows: DataFrame, per_class: int) -> DataFrame:
     """Of each class, the distinct texts with the smallest hashes. Only hashes are ranked."""
     keyed = stage(rows.where("toxic IN (0, 1)").withColumn("key", F.xxhash64("toxic", "text")))
-    classes = (keyed.where(F.col("toxic") == label).select("key") for label in (0, 1))
-    first, second = (keys.distinct().orderBy("key").limit(per_class) for keys in classes)
-    return stage(keyed.join(F.broadcast(first.union(second)), "key").drop("key").distinct())
+    chosen = _first_of_each_class(keyed.drop("text"), per_class)
+    return stage(keyed.join(chosen, ["key", "toxic"]).drop("key").distinct())
+
+
+def _first_of_each_class(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` distinct rows of each class with the smallest ``key``, to be broadcast."""
+    classes = (rows.where(F.col("toxic") == label).distinct() for label in (0, 1))
+    clean, toxic = (members.orderBy("key").limit(count) for members in classes)
+    return F.broadcast(clean.union(toxic))
 
 
 def _typical_words(sample: DataFrame, count: int) -> list[str]:
