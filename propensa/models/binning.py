@@ -75,8 +75,10 @@ class FeatureBins:
         so_far = Window.partitionBy("pos").orderBy("bucket")
         ends_bin = f"{bins - 1} * through div total > {bins - 1} * (through - rows) div total"
         starts_bin = f"{bins - 1} * next_rows >= 2 * total"
-        # Exploding a wide vector in the stage that builds it is several times slower than this.
-        vectors = checkpoint(rows.select(self.vector().alias("vector")))
+        vectors = rows.select(self.vector().alias("vector"))
+        if not self.embedding:
+            # Exploding a wide vector in the stage that builds it is several times slower than this.
+            vectors = checkpoint(vectors)
         found = (
             vectors.select(F.posexplode("vector"))
             .where("NOT isnan(col) AND col IS NOT NULL")
