@@ -26,7 +26,7 @@ from propensa.llm.arrays import (
 )
 from propensa.llm.piece_vocabulary import BLANK, NO_PIECE, PieceVocabulary
 
-_LATTICE_BYTES = 2**19
+_LATTICE_BYTES = 2**17
 
 
 class Transfer(NamedTuple):

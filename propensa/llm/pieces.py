@@ -12,23 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import list_offsets, slices_by_size, text_slices
+from propensa.llm.arrays import list_offsets, slices_by_size, text_batches, text_slices
 from propensa.llm.frames import id_and_text, stage, with_fields
 from propensa.llm.piece_lattice import best_exits, encode, transfer
 from propensa.llm.piece_vocabulary import PieceVocabulary
 
+CHUNK_CHARS = 2**14
+
 _DOCUMENT = ["doc_id", "text_hash"]
 _CUTS = "document struct<doc_id: long, text_hash: long>, chunk long, skip long, extra long"
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _IDS_PER_STEP = 2**20
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int = 2**14
+    docs: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``text_hash`` (``xxhash64`` of the text) and the piece ``ids``.
 
@@ -37,14 +40,8 @@ def encode_texts(
     empty one none. Null ids and repeated rows are encoded like any other, further columns are
     ignored, and an empty table gives an empty result. ``chunk_chars`` changes no result.
     """
-    if chunk_chars < 2 * vocabulary.longest:
-        raise ValueError(f"a chunk must have at least {2 * vocabulary.longest} characters")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    giant = F.coalesce(F.octet_length("text"), F.lit(0)) >= 2 * chunk_chars
-    ids = F.when(F.isnotnull("text"), _ids(shared, "text", normalized=False))
-    whole = docs.where(~giant).select(*_DOCUMENT, ids.alias("ids"))
-    return whole.union(_encode_in_chunks(docs.where(giant), shared, chunk_chars))
+    whole, chunked = _encode(docs, vocabulary, chunk_chars, verify=False)
+    return whole.union(chunked)
 
 
 def decode_texts(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -67,23 +64,36 @@ def decode_texts(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
 def encode_and_verify(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """Per row: ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` (they decode to the text)."""
-    return decode_texts(encode_texts(docs, vocabulary), vocabulary).selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(coalesce(array_size(ids), 0)) AS n_tokens",
-        "xxhash64(text) = text_hash AS round_trip",
-    )
+    whole, chunked = _encode(docs, vocabulary, CHUNK_CHARS, verify=True)
+    same = F.xxhash64("text") == F.col("text_hash")
+    verified = decode_texts(chunked, vocabulary).select(*chunked.columns, same.alias("round_trip"))
+    n_tokens = "bigint(coalesce(array_size(ids), 0)) AS n_tokens"
+    return whole.union(verified).selectExpr("doc_id", "ids", n_tokens, "round_trip")
 
 
-def _ids(shared: Broadcast, texts: Column | str, normalized: bool) -> Column:
-    @F.arrow_udf("array<int>")
-    def best_paths(batch: pa.Array) -> pa.Array:
-        vocabulary = shared.value
-        parts = (batch[some] for some in text_slices(batch, _SLICE_BYTES))
-        spelled = parts if normalized else map(vocabulary.normalize, parts)
-        return pa.concat_arrays([encode(vocabulary, part) for part in spelled])
+def _encode(
+    docs: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int, verify: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that are encoded whole, and verified on the spot if asked, and the giants."""
+    if chunk_chars < 2 * vocabulary.longest:
+        raise ValueError(f"a chunk must have at least {2 * vocabulary.longest} characters")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_batches(batches, _SLICE_BYTES):
+            ids = encode(shared.value, shared.value.normalize(part["text"]))
+            columns = {name: part[name] for name in _DOCUMENT}
+            columns["ids"] = pc.if_else(part["text"].is_valid(), ids, None)
+            if verify:
+                decoded = shared.value.decode(ids)
+                columns["round_trip"] = pc.equal(decoded, part["text"].fill_null(""))
+            yield pa.record_batch(columns)
 
-    return best_paths(texts)
+    docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+    giant = F.coalesce(F.octet_length("text"), F.lit(0)) >= 2 * chunk_chars
+    schema = "doc_id long, text_hash long, ids array<int>" + verify * ", round_trip boolean"
+    whole = docs.where(~giant).mapInArrow(encode_whole, schema)
+    return whole, _encode_in_chunks(docs.where(giant), shared, chunk_chars)
 
 
 def _encode_in_chunks(docs: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFrame:
@@ -106,6 +116,11 @@ def _encode_in_chunks(docs: DataFrame, shared: Broadcast, chunk_chars: int) -> D
         columns = [pa.array([matrix.ravel() for matrix in weights]), pa.array(overhangs)]
         return pa.StructArray.from_arrays(columns, ["weights", "overhangs"])
 
+    @F.arrow_udf("array<int>")
+    def best_paths(texts: pa.Array) -> pa.Array:
+        parts = text_slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([encode(shared.value, texts[some]) for some in parts])
+
     schema = "doc_id long, text_hash long, chunk long, start long, end long, text string"
     chunks = docs.mapInArrow(split, schema)
     # Counting the copies of repeated rows is also the shuffle that spreads a document's chunks.
@@ -118,8 +133,7 @@ def _encode_in_chunks(docs: DataFrame, shared: Broadcast, chunk_chars: int) -> D
     scanned = named.select("document", "chunk", "weights", "overhangs").groupBy("document")
     cuts = scanned.applyInArrow(_scan, _CUTS)
     own_text = F.expr("substring(text, start + skip + 1, end + extra - start - skip)")
-    ids = _ids(shared, own_text, normalized=True)
-    traced = named.join(cuts, ["document", "chunk"]).withColumn("ids", ids)
+    traced = named.join(cuts, ["document", "chunk"]).withColumn("ids", best_paths(own_text))
     gathered = traced.groupBy(*_DOCUMENT, "copies").agg(
         F.expr("flatten(sort_array(collect_list(struct(chunk, ids))).ids) AS ids")
     )
