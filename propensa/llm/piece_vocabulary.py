@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +20,14 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from propensa.llm.arrays import flat, list_offsets, to_lists
+from propensa.llm.words import mix
 
 # The character that stands for a space in pieces.
 BLANK = "▁"
 NO_PIECE = -1
 
 _CODE_POINTS = 0x110000
-_MOST_REMEMBERED_PAIRS = 2**19
+_REMEMBERED_PAIRS = 2**22
 
 
 class PieceVocabulary:
@@ -40,7 +42,6 @@ class PieceVocabulary:
         self._scores = {self._pieces[i]: model.get_score(i) for i in ordinary}
         # BPE models store negated merge ranks where unigram models store log-probabilities.
         self._merges = all(score.is_integer() for score in self._scores.values())
-        self._neighbours: dict[int, bool] = {}
 
         self.unknown = model.unk_id()
         self.longest = max(map(len, self._scores))
@@ -110,13 +111,19 @@ class PieceVocabulary:
         """Whether each piece ``after`` can stand next to the one ``before``, or to ``NO_PIECE``."""
         if not self._merges:
             return np.ones(len(after), bool)
-        codes, pairs = pd.factorize(before.astype(np.int64) * len(self._pieces) + after)
-        known, pairs = self._neighbours, pairs.tolist()
-        if len(known) > _MOST_REMEMBERED_PAIRS:
-            known.clear()
-        for pair in (pair for pair in pairs if pair not in known):
-            known[pair] = self._stay_apart(*divmod(pair, len(self._pieces)))
-        return np.fromiter(map(known.get, pairs), bool, len(pairs))[codes]
+        pairs = before.astype(np.int64) * len(self._pieces) + after
+        slots = mix(pairs.view(np.uint64)).view(np.int64) & (_REMEMBERED_PAIRS - 1)
+        entries = self._answers[slots]
+        if len(missing := np.flatnonzero(entries >> 1 != pairs)):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            apart = [self._stay_apart(*divmod(pair, len(self._pieces))) for pair in new.tolist()]
+            self._answers[slots[missing]] = entries[missing] = (2 * new + apart)[places]
+        return entries & 1 == 1
+
+    @cached_property
+    def _answers(self) -> np.ndarray:
+        """Per slot, the last pair of ids judged there, with the answer as its lowest bit."""
+        return np.full(_REMEMBERED_PAIRS, np.iinfo(np.int64).min)
 
     def _stay_apart(self, before: int, after: int) -> bool:
         if before == NO_PIECE or self.unknown in (before, after):
