@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -117,7 +118,8 @@ def fit_suffix_tree(
     transitions = counts.select("key", "n")
     chances = counts.select("key", (F.col("n") - 1) / total + escape / (vocabulary + 1))
     beginning = pa.table({"key": [_BEGIN.view(np.int64)], "suffix": [0], "n": [texts]})
-    sequences = counts.selectExpr("key", "0L AS suffix", "n").union(spark.createDataFrame(beginning))
+    singles = counts.selectExpr("key", "0L AS suffix", "n")
+    sequences = singles.union(spark.createDataFrame(beginning))
 
     frequent = F.col("n") >= max(growth.min_count, math.ceil(growth.min_probability * tokens))
     for depth in range(1, growth.max_depth + 1):
@@ -178,22 +180,33 @@ def _divergences(counts: DataFrame, totals: DataFrame) -> DataFrame:
     context would seem to diverge, as its few tokens look far likelier than they are.
     """
     explained = counts.groupBy("context").agg(F.expr("sum(n - 1) AS explained"))
-    escapes = explained.join(totals, "context").withColumn("escape", F.expr("1 - explained / total"))
+    escapes = explained.join(totals, "context").selectExpr("*", "1 - explained / total AS escape")
     divergence = "sum(n * ln((n - 2) / total / inherited + escape)) + (total - sum(n)) * ln(escape)"
     contexts = counts.join(F.broadcast(escapes), "context").groupBy("context", "total", "escape")
     return contexts.agg(F.expr(divergence).alias("divergence"))
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES, waves: int = 2
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``mean_depth``.
 
     ``score`` is the tree's log10 probability of the whole text, and ``base_score`` that of add-one
     smoothed token frequencies. ``n_known`` counts the tokens seen in training, and ``mean_depth``
     is the mean length of the contexts used. A null or empty text is just its end token. Null ids
     and repeated rows are scored like any other, further columns are ignored, and an empty table
-    gives an empty result. ``block_bytes`` sizes the tasks and changes no result.
+    gives an empty result.
+
+    The lookups outweigh the text, so the documents are scored in ``waves``, each of which gives its
+    shuffle files back before the next begins. Neither they nor ``block_bytes`` change a result.
     """
-    blocks = Blocks(id_and_text(docs), block_bytes)
+    docs, wave = id_and_text(docs), F.pmod(F.hash("doc_id"), F.lit(waves))
+    parts = (stage(_score(docs.where(wave == n), tree, block_bytes)) for n in range(waves))
+    return reduce(DataFrame.union, parts)
+
+
+def _score(docs: DataFrame, tree: SuffixTree, block_bytes: int) -> DataFrame:
+    blocks = Blocks(docs, block_bytes)
     shared, buckets = docs.sparkSession.sparkContext.broadcast(tree.states), blocks.count
     train_tokens, choices = tree.train_tokens, tree.vocabulary + 1
 
