@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from propensa.columns import TARGETS
+from propensa.operators import auc
 from propensa.operators.auc import fold_auc_table, roc_auc
 from propensa.operators.sketches import estimated_auc
 from propensa.sources.tables import small_table
@@ -16,11 +17,22 @@ SCORES = {
     "smooth": RANDOM.normal(LABELS, 1),
     "tied": np.round(RANDOM.normal(LABELS, 1)) * (RANDOM.random(ROWS) < 0.5),
     "narrow": 0.5 + 1e-12 * RANDOM.normal(-LABELS, 1),
-    "saturated": 1 - 1e-5 * RANDOM.random(ROWS) ** (1 + LABELS),
     "vast": RANDOM.choice([-1, 1], ROWS) * 10 ** RANDOM.uniform(-300, 300, ROWS),
 }
 
 
+def test_saturated_scores_are_ranked_exactly_and_in_many_groups(spark, monkeypatch):
+    def join_small_groups(runs, keys, order, labels):
+        if order == "score":
+            assert runs.groupBy(keys).count().where("count > 20").isEmpty()
+        return join_runs(runs, keys, order, labels)
+
+    join_runs, scores = auc._join_runs, 0.9999 + 1e-6 * SCORES["smooth"]
+    monkeypatch.setattr(auc, "_join_runs", join_small_groups)
+    found = roc_auc(small_table(spark, zip(scores, LABELS), "score double, label int"), []).first()
+    assert found.auc == pytest.approx(pairwise_auc(LABELS, scores), abs=1e-12)
+
+
 def test_auc_is_exact_for_any_shape_of_scores(spark):
     rows = [(name, *row) for name, scores in SCORES.items() for row in zip(scores, LABELS)]
     scored = small_table(spark, rows, "shape string, score double, label int")
