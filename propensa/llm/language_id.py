@@ -34,28 +34,28 @@ class NgramHashing:
     longest: int = 4
     bits: int = 17
 
-    def sparse_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The batch as a sparse matrix: the feature of every n-gram, and each text's offset.
+    def sparse_parts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sparse matrices of bounded size that add up to the batch's counts by text and feature.
 
-        A text without a letter has no n-grams.
+        Each is the feature of some n-grams and every text's offset in them.
         """
         letters, offsets = _letters(texts)
-        features = np.empty((len(letters), self.longest), np.intp)
-        whole = np.ones(features.shape, bool)
-        hashes = np.zeros(len(letters), np.uint32)
-        starts, ends = offsets[:-1], offsets[1:]
-        for reach in range(self.longest):
-            hashes = ((hashes ^ (hashes >> 15)) + np.roll(letters, -reach)) * _MULTIPLIER
-            features[:, reach] = hashes >> (32 - self.bits)
-            if reach:
-                whole[np.maximum(ends - reach, starts), reach:] = False
-        whole[starts[ends - starts == 1]] = False
-        dropped = np.searchsorted(np.flatnonzero(~whole), offsets * self.longest)
-        return features[whole], offsets * self.longest - dropped
+        for start in range(0, len(letters), _SLICE_BYTES):
+            bounds = offsets.clip(start, start + _SLICE_BYTES) - start
+            room = np.repeat(offsets[1:] - start, np.diff(bounds)) - np.arange(bounds[-1])
+            hashes = np.zeros(len(room), np.uint32)
+            for reach in range(self.longest):
+                hashes ^= hashes >> 15
+                following = letters[start + reach : start + reach + len(room)]
+                hashes[: len(following)] += following
+                hashes *= _MULTIPLIER
+                whole = room > reach
+                features = (hashes[whole] >> (32 - self.bits)).astype(np.intp)
+                yield features, bounds - np.searchsorted(np.flatnonzero(~whole), bounds)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text as its words between single blanks, or as one blank if it has no letter."""
+    """Each text as its words between single blanks, or as nothing if it has no letter."""
     points, offsets = code_points(pc.binary_join_element_wise("", texts.fill_null(""), "", " "))
     folded = np.bincount(points).astype(np.uint32)
     for point in np.flatnonzero(folded):
@@ -63,7 +63,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = folded[points]
     blank = letters == ord(" ")
     surplus = blank & np.roll(blank, 1)
-    surplus[offsets[:-1]] = False
+    surplus[offsets[:-1]] = np.logical_and.reduceat(blank, offsets[:-1])
     return letters[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
 
 
@@ -80,11 +80,12 @@ class LanguageModel:
         """The likeliest language of each text and its posterior probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         for part in text_slices(texts, _SLICE_BYTES) if self.languages else ():
-            features, offsets = self.hashing.sparse_rows(texts[part])
-            sums = [run_sums(row.take(features), offsets) for row in self.log_likelihoods]
-            joint = np.column_stack(sums) + self.log_priors
+            joint, lettered = np.tile(self.log_priors, (len(scores[part]), 1)), False
+            for features, offsets in self.hashing.sparse_parts(texts[part]):
+                lettered |= np.diff(offsets) > 0
+                for sums, row in zip(joint.T, self.log_likelihoods):
+                    sums += run_sums(row.take(features), offsets)
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            lettered = np.diff(offsets) > 0
             likeliest = np.array(self.languages, object)[joint.argmax(axis=1)]
             names[part] = np.where(lettered, likeliest, UNDETERMINED)
             scores[part] = posterior * lettered
@@ -114,8 +115,8 @@ def fit_language_model(
             for language in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 for part in text_slices(texts, _SLICE_BYTES):
-                    features, _ = hashing.sparse_rows(texts[part])
-                    totals[language] += np.bincount(features, minlength=width)
+                    for features, _ in hashing.sparse_parts(texts[part]):
+                        totals[language] += np.bincount(features, minlength=width)
         for language, row in totals.items():
             seen = np.flatnonzero(row)
             first = languages.index(language) * width

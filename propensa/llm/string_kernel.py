@@ -25,6 +25,7 @@ from propensa.llm.arrays import code_points, ranges, to_texts, utf8_bytes
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _SENTENCE_ENDS = b".!?\n"
 _LONGEST_SENTENCE = 24
+_LONGEST_WORD_BYTES = 1024
 _FEWEST_SPACED_LETTERS = 4
 _CELLS_PER_STEP = 2**18
 
@@ -38,7 +39,7 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Lower-cased words in sentences of bounded length; a null text has none.
+    """Lower-cased words and sentences, both of bounded length; a null text has none.
 
     Words lose their ASCII punctuation, digits that look like letters become those letters, and
     four or more single letters in a row become one word.
@@ -61,14 +62,24 @@ def split_sentences(texts: pa.Array) -> Sentences:
     text_bounds = bounds - np.searchsorted(others, bounds)
 
     ends = ends[np.diff(ends, prepend=0) > 0]
-    ends = ends[~_spaced_out(ends, text_bounds)]
-    word_bounds = np.append(0, ends)
+    letters = letters.compress(letters != 0)
+    word_bounds = _divide_long(np.append(0, ends[~_spaced_out(ends, text_bounds)]), letters)
     starts = np.unique(np.searchsorted(word_bounds, np.append(0, stops)))
     parts = -(-np.diff(starts) // _LONGEST_SENTENCE)
     starts = np.repeat(starts[:-1], parts) + _LONGEST_SENTENCE * ranges(np.zeros_like(parts), parts)
-    words = to_texts(letters.compress(letters != 0), word_bounds).dictionary_encode()
+    words = to_texts(letters, word_bounds).dictionary_encode()
     offsets = np.searchsorted(word_bounds[starts], text_bounds)
-    return Sentences(words, np.append(starts, len(ends)), offsets)
+    return Sentences(words, np.append(starts, len(words)), offsets)
+
+
+def _divide_long(bounds: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """The word bounds with further ones between the characters of very long words."""
+    counts = (np.diff(bounds) - 1) // _LONGEST_WORD_BYTES
+    numbers = ranges(np.ones_like(counts), counts)
+    cuts = np.repeat(bounds[:-1], counts) + _LONGEST_WORD_BYTES * numbers
+    while (within_character := letters[cuts] & 0xC0 == 0x80).any():
+        cuts -= within_character
+    return np.insert(bounds, np.searchsorted(bounds, cuts), cuts)
 
 
 def _spaced_out(ends: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
