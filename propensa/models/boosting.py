@@ -24,7 +24,6 @@ from propensa.models.growth import UNLABELLED, GrowingModel
 from propensa.models.trees import Trees
 from propensa.operators.skew import fits_broadcast
 from propensa.settings import Boosting
-from propensa.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +58,9 @@ def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> E
     ]
 
     if row_count and bins.names:
-        binned = _binned_rows(rows, bins, tasks)
-        if fits_broadcast(rows, row_count * (len(bins.names) + len(tasks))):
-            grow_by_models(binned, bins, models)
-        else:
-            grow_by_rows(checkpoint(binned), bins, models)
+        small = fits_broadcast(rows, row_count * (len(bins.names) + len(tasks)))
+        grow = grow_by_models if small else grow_by_rows
+        grow(_binned_rows(rows, bins, tasks), bins, models)
     boosters = [Booster(model.base, Trees(model.splits, model.values)) for model in models]
     return Ensemble(bins, {task.name: booster for task, booster in zip(tasks, boosters)})
 

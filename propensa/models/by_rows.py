@@ -19,7 +19,7 @@ from propensa.models.growth import UNLABELLED, GrowingModel
 from propensa.models.trees import Histograms, Split, Trees, derivatives, find_leaves, predict
 from propensa.sources.workspace import checkpoint
 
-# The rows keep their log-odds as of some earlier pass, and tasks add the trees grown since.
+# The rows keep their log-odds as of their last checkpoint, and tasks add the trees grown since.
 _PASSES_PER_UPDATE = 48
 _ROWS = "bins array<tinyint>, labels array<tinyint>, log_odds array<double>"
 _PARTIAL_SUMS = "model long, feature long, sums array<double>"
@@ -38,25 +38,34 @@ class _Request(NamedTuple):
 def grow_by_rows(binned: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel]) -> None:
     """Finish the models on rows of ``bins`` and ``labels``, the latter with one entry per model."""
     bases = ", ".join(f"{model.base!r}D" for model in models)
-    rows, included = binned.selectExpr("*", f"array({bases}) AS log_odds"), [0] * len(models)
-    while True:
-        for _ in range(_PASSES_PER_UPDATE):
-            requests = {
-                number: _Request(
-                    np.flatnonzero(model.offered),
-                    model.trees_from(included[number]),
-                    model.splits[model.tree, : model.level],
-                    model.shape.l2,
-                )
-                for number, model in enumerate(models)
-                if not model.finished
-            }
-            if not requests:
-                return
-            for number, split in _best_splits(rows, bins, requests).items():
-                models[number].add(split)
-        recent = [model.trees_from(first) for model, first in zip(models, included)]
-        rows, included = checkpoint(_add_trees(rows, recent)), [model.tree for model in models]
+    rows = binned.selectExpr("*", f"array({bases}) AS log_odds")
+    while not all(model.finished for model in models):
+        rows, included = checkpoint(rows).persist(), [model.tree for model in models]
+        try:
+            for _ in range(_PASSES_PER_UPDATE):
+                _add_level(rows, bins, models, included)
+        finally:
+            rows.unpersist()
+        rows = _add_trees(rows, [model.trees_from(first) for model, first in zip(models, included)])
+
+
+def _add_level(
+    rows: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel], included: Sequence[int]
+) -> None:
+    """Grow each unfinished model, of whose trees the rows' log-odds hold the first ``included``."""
+    requests = {
+        number: _Request(
+            np.flatnonzero(model.offered),
+            model.trees_from(included[number]),
+            model.splits[model.tree, : model.level],
+            model.shape.l2,
+        )
+        for number, model in enumerate(models)
+        if not model.finished
+    }
+    if requests:
+        for number, split in _best_splits(rows, bins, requests).items():
+            models[number].add(split)
 
 
 def _best_splits(

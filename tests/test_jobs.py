@@ -1,6 +1,7 @@
 """The production jobs from raw tables to stored results, including stops and restarts."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -30,7 +31,7 @@ from propensa.sources.extracts import Extracts
 from propensa.sources.schemas import InvalidInput
 from propensa.sources.scores import read_dialog_scores, read_round_scores
 from tests.compare import assert_same_rows, mean_auc, pairwise_auc, run_sql
-from tests.deliveries import QUICK, awkward_tables, write_delivery
+from tests.deliveries import QUICK, awkward_tables, event, flags, write_delivery
 
 OCTOBER, NOVEMBER, DECEMBER = DEFAULTS.cutoffs
 
@@ -240,8 +241,24 @@ def test_a_refresh_adds_the_months_that_were_skipped(spark, awkward_dir, tmp_pat
     assert_same_rows(packed_features(table), run_sql(MONTHLY_FEATURE_REFRESH, awkward_dir))
 
 
-def test_the_ablation_grades_each_choice_on_the_same_rows(spark, awkward_dir, tmp_path):
-    rows = base_score_ablation(spark, awkward_dir, tmp_path, QUICK).toPandas()
+def planted_delivery(folder):
+    """Only the dialog tells of products 1 and 2, and only a transaction's subtype of 3 and 4."""
+    draw, tables = random.Random(1), {"target_train": [], "dial_train": [], "trx_train": []}
+    for number in range(480):
+        client, talked, spent = f"{number % 8:x}{number}", draw.randrange(2), draw.randrange(2)
+        tables["target_train"].append(flags(client, "2022-10-31", 0, 0, 0, 0))
+        tables["target_train"].append(flags(client, "2022-11-30", talked, talked, spent, spent))
+        tables["dial_train"].append(event(client, "2022-10-05", embedding=[float(talked)]))
+        tables["trx_train"].append(event(client, "2022-10-05", event_subtype=spent))
+    return write_delivery(folder, tables)
+
+
+def test_the_ablation_credits_each_planted_signal_to_its_base_model(spark, tmp_path):
+    rows = base_score_ablation(spark, planted_delivery(tmp_path / "in"), tmp_path, QUICK).toPandas()
+    gained = rows.query("fold == 'all' and target != 'all' and auc_gain > 0.3")
+    expected = {"both": set("1234"), "dialog": set("12"), "sequence": set("34")}
+    assert gained.groupby("base_scores").target.agg(set).to_dict() == expected
+
     choices = dict(zip(rows.base_scores, rows.feature_count))
     assert (len(rows), choices) == (84, {"both": 105, "dialog": 101, "sequence": 97, "none": 93})
     assert len(rows[["fold", "target", "positives", "negatives"]].drop_duplicates()) == 21
