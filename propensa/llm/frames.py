@@ -1,9 +1,10 @@
-"""DataFrame steps that the operators share: intermediate tables and clash-free result columns."""
+"""Spark steps that the operators share: intermediate tables, models and result columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,18 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_model(frame: DataFrame, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors may lack."""
+    return frame.sparkSession.sparkContext.broadcast(_WithClasses(cloudpickle.dumps(model)))
+
+
+class _WithClasses(bytes):
+    """Broadcasts use plain pickles, which only name a class. This one unpacks what it holds."""
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (bytes(self),)
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column in which bytes that are not UTF-8 have become U+FFFD."""
     return F.make_valid_utf8(F.col(name).cast("string"))

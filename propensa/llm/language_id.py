@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.arrays import code_points, run_sums, text_slices, to_numpy
-from propensa.llm.frames import valid_text, with_fields
+from propensa.llm.frames import broadcast_model, valid_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -138,7 +138,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. Ties go to the first language by name. Other columns pass through, nulls
     and repeated rows included, unless they are named like the two new ones. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs, model)
     names = ["lang_pred", "score"]
 
     @F.arrow_udf("lang_pred string, score double")

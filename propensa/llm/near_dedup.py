@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from propensa.llm.arrays import text_batches, to_lists, to_numpy
 from propensa.llm.components import connected_components, local_roots, with_components
-from propensa.llm.frames import id_and_text, stage
+from propensa.llm.frames import broadcast_model, id_and_text, stage
 from propensa.llm.minhash import CirculantMinHash, shingle_sets, similar_pairs
 
 # Every document weighs this much more than its text, which bounds the documents of a lane.
@@ -97,11 +97,8 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
 
 def _sign(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Each document's set as its size, a 128-bit digest and one bucket per band."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        CirculantMinHash.for_threshold(
-            settings.threshold, settings.band_rows, settings.miss_rate, settings.seed
-        )
-    )
+    banding = settings.threshold, settings.band_rows, settings.miss_rate
+    shared = broadcast_model(docs, CirculantMinHash.for_threshold(*banding, settings.seed))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.arrays import list_offsets, slices_by_size, text_batches, text_slices
-from propensa.llm.frames import id_and_text, stage, with_fields
+from propensa.llm.frames import broadcast_model, id_and_text, stage, with_fields
 from propensa.llm.piece_lattice import best_exits, encode, transfer
 from propensa.llm.piece_vocabulary import PieceVocabulary
 
@@ -51,7 +51,7 @@ def decode_texts(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     vocabulary reads as the unknown piece, and bytes that are not UTF-8 become U+FFFD. Decoding
     undoes encoding but for the model's normalization, which also reads U+2581 as a space.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(rows, vocabulary)
 
     @F.arrow_udf("text string")
     def decode(id_lists: pa.Array) -> pa.Array:
@@ -77,7 +77,7 @@ def _encode(
     """The documents that are encoded whole, and verified on the spot if asked, and the giants."""
     if chunk_chars < 2 * vocabulary.longest:
         raise ValueError(f"a chunk must have at least {2 * vocabulary.longest} characters")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs, vocabulary)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches, _SLICE_BYTES):

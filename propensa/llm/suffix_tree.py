@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from propensa.llm.arrays import Texts, distinct, flat, offsets_of, run_sums, text_batches, to_numpy
 from propensa.llm.blocks import ANSWERS, BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
-from propensa.llm.frames import id_and_text, stage
+from propensa.llm.frames import broadcast_model, id_and_text, stage
 from propensa.llm.words import GOLDEN, mix, split_words
 
 # A token sequence is keyed by the polynomial in GOLDEN whose coefficients are the tokens' hashes.
@@ -207,7 +207,7 @@ def score_texts(
 
 def _score(docs: DataFrame, tree: SuffixTree, block_bytes: int) -> DataFrame:
     blocks = Blocks(docs, block_bytes)
-    shared, buckets = docs.sparkSession.sparkContext.broadcast(tree.states), blocks.count
+    shared, buckets = broadcast_model(docs, tree.states), blocks.count
     train_tokens, choices = tree.train_tokens, tree.vocabulary + 1
 
     def visit(block: pa.Table) -> tuple[_Tokens, list[tuple[np.ndarray, ...]], np.ndarray]:

@@ -33,7 +33,7 @@ from propensa.llm.arrays import (
     to_lists,
     to_numpy,
 )
-from propensa.llm.frames import stage, valid_text, with_fields
+from propensa.llm.frames import broadcast_model, stage, valid_text, with_fields
 from propensa.llm.string_kernel import Landmarks, Sentences, SubsequenceKernel, split_sentences
 
 _SLICE_BYTES = 6 * 2**20
@@ -139,7 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     word scores 0. Other columns pass through, nulls and repeated rows included, unless they are
     named like the two new ones. Nothing is shuffled, and the settings bound the model's size.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs, model)
     names = ["score", "predicted"]
 
     @F.arrow_udf("score double, predicted int")
@@ -185,7 +185,7 @@ def _typical_words(sample: DataFrame, count: int) -> list[str]:
 
 def _most_suspect(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per text with words: ``toxic``, its ``evidence`` and the ``words`` of its worst sentence."""
-    shared = sample.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(sample, model)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches, _SLICE_BYTES):

@@ -1,6 +1,8 @@
 """Word splitting, connected components and intermediate tables."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from propensa.llm.components import connected_components, local_roots
-from propensa.llm.frames import stage
+from propensa.llm.frames import broadcast_model, stage
+from propensa.llm.string_kernel import SubsequenceKernel
 from propensa.llm.words import split_words
 from propensa.sources.tables import small_table
 from propensa.sources.workspace import shared_folder
@@ -51,3 +54,10 @@ def test_a_staged_table_lies_in_the_shared_folder_and_leaves_the_options_alone(s
     assert staged.count() == 5
     assert all(shared_folder(spark).split(":")[-1] in path for path in staged.inputFiles())
     assert spark.conf.get(option) == before
+
+
+def test_a_broadcast_model_can_be_used_where_the_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_model(spark.range(1), SubsequenceKernel(power=7))
+    script = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).power)"
+    command = [sys.executable, "-E", "-c", script, shared._path]
+    assert subprocess.check_output(command, cwd=tmp_path, text=True).strip() == "7"
