@@ -4,5 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from propensa import settings
+
 # The few functions that run inside tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(settings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -30,8 +31,10 @@ TEST_CONF = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return build_session("propensa-tests", TEST_CONF)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """Started in an empty folder, so that its workers lack the package as a cluster's do."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        return build_session("propensa-tests", TEST_CONF)
 
 
 @pytest.fixture
