@@ -58,6 +58,8 @@ class AppendTable:
         if merged:
             older = self._scan(listing, merged)
             rows = self._combine(rows.withColumn("version", F.lit(version)).unionByName(older))
+            # Without this, every small file that is read would be written as a file again.
+            rows = rows.hint("rebalance", self.by) if self.by else rows.hint("rebalance")
 
         attempts = subfolders(self.spark, f"{self.folder}/version={version}", "attempt")
         place = f"version={version}/attempt={max(map(int, attempts), default=-1) + 1}"

@@ -145,7 +145,9 @@ def test_released_dialogs_stop_waiting_and_small_batches_cost_little(spark, set_
     batches = [batch((0, 2000, 12), (0, 2000, 3)), *small]
     match = partial(dialogs.match_batch, spark, path)
     efforts = list(efforts_of_small_batches(spark, match, batches))
-    assert 0 < max(effort.files_opened(tmp_path.name) for effort in efforts) <= 32
+    # Now and then a batch also merges folders, after which the next ones open only a few again.
+    opened = [effort.files_opened(tmp_path.name) for effort in efforts]
+    assert 0 < opened[-1] <= 8 and max(opened) <= 32
     assert max(effort.rows_shuffled + effort.rows_read(tmp_path.name) for effort in efforts) < 100
     waiting = AppendTable(spark, f"{path}_waiting").read().where("month(label_mon) = 6")
     assert [row.client_id for row in waiting.collect()] == ["20"]
