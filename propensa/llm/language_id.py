@@ -19,6 +19,7 @@ UNDETERMINED = "und"
 
 # The broadcast matrix has at most this many cells, of four bytes each.
 _MOST_CELLS = 2**25
+_LETTER = r"\p{L}"
 _SLICE_BYTES = 2**19
 # Knuth's multiplier for 32-bit multiplicative hashing.
 _MULTIPLIER = np.uint32(2654435761)
@@ -101,7 +102,7 @@ def fit_language_model(
     time. More languages than the broadcast matrix can hold are refused.
     """
     labelled = docs.select(valid_text("lang").alias("lang"), valid_text().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     width = 2**hashing.bits
     most = _MOST_CELLS // width
     sizes = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
@@ -150,7 +151,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows whose text is in a learned language with a posterior of ``min_score``."""
+    """The unchanged rows whose text is in a learned language with a posterior of ``min_score``.
+
+    A model that has learned no language rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(valid_text().rlike(_LETTER))
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identified.where(accepted).select("row.*")

@@ -69,6 +69,8 @@ def test_empty_tables(spark, model):
     untaught = fit_language_model(small_table(spark, [], SCHEMA))
     found = identify_languages(documents(spark, [(1, "word")]), untaught)
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
+    kept = keep_identified(documents(spark, [(1, "word"), (2, "12"), (3, None)]), untaught)
+    assert rows_of(kept, "doc_id") == [(1,)]
 
 
 def test_too_many_languages_for_the_broadcast_are_refused(spark):
