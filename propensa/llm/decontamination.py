@@ -2,13 +2,13 @@
 
 Every tile contains a seed, a run of ``min_tile`` tokens. Documents and items are joined on their
 seeds, and the pairs whose seeds could cover enough of the item are tiled. Neither table needs to
-be small: the only broadcast is a bitmap of bounded size that keeps most seeds out of the shuffle.
+be small: only bitmaps of bounded size are broadcast, to keep most seeds and texts unshuffled.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import Texts, distinct, owners_of, text_batches, text_slices, to_numpy
+from propensa.llm.arrays import Texts, distinct, owners_of, text_batches, text_slices
+from propensa.llm.bitmaps import HashTest, hash_test, split_by_keys
 from propensa.llm.frames import id_and_text, stage, valid_text, with_fields
 from propensa.llm.tiling import Tile, greedy_tiles
 from propensa.llm.words import WHITESPACE, Words, split_words
@@ -25,10 +26,6 @@ from propensa.llm.words import WHITESPACE, Words, split_words
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 _TILING = "coverage double, tiles array<struct<item_start: long, doc_start: long, length: long>>"
-_BITS_PER_SEED = 1024
-_MOST_BITMAP_BYTES = 2**24
-
-_SeedFilter = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,7 +59,7 @@ def find_benchmark_matches(
     benchmark = benchmark.select("item_id", valid_text().alias("text"))
     items = stage(_keyed(benchmark.distinct(), "item"))
     item_seeds = stage(_item_seeds(items, tiling))
-    doc_seeds = _seeds(docs, "doc_key", tiling, _bitmap_filter(item_seeds))
+    doc_seeds = _seeds(docs, "doc_key", tiling, hash_test(item_seeds.select("seed")))
 
     shared = doc_seeds.join(item_seeds, "seed").groupBy("doc_key", "item_key", "needed")
     hopeful = shared.agg(F.sum("reach").alias("reach")).where("reach >= needed")
@@ -78,7 +75,8 @@ def find_benchmark_matches(
         columns = [pa.array(coverages, pa.float64()), pa.array(tilings, _TILES)]
         return pa.StructArray.from_arrays(columns, ["coverage", "tiles"])
 
-    texts = pairs.join(docs, "doc_key")
+    suspects, _ = split_by_keys(docs, pairs, "doc_key")
+    texts = pairs.join(suspects, "doc_key")
     tiled = with_fields(texts, tile("item_text", "text"), ["coverage", "tiles"])
     matches = tiled.where(F.col("coverage") >= tiling.min_coverage)
     return matches.select("doc_id", "doc_key", "item_id", "coverage", "tiles").distinct()
@@ -105,7 +103,8 @@ def drop_contaminated(
     matches = stage(find_benchmark_matches(docs, benchmark, tiling).select("doc_key"))
     key = F.xxhash64(F.col("doc_id").cast("long"), valid_text()).alias("doc_key")
     rows = docs.select(F.struct("*").alias("row"), key)
-    return rows.join(matches, "doc_key", "left_anti").select("row.*")
+    suspects, others = split_by_keys(rows, matches, "doc_key")
+    return others.unionByName(suspects.join(matches, "doc_key", "left_anti")).select("row.*")
 
 
 def _keyed(rows: DataFrame, kind: str) -> DataFrame:
@@ -122,9 +121,7 @@ def _token_lists(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(tokens.hashes, tokens.offsets[1:-1])
 
 
-def _seeds(
-    rows: DataFrame, key: str, tiling: Tiling, wanted: _SeedFilter | None = None
-) -> DataFrame:
+def _seeds(rows: DataFrame, key: str, tiling: Tiling, wanted: HashTest | None = None) -> DataFrame:
     """Each row's distinct ``wanted`` seeds, with their ``occurrences`` and the row's ``tokens``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +164,3 @@ def _item_seeds(items: DataFrame, tiling: Tiling) -> DataFrame:
         .where("NOT granted")
         .select("item_key", "seed", "reach", "needed")
     )
-
-
-def _bitmap_filter(item_seeds: DataFrame) -> _SeedFilter:
-    """A function that picks the places of all seeds that an item has, and of few others."""
-    size = min(max(item_seeds.count(), 1) * _BITS_PER_SEED // 64, _MOST_BITMAP_BYTES // 8)
-    slots = item_seeds.groupBy(F.expr(f"shiftrightunsigned(seed, 6) % {size} AS slot"))
-    filled = slots.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(size, np.int64)
-    bitmap[to_numpy(filled["slot"])] = to_numpy(filled["bits"])
-    shared = item_seeds.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
-    return lambda seeds: np.flatnonzero(shared.value[(seeds >> 6) % size] >> (seeds & 63) & 1)

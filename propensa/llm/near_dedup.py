@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from propensa.llm.arrays import text_batches, to_lists, to_numpy
+from propensa.llm.bitmaps import split_by_keys
 from propensa.llm.components import connected_components, local_roots, with_components
 from propensa.llm.frames import broadcast_model, id_and_text, stage
 from propensa.llm.minhash import CirculantMinHash, shingle_sets, similar_pairs
@@ -71,7 +72,9 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     copies = linkable.join(classes.toDF("digest", "root"), "digest").select("doc_id", "root")
 
     members = _bucket_members(linkable.join(classes, ["digest", "doc_id"], "left_semi"))
-    texts = stage(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    candidates = stage(members.select("doc_id").distinct())
+    suspects, _ = split_by_keys(docs, candidates, "doc_id")
+    texts = stage(suspects.join(candidates, "doc_id"))
     stars = members.select("leader", "doc_id", "bytes").distinct()
     lanes = F.expr(f"least(ceil(sum(bytes) / {settings.lane_bytes}), count(*) - 1) AS lanes")
     crowded = stage(stars.groupBy("leader").agg(lanes).where("lanes > 1"))
@@ -86,13 +89,18 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """The unchanged rows of the kept documents. Of rows with the same id and text, one stays."""
-    dropped = find_near_duplicates(docs, settings).where("NOT kept").select("doc_id")
+    """The unchanged rows of the kept documents. Of rows with the same id and text, one stays.
+
+    Only the rows that may be dropped or repeated are shuffled.
+    """
+    numbered = find_near_duplicates(docs, settings).where("doc_id IS NOT NULL")
+    affected = stage(numbered.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     alike = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.expr("string(row)"))
-    kept = rows.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
+    suspects, others = split_by_keys(rows.where("doc_id IS NOT NULL"), affected, "doc_id")
+    kept = suspects.join(affected.where("NOT kept"), "doc_id", "left_anti")
     once = kept.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
-    return once.select("row.*").union(docs.where(F.isnull("doc_id")))
+    return others.unionByName(once.drop("copy")).select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sign(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
