@@ -20,7 +20,6 @@ from propensa.llm.arrays import flat, list_offsets, to_lists
 
 BLOCK_BYTES = 6 * 2**20
 QUESTIONS = "block int, bucket int, keys array<long>"
-ANSWERS = "block int, bucket int, answers array<long>"
 
 
 class Blocks:
@@ -71,7 +70,7 @@ def ask(buckets: int, block: int, keys: np.ndarray, **more: np.ndarray) -> pa.Ta
 
 def answer(questions: pa.Table, values: np.ndarray) -> pa.Table:
     """The rows that return one value for each of a bucket's keys to the block that asked."""
-    answers = to_lists(values.astype(np.int64), list_offsets(questions["keys"]))
+    answers = to_lists(values, list_offsets(questions["keys"]))
     return questions.select(["block", "bucket"]).append_column("answers", answers)
 
 

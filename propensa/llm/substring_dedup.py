@@ -25,13 +25,14 @@ from propensa.llm.arrays import (
     to_numpy,
     to_texts,
 )
-from propensa.llm.blocks import ANSWERS, BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
+from propensa.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
 from propensa.llm.frames import id_and_text
 from propensa.llm.recompression import window_anchors
 from propensa.llm.words import Words, split_words
 
 _ANCHORS = f"{QUESTIONS}, documents array<tinyint>"
 _WINDOWS = f"{QUESTIONS}, checks array<long>, doc_ids array<long>"
+_ANSWERS = "block int, bucket int, answers array<boolean>"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " removed_spans array<struct<start: long, end: long>>"
@@ -65,14 +66,14 @@ def remove_repeated_passages(
         return _Block(block, window).window_questions(buckets, received(shared))
 
     def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shared, firsts = (answers.filter(pc.field("topic") == topic) for topic in (0, 1))
-        return _Block(block, window).cut(received(shared), received(firsts))
+        shared, late = (answers.filter(pc.field("topic") == topic) for topic in (0, 1))
+        return _Block(block, window).cut(received(shared), received(late))
 
     anchors = blocks.apply(send_anchors, _ANCHORS)
-    shared = blocks.buckets(anchors).applyInArrow(_is_shared, ANSWERS)
+    shared = blocks.buckets(anchors).applyInArrow(_is_shared, _ANSWERS)
     windows = blocks.apply(send_windows, _WINDOWS, shared)
-    firsts = blocks.buckets(windows).applyInArrow(_first_document, ANSWERS)
-    answers = shared.withColumn("topic", F.lit(0)).union(firsts.withColumn("topic", F.lit(1)))
+    late = blocks.buckets(windows).applyInArrow(_is_late, _ANSWERS)
+    answers = shared.withColumn("topic", F.lit(0)).union(late.withColumn("topic", F.lit(1)))
     return blocks.apply(cut, _RESULT, answers)
 
 
@@ -81,9 +82,11 @@ def _is_shared(anchors: pa.Table) -> pa.Table:
     return answer(anchors, (np.bincount(ranks, flat(anchors["documents"])) > 1)[ranks])
 
 
-def _first_document(windows: pa.Table) -> pa.Table:
+def _is_late(windows: pa.Table) -> pa.Table:
+    """Whether another block has the window in an earlier document."""
     places, ranks = distinct(flat(windows["keys"]), flat(windows["checks"]))
-    return answer(windows, _smallest(flat(windows["doc_ids"]), places, ranks)[ranks])
+    doc_ids = flat(windows["doc_ids"])
+    return answer(windows, _smallest(doc_ids, places, ranks)[ranks] < doc_ids)
 
 
 def _smallest(values: np.ndarray, places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -124,10 +127,11 @@ class _Block:
         checks = checks[places].view(np.int64)
         return ask(buckets, self.number, keys[places], checks=checks, doc_ids=doc_ids)
 
-    def cut(self, shared: np.ndarray, first_documents: np.ndarray) -> pa.Table:
+    def cut(self, shared: np.ndarray, late: np.ndarray) -> pa.Table:
         suspects, *names = self._suspects(shared)
-        _, ranks = distinct(*names)
-        repeats = self.firsts[suspects[first_documents[ranks] < self.doc_ids[suspects]]]
+        doc_ids, (places, ranks) = self.doc_ids[suspects], distinct(*names)
+        late_here = _smallest(doc_ids, places, ranks)[ranks] < doc_ids
+        repeats = self.firsts[suspects[late[ranks] | late_here]]
         depth = np.zeros(len(self.words.hashes) + 1, np.int32)
         depth[repeats] += 1
         depth[repeats + self.width] -= 1

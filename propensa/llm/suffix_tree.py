@@ -29,12 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.arrays import Texts, distinct, flat, offsets_of, run_sums, text_batches, to_numpy
-from propensa.llm.blocks import ANSWERS, BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
+from propensa.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
 from propensa.llm.frames import broadcast_model, id_and_text, stage
 from propensa.llm.words import GOLDEN, mix, split_words
 
 # A token sequence is keyed by the polynomial in GOLDEN whose coefficients are the tokens' hashes.
 _BEGIN, _END = mix(np.array([1, 2], np.uint64))
+_ANSWERS = "block int, bucket int, answers array<long>"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_depth double"
 )
@@ -244,7 +245,7 @@ def _score(docs: DataFrame, tree: SuffixTree, block_bytes: int) -> DataFrame:
 
     questions = blocks.buckets(blocks.apply(send_transitions, QUESTIONS))
     met = questions.cogroup(blocks.buckets_of(tree.transitions, "key"))
-    return blocks.apply(score, _SCORES, met.applyInArrow(_look_up, ANSWERS))
+    return blocks.apply(score, _SCORES, met.applyInArrow(_look_up, _ANSWERS))
 
 
 def _look_up(questions: pa.Table, transitions: pa.Table) -> pa.Table:
