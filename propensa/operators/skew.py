@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensa.functions.sizes import row_bytes
 from propensa.sources.workspace import checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -44,13 +45,12 @@ class Lookup:
     """A table with one row per key, prepared for joins with raw events.
 
     It is checkpointed and measured once. If it fits the broadcast budget, no event has to move.
-    The length of a row as JSON stands in for its size, which Spark offers no function for.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         table = checkpoint(table)
         self.keys = list(keys)
-        self.size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        self.size = table.select(F.sum(row_bytes(table))).first()[0] or 0
         self.fits = fits_broadcast(table, self.size)
         self.table = F.broadcast(table) if self.fits else table
 
