@@ -15,23 +15,47 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, SNAPSHOT, TARGETS
 from propensa.functions.calendar import days_since
 from propensa.operators.geo import CLIENT_MONTH, daily_cell_counts, first_cells
+from propensa.operators.skew import Lookup
 from propensa.operators.snapshots import aggregate_at_cutoffs, known_clients, known_events
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
-from propensa.sources.workspace import output_folder
-from propensa.streaming.arrivals import Arrivals, keep_current
+from propensa.sources.tables import keys_first
+from propensa.sources.versioned import KeyedTable
+from propensa.sources.workspace import checkpoint, output_folder
+from propensa.streaming.arrivals import Arrivals, catch_up, keep_current
+
+CLIENT_DAY_CELL = [*CLIENT, "event_date", "geohash_4"]
 
 
 def stream_geo_daily_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the pings per listed client, day and coarse cell current."""
-    counts = daily_cell_counts(Arrivals(spark, input_dir).pings)
+    """Keep the pings per listed client, day and coarse cell current.
+
+    Counts add up, so the stored table is all that the stream has to remember.
+    """
     path = f"{output_folder(spark, output_dir)}/current_geo_daily"
-    keys = [*CLIENT, "event_date", "geohash_4"]
+    table = KeyedTable(spark, path, CLIENT_DAY_CELL, by="mon")
+    add = partial(add_pings, table, Extracts(spark, input_dir).roster)
+    catch_up(Arrivals(spark, input_dir).pings.writeStream.foreachBatch(add), path)
+    return keys_first(table.read().drop("mon"))
+
+
+def add_pings(table: KeyedTable, roster: DataFrame, pings: DataFrame, batch: int) -> None:
+    """Upsert the counts that a batch changes, reading only the months that it touches.
+
+    They build on the table as it stood before the batch, so a replay writes the same rows.
+    """
     # A busy client can have very many days and cells, so these rows are joined like raw events.
-    listed_only = partial(known_events, roster=Extracts(spark, input_dir).roster)
-    return keep_current(spark, counts, path, keys, listed_only)
+    counts = known_events(daily_cell_counts(pings), roster)
+    counts = counts.select(*CLIENT_DAY_CELL, F.last_day("event_date").alias("mon"), "cnt")
+    if table.latest(before=batch) is not None:
+        counts = checkpoint(counts)
+        months = [row.mon for row in counts.select("mon").distinct().collect()]
+        changed = Lookup(counts.select(CLIENT_DAY_CELL), CLIENT_DAY_CELL)
+        both = counts.unionByName(table.read(batch, months, partial(changed.join, how="left_semi")))
+        counts = both.groupBy(*CLIENT_DAY_CELL, "mon").agg(F.sum("cnt").alias("cnt"))
+    table.append(counts, batch)
 
 
 def stream_transaction_activity(

@@ -128,6 +128,28 @@ def test_a_small_batch_of_transactions_costs_little_in_a_large_table(spark, set_
     assert sorted(counts) == [(1, 1998), (21, 2)]
 
 
+def test_daily_counts_are_stored_once_and_not_as_stream_state(spark, awkward_dir, tmp_path):
+    aggregates.stream_geo_daily_counts(spark, awkward_dir, tmp_path)
+    (progress,) = tmp_path.glob("*_progress")
+    assert not (progress / "state").exists()
+
+
+def test_a_small_batch_of_pings_reads_only_its_month(spark, set_conf, tmp_path):
+    def batch(clients, month):
+        moment = f"make_timestamp_ntz(2022, {month}, 1, 0, 0, 0) AS event_time"
+        names = "string(id) AS client_id", "'train' AS population"
+        rows = spark.range(clients, numPartitions=1)
+        return rows.selectExpr(*names, moment, "4L AS geohash_4", "5L AS geohash_5")
+
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    batches = [batch(2000, 4), *[batch(2, 5)] * 5]
+    table = KeyedTable(spark, str(tmp_path), aggregates.CLIENT_DAY_CELL, by="mon", fan_in=3)
+    add = partial(aggregates.add_pings, table, batches[0].select(CLIENT))
+    efforts = list(efforts_of_small_batches(spark, add, batches))
+    assert 0 < max(effort.rows_read(tmp_path.name) for effort in efforts) < 100
+    assert sorted(table.read().groupBy("cnt").count().collect()) == [(1, 2000), (5, 2)]
+
+
 def test_released_dialogs_stop_waiting_and_small_batches_cost_little(spark, set_conf, tmp_path):
     def rows(first, end, month, *columns):
         names = "string(id) AS client_id", f"last_day(make_date(2022, {month}, 1)) AS label_mon"
