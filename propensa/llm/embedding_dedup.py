@@ -2,7 +2,8 @@
 
 Spark holds the top of the tree. Vectors belong to the cell of their nearest pivot, and two cells
 meet only if their covering radii can bridge the distance between them. A cell is dealt into blocks
-of bounded size, each block builds its cover tree once, and a task traverses one pair of trees.
+of bounded size, and each block builds its cover tree once. Trees travel in groves: a task gets two
+groves and traverses all pairs of their trees that meet, so a tree is sent once per grove.
 
 A big group of near copies makes a core: the vectors within half the threshold angle of one pivot.
 They are all linked with each other, so they are counted and never compared.
@@ -21,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import flat, to_numpy
-from propensa.llm.components import connected_components, with_components
+from propensa.llm.arrays import flat, list_offsets, to_numpy
+from propensa.llm.components import connected_components, local_roots, with_components
 from propensa.llm.cover_tree import SLACK, CoverTree, angles, count_links, nested_centres
 from propensa.llm.frames import stage
 
 _SAMPLE_PER_CELL = 4
 _ROWS_PER_STEP = 2048
+_GROVE_BYTES = 32 * 2**20
+_MOST_TREES_PER_GROVE = 64
 
 
 def find_similar_embeddings(
@@ -96,7 +99,16 @@ def _find_links(vectors: DataFrame, threshold: float, cells: int, block_rows: in
         .repartition("low")
         .selectExpr("low", "explode(sequence(greatest(low, other), other + others - 1)) AS high")
     )
-    return stage(_traverse(stage(_build_trees(dealt, reach)), tiles, threshold).union(cliques))
+    trees = stage(_build_trees(dealt, reach))
+    tree_bytes, cores = block_rows * pivots[0].nbytes, spark.sparkContext.defaultParallelism
+    width = _trees_per_grove(int(nodes["blocks"].sum()), tree_bytes, cores)
+    return stage(_traverse(trees, _meetings(tiles, width), threshold).union(cliques))
+
+
+def _trees_per_grove(trees: int, tree_bytes: int, cores: int) -> int:
+    """As many as fit a task, but few enough to leave each core two pairs of groves."""
+    spread = math.ceil(trees / (2 * math.sqrt(cores)))
+    return max(min(spread, _GROVE_BYTES // tree_bytes, _MOST_TREES_PER_GROVE), 1)
 
 
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -149,24 +161,46 @@ def _build_trees(dealt: DataFrame, reach: float) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(build, schema)
 
 
-def _traverse(trees: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
-    """The links between the blocks ``low`` and ``high`` of each tile, which may be the same."""
-
-    def traverse(tile: pa.Table) -> pa.Table:
-        forest = []
-        for row in (tile[place : place + 1] for place in range(len(tile))):
-            size = len(row["ids"][0])
-            points, centres = flat(row["points"]), flat(row["centres"])
-            forest.append(CoverTree(points.reshape(size, -1), centres.reshape(-1, size)))
-        links, roots = count_links(forest[0], forest[-1], threshold)
-        ids = flat(tile["ids"])
-        if len(forest) == 1:
-            # A tree that meets itself finds every link from both ends, and each point itself.
-            links, roots = links[: len(ids)] - 1, roots[: len(ids)]
+def _meetings(tiles: DataFrame, width: int) -> DataFrame:
+    """Per pair of ``groves`` of ``width`` blocks, each ``block`` it needs and its ``partners``.
+
+    The blocks ``low`` and ``high`` of a tile may be the same. The lower one lists the other.
+    """
+    groves = f"struct(low DIV {width} AS low, high DIV {width} AS high) AS groves"
+    ends = tiles.selectExpr(groves, "stack(2, low, high, high, NULL) AS (block, partner)")
+    return ends.groupBy("groves", "block").agg(F.collect_list("partner").alias("partners"))
+
+
+def _traverse(trees: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """The links between each block and its partners, as one row per vector and pair of groves."""
+
+    def traverse(blocks: pa.Table) -> pa.Table:
+        ids, offsets = flat(blocks["ids"]), list_offsets(blocks["ids"])
+        places = {block: place for place, block in enumerate(blocks["block"].to_pylist())}
+
+        def tree_at(place: int) -> tuple[CoverTree, np.ndarray]:
+            row, members = blocks[place : place + 1], np.arange(*offsets[place : place + 2])
+            points = flat(row["points"]).reshape(len(members), -1)
+            return CoverTree(points, flat(row["centres"]).reshape(-1, len(members))), members
+
+        links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for place, partners in enumerate(blocks["partners"].to_pylist()):
+            if not partners:
+                continue
+            tree, own = tree_at(place)
+            for other_place in map(places.get, partners):
+                other_tree, others = tree_at(other_place)
+                counts, firsts = count_links(tree, other_tree, threshold)
+                members = np.append(own, others)
+                if other_place == place:
+                    # Within one tree, each link is found from both ends and each point by itself.
+                    links[own] += counts[: len(own)] - 1
+                else:
+                    links[members] += counts
+                roots = local_roots(len(ids), roots[members], roots[members[firsts]])[roots]
         smallest = ids.copy()
         np.minimum.at(smallest, roots, ids)
         return pa.table({"vec_id": ids, "links": links, "root": smallest[roots]}).filter(links > 0)
 
-    ends = tiles.selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS block")
-    met = ends.join(trees, "block").groupBy("low", "high")
+    met = meetings.join(trees, "block").groupBy("groves")
     return met.applyInArrow(traverse, "vec_id long, links long, root long")
