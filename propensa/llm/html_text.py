@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.frames import valid_text, with_fields
+from propensa.llm.html_styles import StyleSheet
 from propensa.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, parse_html
 
 # The browsers' default style sheet: what is not shown, has margins, is a list or keeps its spaces.
@@ -29,7 +30,6 @@ _OWN_LINES = BLOCKS | {"caption", "legend", "option"}
 _INDENTED = frozenset({"blockquote", "dd"})
 
 _WHITESPACE = re.compile(r"[ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _COLUMN_GAP = 2
 # A wider cell runs over its column, and cells beyond the widest row are no longer aligned. That
 # loses no text and keeps the padding in proportion to the page.
@@ -58,16 +58,18 @@ def render_html(html: str) -> str:
 
     Blocks have lines of their own, and those with margins a blank line around them. List items
     get bullets or numbers and a hanging indent, and table cells are padded into columns. Tags,
-    the ``hidden`` attribute and inline styles decide what is visible; style sheets are not read.
+    the ``hidden`` attribute, inline styles and the page's own style sheets decide what is visible.
     """
+    body, sheets = parse_html(html.removeprefix("\ufeff").replace("\0", ""))
     page = _Page()
-    page.add_children(parse_html(html.removeprefix("\ufeff").replace("\0", "")), _Style())
+    page.add_children(body, _Style(StyleSheet(sheets)))
     return "\n".join(page.finish())
 
 
 class _Style(NamedTuple):
     """What an element inherits."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -81,7 +83,7 @@ def _resolve(element: Element, style: _Style) -> tuple[str, _Style]:
         display = "none"
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    for name, value in _DECLARATION.findall(attributes.get("style", "").lower()):
+    for name, value in style.sheet.values(element).items():
         if name == "display":
             inline = value.startswith("inline") or value == "contents"
             display = value if value == "none" else "inline" if inline else "block"

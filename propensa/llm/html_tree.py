@@ -75,8 +75,8 @@ class Element:
         self.children: list[Element | str] = []
 
 
-def parse_html(html: str) -> Element:
-    """The body of any string read as HTML, in time linear in its length."""
+def parse_html(html: str) -> tuple[Element, list[str]]:
+    """The body and the style sheets of any string read as HTML, in time linear in its length."""
     builder, place = _TreeBuilder(), 0
     while match := _MARKUP.search(html, place):
         if match.start() > place:
@@ -93,7 +93,7 @@ def parse_html(html: str) -> Element:
             builder.add_text(_decoded(html[place:end]) if tag == "textarea" else html[place:end])
             place = end
     builder.add_text(_decoded(html[place:]))
-    return builder.body
+    return builder.body, builder.sheets
 
 
 def _decoded(text: str) -> str:
@@ -106,6 +106,7 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.body = Element("body", {})
+        self.sheets: list[str] = []
         self._open = [self.body]
         self._open_counts: Counter[str] = Counter()
 
@@ -142,6 +143,9 @@ class _TreeBuilder:
             self._insert(Element(tag, {}), belongs_in_table=False)
 
     def add_text(self, text: str) -> None:
+        if self._open[-1].tag == "style" and not self._open_counts["template"]:
+            media = self._open[-1].attributes.get("media", "").strip().lower()
+            self.sheets.append(text if media in ("", "all", "screen") else f"@media {{{text}}}")
         self._insert(text, belongs_in_table=not text or text.isspace())
 
     def _insert(self, node: Element | str, belongs_in_table: bool) -> None:

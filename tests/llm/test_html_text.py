@@ -46,6 +46,37 @@ def test_rendering(html, text):
     assert render_html(html) == text
 
 
+STYLED = {
+    ".x{display:none}": "a c",
+    "/* i{display:none} */ @import 'more.css'; B, #y {color:red; DISPLAY: none}": "a",
+    ".X{display:none} i.x{display:none}": "a b c",
+    "b.x{display:inline} .x{display:none} i{display:none}": "a b",
+    ".x{display:none} .z{display:block}": "a\nb\nc",
+    "#y{visibility:hidden} i{visibility:visible}": "a b",
+    "u{display:none}": "a b c",
+    "u{display:none !important; display:block}": "b c",
+    "@media print{.x{display:none}} #y{display:none": "a b",
+    "p .x, b:hover, i::before{display:none}": "a b c",
+    ".x, i{display:none} .x.z{display:inline}": "a b",
+    ".x, i{display:none} p > :not(u){display:inline}": "a b c",
+    ".x, i{display:none} @media (min-width: 9em){#y{display:inline}}": "a c",
+}
+
+
+@pytest.mark.parametrize(("sheet", "text"), STYLED.items())
+def test_style_sheets_hide_only_what_is_surely_hidden(sheet, text):
+    body = "<u style=display:inline>a</u> <b class='x z'>b</b> <i id=y>c</i>"
+    assert render_html(f"<style>{sheet}</style>{body}") == text
+    assert render_html(f"{body}<style media=screen>{sheet}") == text
+    assert render_html(f"<style media=print>{sheet}</style>{body}") == "a b c"
+    assert render_html(f"<template><style>{sheet}</style></template>{body}") == "a b c"
+
+
+@pytest.mark.parametrize("unit", ["{", "}", "/*", "a,", "a ", "(", "[", "; ", ".a{display:none}"])
+def test_long_broken_style_sheets_are_read(unit):
+    assert render_html(f"<style>{unit * 50_000}{{display:block}}</style><p>kept") == "kept"
+
+
 TAGS = "a b br caption dd div dl h1 li ol p pre table tbody td th tr ul".split()
 
 
