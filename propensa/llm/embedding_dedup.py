@@ -51,8 +51,10 @@ def find_similar_embeddings(
     if not -1 < threshold < 1:
         raise ValueError(f"threshold lies between -1 and 1, not {threshold}")
     rows = embeddings.selectExpr("vec_id::long AS vec_id", "embedding::array<double> AS vector")
-    finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    # The search for NaN gives null if a component is null, which fails the filter as well.
+    complete = rows.where("vec_id IS NOT NULL AND NOT array_contains(vector, double('nan'))")
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    usable = complete.where((largest > 0) & (largest < math.inf))
     vectors = stage(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
