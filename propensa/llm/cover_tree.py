@@ -113,13 +113,12 @@ def _children(
     sizes = counts * other_counts
 
     for pair in np.flatnonzero(sizes > _PAIRS_PER_STEP // 16):
+        own = np.arange(counts[pair]) + starts[pair]
         others = np.arange(other_counts[pair]) + other_starts[pair]
-        steps = min(sizes[pair] // _CELLS_PER_PRODUCT + 1, counts[pair])
-        for own in np.array_split(np.arange(counts[pair]) + starts[pair], steps):
-            cosines = ours.vectors[own] @ theirs.vectors[others].T
-            farthest = np.minimum(ours.radii[own] + theirs.radii[others].max() + reach, np.pi)
-            rows, columns = np.nonzero(cosines >= np.cos(farthest)[:, None] - SLACK)
-            yield own[rows], others[columns], cosines[rows, columns]
+        widened = ours.vectors[own], ours.radii[own] + reach
+        meeting = touching_balls(*widened, theirs.vectors[others], theirs.radii[others])
+        for rows, columns, cosines in meeting:
+            yield own[rows], others[columns], cosines
 
     narrow = np.flatnonzero(sizes <= _PAIRS_PER_STEP // 16)
     for some in (narrow[part] for part in slices_by_size(sizes[narrow], _PAIRS_PER_STEP)):
@@ -129,6 +128,32 @@ def _children(
         yield first, second, row_cosines(ours.vectors[first], theirs.vectors[second])
 
 
+def touching_balls(
+    centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The places of all pairs of balls that may touch, with the exact cosines of their centres.
+
+    Balls of radii a and b touch if that cosine reaches cos(a + b) = cos a cos b - sin a sin b.
+    With two more coordinates, one product in single precision tests this for every pair. Its
+    rounding error is allowed for, so no pair is lost.
+    """
+    left = np.column_stack([centres, -np.cos(radii), np.sin(radii)]).astype(np.float32)
+    right = np.vstack([others.T, np.cos(other_radii), np.sin(other_radii)], dtype=np.float32)
+    error = 2 * len(right) * np.finfo(np.float32).eps
+    # Radii that add up to half a turn touch wherever the centres lie.
+    least = np.where(radii + other_radii.max() < np.pi, -error, -np.inf).astype(np.float32)
+    step = max(_CELLS_PER_PRODUCT // len(others), 1)
+    for start in range(0, len(centres), step):
+        some = slice(start, start + step)
+        touching = left[some] @ right >= least[some, None]
+        rows, columns = np.divmod(np.flatnonzero(touching), len(others))
+        if len(rows) <= _PAIRS_PER_STEP:
+            cosines = row_cosines(centres[some][rows], others[columns])
+        else:
+            cosines = (centres[some] @ others.T)[rows, columns]
+        yield rows + start, columns, cosines
+
+
 def count_links(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, ...]:
     """Each point's number of links into the other tree, and the first point that links lead to.
 

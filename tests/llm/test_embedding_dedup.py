@@ -5,7 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from propensa.llm.cover_tree import CoverTree, angles, count_links, dual_traversal, nested_centres
+from propensa.llm.cover_tree import (
+    CoverTree,
+    angles,
+    count_links,
+    dual_traversal,
+    nested_centres,
+    touching_balls,
+)
 from propensa.llm.embedding_dedup import find_similar_embeddings
 from propensa.sources.tables import small_table
 from tests.llm.corpora import in_order, rows_of, smallest_reachable
@@ -46,6 +53,29 @@ def test_a_traversal_counts_every_link_once(dimensions):
     assert sum(len(first) for _, (first, _) in listed) < linked.sum() / 2
 
 
+@pytest.mark.parametrize("widest", [0.1, 1.0, 3.0])
+def test_no_touching_balls_are_lost(widest):
+    left, right, random = cloud(1, 900, 16), cloud(2, 700, 16), np.random.default_rng(3)
+    radii, other_radii = random.uniform(0, widest, 900), random.uniform(0, widest, 700)
+    exact, found = left @ right.T, np.zeros((900, 700), bool)
+    for rows, columns, cosines in touching_balls(left, radii, right, other_radii):
+        np.testing.assert_allclose(cosines, exact[rows, columns], atol=1e-14)
+        found[rows, columns] = True
+    gaps = angles(exact) - radii[:, None] - other_radii
+    assert found[gaps <= 0].all()
+    assert 2 * widest > np.pi or not found[gaps > 0.01].any()
+
+
+@pytest.mark.parametrize("dimensions", [64, 1024])
+def test_pairs_a_hair_from_the_threshold_are_told_apart(dimensions):
+    random = np.random.default_rng(4)
+    points, across = np.linalg.qr(random.normal(size=(300, dimensions, 2)))[0].transpose(2, 0, 1)
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (300, 1))
+    turned = cosines * points + np.sqrt(1 - cosines**2) * across
+    links, _ = count_links(tree_of(points), tree_of(turned), 0.95)
+    assert links.tolist() == [1, 0] * 300
+
+
 @pytest.mark.parametrize(("block_rows", "max_cells"), [(4096, 1024), (30, 1024), (60, 3)])
 def test_groups_equal_those_from_all_pairs(spark, block_rows, max_cells):
     points = cloud(3, 450, 4)
@@ -60,9 +90,10 @@ def test_groups_equal_those_from_all_pairs(spark, block_rows, max_cells):
 
 def test_odd_vectors_are_linked_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0]]
+    odd += [[-math.inf, 1.0], [-0.0, 0.0], [None, None]]
     good = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [2.0, 0.1]), (None, [1.0, 0.0])]
     table = small_table(spark, [*enumerate(odd), *good], SCHEMA)
     found = find_similar_embeddings(table.selectExpr("*", "1 AS vector", "2 AS root"))
     expected = [*[(20, 1, 20, True)] * 2, (21, 1, 20, False), (None, 0, None, True)]
-    assert rows_of(found, "*") == in_order([*((i, 0, i, True) for i in range(7)), *expected])
+    assert rows_of(found, "*") == in_order([*((i, 0, i, True) for i in range(10)), *expected])
     assert find_similar_embeddings(table.limit(0)).collect() == []
