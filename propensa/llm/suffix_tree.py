@@ -9,8 +9,8 @@ what its suffix predicts. A token is scored in the state of its longest retained
 ``escape(s)`` is the mass that the discount frees. The root escapes to a uniform choice among the
 known tokens and one unknown token, so every distribution sums to one and no token is impossible.
 
-The vocabulary and the next-token counts grow with the corpus and stay in tables. Only the list of
-contexts is broadcast, of which each depth has at most ``1 / min_probability``.
+The vocabulary, the contexts and the next-token counts grow with the corpus and stay in tables. Only
+bitmaps are broadcast, which spare the shuffles most of the keys that a table does not hold.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,13 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.arrays import Texts, distinct, flat, offsets_of, run_sums, text_batches, to_numpy
+from propensa.llm.bitmaps import HashTest, hash_test
 from propensa.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
-from propensa.llm.frames import broadcast_model, id_and_text, stage
+from propensa.llm.frames import id_and_text, releasing_shuffles, stage
 from propensa.llm.words import GOLDEN, mix, split_words
 
 # A token sequence is keyed by the polynomial in GOLDEN whose coefficients are the tokens' hashes.
-_BEGIN, _END = mix(np.array([1, 2], np.uint64))
-_ANSWERS = "block int, bucket int, answers array<long>"
+_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64)).view(np.int64)
+(_END,) = mix(np.array([2], np.uint64))
+_ANSWERS = "block int, bucket int, answers array<long>, followers array<long>"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_depth double"
 )
@@ -45,34 +46,29 @@ _SCORES = (
 class TreeGrowth:
     """Which contexts the tree retains.
 
-    A candidate has at most ``max_depth`` tokens and precedes at least ``min_count`` training tokens
-    and a share ``min_probability`` of them. It is retained if its count times its Kullback-Leibler
+    A candidate has at most ``max_depth`` tokens and precedes at least ``min_count`` training
+    tokens, however large the corpus is. It is retained if its count times its Kullback-Leibler
     divergence from its suffix's distribution reaches ``min_divergence`` nats.
     """
 
     max_depth: int = 3
     min_count: int = 4
-    min_probability: float = 1e-6
     min_divergence: float = 2.0
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or self.min_count < 2 or not 1e-7 <= self.min_probability <= 1:
-            raise ValueError(f"need min_count >= 2 and min_probability in [1e-7, 1], got {self}")
-
-
-class States(NamedTuple):
-    """The retained contexts of one depth: their keys, training counts and escape masses."""
-
-    keys: np.ndarray
-    totals: np.ndarray
-    escapes: np.ndarray
+        if self.max_depth < 0 or self.min_count < 2:
+            raise ValueError(f"need max_depth >= 0 and min_count >= 2, got {self}")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``states[depth]``, and in ``transitions`` the count ``n`` of each state and next token."""
+    """Tables of token sequences, each with its ``key`` and its training count ``n``.
 
-    states: list[States]
+    ``states[depth]`` has the retained contexts and their numbers of distinct ``followers``, and
+    ``transitions`` has the sequences of a state and a next token.
+    """
+
+    states: list[DataFrame]
     transitions: DataFrame
     train_tokens: int
     vocabulary: int
@@ -86,16 +82,15 @@ class _Tokens:
         self.hashes = np.insert(words.hashes, words.offsets[1:], _END)
         self.offsets = offsets_of(words.counts + 1)
 
-    def following(self, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """The tokens after one of these contexts: place, context number and key of both."""
-        # The end of one text serves as the beginning of the next. No context reaches past it.
-        history = np.where(self.hashes == _END, _BEGIN, self.hashes)
-        keys = np.zeros(len(history), np.uint64)
-        for age in range(depth, 0, -1):
-            keys = keys * GOLDEN + np.roll(history, age)
-        found = pd.Index(contexts).get_indexer(keys.view(np.int64))
-        places = np.flatnonzero(found >= 0)
-        return places, found[places], keys[places] * GOLDEN + self.hashes[places]
+    def sequences(self, longest: int) -> np.ndarray:
+        """Row ``length`` has the key of that many tokens up to each place, from 0 to ``longest``.
+
+        The end of one text serves as the beginning of the next.
+        """
+        keys = np.zeros((longest + 1, len(self.hashes)), np.uint64)
+        for length in range(longest):
+            keys[length + 1] = np.roll(keys[length], 1) * GOLDEN + self.hashes
+        return keys
 
 
 def fit_suffix_tree(
@@ -108,83 +103,93 @@ def fit_suffix_tree(
     """
     docs, spark = id_and_text(docs), docs.sparkSession
     blocks = Blocks(docs, block_bytes)
-    root = pa.table({"key": [0], "suffix": [0]})
-    counts = stage(_count_next_tokens(docs, blocks, root, 0, block_bytes))
-    ends = F.when(F.col("key") == int(_END.view(np.int64)), F.col("n"))
-    sizes = counts.agg(F.sum("n"), F.count("*"), F.sum(ends)).first()
-    tokens, vocabulary, texts = (size or 0 for size in sizes)
-
-    total, escape = max(tokens, 1), vocabulary / tokens if tokens else 1.0
-    states = [States(np.array([0]), np.array([total]), np.array([escape]))]
-    transitions = counts.select("key", "n")
-    chances = counts.select("key", (F.col("n") - 1) / total + escape / (vocabulary + 1))
-    beginning = pa.table({"key": [_BEGIN.view(np.int64)], "suffix": [0], "n": [texts]})
-    singles = counts.selectExpr("key", "0L AS suffix", "n")
-    sequences = singles.union(spark.createDataFrame(beginning))
-
-    frequent = F.col("n") >= max(growth.min_count, math.ceil(growth.min_probability * tokens))
+    end = int(_END.view(np.int64))
+    counts = stage(_count_next_tokens(docs, blocks, None, 0, block_bytes).select("key", "n"))
+    tokens, vocabulary = (size or 0 for size in counts.agg(F.sum("n"), F.count("*")).first())
+
+    total, followers = max(tokens, 1), max(vocabulary, 1)
+    states = [spark.createDataFrame(pa.table({"key": [0], "n": [total], "followers": [followers]}))]
+    transitions = candidates = counts
+    chance = (F.col("n") - 1 + followers / (vocabulary + 1)) / total
+    shorter = counts.select("key", F.col("key").alias("token"), chance)
+
+    @F.arrow_udf("long")
+    def context_of(keys: pa.Array, newest: pa.Array) -> pa.Array:
+        return pa.array((to_numpy(keys) - to_numpy(newest)) * _INVERSE)
+
     for depth in range(1, growth.max_depth + 1):
-        candidates = sequences.where(frequent).toArrow()
-        if not candidates.num_rows:
+        totals = candidates.where(F.col("n") >= growth.min_count).toDF("context", "total")
+        if totals.isEmpty():
             break
-        counts = _count_next_tokens(docs, blocks, candidates, depth, block_bytes)
-        counts = stage(counts.join(chances.toDF("suffix", "inherited"), "suffix"))
-        totals = pa.table({"context": np.arange(len(candidates)), "total": candidates["n"]})
-        divergent = _divergences(counts, spark.createDataFrame(totals))
-        retained = stage(divergent.where(F.col("divergence") >= growth.min_divergence))
-
-        context, *columns = map(to_numpy, retained.select("context", "total", "escape").toArrow())
-        states.append(States(to_numpy(candidates["key"])[context], *columns))
-        judged = counts.join(F.broadcast(retained), "context", "left")
-        transitions = transitions.union(judged.where("total IS NOT NULL").select("key", "n"))
-        smoothed = F.expr("(n - 1) / total + escape * inherited")
-        chances = judged.select("key", F.coalesce(smoothed, "inherited"))
-        sequences = counts.select("key", "suffix", "n")
+        with releasing_shuffles(spark):
+            wanted = hash_test(totals.select("context"))
+        counts = _count_next_tokens(docs, blocks, wanted, depth, block_bytes)
+        counts = counts.join(shorter.toDF("suffix", "token", "inherited"), "suffix").drop("suffix")
+        counts = stage(counts).withColumn("context", context_of("key", "token"))
+        retained = F.col("divergence") >= growth.min_divergence
+        tested = _with_divergence(counts.join(totals, "context")).withColumn("retained", retained)
+
+        state = "if(retained AND leads, struct(context AS key, total AS n, followers), NULL)"
+        chance = "if(retained, (n - 1 + followers * inherited) / total, inherited) AS chance"
+        for_next_depth = ["token", chance] if depth < growth.max_depth else []
+        columns = "key", "n", "retained", f"{state} AS state", *for_next_depth
+        judged = stage(tested.selectExpr(*columns))
+        states.append(judged.where("state IS NOT NULL").select("state.*"))
+        transitions = transitions.union(judged.where("retained").select("key", "n"))
+        if for_next_depth:
+            shorter = judged.select("key", "token", "chance")
+            # No context reaches past the beginning of its text.
+            candidates = judged.where(F.col("token") != end).select("key", "n")
     return SuffixTree(states, transitions, tokens, vocabulary)
 
 
 def _count_next_tokens(
-    docs: DataFrame, blocks: Blocks, contexts: pa.Table, depth: int, block_bytes: int
+    docs: DataFrame, blocks: Blocks, wanted: HashTest | None, depth: int, block_bytes: int
 ) -> DataFrame:
-    """Count each ``context`` with each next token; ``key`` and ``suffix`` name that sequence.
+    """Count each ``wanted`` context with each next token; ``key`` and ``suffix`` name the two.
 
     Below the root, single occurrences are left out, because the discount leaves nothing of them.
     """
-    keys, suffixes = to_numpy(contexts["key"]), to_numpy(contexts["suffix"])
-    oldest_terms = (keys - suffixes) * GOLDEN.view(np.int64)
-    shared, buckets = docs.sparkSession.sparkContext.broadcast((keys, oldest_terms)), blocks.count
+    buckets = blocks.count
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches, block_bytes):
-            _, numbers, found = _Tokens(part["text"]).following(shared.value[0], depth)
+            suffixes, found = _Tokens(part["text"]).sequences(depth + 1)[-2:]
+            if wanted:
+                passed = wanted(np.roll(suffixes, 1))
+                suffixes, found = suffixes[passed], found[passed]
             places, ranks = distinct(found)
-            numbers, counts = np.int32(numbers[places]), np.int32(np.bincount(ranks))
-            yield from ask(buckets, 0, found[places], contexts=numbers, counts=counts).to_batches()
+            # The oldest token's term repeats more than the suffix does, so it compresses better.
+            oldest = (found[places] - suffixes[places]).view(np.int64)
+            counts = np.int32(np.bincount(ranks))
+            yield from ask(buckets, 0, found[places], oldest=oldest, counts=counts).to_batches()
 
     def add(bucket: pa.Table) -> pa.Table:
         found = flat(bucket["keys"])
         places, ranks = distinct(found)
         counts = np.bincount(ranks, flat(bucket["counts"])).astype(np.int64)
-        found, numbers = found[places], flat(bucket["contexts"])[places]
-        columns = {"context": numbers, "key": found, "suffix": found - shared.value[1][numbers]}
+        columns = {"key": found[places], "suffix": (found - flat(bucket["oldest"]))[places]}
         return pa.table(columns | {"n": counts}).filter(counts > min(depth, 1))
 
-    packed = f"{QUESTIONS}, contexts array<int>, counts array<int>"
+    packed = f"{QUESTIONS}, oldest array<long>, counts array<int>"
     partial = docs.select("text").mapInArrow(count, packed)
-    return blocks.buckets(partial).applyInArrow(add, "context int, key long, suffix long, n long")
+    return blocks.buckets(partial).applyInArrow(add, "key long, suffix long, n long")
 
 
-def _divergences(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per context, its count times its divergence from the ``inherited`` distribution.
+def _with_divergence(counts: DataFrame) -> DataFrame:
+    """Add the context's ``followers``, and its count times its ``divergence`` from ``inherited``.
 
     Each occurrence is judged by the estimate that the others give. Without that, every rare
-    context would seem to diverge, as its few tokens look far likelier than they are.
+    context would seem to diverge, as its few tokens look far likelier than they are. A context
+    that no token follows twice thus has no divergence and needs no row. Of any other context's
+    rows, exactly one ``leads``.
     """
-    explained = counts.groupBy("context").agg(F.expr("sum(n - 1) AS explained"))
-    escapes = explained.join(totals, "context").selectExpr("*", "1 - explained / total AS escape")
-    divergence = "sum(n * ln((n - 2) / total / inherited + escape)) + (total - sum(n)) * ln(escape)"
-    contexts = counts.join(F.broadcast(escapes), "context").groupBy("context", "total", "escape")
-    return contexts.agg(F.expr(divergence).alias("divergence"))
+    context = "OVER (PARTITION BY context)"
+    followers = f"total - sum(n - 1) {context} AS followers"
+    sized = counts.selectExpr("*", followers, f"key = min(key) {context} AS leads")
+    repeated = f"sum(n * ln(((n - 2) / inherited + followers) / total)) {context}"
+    single = f"(total - sum(n) {context}) * ln(followers / total)"
+    return sized.selectExpr("*", f"{repeated} + {single} AS divergence")
 
 
 def score_texts(
@@ -202,34 +207,53 @@ def score_texts(
     shuffle files back before the next begins. Neither they nor ``block_bytes`` change a result.
     """
     docs, wave = id_and_text(docs), F.pmod(F.hash("doc_id"), F.lit(waves))
-    parts = (stage(_score(docs.where(wave == n), tree, block_bytes)) for n in range(waves))
-    return reduce(DataFrame.union, parts)
+    entries = tree.transitions.selectExpr("key", "n", "0L AS followers")
+    entries = reduce(DataFrame.union, tree.states[1:], entries)
+    with releasing_shuffles(docs.sparkSession):
+        listed = hash_test(entries.select("key"))
+    parts = (docs.where(wave == n) for n in range(waves))
+    scored = (stage(_score(part, tree, entries, listed, block_bytes)) for part in parts)
+    return reduce(DataFrame.union, scored)
 
 
-def _score(docs: DataFrame, tree: SuffixTree, block_bytes: int) -> DataFrame:
+def _score(
+    docs: DataFrame, tree: SuffixTree, entries: DataFrame, listed: HashTest, block_bytes: int
+) -> DataFrame:
+    """One lookup serves a sequence both as a transition and as the context of the next token."""
     blocks = Blocks(docs, block_bytes)
-    shared, buckets = broadcast_model(docs, tree.states), blocks.count
+    buckets, levels = blocks.count, len(tree.states)
     train_tokens, choices = tree.train_tokens, tree.vocabulary + 1
+    root_total, root_followers = max(train_tokens, 1), max(tree.vocabulary, 1)
 
-    def visit(block: pa.Table) -> tuple[_Tokens, list[tuple[np.ndarray, ...]], np.ndarray]:
+    def visit(block: pa.Table) -> tuple[_Tokens, np.ndarray, np.ndarray]:
         tokens = _Tokens(block["text"])
-        visits = [tokens.following(states.keys, depth) for depth, states in enumerate(shared.value)]
-        places, numbers, keys = zip(*visits)
-        return tokens, list(zip(places, numbers)), np.concatenate(keys)
-
-    def send_transitions(block: pa.Table) -> pa.Table:
+        keys = tokens.sequences(levels)[1:]
+        # Single tokens are always asked for, so every block gets answers.
+        asked = np.vstack([np.ones(len(tokens.hashes), bool), *map(listed, keys[1:])])
+        # Keys that span two texts depend on the order of rows, which may differ between visits.
+        for row in range(2, levels):
+            for age in range(1, row):
+                asked[row] &= np.roll(tokens.hashes != _END, age)
+        return tokens, asked, keys[asked]
+
+    def send_sequences(block: pa.Table) -> pa.Table:
         *_, keys = visit(block)
         keys.sort()
         return ask(buckets, block["block"][0].as_py(), keys[np.append(True, keys[1:] != keys[:-1])])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, visits, keys = visit(block)
-        counts = received(answers)[distinct(keys)[1]]
-        counts = np.split(counts, np.cumsum([len(places) for places, _ in visits]))
-        chances, depths = np.full(len(tokens.hashes), 1 / choices), np.zeros(len(tokens.hashes))
-        for depth, (states, (places, numbers)) in enumerate(zip(shared.value, visits)):
-            own = np.maximum(counts[depth] - 1, 0) / states.totals[numbers]
-            chances[places] = own + states.escapes[numbers] * chances[places]
+        tokens, asked, keys = visit(block)
+        ranks = distinct(keys)[1]
+        counts, followers = np.zeros((2, *asked.shape), np.int64)
+        counts[asked] = received(answers)[ranks]
+        followers[asked] = flat(answers.sort_by("bucket")["followers"])[ranks]
+        chances = (np.maximum(counts[0] - 1, 0) + root_followers / choices) / root_total
+        depths = np.zeros(len(chances))
+        for depth in range(1, levels):
+            places = np.flatnonzero(np.roll(followers[depth - 1], 1))
+            states = depth - 1, places - 1
+            own = np.maximum(counts[depth, places] - 1, 0)
+            chances[places] = (own + followers[states] * chances[places]) / counts[states]
             depths[places] = depth
         lengths, add_one = np.diff(tokens.offsets), (counts[0] + 1) / (train_tokens + choices)
         return pa.table(
@@ -243,11 +267,17 @@ def _score(docs: DataFrame, tree: SuffixTree, block_bytes: int) -> DataFrame:
             }
         )
 
-    questions = blocks.buckets(blocks.apply(send_transitions, QUESTIONS))
-    met = questions.cogroup(blocks.buckets_of(tree.transitions, "key"))
+    questions = blocks.buckets(blocks.apply(send_sequences, QUESTIONS))
+    met = questions.cogroup(blocks.buckets_of(entries, "key"))
     return blocks.apply(score, _SCORES, met.applyInArrow(_look_up, _ANSWERS))
 
 
-def _look_up(questions: pa.Table, transitions: pa.Table) -> pa.Table:
-    places = pd.Index(to_numpy(transitions["key"])).get_indexer(flat(questions["keys"]))
-    return answer(questions, np.append(to_numpy(transitions["n"]), 0)[places])
+def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """Each key's count and followers, or zeros. A state that is also a transition has two rows."""
+    keys = to_numpy(entries["key"])
+    rows, ranks = distinct(keys)
+    places = pd.Index(keys[rows]).get_indexer(flat(questions["keys"]))
+    counts = np.append(to_numpy(entries["n"])[rows], 0)[places]
+    followers = np.int64(np.append(np.bincount(ranks, to_numpy(entries["followers"])), 0))[places]
+    more = answer(questions, followers)["answers"]
+    return answer(questions, counts).append_column("followers", more)
