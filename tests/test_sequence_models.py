@@ -3,7 +3,7 @@
 import random
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,9 +13,11 @@ from propensa.columns import ROUND_SCORES, TARGETS
 from propensa.jobs.event_order import event_order_scores
 from propensa.jobs.saved_sequences import score_new_sequences, score_saved_sequences
 from propensa.jobs.sequence_scoring import sequence_round_validation
+from propensa.models.sequence import pool_sequences
 from propensa.plans.sequences_sql import SEQUENCE_SAMPLE
 from propensa.settings import DEFAULTS
 from propensa.sources.schemas import InvalidInput
+from propensa.sources.tables import small_table
 from tests.compare import mean_auc, pairwise_auc, run_sql
 from tests.deliveries import event, flags, write_delivery
 
@@ -37,6 +39,30 @@ def test_the_model_learns_flags_that_depend_only_on_which_type_follows_which(spa
     assert curve.where("round = 1").first().val_auc > 0.95
 
 
+def test_the_model_learns_the_order_of_two_rare_types(spark, tmp_path):
+    draw, tables = random.Random(1), {"trx_train": [], "target_train": []}
+    for number in range(400):
+        client, buys = f"{number % 16:x}{number}", draw.randrange(2)
+        kinds = [50 + buys, 51 - buys] + [*range(12)] * draw.randint(3, 6)
+        for place, kind in enumerate(kinds):
+            moment = datetime(2022, 9, 1) + timedelta(minutes=place)
+            tables["trx_train"].append(event(client, moment, event_type=kind))
+        tables["target_train"].append(flags(client, "2022-11-30", *[buys] * 4))
+    settings = replace(DEFAULTS, sequence_model=replace(DEFAULTS.sequence_model, rounds=2))
+    curve = sequence_round_validation(spark, write_delivery(tmp_path, tables), settings=settings)
+    assert curve.where("round = 1").first().val_auc > 0.95
+
+
+@pytest.mark.parametrize("field", ["event_type", "currency"])
+def test_the_pair_features_tell_the_order_of_any_two_codes(spark, field):
+    size = 62
+    pairs = [order for a, b in combinations(range(1, size), 2) for order in ([a, b], [b, a])]
+    sequences = small_table(spark, enumerate(pairs), f"id long, {field} array<int>")
+    pooled = pool_sequences(sequences, {field: size}).orderBy("id").collect()
+    positions = [{at for at in row.features.indices if at >= size} for row in pooled]
+    assert all(forth != back for forth, back in zip(positions[::2], positions[1::2]))
+
+
 def test_the_order_control_is_labelled_by_neighbours_and_learned(spark, small_dir):
     rows = event_order_scores(spark, small_dir).toPandas()
     sample = run_sql(SEQUENCE_SAMPLE, small_dir).to_pandas().query("split != 'train'")
