@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,10 @@ def find_similar_embeddings(
 
     Two vectors of the column ``embedding`` are linked if their cosine, in double precision, is at
     least ``threshold``. ``component_id`` is the smallest id that links lead to, and that vector is
-    the one kept. A vector that is null or zero, holds a null or non-finite component, or differs
-    from the commonest length is linked with nothing. Neither is a row with a null id, which is kept
-    with a null component. Rows that share an id count once, as the smallest of their vectors. Other
-    columns are ignored, and an empty table gives an empty result.
+    the one kept. Each vector is compared with all others of its own length. One that is null or
+    zero, or holds a null or non-finite component, is linked with nothing. Neither is a row with a
+    null id, which is kept with a null component. Rows that share an id count once, as the smallest
+    of their vectors. Other columns are ignored, and an empty table gives an empty result.
 
     ``block_rows`` sizes the tasks, and ``max_cells`` bounds the pivots that are sampled, collected
     and broadcast. Neither changes the result.
@@ -57,13 +58,13 @@ def find_similar_embeddings(
     usable = complete.where((largest > 0) & (largest < math.inf))
     vectors = stage(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
 
-    if count:
+    parts = [vectors.selectExpr("vec_id", "0L AS links", "vec_id AS root").limit(0)]
+    for length, count in lengths.where("count > 1").collect():
         cells = min(math.ceil(1.25 * count / block_rows), max_cells)
-        found = _find_links(vectors.where(F.size("vector") == length), threshold, cells, block_rows)
-    else:
-        found = vectors.selectExpr("vec_id", "0L AS links", "vec_id AS root")
+        alike = vectors.where(F.size("vector") == length)
+        parts.append(_find_links(alike, threshold, cells, block_rows))
+    found = reduce(DataFrame.union, parts)
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     counted = rows.select("vec_id").join(counts, "vec_id", "left").fillna(0, ["n_links"])
     return with_components(counted, "vec_id", connected_components(found.select("vec_id", "root")))

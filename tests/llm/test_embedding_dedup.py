@@ -88,6 +88,15 @@ def test_groups_equal_those_from_all_pairs(spark, block_rows, max_cells):
     assert rows_of(found, "*") == in_order(expected)
 
 
+def test_vectors_of_every_length_are_compared_among_themselves(spark):
+    commonest = [[1.0, 0.0], [2.0, 0.1], [0.0, 1.0]]
+    others = [[1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [3.0], [5.0], [1.0, 0.0, 0.0, 0.0]]
+    found = find_similar_embeddings(small_table(spark, enumerate(commonest + others), SCHEMA))
+    links, roots = [1, 1, 0, 1, 1, 1, 1, 0], [0, 0, 2, 3, 3, 5, 5, 7]
+    expected = [(i, links[i], root, root == i) for i, root in enumerate(roots)]
+    assert rows_of(found, "*") == in_order(expected)
+
+
 def test_odd_vectors_are_linked_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0]]
     odd += [[-math.inf, 1.0], [-0.0, 0.0], [None, None]]
