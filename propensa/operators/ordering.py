@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,50 @@ def rank_rows(
     )
 
 
+def sums_before(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], terms: Mapping[str, str]
+) -> DataFrame:
+    """Add, under each name of ``terms``, the sum of that SQL over the earlier rows of the group.
+
+    Groups may be of any size and number, and null is a group like any other. Tied rows follow each
+    other in no set order. Sums run within slices; only a slice's first group can have begun in an
+    earlier one, so what is carried over is one row per slice.
+    """
+    # With their input partition in the order, even copies of one row fall into several slices.
+    sliced = sorted_slices(frame.withColumn("tie", F.spark_partition_id()), [*by, *order, "tie"])
+    sliced = sliced.withColumn("group_key", F.struct(*by))
+    totals = [F.expr(f"sum({term})").alias(name) for name, term in terms.items()]
+    ends = (
+        sliced.groupBy("slice", "group_key")
+        .agg(F.struct(*totals).alias("sums"))
+        .groupBy("slice")
+        .agg(
+            F.expr("min(group_key) AS first_group"),
+            F.expr("max(group_key) AS last_group"),
+            F.expr("max_by(sums, group_key) AS sums"),
+        )
+    )
+    # A slice takes over its first group from the slices before it, then hands on its last.
+    steps = ends.selectExpr(
+        "slice",
+        """inline(array(
+            struct(first_group AS group_key, false AS hands_on, if(false, sums, NULL) AS sums),
+            struct(last_group AS group_key, true AS hands_on, sums)))""",
+    )
+    so_far = Window.partitionBy("group_key").orderBy("slice", "hands_on")
+    carry = F.struct(*[F.sum(F.col("sums")[name]).over(so_far).alias(name) for name in terms])
+    carried = steps.withColumn("carry", carry).where("NOT hands_on").drop("hands_on", "sums")
+
+    earlier = Window.partitionBy("slice", *by).orderBy(*order, "tie")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    sums = [
+        F.zeroifnull(F.expr(f"sum({term})").over(earlier)) + F.zeroifnull(F.col("carry")[name])
+        for name, term in terms.items()
+    ]
+    joined = sliced.join(F.broadcast(carried), ["slice", "group_key"], "left")
+    return joined.select(*frame.columns, *(total.alias(name) for total, name in zip(sums, terms)))
+
+
 def first_rows(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

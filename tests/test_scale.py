@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from propensa.columns import CLIENT
 from propensa.operators.feature_table import model_free_table
-from propensa.operators.ordering import rank_rows, sorted_slices
+from propensa.operators.ordering import rank_rows, sorted_slices, sums_before
 from propensa.operators.sequences import recent_transactions, type_transitions
 from propensa.operators.skew import BROADCAST_BYTES, BUSY_ROWS, Lookup
 from propensa.plans import evaluation, features, sequences, snapshots
@@ -61,6 +61,20 @@ def test_ranking_spreads_a_tied_group_over_all_tasks(set_conf, lopsided):
     assert (ranked["group_rows"] == groups.transform("size")).all()
 
 
+def test_prefix_sums_run_across_slices_for_huge_tiny_and_null_groups(set_conf, lopsided):
+    set_conf(AS_IF_HUGE)
+    owner = "if(client_id = '0', NULL, if(client_id < '4', client_id, 'many')) AS owner"
+    rows = lopsided.selectExpr(owner, "if(client_id = '0', 'a', payload) AS payload")
+    terms = {"place": "1", "total": "nullif(ascii(payload), 48)"}
+    summed = sums_before(rows, ["owner"], ["payload"], terms)
+    assert largest_partition(summed) < 60_000 / 2
+
+    found = summed.toArrow().to_pandas().fillna("none").sort_values(["payload", "place"])
+    values = found["payload"].map(lambda text: ord(text[0])).replace(48, 0)
+    assert (found["place"] == found.groupby("owner").cumcount()).all()
+    assert (found["total"] == values.groupby(found["owner"]).cumsum() - values).all()
+
+
 @pytest.mark.parametrize("limit", [1, 7, 60])
 def test_busy_clients_keep_exactly_their_newest_events(spark, set_conf, awkward_dir, limit):
     set_conf(AS_IF_HUGE)
