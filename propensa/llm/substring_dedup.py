@@ -23,7 +23,6 @@ from propensa.llm.arrays import (
     run_sums,
     to_lists,
     to_numpy,
-    to_texts,
 )
 from propensa.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
 from propensa.llm.frames import id_and_text
@@ -139,7 +138,7 @@ class _Block:
         return pa.table(
             {
                 "doc_id": self.docs["doc_id"],
-                "text": _joined(self.words, ~removed),
+                "text": self.words.joined(~removed),
                 "n_words": self.words.counts,
                 "n_removed": run_sums(removed, self.words.offsets, np.int64),
                 "removed_spans": _spans(self.words, removed),
@@ -154,13 +153,6 @@ class _Block:
         return suspects, name(seed=1), name(seed=2)
 
 
-def _joined(words: Words, kept: np.ndarray) -> pa.Array:
-    """Per text, the kept words with one space between them."""
-    edges = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
-    chosen = to_texts(words.data, edges).take(2 * np.flatnonzero(kept))
-    return pc.binary_join(to_lists(chosen, offsets_of(kept)[words.offsets]), " ")
-
-
 def _spans(words: Words, removed: np.ndarray) -> pa.Array:
     """Per text, the maximal runs of removed words."""
     places = np.flatnonzero(removed)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from propensa.llm.arrays import Texts, offsets_of, ranges, utf8_bytes
+from propensa.llm.arrays import Texts, offsets_of, ranges, to_lists, to_texts, utf8_bytes
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
@@ -64,6 +64,16 @@ class Words(NamedTuple):
             hashes = combine(hashes, self.hashes[step:][firsts])
         return hashes
 
+    def spellings(self, places: np.ndarray) -> pa.Array:
+        """The words at some places, as strings."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return to_texts(self.data, edges).take(2 * places)
+
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Per text, the kept words with one space between them."""
+        chosen = self.spellings(np.flatnonzero(kept))
+        return pc.binary_join(to_lists(chosen, offsets_of(kept)[self.offsets]), " ")
+
 
 def split_words(texts: Texts, separators: bytes = WHITESPACE) -> Words:
     """The longest runs of characters other than the ASCII ``separators``, which include the space.
