@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from propensa.llm.arrays import flat, list_offsets, to_lists
@@ -72,11 +71,6 @@ class PieceVocabulary:
         self._spellings = pa.array(spellings, pa.binary())
         self._prefix = " " if model.normalize("a").startswith(BLANK) else ""
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> PieceVocabulary:
-        """Read a ``.model`` file from any file system that Spark can reach."""
-        return cls(bytes(spark.read.format("binaryFile").load(path).first().content))
-
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model spells them, with ``BLANK`` for spaces. Null becomes empty."""
         spelled = [self._model.normalize(text or "") for text in texts.to_pylist()]

@@ -8,33 +8,46 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.llm.bpe import encode_documents
+from propensa.llm.bpe_vocabulary import load_bpe
 from propensa.llm.decontamination import flag_contaminated
 from propensa.llm.embedding_dedup import find_similar_embeddings
 from propensa.llm.html_text import extract_text
 from propensa.llm.language_id import fit_language_model, identify_languages
 from propensa.llm.line_dedup import remove_repeated_lines
+from propensa.llm.manifest import audit_documents, build_manifest
 from propensa.llm.near_dedup import NearDuplicates, find_near_duplicates
+from propensa.llm.periodic_runs import find_periodic_runs
 from propensa.llm.piece_vocabulary import PieceVocabulary
 from propensa.llm.pieces import encode_and_verify
 from propensa.llm.substring_dedup import remove_repeated_passages
 from propensa.llm.suffix_tree import fit_suffix_tree, score_texts
 from propensa.llm.toxicity import fit_toxicity_model, labelled_texts, score_toxicity
+from propensa.sources.files import read_bytes
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in ``TOKENIZER_DIR``, which is a folder of the submitting machine or any URI."""
+    folder = os.environ["TOKENIZER_DIR"]
+    folder = folder if urlsplit(folder).scheme else f"file:{Path(folder).absolute()}"
+    return f"{folder}/{name}"
+
+
 def load_vocabulary(spark: SparkSession, model_path: str | None = None) -> PieceVocabulary:
-    """The given SentencePiece model, or the default one in the local folder ``TOKENIZER_DIR``."""
-    path = model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL).absolute().as_uri()
-    return PieceVocabulary.load(spark, path)
+    """The given SentencePiece model, or the default one in ``TOKENIZER_DIR``."""
+    return PieceVocabulary(read_bytes(spark, model_path or tokenizer_file(PIECE_MODEL)))
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -104,3 +117,48 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links and group, linking those with a cosine of at least 0.95."""
     return find_similar_embeddings(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its most repetitive run, and digests of all its runs and its collapsed text.
+
+    Of runs with equally many periods, the one that starts first and then the shortest is reported.
+    """
+    strongest = """aggregate(runs, get(runs, 0), (best, run) ->
+        if(run.length * best.period > best.length * run.period, run, best))"""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("strongest", F.expr(strongest)).selectExpr(
+        "doc_id",
+        "bigint(array_size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length div strongest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )
+
+
+def manifest_audit_report(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document of a copy of a corpus, whether it verifies against the original's manifest."""
+    siblings = "array_join(transform(proof, step -> step.left || step.right), '')"
+    return audit_documents(copy, build_manifest(original)).selectExpr(
+        *("key AS doc_id", "leaf", "subroot", "root"),
+        f"sha2({siblings}, 256) AS proof_sha256",
+        *("folded_root", "verified", "status"),
+    )
+
+
+def byte_pair_tokens(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of what they decode to."""
+    vocabulary = load_bpe(spark, model_path or tokenizer_file(BYTE_PAIR_MODEL))
+    docs = read_table(spark, sf_dir, "documents")
+    return encode_documents(docs, vocabulary, with_decoded=True).selectExpr(
+        "doc_id",
+        "bigint(array_size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "n_chunks",
+        "n_reused",
+    )
