@@ -49,7 +49,7 @@ class Manifest:
     """The trees of a corpus. ``root`` is None if it has no rows.
 
     ``leaves`` has each row's ``key``, ``leaf``, ``tree`` and ``position`` in ``groups``, and
-    ``subroots`` has each ``tree`` and its ``position`` in ``top``.
+    ``subroots`` has each ``tree`` and its ``position`` in the one tree, ``corpus``, of ``top``.
     """
 
     layout: ManifestLayout
@@ -62,7 +62,7 @@ class Manifest:
     def prove(self, entries: DataFrame | None = None) -> DataFrame:
         """Some rows of ``leaves``, by default all, with their ``subroot``, ``root`` and ``proof``."""
         entries = self.leaves if entries is None else entries
-        requests = self.subroots.selectExpr("tree AS group_tree", "'' AS tree", "position")
+        requests = self.subroots.selectExpr("tree AS group_tree", "corpus AS tree", "position")
         beyond = self.top.prove(requests).selectExpr("group_tree AS tree", "proof")
         proved = self.groups.prove(entries, beyond).withColumnRenamed("root", "subroot")
         return proved.drop("tree").withColumn("root", F.lit(self.root).cast("string"))
@@ -112,11 +112,12 @@ def build_manifest(docs: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     leaves = _numbered(hashed, "tree", ["key", "leaf"], "position")
     groups = Forest.grow(leaves.withColumnRenamed("leaf", "digest"), layout.block_height)
 
-    subroots = _numbered(groups.roots.withColumn("corpus", F.lit("")), "corpus", ["tree"], "position")
+    together = groups.roots.withColumn("corpus", F.lit(""))
+    subroots = _numbered(together, "corpus", ["tree"], "position")
     digests = subroots.selectExpr("corpus AS tree", "position", "root AS digest")
     top = Forest.grow(digests, layout.block_height)
     root = top.roots.agg(F.max("root")).first()[0]
-    return Manifest(layout, root, leaves, groups, subroots.select("tree", "position"), top)
+    return Manifest(layout, root, leaves, groups, subroots.drop("root"), top)
 
 
 def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
