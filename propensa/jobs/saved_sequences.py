@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensa.columns import ROUND_SCORES
 from propensa.jobs.sequence_scoring import train_sequence_model
-from propensa.models.sequence import SequenceModel, pool_sequences, with_log_odds
+from propensa.models.embedding import FieldEmbeddings
+from propensa.models.sequence import SequenceModel, embed_sequences, with_log_odds
 from propensa.operators.event_sample import SequenceEncoding, sequences_at
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
@@ -22,17 +23,18 @@ from propensa.sources.workspace import output_folder
 def fit_and_save_sequences(
     spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> None:
-    """Train the sequence model and save it with its caps, bins and dictionaries.
+    """Train the sequence model and save it with its caps, bins, dictionaries and code vectors.
 
     The fit sees the events through the last cutoff and the flags through the month after it.
     """
     last = settings.last_cutoff
     month_after = (last + timedelta(days=32)).replace(day=1) - timedelta(days=1)
     seen = Extracts(spark, input_dir, through=last, flags_through=month_after)
-    model, encoding = train_sequence_model(seen, output_dir, settings)
+    model, encoding, embeddings = train_sequence_model(seen, output_dir, settings)
     path = claim(spark, _model_path(output_dir))
     model.write().overwrite().save(path)
     encoding.save(f"{path}/encoding")
+    embeddings.save(f"{path}/embeddings")
     mark_finished(spark, path)
 
 
@@ -59,7 +61,8 @@ def score_saved_sequences(
         f"bigint({' + '.join(unseen)}) AS unseen_count",
         *sizes,
     )
-    scored = with_log_odds(pool_sequences(sequences, sizes), SequenceModel.load(path))
+    embedded = embed_sequences(sequences, FieldEmbeddings.load(spark, f"{path}/embeddings"))
+    scored = with_log_odds(embedded, SequenceModel.load(path))
     scores = scored.select("id", "kept_count", "unseen_count", *ROUND_SCORES)
     return store(scores, f"{output_folder(spark, output_dir)}/sequence_scores_{cutoff}")
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, is_dataclass, replace
 from datetime import date, timedelta
 from typing import Any, Literal
 
+# The settings that decide what a feature means, which later runs must share with the first.
+FEATURE_SETTINGS = ("event_types", "windows", "window_anchor")
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -58,11 +61,21 @@ class Settings:
     windows: tuple[tuple[str, int], ...] = (("l1m", 30), ("l3m", 90))
     window_anchor: Literal["newest", "cutoff"] = "newest"
     top_cells: int = 30
+    # The rate that the target encoding gives a cell of which it has seen no row.
+    cell_prior: float = 0.5
 
     top_codes: int = 64
     monthly_cell: Literal["first", "modal"] = "first"
     quantiles: int = 128
     sequence_length: int = 4096
+    # The length of a code's learned vector, and the fields that have so few codes as to need less.
+    vector_width: int = 8
+    narrow_fields: tuple[tuple[str, int], ...] = (
+        ("currency", 3),
+        ("weekday", 3),
+        ("hour", 4),
+        ("dt", 3),
+    )
 
     # The most bins into which the trees divide a numeric feature, that of missing values included.
     bins: int = 64
@@ -86,6 +99,8 @@ class Settings:
             raise ValueError(f"holdout must list lower-case hex digits, got {self.holdout}")
         if not (3 <= self.bins <= 127 and self.top_cells <= 125):
             raise ValueError("a tree's feature has 3 to 127 bins, and so at most 125 top cells")
+        if not all(1 <= n <= 64 for n in [self.vector_width, *dict(self.narrow_fields).values()]):
+            raise ValueError("a code's vector has 1 to 64 numbers")
         if self.window_anchor not in ("newest", "cutoff"):
             raise ValueError(f"window_anchor is 'newest' or 'cutoff', got {self.window_anchor!r}")
         if self.monthly_cell not in ("first", "modal"):
@@ -99,6 +114,9 @@ class Settings:
     def folds(self) -> list[int]:
         return sorted({int(digit, 16) for digit in self.holdout})
 
+    def vector_widths(self, fields: Iterable[str]) -> dict[str, int]:
+        return {field: dict(self.narrow_fields).get(field, self.vector_width) for field in fields}
+
     def to_toml(self, names: Sequence[str]) -> str:
         """Some settings that are numbers, texts or lists of them, as a TOML document."""
         return "".join(f"{name} = {json.dumps(getattr(self, name))}\n" for name in names)

@@ -13,7 +13,7 @@ from propensa.columns import ROUND_SCORES, TARGETS
 from propensa.jobs.event_order import event_order_scores
 from propensa.jobs.saved_sequences import score_new_sequences, score_saved_sequences
 from propensa.jobs.sequence_scoring import sequence_round_validation
-from propensa.models.sequence import pool_sequences
+from propensa.models.sparse_codes import pool_sequences
 from propensa.plans.sequences_sql import SEQUENCE_SAMPLE
 from propensa.settings import DEFAULTS
 from propensa.sources.schemas import InvalidInput
