@@ -1,11 +1,11 @@
-"""Small file operations on whichever file system Spark is configured for. Nothing is deleted."""
+"""Small file operations on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = "_FINISHED"
 
@@ -42,9 +42,21 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The path, size and time of every data file under some paths. None is opened."""
+    files = spark.read.format("binaryFile").load(sorted(set(paths)), recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime", "_metadata.file_path")
+
+
 def describe(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the path, size and time of every data file under some paths. None is opened."""
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    """A digest of the :func:`data_files` under some paths."""
+    files = data_files(spark, paths)
     digest = "bit_xor(xxhash64(path, length, modificationTime))"
     count, value = files.selectExpr("count(*)", f"hex({digest})").first()
     return f"{', '.join(paths)}: {count} files, digest {value}"
@@ -96,3 +108,28 @@ def subfolders(spark: SparkSession, folder: str, name: str) -> list[str]:
     # One text for all paths spares a call into the JVM for each.
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
     return re.findall(rf"/{name}=([\w-]+)[,}}]", listing)
+
+
+class OwnFolders:
+    """Folders that the running job made for itself. They are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def reserve(self, folder: str) -> str:
+        """Note that the job is about to make a folder that does not exist yet, and return it."""
+        if exists(self._spark, folder):
+            raise FileExistsError(f"{folder} already exists")
+        self._made.add(folder)
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Remove a reserved folder, or a folder that was written directly into one."""
+        if self._made.isdisjoint([folder, folder.rpartition("/")[0]]):
+            raise PermissionError(f"{folder} was not made by this run and will not be removed")
+        file_system, location = _locate(self._spark, folder)
+        file_system.delete(location, True)
+        self._made.discard(folder)
+
+    def __contains__(self, folder: str) -> bool:
+        return folder in self._made

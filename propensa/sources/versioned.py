@@ -2,24 +2,27 @@
 
 Each attempt at a version goes to a new folder and counts once it is marked finished. The mark
 lists the folders that make up the table from then on. Work that is repeated after a stop therefore
-neither loses nor doubles rows, and never touches what readers see until it is complete. Folders
-that the two newest versions do not list can be expired.
+neither loses nor doubles rows, and never touches what readers see until it is complete.
+
+A writer can expire the folders that it made itself once no retained version lists them. Those of
+earlier runs are only named, by :meth:`AppendTable.unlisted`.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, islice
 from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensa.sources.files import finished_stamp, mark_finished, subfolders
+from propensa.sources.files import OwnFolders, exists, finished_stamp, mark_finished, subfolders
 from propensa.sources.schemas import InvalidInput
 
-# Per partition value, its folders from old to new, each with how often its rows were merged.
+# Per partition value, its folders from old to new, each with a weight that decides on merging.
 Parts = dict[str, list[tuple[str, int]]]
 
 
@@ -28,6 +31,7 @@ class _Listing(NamedTuple):
     schema: str
     columns: list[str]
     parts: Parts
+    note: str = ""
 
 
 class AppendTable:
@@ -35,42 +39,71 @@ class AppendTable:
 
     Once a partition has ``fan_in`` folders that were merged equally often, the next version merges
     them. So readers open few folders, and a row is rewritten only a logarithmic number of times.
+
+    With ``retain``, only that many newest versions stay readable. Repeating a version needs the one
+    before it, so these are at least two.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, by: str | None = None, fan_in: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        by: str | None = None,
+        fan_in: int = 8,
+        retain: int | None = None,
     ) -> None:
+        if retain is not None and retain < 2:
+            raise ValueError(f"at least two versions must be retained, got {retain}")
         self.spark, self.folder, self.by, self.fan_in = spark, folder, by, fan_in
+        self.retain, self._own = retain, OwnFolders(spark)
+        # Per attempt that this writer made, its folders that are still there.
+        self._written: dict[str, set[str]] = {}
 
     def latest(self, before: float = inf) -> int | None:
         """The newest finished version, if there is any."""
         listing = self._listing(before)
         return listing and listing.version
 
-    def append(self, rows: DataFrame, version: int, replacing: Iterable = ()) -> None:
+    def note(self, before: float = inf) -> str:
+        """The text that was committed together with the newest version."""
+        return self._chosen(before, ())[0].note
+
+    def append(
+        self, rows: DataFrame, version: int, replacing: Iterable = (), note: str = ""
+    ) -> None:
         """Add rows as the given version, and with it empty the partitions ``replacing`` first."""
         listing, emptied = self._listing(version), set(map(str, replacing))
         parts = {k: v for k, v in listing.parts.items() if k not in emptied} if listing else {}
         merged = {}
         for value, folders in parts.items():
-            if [merges for _, merges in folders[-self.fan_in :]] == [folders[-1][1]] * self.fan_in:
-                parts[value], merged[value] = folders[: -self.fan_in], folders[-self.fan_in :]
+            if due := self._due([weight for _, weight in folders]):
+                parts[value], merged[value] = folders[:-due], folders[-due:]
         if merged:
             older = self._scan(listing, merged)
             rows = self._combine(rows.withColumn("version", F.lit(version)).unionByName(older))
-            # Without this, every small file that is read would be written as a file again.
-            rows = rows.hint("rebalance", self.by) if self.by else rows.hint("rebalance")
 
-        attempts = subfolders(self.spark, f"{self.folder}/version={version}", "attempt")
-        place = f"version={version}/attempt={max(map(int, attempts), default=-1) + 1}"
-        path = f"{self.folder}/{place}"
-        rows.write.parquet(path, partitionBy=self.by)
-        for value in subfolders(self.spark, path, self.by) if self.by else [""]:
-            merges = merged[value][-1][1] + 1 if value in merged else 0
-            folder = f"{place}/{self.by}={value}" if self.by else place
-            parts.setdefault(value, []).append((folder, merges))
-        listing = _Listing(version, rows.schema.toDDL(), rows.columns, parts)
-        mark_finished(self.spark, path, json.dumps(listing))
+        place = self._new_attempt(version)
+        written = self._write(rows, place, merged)
+        for value, entry in written.items():
+            parts.setdefault(value, []).append(entry)
+        listing = _Listing(version, rows.schema.toDDL(), rows.columns, parts, note)
+        mark_finished(self.spark, f"{self.folder}/{place}", json.dumps(listing))
+        if self.retain:
+            self._written[place] = {folder for folder, _ in written.values()}
+            self._expire()
+
+    def unlisted(self) -> list[str]:
+        """The folders of any run that no retained version needs, for the storage to expire."""
+        needed, found = self._needed(), []
+        for version in subfolders(self.spark, self.folder, "version"):
+            for attempt in subfolders(self.spark, f"{self.folder}/version={version}", "attempt"):
+                place = f"version={version}/attempt={attempt}"
+                if place not in needed:
+                    found.append(place)
+                elif self.by:
+                    values = subfolders(self.spark, f"{self.folder}/{place}", self.by)
+                    found += {f"{place}/{self.by}={value}" for value in values} - needed
+        return sorted(f"{self.folder}/{folder}" for folder in found)
 
     def read(self, before: float = inf, partitions: Iterable | None = None) -> DataFrame:
         """Some or all partitions as they stood before a version, by default as they stand now."""
@@ -79,14 +112,68 @@ class AppendTable:
     def _combine(self, versioned: DataFrame) -> DataFrame:
         return versioned.drop("version")
 
-    def _listing(self, before: float) -> _Listing | None:
+    def _due(self, weights: list[int]) -> int:
+        """How many of a partition's newest folders to merge, given how often each was merged."""
+        return self.fan_in * (weights[-self.fan_in :] == weights[-1:] * self.fan_in)
+
+    def _write(self, rows: DataFrame, place: str, merged: Parts) -> dict[str, tuple[str, int]]:
+        """Store an attempt's rows, and return the folder and weight of each partition."""
+        if merged:
+            # Without this, every small file that is read would be written as a file again.
+            rows = rows.hint("rebalance", self.by) if self.by else rows.hint("rebalance")
+        path = f"{self.folder}/{place}"
+        rows.write.parquet(path, partitionBy=self.by)
+        merges = {value: folders[-1][1] + 1 for value, folders in merged.items()}
+        if not self.by:
+            return {"": (place, merges.get("", 0))}
+        values = subfolders(self.spark, path, self.by)
+        return {value: (f"{place}/{self.by}={value}", merges.get(value, 0)) for value in values}
+
+    def _new_attempt(self, version: int) -> str:
+        parent = f"{self.folder}/version={version}"
+        if not exists(self.spark, parent):
+            self._own.reserve(parent)
+        attempt = max(map(int, subfolders(self.spark, parent, "attempt")), default=-1) + 1
+        self._own.reserve(f"{parent}/attempt={attempt}")
+        return f"version={version}/attempt={attempt}"
+
+    def _needed(self) -> set[str]:
+        """The retained attempts, the folders that they list, and all folders above those."""
+        needed = set()
+        for place, listing in islice(self._listings(inf), self.retain):
+            listed = (folder for folders in listing.parts.values() for folder, _ in folders)
+            for folder in (place, *listed):
+                needed.update(accumulate(folder.split("/"), "{}/{}".format))
+        return needed
+
+    def _expire(self) -> None:
+        """Remove what this writer made and no retained version needs."""
+        needed = self._needed()
+        for place in list(self._written):
+            if place in needed:
+                unneeded = self._written[place] - needed
+                self._written[place] -= unneeded
+            else:
+                parent = place.partition("/")[0]
+                whole = parent not in needed and f"{self.folder}/{parent}" in self._own
+                unneeded = [place, parent] if whole else [place]
+                del self._written[place]
+            for folder in unneeded:
+                self._own.remove(f"{self.folder}/{folder}")
+
+    def _listings(self, before: float) -> Iterator[tuple[str, _Listing]]:
+        """The place and listing of each version's last finished attempt, newest first."""
         versions = map(int, subfolders(self.spark, self.folder, "version"))
         for version in sorted((number for number in versions if number < before), reverse=True):
-            folder = f"{self.folder}/version={version}"
-            for attempt in sorted(subfolders(self.spark, folder, "attempt"), key=int, reverse=True):
-                if mark := finished_stamp(self.spark, f"{folder}/attempt={attempt}"):
-                    return _Listing(*json.loads(mark))
-        return None
+            attempts = subfolders(self.spark, f"{self.folder}/version={version}", "attempt")
+            for attempt in sorted(attempts, key=int, reverse=True):
+                place = f"version={version}/attempt={attempt}"
+                if mark := finished_stamp(self.spark, f"{self.folder}/{place}"):
+                    yield place, _Listing(*json.loads(mark))
+                    break
+
+    def _listing(self, before: float) -> _Listing | None:
+        return next((listing for _, listing in self._listings(before)), None)
 
     def _chosen(self, before: float, partitions: Iterable | None) -> tuple[_Listing, Parts]:
         listing = self._listing(before)
@@ -115,8 +202,9 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         by: str | None = None,
         fan_in: int = 8,
+        retain: int | None = None,
     ) -> None:
-        super().__init__(spark, folder, by, fan_in)
+        super().__init__(spark, folder, by, fan_in, retain)
         self.keys = list(keys)
 
     def read(

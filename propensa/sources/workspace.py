@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensa.sources.files import OwnFolders
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -30,5 +37,25 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, cut off from its lineage."""
+    if folder := _scratch_folder.get():
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Within this, the thread's checkpoints go to a new folder that is removed at the end.
+
+    It is for steps that store all their results, such as the batches of a long-running stream.
+    """
+    own = OwnFolders(spark)
+    folder = own.reserve(output_folder(spark))
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        own.remove(folder)
