@@ -12,6 +12,8 @@ from propensa.functions.calendar import epoch_seconds, event_date, month_end, se
 from propensa.operators.categories import field_name
 from propensa.operators.ordering import sorted_slices
 from propensa.operators.skew import Lookup, by_group_size, task_rows
+from propensa.sources.bucketed import is_gathered
+from propensa.sources.workspace import checkpoint
 
 RAW_SEQUENCE_FIELDS = ["event_type", "amount"]
 
@@ -34,9 +36,11 @@ class Lanes:
     client's days are dropped if ``limit`` of its events follow them within the month, as none of
     them is among the newest at any month-end. Its n other rows are dealt into sqrt(n / limit)
     lanes, so that no task collects more than about sqrt(n * limit). Other clients have one lane.
+
+    With ``keep_sizes``, the row counts of all clients stay available as ``sizes``.
     """
 
-    def __init__(self, events: DataFrame, limit: int) -> None:
+    def __init__(self, events: DataFrame, limit: int, keep_sizes: bool = False) -> None:
         later = Window.partitionBy(*CLIENT, "month").orderBy(F.desc("day"))
         days = events.groupBy(*CLIENT, event_date().alias("day")).count().repartition(*CLIENT)
         months = (
@@ -54,8 +58,12 @@ class Lanes:
             F.expr(f"ceil(sqrt(sum(needed_rows) / {limit})) AS lane_count"),
             F.expr("map_from_entries(collect_list(struct(month, first_day))) AS first_days"),
         )
-        self.limit = limit
-        self.busy = Lookup(clients.where(f"busy_rows > {task_rows(events)}"), CLIENT)
+        self.limit, self.sizes, is_busy = limit, None, F.col("busy_rows") > task_rows(events)
+        if keep_sizes:
+            needed_days = F.when(is_busy, F.col("first_days"))
+            clients = checkpoint(clients.withColumn("first_days", needed_days))
+            self.sizes = clients.select(*CLIENT, "busy_rows")
+        self.busy = Lookup(clients.where(is_busy), CLIENT)
 
     def deal(self, events: DataFrame) -> DataFrame:
         """The events that can be among the newest, shuffled by client and ``lane``."""
@@ -83,8 +91,7 @@ class Lanes:
 
         ``event_count`` is right if the key is the client alone.
         """
-        event = F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
-        lanes = dealt.withColumn("event", event).groupBy(*keys, "lane")
+        lanes = dealt.withColumn("event", _event(fields)).groupBy(*keys, "lane")
         newest = lanes.agg(
             F.expr("coalesce(max(busy_rows), count(*)) AS event_count"),
             newest_in_order(F.collect_list("event"), self.limit).alias("events"),
@@ -97,6 +104,10 @@ class Lanes:
         )
 
 
+def _event(fields: Sequence[str]) -> Column:
+    return F.struct("event_time", *fields, epoch_seconds("event_time").alias("second"))
+
+
 def aligned_arrays(fields: Sequence[str]) -> list[Column]:
     """The collected ``events`` as one array per field, led by their times in Unix seconds."""
     arrays = [F.expr(f"events.{field} AS {field}") for field in fields]
@@ -105,6 +116,9 @@ def aligned_arrays(fields: Sequence[str]) -> list[Column]:
 
 def recent_transactions(transactions: DataFrame, limit: int) -> DataFrame:
     """Per client, its newest raw transactions as ``events`` and its whole ``event_count``."""
+    if is_gathered(transactions):
+        events = newest_in_order(F.collect_list(_event(RAW_SEQUENCE_FIELDS)), limit).alias("events")
+        return transactions.groupBy(CLIENT).agg(F.expr("count(*) AS event_count"), events)
     lanes = Lanes(transactions, limit)
     return lanes.collect(lanes.deal(transactions), CLIENT, RAW_SEQUENCE_FIELDS)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.sizes import row_bytes
+from propensa.sources.bucketed import is_gathered
 from propensa.sources.workspace import checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -31,9 +32,14 @@ def _option(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def broadcast_budget(frame: DataFrame) -> int:
+    """The most bytes that the frame's session lets one broadcast have."""
+    return _option(frame, BROADCAST_BYTES)
+
+
 def fits_broadcast(frame: DataFrame, size: int) -> bool:
     """Whether the frame's session allows a broadcast of so many bytes."""
-    return size <= _option(frame, BROADCAST_BYTES)
+    return size <= broadcast_budget(frame)
 
 
 def task_rows(frame: DataFrame) -> int:
@@ -41,6 +47,11 @@ def task_rows(frame: DataFrame) -> int:
     return _option(frame, BUSY_ROWS)
 
 
+def key_sizes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its number of events as ``busy_rows``."""
+    return events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))
+
+
 class Lookup:
     """A table with one row per key, prepared for joins with raw events.
 
@@ -50,7 +61,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         table = checkpoint(table)
         self.keys = list(keys)
-        self.size = table.select(F.sum(row_bytes(table))).first()[0] or 0
+        size = F.coalesce(F.sum(row_bytes(table)), F.lit(0))
+        self.count, self.size = table.agg(F.count("*"), size).first()
         self.fits = fits_broadcast(table, self.size)
         self.table = F.broadcast(table) if self.fits else table
 
@@ -88,8 +100,9 @@ def by_group_size(
     ``ordinary`` gets its rows already shuffled by the keys. ``busy`` gets its rows where they lie,
     with the size of their group as ``busy_rows``.
     """
-    sizes = events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))
-    large = Lookup(sizes.where(f"busy_rows > {task_rows(events)}"), keys)
+    if "client_id" in keys and is_gathered(events):
+        return ordinary(events)
+    large = Lookup(key_sizes(events, keys).where(f"busy_rows > {task_rows(events)}"), keys)
     if not large.size:
         return ordinary(events.repartition(*keys))
     gathered = large.join(events, "left_anti", large).repartition(*keys)

@@ -69,9 +69,12 @@ def transaction_code_diversity(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many different values of each transaction code a client has used."""
-    extracts = Extracts(spark, input_dir)
-    features = code_diversity(extracts.transactions, settings.cutoffs)
-    return keys_first(known_clients(features, extracts.roster))
+
+    def count(extracts: Extracts) -> DataFrame:
+        features = code_diversity(extracts.transactions, settings.cutoffs)
+        return known_clients(features, extracts.roster)
+
+    return keys_first(Extracts(spark, input_dir).per_share(count))
 
 
 def monthly_snapshot_backfill(

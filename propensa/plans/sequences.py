@@ -45,13 +45,19 @@ def client_event_sequences(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each listed client's newest raw transactions as aligned arrays in order of time."""
-    extracts = Extracts(spark, input_dir)
-    recent = recent_transactions(extracts.transactions, settings.sequence_length)
-    arrays = recent.select(*CLIENT, "event_count", *aligned_arrays(RAW_SEQUENCE_FIELDS))
-    return keys_first(known_clients(arrays, extracts.roster))
+
+    def collect(extracts: Extracts) -> DataFrame:
+        recent = recent_transactions(extracts.transactions, settings.sequence_length)
+        arrays = recent.select(*CLIENT, "event_count", *aligned_arrays(RAW_SEQUENCE_FIELDS))
+        return known_clients(arrays, extracts.roster)
+
+    return keys_first(Extracts(spark, input_dir).per_share(collect))
 
 
 def event_type_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each listed client, which transaction type follows which, how often and how quickly."""
-    extracts = Extracts(spark, input_dir)
-    return keys_first(known_clients(type_transitions(extracts.transactions), extracts.roster))
+
+    def count(extracts: Extracts) -> DataFrame:
+        return known_clients(type_transitions(extracts.transactions), extracts.roster)
+
+    return keys_first(Extracts(spark, input_dir).per_share(count))

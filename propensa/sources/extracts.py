@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property, reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, POPULATIONS, TARGETS
 from propensa.functions.calendar import through_day
 from propensa.functions.numeric import nan_to_null
+from propensa.sources.bucketed import SHARES, ClientLayout, Share, with_gathered_mark
 from propensa.sources.files import describe
 from propensa.sources.schemas import RAW, read_checked
 
@@ -23,8 +24,10 @@ class Extracts:
 
     A table is opened and checked when it is first used, so a job needs only the tables it reads.
     ``through`` hides everything dated after that day, as if it had not arrived yet, and
-    ``flags_through`` sets another such day for the flags. ``clients`` is a condition on population
-    and client_id that hides all other clients.
+    ``flags_through`` sets another such day for the flags. ``after`` hides the events through that
+    day. ``clients`` is a condition on population and client_id that hides all other clients.
+
+    The folder may also be a delivery that was stored by client, of which ``shares`` are read.
     """
 
     spark: SparkSession
@@ -33,9 +36,27 @@ class Extracts:
     through: date | None = None
     clients: Column | None = None
     flags_through: date | None = None
+    after: date | None = None
+    shares: Sequence[Share] = SHARES
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    @cached_property
+    def layout(self) -> ClientLayout | None:
+        return ClientLayout.find(self.spark, self.folder)
+
+    def per_share(self, build: Callable[[Extracts], DataFrame]) -> DataFrame:
+        """The result of a step that treats every client by itself.
+
+        On a delivery stored by client it runs once per share, and the bucketed one stays in place.
+        """
+        if self.layout is None:
+            return build(self)
+        results = (build(replace(self, shares=[share])) for share in self.shares)
+        return with_gathered_mark(reduce(DataFrame.unionByName, results), False)
+
     def path(self, kind: str, population: str) -> str:
+        if self.layout:
+            return f"{self.layout.folder}/{kind}"
         return f"{self.folder}/{kind}_{population}.parquet"
 
     def fingerprint(self, *kinds: str) -> str:
@@ -45,7 +66,10 @@ class Extracts:
 
     def raw(self, kind: str) -> DataFrame:
         """The rows of one kind as delivered, with their table's suffix as ``population``."""
-        tables = [self._table(kind, population) for population in self.populations]
+        if self.layout:
+            tables = [self._share(kind, share) for share in self.shares]
+        else:
+            tables = [self._table(kind, population) for population in self.populations]
         rows = reduce(DataFrame.unionByName, tables)
         return rows if self.clients is None else rows.where(self.clients)
 
@@ -88,10 +112,19 @@ class Extracts:
 
     def _events(self, kind: str) -> DataFrame:
         events = self.raw(kind)
+        if self.after is not None:
+            events = events.where(~through_day("event_time", self.after))
         if self.through is None:
             return events
         return events.where(through_day("event_time", self.through))
 
+    def _share(self, kind: str, share: Share) -> DataFrame:
+        path = f"{self.layout.folder}/{kind}/{share}"
+        if path not in self._opened:
+            self._opened[path] = self.layout.read(self.spark, kind, share)
+        rows = self._opened[path].where(F.col("population").isin(list(self.populations)))
+        return with_gathered_mark(rows, list(self.shares) == ["bucketed"])
+
     def _table(self, kind: str, population: str) -> DataFrame:
         path = self.path(kind, population)
         if path not in self._opened:
