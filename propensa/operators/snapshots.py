@@ -18,8 +18,9 @@ from propensa.functions.calendar import (
 )
 from propensa.functions.flags import has_labels, label_vector
 from propensa.functions.keys import client_fold, in_holdout, snapshot_id
-from propensa.operators.skew import Lookup
+from propensa.operators.membership import keep_listed
 from propensa.settings import Settings
+from propensa.sources.bucketed import is_gathered
 from propensa.sources.tables import small_table
 
 
@@ -28,9 +29,9 @@ def known_clients(summary: DataFrame, roster: DataFrame) -> DataFrame:
     return summary.join(roster, CLIENT, "left_semi")
 
 
-def known_events(events: DataFrame, roster: DataFrame, busy: Lookup | None = None) -> DataFrame:
+def known_events(events: DataFrame, roster: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Keep the raw events whose client is listed in the same population."""
-    return Lookup(roster, CLIENT).join(events, "left_semi", busy)
+    return keep_listed(events, roster, CLIENT, sizes)
 
 
 def as_of(events: DataFrame, cutoff: date) -> DataFrame:
@@ -62,7 +63,7 @@ def months_at_cutoffs(partials: DataFrame, cutoffs: Sequence[date]) -> DataFrame
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     gathered = (
-        partials.repartition(*CLIENT)
+        (partials if is_gathered(partials) else partials.repartition(*CLIENT))
         .withColumn("counted_days", F.bit_or("days").over(earlier))
         .withColumn("new_days", F.expr("bit_count(days & ~coalesce(counted_days, 0))"))
     )
