@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, SNAPSHOT, TARGETS
 from propensa.functions.calendar import days_since
 from propensa.operators.geo import CLIENT_MONTH, daily_cell_counts, first_cells
-from propensa.operators.skew import Lookup
 from propensa.operators.snapshots import aggregate_at_cutoffs, known_clients, known_events
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.sorted_table import SortedTable
 from propensa.sources.tables import keys_first
-from propensa.sources.versioned import KeyedTable
 from propensa.sources.workspace import checkpoint, output_folder
-from propensa.streaming.arrivals import Arrivals, catch_up, keep_current
+from propensa.streaming.arrivals import RETAINED_BATCHES, Arrivals, for_each_batch, keep_current
 
 CLIENT_DAY_CELL = [*CLIENT, "event_date", "geohash_4"]
 
@@ -35,26 +34,31 @@ def stream_geo_daily_counts(
     Counts add up, so the stored table is all that the stream has to remember.
     """
     path = f"{output_folder(spark, output_dir)}/current_geo_daily"
-    table = KeyedTable(spark, path, CLIENT_DAY_CELL, by="mon")
+    table = daily_count_table(spark, path)
     add = partial(add_pings, table, Extracts(spark, input_dir).roster)
-    catch_up(Arrivals(spark, input_dir).pings.writeStream.foreachBatch(add), path)
-    return keys_first(table.read().drop("mon"))
+    for_each_batch(Arrivals(spark, input_dir).pings.writeStream, add, path)
+    return keys_first(table.read())
 
 
-def add_pings(table: KeyedTable, roster: DataFrame, pings: DataFrame, batch: int) -> None:
-    """Upsert the counts that a batch changes, reading only the months that it touches.
+def daily_count_table(
+    spark: SparkSession, path: str, file_rows: int = 2**17, fan_in: int = 8
+) -> SortedTable:
+    """The stored counts, by day and then a hash of the client, as most pings arrive on time."""
+    order = f"unix_date(event_date) * {2**29}L + pmod(xxhash64(client_id), {2**29})"
+    return SortedTable(spark, path, CLIENT_DAY_CELL, order, file_rows, fan_in, RETAINED_BATCHES)
+
+
+def add_pings(table: SortedTable, roster: DataFrame, pings: DataFrame, batch: int) -> None:
+    """Upsert the counts that a batch changes, opening only the files that may hold them.
 
     They build on the table as it stood before the batch, so a replay writes the same rows.
     """
     # A busy client can have very many days and cells, so these rows are joined like raw events.
-    counts = known_events(daily_cell_counts(pings), roster)
-    counts = counts.select(*CLIENT_DAY_CELL, F.last_day("event_date").alias("mon"), "cnt")
+    counts = known_events(daily_cell_counts(pings), roster).select(*CLIENT_DAY_CELL, "cnt")
     if table.latest(before=batch) is not None:
         counts = checkpoint(counts)
-        months = [row.mon for row in counts.select("mon").distinct().collect()]
-        changed = Lookup(counts.select(CLIENT_DAY_CELL), CLIENT_DAY_CELL)
-        both = counts.unionByName(table.read(batch, months, partial(changed.join, how="left_semi")))
-        counts = both.groupBy(*CLIENT_DAY_CELL, "mon").agg(F.sum("cnt").alias("cnt"))
+        both = counts.unionByName(table.look_up(counts, before=batch))
+        counts = both.groupBy(CLIENT_DAY_CELL).agg(F.sum("cnt").alias("cnt"))
     table.append(counts, batch)
 
 

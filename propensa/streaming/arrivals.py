@@ -10,15 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import keys_first
 from propensa.sources.versioned import KeyedTable
+from propensa.sources.workspace import scratch
 
 # The session option that limits how many files of each table one micro-batch reads.
 FILES_PER_BATCH = "spark.propensa.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = 10_000
+# A stream's tables stay readable as of this many batches. What only older ones need is removed.
+RETAINED_BATCHES = 2
 
 
 class Arrivals(Extracts):
     """A delivery whose tables are streams: each table is a file, or a folder that gains files."""
 
+    layout = None
+
     def _open(self, kind: str, population: str) -> DataFrame:
         schema = super()._open(kind, population).schema
         files = self.spark.conf.get(FILES_PER_BATCH, str(_DEFAULT_FILES_PER_BATCH))
@@ -35,6 +40,18 @@ def catch_up(writer: DataStreamWriter, table_path: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def for_each_batch(
+    writer: DataStreamWriter, handle: Callable[[DataFrame, int], None], table_path: str
+) -> None:
+    """:func:`catch_up` with a step that stores each batch, and whose checkpoints then go."""
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch(rows.sparkSession):
+            handle(rows, batch)
+
+    catch_up(writer.foreachBatch(handle_and_tidy), table_path)
+
+
 def keep_current(
     spark: SparkSession,
     aggregate: DataFrame,
@@ -47,10 +64,10 @@ def keep_current(
     The state holds running totals, so a batch that is replayed after a stop writes the same rows
     under the same version. ``finish`` sees the changed rows before they are stored.
     """
-    table = KeyedTable(spark, table_path, keys)
+    table = KeyedTable(spark, table_path, keys, retain=RETAINED_BATCHES)
 
     def upsert(changed: DataFrame, batch: int) -> None:
         table.append(finish(changed), batch)
 
-    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(upsert), table_path)
+    for_each_batch(aggregate.writeStream.outputMode("update"), upsert, table_path)
     return keys_first(table.read())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -20,7 +21,7 @@ from propensa.sources.files import is_finished
 from propensa.sources.schemas import DIALOG_SCORE_TABLE
 from propensa.sources.versioned import AppendTable
 from propensa.sources.workspace import checkpoint, output_folder
-from propensa.streaming.arrivals import Arrivals, catch_up
+from propensa.streaming.arrivals import RETAINED_BATCHES, Arrivals, catch_up, for_each_batch
 
 _DIALOG = ["client_id", "event_time", "embedding", "label_mon"]
 
@@ -58,18 +59,25 @@ def stream_labelled_dialogs(
     dialogs = with_label_month(arrivals.dialogs).select(_DIALOG)
     flags = arrivals.flags.withColumnRenamed("mon", "label_mon").select(*LABEL_KEY, *TARGETS)
     both = dialogs.unionByName(flags, allowMissingColumns=True)
-    catch_up(both.writeStream.foreachBatch(partial(match_batch, spark, path)), path)
+    for_each_batch(both.writeStream, dialog_matcher(spark, path), path)
     return AppendTable(spark, path).read()
 
 
-def match_batch(spark: SparkSession, path: str, arrived: DataFrame, batch: int) -> None:
+def dialog_matcher(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+    """The step that stores one batch after another in the training table and its side tables."""
+    table = partial(AppendTable, spark, retain=RETAINED_BATCHES)
+    sides = (table(f"{path}_{name}", by="label_mon") for name in ("flags", "waiting"))
+    return partial(_match_batch, table(path), *sides)
+
+
+def _match_batch(
+    labelled: AppendTable, seen: AppendTable, waiting: AppendTable, arrived: DataFrame, batch: int
+) -> None:
     """Match new dialogs with all flags so far, and release the dialogs that new flags label.
 
     Both side tables are partitioned by month. A batch reads the flags of its own months only, and
     the waiting dialogs of the months in which it brings new flags, whose rest it then writes anew.
     """
-    seen = AppendTable(spark, f"{path}_flags", by="label_mon")
-    waiting = AppendTable(spark, f"{path}_waiting", by="label_mon")
     flags = new_flags = arrived.where(has_labels()).select(*LABEL_KEY, *TARGETS).distinct()
     dialogs, reopened = arrived.where(~has_labels()).select(_DIALOG), []
     if seen.latest(before=batch) is not None:
@@ -81,7 +89,7 @@ def match_batch(spark: SparkSession, path: str, arrived: DataFrame, batch: int)
 
     joined = Lookup(flags, LABEL_KEY).join(dialogs, "left")
     unmatched = joined.where(~has_labels()).select(_DIALOG)
-    AppendTable(spark, path).append(joined.where(has_labels()).select(*_DIALOG, *TARGETS), batch)
+    labelled.append(joined.where(has_labels()).select(*_DIALOG, *TARGETS), batch)
     waiting.append(unmatched.hint("rebalance", "label_mon"), batch, replacing=reopened)
     seen.append(new_flags.hint("rebalance", "label_mon"), batch)
 

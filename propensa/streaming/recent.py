@@ -14,17 +14,13 @@ from propensa.operators.sequences import (
     newest_in_order,
     recent_transactions,
 )
-from propensa.operators.skew import Lookup
 from propensa.operators.snapshots import known_clients
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.sorted_table import SortedTable
 from propensa.sources.tables import keys_first
-from propensa.sources.versioned import KeyedTable
 from propensa.sources.workspace import checkpoint, output_folder
-from propensa.streaming.arrivals import Arrivals, catch_up
-
-# The stored table is partitioned by a hash of the client into this many buckets.
-_BUCKETS = 32
+from propensa.streaming.arrivals import RETAINED_BATCHES, Arrivals, for_each_batch
 
 
 def stream_recent_sequences(
@@ -39,29 +35,33 @@ def stream_recent_sequences(
     the table as it stood before that batch, so late rows take their place and replays are safe.
     """
     path = f"{output_folder(spark, output_dir)}/current_sequences"
-    table, roster = KeyedTable(spark, path, CLIENT, by="bucket"), Extracts(spark, input_dir).roster
+    table, roster = sequence_table(spark, path), Extracts(spark, input_dir).roster
     arriving = Arrivals(spark, input_dir).transactions
     needed = arriving.select(*CLIENT, "event_time", *RAW_SEQUENCE_FIELDS)
     merge = partial(merge_recent, table, roster, settings.sequence_length)
-    catch_up(needed.writeStream.foreachBatch(merge), path)
+    for_each_batch(needed.writeStream, merge, path)
     arrays = aligned_arrays(RAW_SEQUENCE_FIELDS)
     return keys_first(table.read().select(*CLIENT, "event_count", *arrays))
 
 
+def sequence_table(
+    spark: SparkSession, path: str, file_rows: int = 2**11, fan_in: int = 8
+) -> SortedTable:
+    """The stored sequences, in files that each cover a narrow range of the clients' hashes."""
+    order = f"pmod(xxhash64(client_id), {2**52})"
+    return SortedTable(spark, path, CLIENT, order, file_rows, fan_in, RETAINED_BATCHES)
+
+
 def merge_recent(
-    table: KeyedTable, roster: DataFrame, limit: int, transactions: DataFrame, batch: int
+    table: SortedTable, roster: DataFrame, limit: int, transactions: DataFrame, batch: int
 ) -> None:
-    """Merge one batch. Only its clients' buckets are opened, and only their rows are shuffled."""
-    bucket = F.pmod(F.xxhash64("client_id"), F.lit(_BUCKETS))
+    """Merge one batch. Only its clients' files are opened, and only their rows are shuffled."""
     changed = known_clients(recent_transactions(transactions, limit), roster)
-    changed = changed.withColumn("bucket", bucket)
     if table.latest(before=batch) is not None:
         changed = checkpoint(changed)
-        buckets = changed.agg(F.collect_set("bucket")).first()[0]
-        of_changed = partial(Lookup(changed.select(CLIENT), CLIENT).join, how="left_semi")
-        stored = table.read(batch, buckets, of_changed)
-        changed = changed.unionByName(stored).groupBy(*CLIENT, "bucket").agg(
+        both = changed.unionByName(table.look_up(changed, before=batch))
+        changed = both.groupBy(CLIENT).agg(
             F.sum("event_count").alias("event_count"),
             newest_in_order(F.flatten(F.collect_list("events")), limit).alias("events"),
         )
-    table.append(changed.hint("rebalance", "bucket"), batch)
+    table.append(changed, batch)

@@ -25,6 +25,9 @@ class Effort:
     def files_opened(self, location: str) -> int:
         return self._total("number of files read", location)
 
+    def bytes_opened(self, location: str) -> int:
+        return self._total("size of files read", location)
+
     def _total(self, metric: str, location: str) -> int:
         return sum(n for name, place, n in self.scans if name == metric and location in place)
 

@@ -13,7 +13,7 @@ from propensa.models.ensemble import Ensemble
 from propensa.plans.sequences import client_event_sequences
 from propensa.settings import DEFAULTS
 from propensa.sources.extracts import Extracts
-from propensa.sources.versioned import AppendTable, KeyedTable
+from propensa.sources.versioned import AppendTable
 from propensa.streaming import aggregates, dialogs, recent, tables_sql
 from propensa.streaming.arrivals import FILES_PER_BATCH
 from tests.compare import assert_same_rows, run_sql
@@ -117,17 +117,54 @@ def test_a_small_batch_of_transactions_costs_little_in_a_large_table(spark, set_
 
     set_conf({"spark.sql.maxMetadataStringLength": 1000})
     batches = [batch(2000, 0), *(batch(2, hour) for hour in range(1, 21))]
-    table = KeyedTable(spark, str(tmp_path), CLIENT, by="bucket", fan_in=3)
+    table = recent.sequence_table(spark, str(tmp_path), fan_in=3)
     merge = partial(recent.merge_recent, table, batches[0].select(CLIENT), 5)
     efforts = list(efforts_of_small_batches(spark, merge, batches))
     assert 0 < max(effort.files_opened(tmp_path.name) for effort in efforts) <= 32
-    # Now and then a batch also merges the folders of its two buckets.
+    # Now and then a batch also merges the small folders before it.
     shuffled = sorted(effort.rows_shuffled for effort in efforts)
     assert shuffled[-4] < 100 and shuffled[-1] < 300
     counts = table.read().groupBy("event_count").count().collect()
     assert sorted(counts) == [(1, 1998), (21, 2)]
 
 
+def events_of(spark, clients, day=1):
+    return spark.range(clients, numPartitions=4).selectExpr(
+        "string(id) AS client_id",
+        "'train' AS population",
+        f"make_timestamp_ntz(2022, 5, {day}, 0, 0, 0) AS event_time",
+        *("1 AS event_type", "1D AS amount", "4L AS geohash_4", "5L AS geohash_5"),
+    )
+
+
+def test_a_batch_opens_no_more_bytes_when_the_sequences_grow_tenfold(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    changed, opened = 40, []
+    for clients in (2000, 20_000):
+        everyone, path = events_of(spark, clients), f"{tmp_path}/{clients}"
+        table = recent.sequence_table(spark, path, file_rows=25)
+        recent.merge_recent(table, everyone.select(CLIENT), 5, everyone, 0)
+        with measured(spark) as effort:
+            recent.merge_recent(table, everyone.select(CLIENT), 5, events_of(spark, changed, 2), 1)
+        assert effort.files_opened(f"{path}/version=0") <= changed
+        opened.append(effort.bytes_opened(path))
+    assert 0 < opened[1] < 1.5 * opened[0]
+    counts = table.read().groupBy("event_count").count().collect()
+    assert sorted(counts) == [(1, clients - changed), (2, changed)]
+
+
+def test_a_batch_of_pings_opens_the_files_of_its_keys_and_not_its_month(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    month = events_of(spark, 6000, day="int(1 + id % 30)")
+    table = aggregates.daily_count_table(spark, str(tmp_path), file_rows=50)
+    aggregates.add_pings(table, month.select(CLIENT), month, 0)
+    punctual_and_late = month.where("day(event_time) = 30 OR client_id IN ('1', '2', '3')")
+    with measured(spark) as effort:
+        aggregates.add_pings(table, month.select(CLIENT), punctual_and_late, 1)
+    assert 203 <= effort.rows_read(f"{tmp_path}/version=0") <= 200 + 5 * 50
+    assert sorted(table.read().groupBy("cnt").count().collect()) == [(1, 5797), (2, 203)]
+
+
 def test_daily_counts_are_stored_once_and_not_as_stream_state(spark, awkward_dir, tmp_path):
     aggregates.stream_geo_daily_counts(spark, awkward_dir, tmp_path)
     (progress,) = tmp_path.glob("*_progress")
@@ -143,7 +180,7 @@ def test_a_small_batch_of_pings_reads_only_its_month(spark, set_conf, tmp_path):
 
     set_conf({"spark.sql.maxMetadataStringLength": 1000})
     batches = [batch(2000, 4), *[batch(2, 5)] * 5]
-    table = KeyedTable(spark, str(tmp_path), aggregates.CLIENT_DAY_CELL, by="mon", fan_in=3)
+    table = aggregates.daily_count_table(spark, str(tmp_path), fan_in=3)
     add = partial(aggregates.add_pings, table, batches[0].select(CLIENT))
     efforts = list(efforts_of_small_batches(spark, add, batches))
     assert 0 < max(effort.rows_read(tmp_path.name) for effort in efforts) < 100
@@ -165,7 +202,7 @@ def test_released_dialogs_stop_waiting_and_small_batches_cost_little(spark, set_
     path = str(tmp_path / "labelled")
     small = [batch((n + 1, n + 2, 6), (n, n + 1, 6)) for n in range(20)]
     batches = [batch((0, 2000, 12), (0, 2000, 3)), *small]
-    match = partial(dialogs.match_batch, spark, path)
+    match = dialogs.dialog_matcher(spark, path)
     efforts = list(efforts_of_small_batches(spark, match, batches))
     # Now and then a batch also merges folders, after which the next ones open only a few again.
     opened = [effort.files_opened(tmp_path.name) for effort in efforts]
