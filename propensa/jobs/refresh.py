@@ -1,18 +1,37 @@
-"""Keeping the stored feature table current, one month at a time."""
+"""Keeping the stored feature table current, one month at a time.
+
+Each refresh stores the mergeable totals of all events so far, and which files they came from. The
+next one adds to them its own month's rows and the late rows of files that have arrived since. Apart
+from those it opens only the files that reach into the trailing windows, however long the history.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensa.columns import SNAPSHOT, TARGETS
-from propensa.operators.feature_table import model_free_table, packed_features
+from propensa.functions.calendar import through_day
+from propensa.operators.feature_table import packed_features, table_from_totals
 from propensa.operators.snapshots import next_month_labels
+from propensa.operators.totals import (
+    event_totals,
+    in_longest_window,
+    merge_totals,
+    newest_transactions,
+    window_totals,
+)
+from propensa.operators.transaction_features import window_anchors
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.increments import file_ledger, restricted
+from propensa.sources.tables import store
 from propensa.sources.versioned import AppendTable
 from propensa.sources.workspace import output_folder
 
@@ -43,7 +62,7 @@ def refresh_month(
         refresh_month(spark, input_dir, output_dir, previous, settings)
 
     extracts = Extracts(spark, input_dir, through=month)
-    changes = model_free_table(extracts, replace(settings, cutoffs=(month,)))
+    changes = _new_snapshots(extracts, output_dir, previous, replace(settings, cutoffs=(month,)))
     if table.latest(before=version):
         waiting = table.read(version, [previous]).drop(*TARGETS)
         labelled = waiting.join(next_month_labels(extracts.panel, [previous]), SNAPSHOT, "left")
@@ -52,6 +71,47 @@ def refresh_month(
     return table.read()
 
 
+def _new_snapshots(
+    extracts: Extracts, output_dir: str, previous: date, settings: Settings
+) -> DataFrame:
+    totals, files = _advance_totals(extracts, output_dir, previous, settings)
+    if settings.window_anchor == "newest":
+        anchors = newest_transactions(totals, extracts.roster)
+    else:
+        anchors = window_anchors(extracts, settings)
+    trailing = restricted(extracts, files.where(in_longest_window("newest", anchors, settings)))
+    totals = totals.unionByName(window_totals(trailing.transactions, anchors, settings))
+    return table_from_totals(totals, extracts.panel, anchors, settings)
+
+
+def _advance_totals(
+    extracts: Extracts, output_dir: str, previous: date, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return the totals at the new cutoff, and the ledger of the files behind them.
+
+    All history is read only if there are no totals of the month before, or if a file or the listed
+    types have changed since. Files that come in while this runs are left to the next run.
+    """
+    spark, month, version = extracts.spark, settings.last_cutoff, _version(settings.last_cutoff)
+    table = AppendTable(spark, f"{output_dir}/monthly_totals", by="cutoff")
+    ledger, types = f"monthly_files/{version}_{uuid.uuid4().hex}", list(settings.event_types)
+
+    earlier = None
+    if table.latest(before=version) == _version(previous):
+        old_ledger, old_types = json.loads(table.note(before=version))
+        earlier = spark.read.parquet(f"{output_dir}/{old_ledger}") if old_types == types else None
+    files = store(file_ledger(extracts, earlier), f"{output_dir}/{ledger}")
+
+    totals = event_totals(restricted(extracts, files.where("is_new")), settings)
+    if not (known := files.where("NOT is_new")).isEmpty():
+        unfinished = restricted(extracts, known.where(~through_day("newest", previous)))
+        this_month = event_totals(replace(unfinished, after=previous), settings)
+        carried = table.read(version, [previous]).withColumn("cutoff", F.lit(month))
+        totals = merge_totals(totals, this_month, carried)
+    table.append(totals, version, replacing=[previous], note=json.dumps([ledger, types]))
+    return table.read(version + 1, [month]), files
+
+
 def _version(month: date) -> int:
     return month.year * 100 + month.month
 

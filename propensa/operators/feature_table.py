@@ -16,7 +16,8 @@ from propensa.operators.dialogs import dialog_features
 from propensa.operators.geo import GEO_FEATURES, location_features
 from propensa.operators.label_features import label_history
 from propensa.operators.snapshots import attach_labels, tabular_snapshots
-from propensa.operators.transaction_features import transaction_features, window_anchors
+from propensa.operators.totals import features_from_totals
+from propensa.operators.transaction_features import Anchors, transaction_features, window_anchors
 from propensa.settings import Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import keys_first
@@ -32,8 +33,14 @@ def feature_columns(table: DataFrame, prefix: str = "") -> list[str]:
 
 def point_in_time_features(extracts: Extracts, dialogs: DataFrame, settings: Settings) -> DataFrame:
     """All feature blocks for every client and cutoff with past flags; absent blocks are null."""
-    cutoffs = settings.cutoffs
     anchors = window_anchors(extracts, settings)
+    return extracts.per_share(lambda share: _joined_blocks(share, dialogs, anchors, settings))
+
+
+def _joined_blocks(
+    extracts: Extracts, dialogs: DataFrame, anchors: Anchors, settings: Settings
+) -> DataFrame:
+    cutoffs = settings.cutoffs
     # A client's dialogs count in whichever population lists it. Offering them to both gives all
     # blocks the same keys, so the wide ones are joined where they lie.
     either_population = F.explode(F.lit(list(extracts.populations)))
@@ -48,8 +55,22 @@ def point_in_time_features(extracts: Extracts, dialogs: DataFrame, settings: Set
 
 def model_free_table(extracts: Extracts, settings: Settings) -> DataFrame:
     """The features that need no base model, with next month's flags where they are known."""
-    features = point_in_time_features(extracts, extracts.dialogs, settings)
-    return keys_first(attach_labels(features, extracts.panel, settings.cutoffs))
+    anchors = window_anchors(extracts, settings)
+
+    def labelled(share: Extracts) -> DataFrame:
+        features = _joined_blocks(share, share.dialogs, anchors, settings)
+        return attach_labels(features, share.panel, settings.cutoffs)
+
+    return keys_first(extracts.per_share(labelled))
+
+
+def table_from_totals(
+    totals: DataFrame, panel: DataFrame, anchors: Anchors, settings: Settings
+) -> DataFrame:
+    """The :func:`model_free_table`, from merged totals in place of the event logs."""
+    events = features_from_totals(totals, anchors, settings)
+    features = label_history(panel, settings.cutoffs).join(events, SNAPSHOT, "left")
+    return keys_first(attach_labels(features, panel, settings.cutoffs))
 
 
 def sum_rounds(round_scores: DataFrame, rounds: int) -> DataFrame:

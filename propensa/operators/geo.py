@@ -29,22 +29,23 @@ def daily_cell_counts(pings: DataFrame) -> DataFrame:
     return dated.groupBy(*CLIENT, "event_date", "geohash_4").agg(F.expr("count(geohash_5) AS cnt"))
 
 
+def monthly_cell_partials(pings: DataFrame) -> DataFrame:
+    """Per client, month and coarse cell: ``cnt``, ``last_time`` and its ``days`` as bits."""
+    cells = with_event_month(located(pings)).groupBy(*CLIENT, "event_month", "geohash_4")
+    return cells.agg(
+        F.expr("count(geohash_5) AS cnt"),
+        F.expr("max(event_time) AS last_time"),
+        F.bit_or(day_bit("event_time")).alias("days"),
+    )
+
+
 def location_features(pings: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Active days, distinct cells, pings, most visited cell and recency, per client and cutoff.
 
     Of equally visited cells the smallest wins. Recency is in calendar days, 0 on the cutoff day.
     """
-    partials = (
-        with_event_month(located(as_of(pings, cutoffs[-1])))
-        .groupBy(*CLIENT, "event_month", "geohash_4")
-        .agg(
-            F.expr("count(geohash_5) AS cnt"),
-            F.expr("max(event_time) AS last_time"),
-            F.bit_or(day_bit("event_time")).alias("days"),
-        )
-    )
     cells = (
-        months_at_cutoffs(partials, cutoffs)
+        months_at_cutoffs(monthly_cell_partials(as_of(pings, cutoffs[-1])), cutoffs)
         .groupBy(*SNAPSHOT, "geohash_4")
         .agg(
             F.expr("sum(cnt) AS cnt"),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.columns import CLIENT, CODE_FIELDS, SNAPSHOT
@@ -36,7 +36,7 @@ def window_anchors(extracts: Extracts, settings: Settings) -> Anchors:
     """Per population and cutoff, the time from which trailing windows are measured.
 
     By default this is the newest visible transaction of any listed client. It nearly always lies
-    in the cutoff's last week, which a pushed-down filter reads cheaply; the whole log is searched
+    in the cutoff's last week, so only those rows are aggregated; the whole log is searched
     only if some week turns out empty.
     """
     transactions, roster = extracts.transactions, extracts.roster
@@ -69,6 +69,15 @@ def _newest_by_month(transactions: DataFrame, roster: DataFrame) -> Anchors:
     return {(population, month): moment for population, month, moment in by_month.collect()}
 
 
+def anchor_column(anchors: Anchors) -> Column:
+    """The anchor of each row's population and cutoff; null if no listed client has given one."""
+    cases = "".join(
+        f" WHEN cutoff = '{cutoff}' AND population = '{population}' THEN TIMESTAMP_NTZ '{moment}'"
+        for (population, cutoff), moment in anchors.items()
+    )
+    return F.expr(f"CASE{cases} END" if cases else "cast(NULL AS timestamp_ntz)")
+
+
 def transaction_features(
     transactions: DataFrame, anchors: Anchors, settings: Settings
 ) -> DataFrame:
@@ -77,29 +86,25 @@ def transaction_features(
     A count is null where there is nothing to count, but a type with rows and no amounts has sum
     and count 0.
     """
-    partials = _partial_aggregates(as_of(transactions, settings.last_cutoff), anchors, settings)
-    cases = "".join(
-        f" WHEN cutoff = '{cutoff}' AND population = '{population}' THEN TIMESTAMP_NTZ '{moment}'"
-        for (population, cutoff), moment in anchors.items()
-    )
+    partials = monthly_partials(as_of(transactions, settings.last_cutoff), anchors, settings)
     features = [
         "sum(rows) AS trx_cnt",
         "max(last_time) AS trx_since_last",
         "sum(new_days) AS trx_nunique_dt",
         *[feature for window in settings.windows for feature in _window_features(*window)],
         "try_divide(sum(total), sum(amounts)) AS trx_amount_mean",
-        *[feature for kind in settings.event_types for feature in _type_features(kind)],
+        *[feature for kind in settings.event_types for feature in type_features(kind)],
     ]
     return (
         months_at_cutoffs(partials, settings.cutoffs)
-        .withColumn("anchor", F.expr(f"CASE{cases} END" if cases else "last_time"))
+        .withColumn("anchor", anchor_column(anchors))
         .groupBy(SNAPSHOT)
         .agg(*map(F.expr, features))
         .withColumn("trx_since_last", days_since("trx_since_last"))
     )
 
 
-def _partial_aggregates(transactions: DataFrame, anchors: Anchors, settings: Settings) -> DataFrame:
+def monthly_partials(transactions: DataFrame, anchors: Anchors, settings: Settings) -> DataFrame:
     """Aggregates per client, month and listed type, cut again wherever a trailing window starts.
 
     A partial thus lies wholly inside or outside each window, and its ``last_time`` tells which.
@@ -133,7 +138,8 @@ def _window_features(name: str, days: int) -> list[str]:
     return [f"{recent} AS trx_cnt_{name}", f"{recent} / sum(rows) AS trx_sh_{name}"]
 
 
-def _type_features(kind: int) -> list[str]:
+def type_features(kind: int) -> list[str]:
+    """One type's statistics, as SQL aggregates over the columns of :func:`monthly_partials`."""
     only = f"FILTER (WHERE kind = {kind})"
     return [
         f"try_divide(sum(total) {only}, sum(amounts) {only}) AS `trx_{kind}_mean`",
