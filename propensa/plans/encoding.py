@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensa.columns import BINNED_FIELDS, CAPPED_FIELDS, CLIENT, CODE_FIELDS, POPULATIONS
+from propensa.columns import (
+    BINNED_FIELDS,
+    CAPPED_FIELDS,
+    CLIENT,
+    CODE_FIELDS,
+    OTHER_TOP_CELL,
+    POPULATIONS,
+    PRODUCTS,
+    SNAPSHOT,
+    TARGETS,
+)
 from propensa.functions.numeric import share
-from propensa.operators.categories import cap_fields, top_values, value_counts
+from propensa.operators.categories import cap_fields, fit_top_lists, top_values, value_counts
 from propensa.operators.encoding import EventEncoder
 from propensa.operators.event_sample import (
     fit_code_caps,
@@ -15,9 +25,10 @@ from propensa.operators.event_sample import (
     snapshot_events,
     snapshot_transactions,
 )
-from propensa.operators.geo import first_cells, modal_cells, with_capped_cell
+from propensa.operators.geo import first_cells, location_features, modal_cells, with_capped_cell
 from propensa.operators.quantiles import bin_table, exact_edges
-from propensa.operators.snapshots import known_events
+from propensa.operators.snapshots import known_events, tabular_snapshots
+from propensa.operators.target_encoding import TargetEncoder, TargetEncoding
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
 from propensa.sources.tables import keys_first, store
@@ -113,3 +124,38 @@ def encode_new_transactions(
 
     test = Extracts(spark, input_dir, ["test"]).transactions
     return EventEncoder.load(spark, folder).encode(test).select("client_id", "event_time", *fields)
+
+
+def geo_top_target_encoding(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Encode each snapshot's most visited cell as four product rates that leak no label.
+
+    Each client fold has a ``fit`` that trains on the other folds and encodes all labelled
+    snapshots; the fit 'all' trains on all of those and also encodes the snapshots to score. A
+    training row learns from the rows before it by cutoff and client. The cell list and each fit's
+    totals are stored, and all other rows are encoded from those files.
+    """
+    extracts, path = Extracts(spark, input_dir), f"{output_folder(spark, output_dir)}/cell_encoder"
+    cells = location_features(extracts.pings, settings.cutoffs).select(*SNAPSHOT, "geo_top")
+    snapshots = tabular_snapshots(extracts.panel, settings)
+    snapshots = checkpoint(snapshots.join(cells, SNAPSHOT, "left"))
+    common = fit_top_lists(snapshots, ["geo_top"], settings.top_cells)["geo_top"]
+    rates = {f"geo_rate_{product}": flag for product, flag in zip(PRODUCTS, TARGETS)}
+    encoding = TargetEncoding(
+        "geo_top", common, OTHER_TOP_CELL, rates, by=["fit"], prior=settings.cell_prior
+    )
+
+    rows = (
+        snapshots.withColumn("fit", F.explode(F.lit([*map(str, settings.folds), "all"])))
+        .where("labelled OR fit = 'all'")
+        .withColumn("is_training", F.expr("labelled AND fit <> string(fold)"))
+    )
+    training = rows.where("is_training")
+    encoding.fit(training).save(path)
+    others = TargetEncoder.load(spark, path).encode(rows.where("NOT is_training"))
+    encoded = encoding.encode_in_order(training, ["cutoff", "client_id"]).unionByName(others)
+    return encoded.select("fit", "id", "is_training", "geo_top", "peer_count", *rates)

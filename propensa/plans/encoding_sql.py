@@ -12,7 +12,8 @@ from propensa.plans.common_sql import (
     TRANSACTIONS,
     VISIBLE_TRANSACTIONS,
 )
-from propensa.plans.snapshots_sql import CANDIDATES
+from propensa.plans.features_sql import GEO_FEATURES
+from propensa.plans.snapshots_sql import CANDIDATES, TABULAR_SPINE
 
 EVENT_FIELDS = ["amount", *CODES, "weekday", "hour", "hist_target", "dt", "till_dt", "geohash_4"]
 EVENT_FIELD_LIST = ", ".join(EVENT_FIELDS)
@@ -187,3 +188,33 @@ tokens AS (
 SELECT client_id, event_time, {", ".join(CODE_OF.format(name) for name in ["amount", *CODES])}
 FROM binned WHERE population = 'test'
 """
+
+_OF_PEERS = """coalesce(if(is_training,
+    sum({0}) FILTER (is_training) OVER earlier, sum({0}) FILTER (is_training) OVER category), 0)"""
+_CELL_RATES = ", ".join(
+    f"({_OF_PEERS.format(f'target_{k}')} + 0.5::DOUBLE) / (peer_count + 1) AS geo_rate_{k}"
+    for k in (1, 2, 3, 4)
+)
+
+GEO_TOP_TARGET_ENCODING = f"""
+WITH snapshots AS (
+    FROM ({TABULAR_SPINE}) LEFT JOIN ({GEO_FEATURES}) USING (population, client_id, cutoff)
+),
+common AS (
+    SELECT geo_top FROM snapshots WHERE geo_top IS NOT NULL
+    GROUP BY geo_top ORDER BY count(*) DESC, geo_top LIMIT 30
+),
+fits AS (
+    SELECT * REPLACE (if(geo_top IN (FROM common), geo_top, -1)::TEXT AS geo_top),
+        labelled AND fit <> fold::TEXT AS is_training
+    FROM snapshots JOIN (SELECT unnest(['0', '1', '2', '3', 'all']) AS fit)
+        ON labelled OR fit = 'all'
+)
+SELECT fit, id, is_training, geo_top, {_OF_PEERS.format(1)}::BIGINT AS peer_count, {_CELL_RATES}
+FROM fits
+WINDOW category AS (PARTITION BY fit, geo_top),
+    earlier AS (
+        PARTITION BY fit, geo_top ORDER BY cutoff, client_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+"""
