@@ -1,7 +1,9 @@
-"""Exact ROC AUC of single features and of the baseline that any model must beat."""
+"""Judging single features, pairs of them, and the baseline that any model must beat."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from propensa.operators.auc import (
     on_grid,
     roc_auc_per_target,
 )
+from propensa.operators.correlation import rank_correlations
 from propensa.operators.dialogs import label_dialogs
 from propensa.operators.feature_table import feature_columns, feature_values, model_free_table
 from propensa.operators.label_features import PAST_RATES, label_history, with_earlier_rates
 from propensa.operators.snapshots import tabular_snapshots
 from propensa.settings import DEFAULTS, Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.tables import small_table
 
 
 def baseline_fold_auc(
@@ -52,6 +56,26 @@ def feature_auc_screen(
     return screen.select("feature", "target", "positives", "negatives", "auc")
 
 
+def feature_rank_correlations(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The rank correlation of every two numeric features, to find redundant ones before training.
+
+    All snapshots count, labelled or not. Missing values are not filled in: ``row_count`` is the
+    number of snapshots that have both features.
+    """
+    table = model_free_table(Extracts(spark, input_dir), settings)
+    names = feature_columns(table.drop("geo_top"))
+    # The numbers are fixed by the checkpoint of the feature vectors, before any row is split up.
+    numbered = table.withColumn("row", F.monotonically_increasing_id())
+    found = rank_correlations(feature_values(numbered, names, ["row"]))
+    pairs = [(*first, *second) for first, second in combinations(enumerate(names), 2)]
+    grid = small_table(spark, pairs, "pos_a int, feature_a string, pos_b int, feature_b string")
+    return grid.join(found, ["pos_a", "pos_b"], "left").selectExpr(
+        "feature_a", "feature_b", "coalesce(row_count, 0) AS row_count", "correlation"
+    )
+
+
 def embedding_position_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """How well each position of the dialog embedding alone separates each next-month flag."""
     extracts = Extracts(spark, input_dir)

@@ -59,6 +59,31 @@ FROM (SELECT unnest({NUMERIC_FEATURES}) AS feature, range::INT AS target FROM ra
 LEFT JOIN {AUC.format(keys="feature, target", scored="scored")} USING (feature, target)
 """
 
+FEATURE_RANK_CORRELATIONS = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
+        + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS place
+    FROM (
+        SELECT population, client_id, cutoff, unnest({NUMERIC_FEATURES}) AS feature,
+            round(unnest([{", ".join(NUMERIC_FEATURES)}]::DOUBLE[]), 6) AS value
+        FROM ({WIDE_FEATURES})
+    )
+    WHERE value IS NOT NULL
+),
+found AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS row_count,
+        if(min(a.place) < max(a.place) AND min(b.place) < max(b.place),
+            corr(a.place, b.place), NULL) AS correlation
+    FROM ranked a JOIN ranked b USING (population, client_id, cutoff)
+    WHERE a.feature < b.feature
+    GROUP BY ALL
+)
+SELECT feature_a, feature_b, coalesce(row_count, 0) AS row_count, correlation
+FROM (SELECT unnest({NUMERIC_FEATURES}) AS feature_a)
+JOIN (SELECT unnest({NUMERIC_FEATURES}) AS feature_b) ON feature_a < feature_b
+LEFT JOIN found USING (feature_a, feature_b)
+"""
+
 EMBEDDING_POSITION_AUC = f"""
 WITH scored AS (
     SELECT "position", score, {_PER_TARGET}
