@@ -45,8 +45,9 @@ class Task:
 def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> Ensemble:
     """Train all tasks together. ``rows`` is read twice.
 
-    The binned rows take a byte per feature and task. They are broadcast if that fits the budget
-    and otherwise stay where they are. Neither this nor their order or partitioning changes a tree.
+    The binned rows take a byte per feature and task. If that fits the broadcast budget they are
+    grouped by model, and otherwise they stay where they are. Neither this nor their order or
+    partitioning changes a tree.
     """
     tallies = ", ".join(f"array(count({task.label}), count_if({task.label} = 1))" for task in tasks)
     row_count, counts = rows.selectExpr("count(*)", f"array({tallies})").first()

@@ -1,7 +1,8 @@
-"""Boosting on rows that fit the broadcast budget: the models are spread over the cluster instead.
+"""Boosting on rows that are few enough for a task: Spark groups them by model instead.
 
 A deep model has thousands of levels. On few rows, a Spark job per level would spend nearly all its
-time being scheduled. The trees are the very same as with :mod:`propensa.models.by_rows`.
+time being scheduled. The trees are the very same as with :mod:`propensa.models.by_rows`. Rows go
+from the tasks that bin them to the tasks that learn from them, and only trees are collected.
 """
 
 from __future__ import annotations
@@ -19,22 +20,27 @@ from propensa.models.trees import Histograms, derivatives
 
 def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel]) -> None:
     """Finish the models on rows of ``bins`` and ``labels`` whose size the caller has checked."""
-    spark, sizes, nominal = binned.sparkSession, bins.sizes, bins.nominal
-    shared = spark.sparkContext.broadcast([to_matrix(column) for column in binned.toArrow()])
+    sizes, nominal = bins.sizes, bins.nominal
     longest_first = np.argsort([-model.values.size for model in models])
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_bins, labels = shared.value
-        for number in (longest_first[at] for batch in batches for at in batch["id"].to_pylist()):
-            model, taught = models[number], labels[number] != UNLABELLED
-            layout = Histograms(model.features, sizes, nominal)
-            _boost(model, layout, all_bins.compress(taught, axis=1), labels[number, taught])
-            trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
-            yield pa.record_batch({"model": [number]} | trees)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_bins, labels = map(to_matrix, batch.columns)
+            for turn, own in enumerate(labels[longest_first]):
+                taught = np.vstack([all_bins, own]).T[own != UNLABELLED]
+                yield pa.record_batch({"turn": np.int32([turn]), "rows": [taught.tobytes()]})
 
+    def grow(blocks: pa.Table) -> pa.Table:
+        number = longest_first[blocks["turn"][0].as_py()]
+        rows = np.frombuffer(b"".join(blocks["rows"].to_pylist()), np.int8)
+        columns, model = np.ascontiguousarray(rows.reshape(-1, len(sizes) + 1).T), models[number]
+        _boost(model, Histograms(model.features, sizes, nominal), columns[:-1], columns[-1])
+        trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
+        return pa.table({"model": [number]} | trees)
+
+    dealt = binned.mapInArrow(deal, "turn int, rows binary").repartitionById(len(models), "turn")
     schema = "model long, splits array<int>, values array<float>"
-    grown = spark.range(len(models), numPartitions=len(models)).mapInArrow(grow, schema).toArrow()
-    shared.destroy()
+    grown = dealt.groupBy("turn").applyInArrow(grow, schema).toArrow()
     for number, splits, values in grown.to_pandas().itertuples(index=False):
         models[number].splits.flat, models[number].values.flat = splits, values
 
