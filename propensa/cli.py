@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 
 from propensa import plans, streaming
 from propensa.jobs.ablation import base_score_ablation
+from propensa.jobs.bucketing import store_by_client
 from propensa.jobs.dialog_scoring import dialog_scoring_job
 from propensa.jobs.event_order import event_order_scores
+from propensa.jobs.field_embeddings import event_field_embeddings
 from propensa.jobs.final_scoring import final_scoring_job
 from propensa.jobs.refresh import refresh_month
+from propensa.jobs.restatement import apply_late_events, build_restatable_features
 from propensa.jobs.saved_models import explain_from_saved, fit_and_save, score_from_saved
 from propensa.jobs.saved_sequences import fit_and_save_sequences, score_saved_sequences
 from propensa.jobs.sequence_scoring import sequence_scoring_job, sequence_summary_vectors
@@ -41,7 +44,11 @@ JOBS = {
     "score-sequences": score_saved_sequences,
     "event-order": event_order_scores,
     "ablation": base_score_ablation,
+    "embeddings": event_field_embeddings,
+    "by-client": store_by_client,
     "refresh": refresh_month,
+    "build-restatable": build_restatable_features,
+    "restate": apply_late_events,
 }
 
 # The options that only some jobs take, by the parameter they fill.
