@@ -1,8 +1,7 @@
 """From raw documents to token ids: language filter, deduplication, decontamination and encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All
-but the last return the columns that they were given. The operators in ``propensa.llm`` state what
-becomes of nulls, empty texts and repeated rows; an empty table stays empty.
+but the last return the columns that they were given. An empty table stays empty in every stage.
 
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -25,14 +24,18 @@ from propensa.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those that no language of the corpus wins."""
+    """Drop the documents without letters, and those that no language of the corpus wins.
+
+    Null and empty texts go. A null ``lang`` teaches nothing, and repeated rows are judged alike.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later occurrences of three-line windows, and drop the documents that lose every line.
 
-    ``n_chars``, if there is such a column, follows a text that was cut.
+    ``n_chars``, if there is such a column, follows a text that was cut. Null and empty texts stay,
+    null ids count as latest, and the copies of a repeated row take nothing from each other.
     """
     rest = F.struct("*").dropFields("text").alias("rest")
     cut = remove_repeated_lines(docs.select("doc_id", "text", rest))
@@ -45,17 +48,26 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Texts without words and rows without an id are in no group. Of a repeated row, one copy stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold half of an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and null ids and repeated rows are judged like any other.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: ``doc_id``, its SentencePiece ``ids``, ``n_tokens`` and ``round_trip``."""
+    """Per document: ``doc_id``, its SentencePiece ``ids``, ``n_tokens`` and ``round_trip``.
+
+    Every row is encoded, whatever its id. A null text has null ids and an empty one none.
+    """
     return encode_and_verify(docs, load_vocabulary(spark))
 
 
