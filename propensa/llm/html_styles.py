@@ -16,13 +16,14 @@ from typing import NamedTuple
 from propensa.llm.html_tree import Element
 
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?"
+    r"(?:^|;)\s*+(display|flex-direction|visibility|white-space)\s*+:"
+    r"\s*+([a-z-]++)(\s*+!\s*+important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
 _PLAIN_SELECTOR = re.compile(r"([\w-]*+)([.#][\w-]++)?")
 _CONDITION = re.compile(r"\([^)]*+\)?|\[[^\]]*+\]?|:[\w-]*+")
 _NAME = re.compile(r"[.#]?[\w-]++|[\s>+~*]")
-_HIDING = {"display": {"none"}, "visibility": {"hidden", "collapse"}, "white-space": set()}
+_HIDING = defaultdict(set, display={"none"}, visibility={"hidden", "collapse"})
 _ANY_ELEMENT = "*"
 _SPECIFICITY = {"": 0, ".": 10, "#": 100}
 _INLINE = 1000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from propensa.llm.frames import valid_text, with_fields
 from propensa.llm.html_styles import StyleSheet
-from propensa.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, parse_html
+from propensa.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, decoded, parse_html
 
 # The browsers' default style sheet: what is not shown, has margins, is a list or keeps its spaces.
 _NOT_SHOWN = frozenset(
@@ -28,13 +28,31 @@ _LISTS = frozenset({"dir", "menu", "ol", "ul"})
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _OWN_LINES = BLOCKS | {"caption", "legend", "option"}
 _INDENTED = frozenset({"blockquote", "dd"})
+# Elements that stand within a line, but in a box of their own.
+_BOXES = frozenset({"button", "input", "select", "text", "textarea"})
+# The kinds of input field that do not show their value as text.
+_VALUE_NOT_SHOWN = frozenset("checkbox color file hidden image password radio range".split())
+# What values of the property "display" mean for text. Any other starts a block or stays inline.
+_DISPLAYS = {
+    "none": "none",
+    "contents": "inline",
+    "table": "table",
+    "table-row": "row",
+    "table-cell": "cell",
+}
+# What sets an element apart from the text around it: a space, or a line break.
+_SPACED, _ON_OWN_LINES = ("box", "cell"), ("block", "row", "table")
+# The Roman digits from one to nine, written with the signs for one, five and ten.
+_ROMAN_DIGITS = ["", *"i ii iii iv v vi vii viii ix".split()]
 
 _WHITESPACE = re.compile(r"[ \t\n\f\r]+")
 _COLUMN_GAP = 2
-# A wider cell runs over its column, and cells beyond the widest row are no longer aligned. That
-# loses no text and keeps the padding in proportion to the page.
-_WIDEST_COLUMN = 120
-_WIDEST_ROW = 1000
+# The HTML standard's limit to the columns that a cell spans.
+_MOST_SPANNED = 1000
+# A table may take this many characters to be aligned, and so many more for each one of its text.
+_FREE_PADDING, _PADDING_PER_CHARACTER = 2**16, 32
+# Below this depth text is still shown or hidden exactly, but no longer indented or put in columns.
+_DEEPEST_LAYOUT = 200
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -42,7 +60,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Null html gives a null text, and a page that shows nothing an empty one. Broken markup is
     repaired as browsers do it. All other columns pass through, nulls and repeated rows included,
-    except one named ``text``, which is replaced.
+    except one named ``text``, which is replaced. An empty table stays empty.
+
+    Two limits keep the padding in proportion to a page, and neither adds nor loses a word: elements
+    nested more than 200 deep get no indents, list markers or columns, and a table that would be
+    over 97% padding and 64,000 characters gets narrower columns, which wide cells run over.
     """
 
     @F.arrow_udf("text string")
@@ -60,38 +82,56 @@ def render_html(html: str) -> str:
     get bullets or numbers and a hanging indent, and table cells are padded into columns. Tags,
     the ``hidden`` attribute, inline styles and the page's own style sheets decide what is visible.
     """
-    body, sheets = parse_html(html.removeprefix("\ufeff").replace("\0", ""))
+    root, sheets = parse_html(html.removeprefix("\ufeff").replace("\0", ""))
     page = _Page()
-    page.add_children(body, _Style(StyleSheet(sheets)))
+    page.add_element(root, *_resolve(root, _Style(StyleSheet(sheets))))
     return "\n".join(page.finish())
 
 
 class _Style(NamedTuple):
-    """What an element inherits."""
+    """What an element inherits. A flex or grid container forces a display on its ``items``."""
 
     sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    items: str | None = None
+    depth: int = 0
 
 
 def _resolve(element: Element, style: _Style) -> tuple[str, _Style]:
-    """Whether an element is shown as ``none``, ``inline`` or ``block``, and its own style."""
-    tag, attributes = element.tag, element.attributes
-    display = "block" if tag in _OWN_LINES else "inline"
-    if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+    """How an element is displayed, and its own style."""
+    tag, attributes, values = element.tag, element.attributes, style.sheet.values(element)
+    display = "block" if tag in _OWN_LINES else "box" if tag in _BOXES else "inline"
+    visible, preformatted, items = style.visible, style.preformatted or tag in _PREFORMATTED, None
+    if declared := values.get("display"):
+        inline = "box" if tag in _BOXES else "inline"
+        display = _DISPLAYS.get(declared, inline if declared.startswith("inline") else "block")
+        if declared.endswith(("flex", "grid")):
+            stacked = "grid" in declared or "column" in values.get("flex-direction", "")
+            items = "block" if stacked else "box"
+    elif "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
         display = "none"
-    if tag in _PREFORMATTED:
-        style = style._replace(preformatted=True)
-    for name, value in style.sheet.values(element).items():
-        if name == "display":
-            inline = value.startswith("inline") or value == "contents"
-            display = value if value == "none" else "inline" if inline else "block"
-        elif name == "white-space":
-            style = style._replace(preformatted=value.startswith(("pre", "break-spaces")))
-        elif value in ("visible", "hidden", "collapse"):
-            style = style._replace(visible=value == "visible")
-    return "none" if tag in _NOT_SHOWN else display, style
+    if "white-space" in values:
+        preformatted = values["white-space"].startswith(("pre", "break-spaces"))
+    if values.get("visibility") in ("visible", "hidden", "collapse"):
+        visible = values["visibility"] == "visible"
+    if tag in _NOT_SHOWN:
+        display = "none"
+    elif style.items and display in ("inline", *_SPACED):
+        display = style.items
+    own = _Style(style.sheet, visible, preformatted, style.in_list, items, style.depth + 1)
+    return display, own
+
+
+def _content(element: Element, style: _Style) -> list[Element | str]:
+    """What an element shows: a closed ``details`` only its summary, and a field its value."""
+    tag, attributes = element.tag, element.attributes
+    if tag == "details" and "open" not in attributes:
+        return [summary for summary, _ in _shown(element, {"summary"}, style)][:1]
+    if tag == "input" and attributes.get("type", "").lower() not in _VALUE_NOT_SHOWN:
+        return [decoded(attributes.get("value") or attributes.get("placeholder", ""))]
+    return element.children
 
 
 def _shown(parent: Element, tags: Set[str], style: _Style) -> Iterator[tuple[Element, _Style]]:
@@ -107,6 +147,34 @@ def _number(element: Element, name: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+class _Numbering:
+    """The markers of an ordered list."""
+
+    def __init__(self, element: Element, style: _Style) -> None:
+        self._step = -1 if "reversed" in element.attributes else 1
+        first = len(list(_shown(element, {"li"}, style))) if self._step < 0 else 1
+        self._next, self._kind = _number(element, "start", first), element.attributes.get("type")
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next, label = number + self._step, str(number)
+        if self._kind in ("a", "A") and number > 0:
+            label = _letters(number)
+        elif self._kind in ("i", "I") and 0 < number < 4000:
+            label = _roman(number)
+        return f"{label.upper() if self._kind in ('A', 'I') else label}. "
+
+
+def _letters(number: int) -> str:
+    rest, last = divmod(number - 1, 26)
+    return (_letters(rest) if rest else "") + chr(ord("a") + last)
+
+
+def _roman(number: int) -> str:
+    signs = (str.maketrans("ivx", place) for place in ("m  ", "cdm", "xlc", "ivx"))
+    return "".join(_ROMAN_DIGITS[int(digit)].translate(next(signs)) for digit in f"{number:04}")
+
+
 class _Page:
     """Lines being written. Breaks and spaces are held back until more text follows."""
 
@@ -115,7 +183,7 @@ class _Page:
         self._line: list[str] = []
         self._margins: list[str] = []
         self._blank_due = self._space_due = False
-        self._next_item: int | None = None
+        self._numbering: _Numbering | None = None
 
     def finish(self) -> list[str]:
         self._end_block(margin=False)
@@ -124,49 +192,70 @@ class _Page:
         return self._lines
 
     def add_children(self, parent: Element, style: _Style) -> None:
-        children = parent.children
-        if parent.tag == "details" and "open" not in parent.attributes:
-            children = [summary for summary, _ in _shown(parent, {"summary"}, style)][:1]
+        children = _content(parent, style)
         for child in children:
-            if not isinstance(child, str):
-                self._add_element(child, *_resolve(child, style))
-            elif style.visible and style.preformatted:
-                opens = child is children[0] and parent.tag in _PREFORMATTED
-                text = re.sub(r"\r\n?", "\n", child)
-                self._add_lines((text.removeprefix("\n") if opens else text).split("\n"))
-            elif style.visible:
-                self._add_flowing(child)
-
-    def _add_element(self, element: Element, display: str, style: _Style) -> None:
+            if isinstance(child, str):
+                self._add_text(child, style, child is children[0] and parent.tag in _PREFORMATTED)
+            else:
+                self.add_element(child, *_resolve(child, style))
+
+    def add_element(self, element: Element, display: str, style: _Style) -> None:
         tag = element.tag
         if display == "none":
             return
         margin = tag in _WITH_MARGINS and not (style.in_list and tag in _LISTS)
-        if display == "block":
-            self._end_block(margin)
+        self._set_apart(display, margin)
         if tag == "br":
             self._end_line()
+        elif style.depth > _DEEPEST_LAYOUT:
+            self._add_without_layout(element, style)
         elif tag == "table":
             self._add_lines(_table_lines(element, style))
+        elif display == "table" and (rows := _styled_rows(element, style)):
+            self._add_lines(_aligned(rows))
         elif tag in _LISTS:
-            outer = self._next_item
-            self._next_item = _number(element, "start", 1) if tag == "ol" else None
+            outer = self._numbering
+            self._numbering = _Numbering(element, style) if tag == "ol" else None
             self.add_children(element, style._replace(in_list=True))
-            self._next_item = outer
+            self._numbering = outer
         elif display == "block" and (tag == "li" or tag in _INDENTED):
             self._margins.append(self._marker(element) if tag == "li" else "  ")
             self.add_children(element, style)
             self._margins.pop()
         else:
             self.add_children(element, style)
-        if display == "block":
+        self._set_apart(display, margin)
+
+    def _add_without_layout(self, parent: Element, style: _Style) -> None:
+        """Write a subtree of any depth, with its spaces and line breaks but no margins."""
+        entered = [(iter(_content(parent, style)), "inline", style)]
+        while entered:
+            children, display, style = entered[-1]
+            if (child := next(children, None)) is None:
+                self._set_apart(display)
+                entered.pop()
+            elif isinstance(child, str):
+                self._add_text(child, style)
+            elif (resolved := _resolve(child, style))[0] != "none":
+                breaks = child.tag in CELLS or child.tag == "br"
+                display, style = "block" if breaks else resolved[0], resolved[1]
+                self._set_apart(display)
+                entered.append((iter(_content(child, style)), display, style))
+
+    def _set_apart(self, display: str, margin: bool = False) -> None:
+        if display in _ON_OWN_LINES:
             self._end_block(margin)
+        self._space_due |= display in _SPACED
 
     def _marker(self, item: Element) -> str:
-        if self._next_item is None:
-            return "* "
-        self._next_item = _number(item, "value", self._next_item) + 1
-        return f"{self._next_item - 1}. "
+        return self._numbering.marker(item) if self._numbering else "* "
+
+    def _add_text(self, text: str, style: _Style, opens: bool = False) -> None:
+        if style.visible and style.preformatted:
+            text = re.sub(r"\r\n?", "\n", text)
+            self._add_lines((text.removeprefix("\n") if opens else text).split("\n"))
+        elif style.visible:
+            self._add_flowing(text)
 
     def _add_flowing(self, text: str) -> None:
         if "  " in text or not text.isprintable():
@@ -236,25 +325,62 @@ def _table_rows(table: Element, style: _Style) -> Iterator[list[_Cell]]:
             for cell, cell_style in _shown(row, CELLS, row_style):
                 while taken_until.get(column, 0) > number:
                     column += 1
-                span = max(min(_number(cell, "colspan", 1), _WIDEST_ROW - column), 1)
-                spanned = range(column, min(column + span, _WIDEST_ROW))
+                span = max(min(_number(cell, "colspan", 1), _MOST_SPANNED - column), 1)
+                spanned = range(column, min(column + span, _MOST_SPANNED))
                 taken_until |= dict.fromkeys(spanned, number + _number(cell, "rowspan", 1))
                 cells.append(_Cell(column, span, _lines_of(cell, cell_style)))
                 column += span
             yield cells
 
 
+def _styled_rows(table: Element, style: _Style) -> list[list[_Cell]]:
+    """The cells of an element that is displayed as a table; none if it holds anything else."""
+
+    def parts(parent: Element, style: _Style, display: str) -> list[tuple[Element, _Style]]:
+        found = []
+        for child in parent.children:
+            if isinstance(child, str):
+                shown, own = "inline" if child.strip() else "none", style
+            else:
+                shown, own = _resolve(child, style)
+            if shown not in ("none", display):
+                return []
+            found += [(child, own)] * (shown == display)
+        return found
+
+    rows = [parts(*row, "cell") for row in parts(table, style, "row")]
+    if not all(rows):
+        return []
+    return [[_Cell(at, 1, _lines_of(*cell)) for at, cell in enumerate(row)] for row in rows]
+
+
 def _table_lines(table: Element, style: _Style) -> list[str]:
-    rows = [[cell for cell in row if cell.lines] for row in _table_rows(table, style)]
+    captions = [line for found in _shown(table, {"caption"}, style) for line in _lines_of(*found)]
+    return captions + _aligned(list(_table_rows(table, style)))
+
+
+def _column_starts(rows: list[list[_Cell]]) -> list[int]:
+    """Where each column begins. Columns fit their widest cell as far as the padding allows."""
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
     widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
     for column, span, lines in cells:
-        wanted = min(max(map(_width, lines)), _WIDEST_COLUMN) + _COLUMN_GAP
+        wanted = max(map(_width, lines)) + _COLUMN_GAP
         widths[column + span - 1] += max(wanted - sum(widths[column : column + span]), 0)
-    starts = [min(start, _WIDEST_ROW) for start in accumulate(widths, initial=0)]
 
-    captions = _shown(table, {"caption"}, style)
-    laid_out = [line for caption in captions for line in _lines_of(*caption)]
+    text = sum(len(line) - line.count(" ") for cell in cells for line in cell.lines)
+    extents = [(row[-1].column, max(len(cell.lines) for cell in row)) for row in rows if row]
+    while True:
+        starts = list(accumulate(widths, initial=0))
+        area = sum(starts[column] * height for column, height in extents)
+        if area <= _FREE_PADDING + _PADDING_PER_CHARACTER * text:
+            return starts
+        widest = max(widths) // 2
+        widths = [min(width, widest) for width in widths]
+
+
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
+    rows = [[cell for cell in row if cell.lines] for row in rows]
+    starts, laid_out = _column_starts(rows), []
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)
         parts, used = [[] for _ in range(height)], [0] * height

@@ -8,8 +8,8 @@ elements are not reopened after the block that closed them, as that changes no t
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 
 # Element categories of the HTML standard.
@@ -54,8 +54,6 @@ _END_SCOPES = {
 _INLINE_SCOPE = _SCOPE | BLOCKS
 # Everything that may stand in these is either invisible by itself or belongs to the body.
 _TRANSPARENT = frozenset({"body", "colgroup", "head", "html"})
-# As in browsers, elements nested more deeply become siblings. No text is lost by that.
-_DEEPEST = 200
 
 # Every branch also ends at the end of the input, so no text is searched twice.
 _MARKUP = re.compile(
@@ -76,11 +74,11 @@ class Element:
 
 
 def parse_html(html: str) -> tuple[Element, list[str]]:
-    """The body and the style sheets of any string read as HTML, in time linear in its length."""
+    """The root and the style sheets of any string read as HTML, in time linear in its length."""
     builder, place = _TreeBuilder(), 0
     while match := _MARKUP.search(html, place):
         if match.start() > place:
-            builder.add_text(_decoded(html[place : match.start()]))
+            builder.add_text(decoded(html[place : match.start()]))
         place = match.end()
         closing, tag, attributes = match.groups()
         if tag is None:
@@ -90,50 +88,58 @@ def parse_html(html: str) -> tuple[Element, list[str]]:
             builder.end(tag)
         elif builder.start(tag, attributes) and tag in RAW_TEXT:
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, place).start()
-            builder.add_text(_decoded(html[place:end]) if tag == "textarea" else html[place:end])
+            builder.add_text(decoded(html[place:end]) if tag == "textarea" else html[place:end])
             place = end
-    builder.add_text(_decoded(html[place:]))
-    return builder.body, builder.sheets
+    builder.add_text(decoded(html[place:]))
+    return builder.root, builder.sheets
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
+    """The text with its character references resolved."""
     if "&#" in text:
         # Python refuses to read a number of thousands of digits, and no character has eight.
         text = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)
     return unescape(text)
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Of several attributes with one name, the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.body = Element("body", {})
+        self.root = Element("html", {})
         self.sheets: list[str] = []
-        self._open = [self.body]
-        self._open_counts: Counter[str] = Counter()
+        self._open = [Element("body", {})]
+        self.root.children += self._open
+        # Per tag, the depths of its open elements, so that no search walks down a deep tree.
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, source: str = "") -> bool:
         """Insert an element, given the source of its attributes, and say if it stays open."""
+        if implied := {"html": self.root, "body": self._open[0]}.get(tag):
+            for name, value in _attributes(source).items():
+                implied.attributes.setdefault(name, value)
         if tag in _TRANSPARENT or (tag in _TABLE_PARTS and not self._prepare_table_for(tag)):
             return False
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
-            if self._open_counts["p"]:
+            if self._depths["p"]:
                 self._close({"p"}, _END_SCOPES["p"])
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
                 self._close_from(len(self._open) - 1)
             if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
                 self.end("table")
-        if len(self._open) >= _DEEPEST and tag not in _TABLE_PARTS:
-            self._close_from(_DEEPEST - 1)
 
-        found = reversed(_ATTRIBUTE.findall(source))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in found})
+        element = Element(tag, _attributes(source))
         self._insert(element, belongs_in_table=tag in _TABLE_PARTS)
-        foreign = tag in _FOREIGN or self._open_counts["svg"] or self._open_counts["math"]
+        foreign = tag in _FOREIGN or self._depths["svg"] or self._depths["math"]
         if tag in VOID or (foreign and source.endswith("/")):
             return False
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_counts[tag] += 1
         return True
 
     def end(self, tag: str) -> None:
@@ -143,7 +149,7 @@ class _TreeBuilder:
             self._insert(Element(tag, {}), belongs_in_table=False)
 
     def add_text(self, text: str) -> None:
-        if self._open[-1].tag == "style" and not self._open_counts["template"]:
+        if self._open[-1].tag == "style" and not self._depths["template"]:
             media = self._open[-1].attributes.get("media", "").strip().lower()
             self.sheets.append(text if media in ("", "all", "screen") else f"@media {{{text}}}")
         self._insert(text, belongs_in_table=not text or text.isspace())
@@ -163,21 +169,19 @@ class _TreeBuilder:
             return True
         return parents != {"table"} and self.start("tr" if tag in CELLS else "tbody")
 
-    def _find(self, tags: Container[str], scope: Container[str]) -> int:
+    def _find(self, tags: Collection[str], scope: Collection[str]) -> int:
         """The depth of the nearest open element with one of the tags within the scope, or 0."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
-
-    def _close(self, tags: Container[str], scope: Container[str]) -> bool:
+        depth = self._nearest(tags)
+        return depth if depth in (0, len(self._open) - 1) or depth >= self._nearest(scope) else 0
+
+    def _nearest(self, tags: Collection[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=0)
+
+    def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
         if depth := self._find(tags, scope):
             self._close_from(depth)
         return depth > 0
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_counts[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()

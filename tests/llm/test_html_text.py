@@ -37,6 +37,21 @@ RENDERED = {
     ),
     "<table><tfoot><td>z<tbody><tr hidden><td>h<tr><td>a</td>stray</table>": "stray\n\na\nz",
     "<td>no table</td> <a title='>' href=\"x>y\">link</a>": "no table link",
+    "<div style=display:flex><span>left</span><span>ri<b>ght</b></span></div>": "left right",
+    "<p style='display:flex;flex-direction:column'><i>a</i><i>b</i>": "a\nb",
+    "<p style=display:grid><i>a</i><i hidden>x</i><i>b</i>": "a\nb",
+    "<button>Yes</button><button>No</button>": "Yes No",
+    "<svg><text>one</text><text>t<tspan>wo</tspan></text></svg>": "one two",
+    "<div style=display:table-cell>a</div><div style=display:table-cell>b</div>": "a b",
+    "<style>u{display:table} b{display:table-row} i{display:table-cell}</style>"
+    "<u> <b><i>name</i><i>n</i></b> <b><i>a</i><i>100</i></b></u>": "name  n\na     100",
+    "<ol reversed><li>a<li hidden>x<li>b</ol>": "2. a\n1. b",
+    "<ol type=a start=26><li>a<li>b</ol><ol type=I start=1994><li>c": "z. a\naa. b\n\nMCMXCIV. c",
+    "Name<input value='A &amp; B'><input placeholder=Mail><input type=hidden value=x>": (
+        "Name A & B Mail"
+    ),
+    "<body hidden>a": "",
+    "<style>html.wait{visibility:hidden}</style><html class=wait><body>a": "",
     "&lt;b&gt; &amp;amp; &copy&nbsp;&#233;&#x4e2d; 1 < 2 <unclosed a='": "<b> &amp; © é中 1 < 2",
 }
 
@@ -95,6 +110,58 @@ def test_deep_and_wide_pages_keep_their_text(unit):
     assert render_html("<table>" + unit * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("depth", [190, 250, 5000])
+@pytest.mark.parametrize("unit", ["<div>", "<span>", "<table><td>", "<ul><li>"])
+def test_text_is_hidden_and_shown_at_any_depth(unit, depth):
+    unseen = "<i style=visibility:hidden><b>secret<u style=visibility:visible>two</u></b></i>"
+    text = render_html(f"{unit * depth}one<div hidden><b>secret</b></div><p>{unseen}</p>three")
+    assert text.replace("*", "").split() == ["one", "two", "three"]
+
+
+def test_very_wide_cells_stay_aligned_unless_padding_would_dwarf_the_text():
+    wide = f"<table><tr><td>{'w' * 5000}<td>end"
+    lines = render_html(wide + "<tr><td>a<td>end" * 20).splitlines()
+    assert {line.index("end") for line in lines} == {5002}
+    long = render_html(wide + "<tr><td>a<td>end" * 5000)
+    assert long.count("end") == 5001 and len(long) < 10**6
+
+
+# Per start tag: what sets the element apart, and what it does to the visibility of its content.
+ELEMENTS = {
+    "b": ("", None),
+    "div": ("\n", None),
+    "div hidden": (None, None),
+    "span style=display:none": (None, None),
+    "span style=display:block": ("\n", None),
+    "span style=display:table-cell": (" ", None),
+    "span style=visibility:hidden": ("", False),
+    "span style=visibility:visible": ("", True),
+}
+TREES = st.recursive(
+    st.sampled_from(["a", "b ", " c"]),
+    lambda nodes: st.tuples(st.sampled_from(list(ELEMENTS)), st.lists(nodes, max_size=4)),
+)
+
+
+@settings(deadline=None, max_examples=300)
+@given(TREES, st.sampled_from([0, 196, 300]))
+def test_generated_pages_match_a_plain_recursive_renderer(tree, depth):
+    def markup(node):
+        if isinstance(node, str):
+            return node
+        return f"<{node[0]}>{''.join(map(markup, node[1]))}</{node[0].split()[0]}>"
+
+    def plain(node, visible):
+        if isinstance(node, str):
+            return node * visible
+        edge, own = ELEMENTS[node[0]]
+        inner = "".join(plain(child, visible if own is None else own) for child in node[1])
+        return "" if edge is None else edge + inner + edge
+
+    lines = [" ".join(line.split()) for line in plain(tree, True).splitlines() if line.strip()]
+    assert render_html("<i>" * depth + markup(tree)).splitlines() == lines
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", "<!--", "<a b='", "&#1", "1"])
 def test_long_broken_markup_is_read(unit):
     assert render_html("start &#1" + unit * 50_000).startswith("start")
