@@ -47,6 +47,22 @@ def distinct(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[opens], ranks
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts unsigned hashes, and the offsets of the runs of equal ones in it.
+
+    Sorting values is far quicker than sorting places, so each place rides in its hash's low bits.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    opens = np.ones(len(hashes) + 1, bool)
+    opens[1:-1] = ordered[1:] != ordered[:-1]
+    return order, np.flatnonzero(opens)
+
+
 def slices_by_size(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices, none of which outweighs the budget by more than its last element."""
     parts = offsets_of(sizes)[:-1] // budget
@@ -85,6 +101,16 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each run of numbers as one binary value, which Spark copies whole and not one by one."""
+    buffers = [None, pa.py_buffer(np.int32(offsets * values.itemsize)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(runs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_pylist()), dtype)
+
+
 def utf8_bytes(texts: Texts) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts and the offset of each text in them; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_binary())

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.sources.files import OwnFolders
 from propensa.sources.workspace import output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session: how many steps want that option on, and its value before the first of them.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = Lock()
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -21,22 +26,48 @@ def stage(frame: DataFrame) -> DataFrame:
     disk of its largest step only. An aggregate that is staged before it is joined back to its
     rows also lets adaptive execution split that join's hot keys, which it otherwise cannot.
     """
-    spark = frame.sparkSession
-    path = output_folder(spark)
-    with releasing_shuffles(spark):
+    return _stage_at(frame, output_folder(frame.sparkSession))
+
+
+def _stage_at(frame: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(frame.sparkSession):
         frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class PassingTables:
+    """Staged tables that only feed other staged tables, and whose room can then be given back."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._own, self._paths = OwnFolders(spark), []
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        self._paths.append(self._own.reserve(output_folder(frame.sparkSession)))
+        return _stage_at(frame, self._paths[-1])
+
+    def release(self) -> None:
+        while self._paths:
+            self._own.remove(self._paths.pop())
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this, Spark gives back the shuffle files of each query as soon as it has ended."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Within this, Spark gives back the shuffle files of each query as soon as it has ended.
+
+    The option belongs to the session, so it is restored when the last thread leaves.
+    """
+    with _releasing_lock:
+        users, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _releasing[spark] = users + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _releasing_lock:
+            if users := _releasing.pop(spark)[0] - 1:
+                _releasing[spark] = users, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def broadcast_model(frame: DataFrame, model: object) -> Broadcast:
