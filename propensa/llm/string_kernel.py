@@ -1,17 +1,15 @@
-"""A subsequence kernel between words, and the sentences and words that it is applied to.
+"""A subsequence kernel between sentences, and the splitting of texts into those.
 
-The kernel (Lodhi et al., "Text classification using string kernels") adds up the three-letter
-subsequences that two words share, each weighed down for every letter that it skips. It is
-normalised and raised to a power, so that only close spellings are similar. Words are framed by
-blanks, and gaps are bounded (Seewald and Kleedorfer, "Lambda pruning"), which makes it linear in
-the length of a word.
+The kernel (Lodhi et al., "Text classification using string kernels") adds up the subsequences of a
+fixed length that two strings share, each weighed down for every character that it skips. A blank is
+a character like any other, so subsequences run across words, and a blank within an insult costs no
+more than an inserted letter. Gaps are bounded (Seewald and Kleedorfer, "Lambda pruning"), which
+makes the kernel linear in the length of a text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,27 +17,35 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from propensa.llm.arrays import code_points, ranges, to_texts, utf8_bytes
+from propensa.llm.arrays import (
+    code_points,
+    offsets_of,
+    ranges,
+    run_sums,
+    sorted_hashes,
+    to_texts,
+    utf8_bytes,
+)
+from propensa.llm.words import mix
 
 # Digits and signs that stand in for letters, and the characters that end a sentence.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _SENTENCE_ENDS = b".!?\n"
-_LONGEST_SENTENCE = 24
-_LONGEST_WORD_BYTES = 1024
 _FEWEST_SPACED_LETTERS = 4
-_CELLS_PER_STEP = 2**18
+# So many characters are searched at a time, against sieves of so many bits. Both fit the cache.
+_CHARACTERS_PER_STEP = 2**13
+_SIEVE_BITS = 18
 
 
 class Sentences(NamedTuple):
-    """A batch's words, where each sentence begins in them, and where each text's sentences do."""
+    """A batch's sentences, and where those of each text begin among them."""
 
-    words: pa.DictionaryArray
-    word_offsets: np.ndarray
+    strings: pa.StringArray
     offsets: np.ndarray
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Lower-cased words and sentences, both of bounded length; a null text has none.
+    """Lower-cased sentences of any length, with one blank around each word; a null text has none.
 
     Words lose their ASCII punctuation, digits that look like letters become those letters, and
     four or more single letters in a row become one word.
@@ -63,23 +69,12 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     ends = ends[np.diff(ends, prepend=0) > 0]
     letters = letters.compress(letters != 0)
-    word_bounds = _divide_long(np.append(0, ends[~_spaced_out(ends, text_bounds)]), letters)
-    starts = np.unique(np.searchsorted(word_bounds, np.append(0, stops)))
-    parts = -(-np.diff(starts) // _LONGEST_SENTENCE)
-    starts = np.repeat(starts[:-1], parts) + _LONGEST_SENTENCE * ranges(np.zeros_like(parts), parts)
-    words = to_texts(letters, word_bounds).dictionary_encode()
-    offsets = np.searchsorted(word_bounds[starts], text_bounds)
-    return Sentences(words, np.append(starts, len(words)), offsets)
-
-
-def _divide_long(bounds: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """The word bounds with further ones between the characters of very long words."""
-    counts = (np.diff(bounds) - 1) // _LONGEST_WORD_BYTES
-    numbers = ranges(np.ones_like(counts), counts)
-    cuts = np.repeat(bounds[:-1], counts) + _LONGEST_WORD_BYTES * numbers
-    while (within_character := letters[cuts] & 0xC0 == 0x80).any():
-        cuts -= within_character
-    return np.insert(bounds, np.searchsorted(bounds, cuts), cuts)
+    word_bounds = np.append(0, ends[~_spaced_out(ends, text_bounds)])
+    firsts = np.unique(np.searchsorted(word_bounds, np.append(0, stops)))
+    starts = word_bounds[firsts]
+    spaced = np.insert(letters, np.append(word_bounds[:-1], starts[1:]), ord(" "))
+    strings = to_texts(spaced, starts + firsts + np.arange(len(firsts)))
+    return Sentences(strings, np.searchsorted(starts, text_bounds))
 
 
 def _spaced_out(ends: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -95,74 +90,121 @@ def _spaced_out(ends: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Each skipped letter costs a factor ``decay``, and at most ``max_gap`` are skipped in all."""
-
-    decay: float = 0.8
-    max_gap: int = 2
-    power: int = 2
-
-    def subsequences(self, framed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For rows of equally many code points: their subsequences, and weights of unit norm."""
-        length, codes, weights = framed.shape[1], [], []
-        for first, second in product(range(self.max_gap + 1), repeat=2):
-            count = length - 2 - first - second
-            if first + second <= self.max_gap and count > 0:
-                middle = framed[:, first + 1 : first + 1 + count]
-                codes.append(framed[:, :count] << 42 | middle << 21 | framed[:, -count:])
-                weights += [self.decay ** (first + second)] * count
-        codes = np.hstack(codes)
-        order = np.argsort(codes, axis=1)
-        codes, weights = np.take_along_axis(codes, order, axis=1), np.float32(weights)[order]
-
-        opens = np.flatnonzero(np.diff(codes, axis=1, prepend=-1))
-        squares = np.add.reduceat(weights.ravel(), opens) ** 2
-        norms = np.sqrt(np.bincount(opens // codes.shape[1], squares), dtype=np.float32)
-        return codes, weights / norms[:, None]
+    """Subsequences have ``length`` characters and skip up to ``max_gap``, each at a ``decay``."""
+
+    length: int = 6
+    decay: float = 0.6
+    max_gap: int = 3
+
+
+class Matches(NamedTuple):
+    """Occurrences of landmark subsequences: their string, and their first and last place in it."""
+
+    strings: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    subsequences: np.ndarray
+    weights: np.ndarray
 
 
 class Landmarks:
-    """Words whose kernel values with any other word can be computed at once."""
-
-    def __init__(self, words: list[str], kernel: SubsequenceKernel) -> None:
-        self.words, self.kernel = words, kernel
-        found = list(self._subsequences(pa.array(words, pa.string())))
-        self._codes = pd.Index(sorted({c for _, codes, _ in found for c in codes.flat}), np.int64)
-        # The last row, which a missing subsequence is looked up in, stays zero.
-        self._table = np.zeros((len(self._codes) + 1, len(words)), np.float32)
-        for places, codes, weights in found:
-            np.add.at(self._table, (self._rows(codes), places[:, None]), weights)
-
-    def similarities(self, words: pa.Array, projection: np.ndarray | None = None) -> np.ndarray:
-        """The kernel as (word, landmark), or its product with a vector over the landmarks."""
-        shape = (len(words), len(self.words)) if projection is None else len(words)
-        result = np.zeros(shape, np.float32)
-        for places, codes, weights in self._subsequences(words):
-            cosines = self._weighted_sums(self._rows(codes), weights)
-            values = cosines.copy()
-            for _ in range(self.kernel.power - 1):
-                values *= cosines
-            result[places] = values if projection is None else values @ projection
-        return result
-
-    def _weighted_sums(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per word, the weighted sum of its rows of the table, a few at a time to stay in cache."""
-        sums = np.zeros((len(rows), 1, len(self.words)), np.float32)
-        columns = min(rows.shape[1], 256)
-        step = _CELLS_PER_STEP // (columns * max(len(self.words), 1)) + 1
-        for first, start in product(range(0, len(rows), step), range(0, rows.shape[1], columns)):
-            some = slice(first, first + step), slice(start, start + columns)
-            sums[some[0]] += weights[some][:, None] @ self._table.take(rows[some], axis=0)
-        return sums[:, 0]
-
-    def _rows(self, codes: np.ndarray) -> np.ndarray:
-        return self._codes.get_indexer(codes.ravel()).reshape(codes.shape)
-
-    def _subsequences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """The words' places, subsequences and weights, in bounded groups of one length."""
-        points, offsets = code_points(pc.binary_join_element_wise("", words, "", " "))
-        lengths = np.diff(offsets)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for places in np.array_split(alike, min(len(alike) * length // 2**14 + 1, len(alike))):
-                framed = points[offsets[places, None] + np.arange(length)].astype(np.int64)
-                yield places, *self.kernel.subsequences(framed)
+    """Short strings whose kernel values with any other string can be computed at once.
+
+    A search grows all subsequences of a text character by character, and a sieve for each length
+    stops nearly all that begin like no subsequence of a landmark.
+    """
+
+    def __init__(self, strings: list[str], kernel: SubsequenceKernel) -> None:
+        self.strings, self.kernel = strings, kernel
+        self._sieves = np.ones((kernel.length, 2**_SIEVE_BITS), bool)
+        for length, sieve in enumerate(self._sieves, start=1):
+            # A beginning must leave enough of its landmark for the rest of a subsequence.
+            heads = [string[: max(len(string) - kernel.length + length, 0)] for string in strings]
+            owners, _, _, hashes, weights = self._search(pa.array(heads, pa.string()), length)
+            sieve[:] = False
+            sieve[_slots(hashes)] = True
+        order, self._offsets = sorted_hashes(hashes)
+        self._owners, self._weights = owners[order], weights[order]
+        self._known = pd.Index(hashes[order[self._offsets[:-1]]])
+
+    def matches(self, strings: pa.Array) -> Matches:
+        """Every occurrence in the strings, with the number of its subsequence."""
+        found = self._search(strings, self.kernel.length)
+        rows = self._known.get_indexer(found.subsequences)
+        return Matches(*(column[rows >= 0] for column in found._replace(subsequences=rows)))
+
+    def similarities(self, strings: pa.Array) -> np.ndarray:
+        """The kernel as (string, landmark)."""
+        found, values = self.matches(strings), np.zeros((len(strings), len(self.strings)))
+        counts = np.diff(self._offsets)[found.subsequences]
+        entries = ranges(self._offsets[found.subsequences], counts)
+        products = found.weights.repeat(counts) * self._weights[entries]
+        np.add.at(values, (found.strings.repeat(counts), self._owners[entries]), products)
+        return values
+
+    def subsequence_weights(self, coefficients: np.ndarray) -> np.ndarray:
+        """What each subsequence adds to a weighted sum of the kernel values."""
+        return run_sums(self._weights * coefficients[self._owners], self._offsets)
+
+    def _search(self, strings: pa.Array, length: int) -> Matches:
+        """The subsequences within single strings that pass the sieves, named by their hashes."""
+        (points, offsets), kernel = code_points(strings), self.kernel
+        span = _CHARACTERS_PER_STEP + length + kernel.max_gap
+        padded = np.append(points, np.zeros(span - _CHARACTERS_PER_STEP, points.dtype))
+        steps = range(0, len(points) + 1, _CHARACTERS_PER_STEP)
+        grown = (self._grow(padded[start : start + span], start, length) for start in steps)
+        firsts, gaps, hashes = map(np.concatenate, zip(*grown))
+
+        owners = np.searchsorted(offsets, firsts, side="right") - 1
+        firsts -= offsets[owners]
+        found = Matches(owners, firsts, firsts + length - 1 + gaps, hashes, kernel.decay**gaps)
+        within = found.lasts < np.diff(offsets)[owners]
+        return Matches(*(column[within] for column in found))
+
+    def _grow(self, points: np.ndarray, start: int, length: int) -> tuple[np.ndarray, ...]:
+        """The first places, skipped characters and hashes of the subsequences, by their skips."""
+        gaps = self.kernel.max_gap + 1
+        terms = mix(np.arange(1, length + 1, dtype=np.uint64))[:, None] * points
+        firsts = np.arange(len(points) - length - self.kernel.max_gap)
+        hashes, counts = terms[0, firsts], [len(firsts)] + [0] * (gaps - 1)
+        for place in range(1, length):
+            longer = []
+            # Whatever has skipped no more than this so far can take the character at that distance.
+            for gap, end in enumerate(np.cumsum(counts)):
+                sums = hashes[:end] + terms[place, place + gap :].take(firsts[:end])
+                (passed,) = self._sieves[place].take(_slots(sums)).nonzero()
+                longer.append((firsts.take(passed), sums.take(passed)))
+            counts = [len(some) for some, _ in longer]
+            firsts, hashes = map(np.concatenate, zip(*longer))
+        return start + firsts, np.arange(gaps).repeat(counts), hashes
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _SIEVE_BITS).view(np.int64)
+
+
+class Passages:
+    """Sentences as passages of up to twice ``stride`` characters, which overlap by one stride.
+
+    A short sentence is one passage. Any ``stride`` characters of a longer one lie whole in some
+    passage, so no insult is cut and none is drowned by a very long sentence.
+    """
+
+    def __init__(self, sentences: Sentences, stride: int) -> None:
+        self.sentences, self.stride = sentences.strings, stride
+        lengths = pc.utf8_length(sentences.strings).to_numpy()
+        self._firsts = offsets_of(np.maximum((lengths - 1) // stride, 1))
+        self.offsets = self._firsts[sentences.offsets]
+
+    def sums(self, found: Matches, values: np.ndarray) -> np.ndarray:
+        """Per passage, the sum of the values of the matches that lie wholly within it."""
+        count, sums = np.diff(self._firsts)[found.strings], np.zeros(self._firsts[-1])
+        for number in (found.firsts // self.stride - 1, found.firsts // self.stride):
+            holds = (0 <= number) & (number < count) & (found.lasts < (number + 2) * self.stride)
+            np.add.at(sums, (self._firsts[found.strings] + number)[holds], values[holds])
+        return sums
+
+    def string(self, passage: int) -> str:
+        sentence = np.searchsorted(self._firsts, passage, side="right") - 1
+        start = (passage - self._firsts[sentence]) * self.stride
+        return self.sentences[sentence].as_py()[start : start + 2 * self.stride]

@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-Two sentences are as similar as the sum of the kernel over their pairs of words. Nystrom's method
-turns that into explicit features over landmark words: the words most typical of toxic texts, and
-the harmless ones that the machine confuses with them.
+Nystrom's method turns the kernel between sentences into explicit features over landmarks: the
+fragments of text that are most typical of toxic rows, whether or not they are words. A long
+sentence is judged by overlapping passages, so no text needs blanks or punctuation.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is clean,
 and a toxic text has at least one toxic sentence. So training alternates (Andrews et al., "Support
@@ -12,79 +12,90 @@ labelled text, and the machine is fitted to these sentences with the labels of t
 
 from __future__ import annotations
 
+import math
 import random
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.arrays import (
-    list_offsets,
+    code_points,
+    owners_of,
+    packed,
+    ranges,
     run_sums,
+    sorted_hashes,
     text_batches,
     text_slices,
-    to_lists,
     to_numpy,
 )
 from propensa.llm.frames import broadcast_model, stage, valid_text, with_fields
-from propensa.llm.string_kernel import Landmarks, Sentences, SubsequenceKernel, split_sentences
+from propensa.llm.string_kernel import (
+    Landmarks,
+    Matches,
+    Passages,
+    SubsequenceKernel,
+    split_sentences,
+)
+from propensa.llm.words import combine
 
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 2**20
 _SENTENCES_PER_STEP = 1024
-# A longer word is no landmark, and a sentence with one is no example. Both are still scored.
-_LONGEST_EXAMPLE_WORD = 64
 _UNCALIBRATED = (1.0, 0.0, 0.0)
 
-_Sentence = tuple[str, ...]
-
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """At most ``rows_per_class`` toxic and as many clean rows are learned from, chosen by hash.
 
-    Each of the ``passes`` collects one sentence of each. There are at most ``toxic_landmarks``
-    plus ``clean_landmarks`` landmarks. ``cost`` weighs the squared hinge loss against the margin.
+    Each of the ``passes`` collects one passage of each, of at most twice ``stride`` characters.
+    There are at most ``landmarks``. ``cost`` weighs the squared hinge loss against the margin.
     """
 
     rows_per_class: int = 3000
-    toxic_landmarks: int = 192
-    clean_landmarks: int = 128
+    landmarks: int = 512
+    stride: int = 32
     passes: int = 3
-    cost: float = 4.0
+    cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
     seed: int = 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is -1 plus, per word, its kernel values times ``coefficients``.
+    """A passage's margin is -1 plus its kernel values with the landmarks times ``coefficients``.
 
-    The -1 is not learned, so a sentence unlike any landmark is clean whatever the examples were.
+    The -1 is not learned, so a passage unlike any landmark is clean whatever the examples were.
     A text's log-odds are its :func:`_evidence` times ``calibration``.
     """
 
     landmarks: Landmarks
     coefficients: np.ndarray
+    stride: int
     calibration: tuple[float, ...] = _UNCALIBRATED
 
-    def margins(self, sentences: Sentences) -> np.ndarray:
-        words, offsets, _ = sentences
-        shares = self.landmarks.similarities(words.dictionary, self.coefficients)
-        return run_sums(shares[to_numpy(words.indices)], offsets) - 1
+    def margins(self, texts: pa.Array) -> tuple[Passages, np.ndarray]:
+        passages = Passages(split_sentences(texts), self.stride)
+        found = self.landmarks.matches(passages.sentences)
+        return passages, passages.sums(found, self.shares(found)) - 1
+
+    def shares(self, found: Matches) -> np.ndarray:
+        """What each occurrence of a subsequence adds to the margin."""
+        weights = self.landmarks.subsequence_weights(self.coefficients)
+        return found.weights * weights[found.subsequences]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         scores = np.zeros(len(texts))
         for part in text_slices(texts, _SLICE_BYTES):
-            sentences = split_sentences(texts[part])
-            evidence = _evidence(self.margins(sentences), sentences.offsets)
-            scores[part][np.diff(sentences.offsets) > 0] = _sigmoid(evidence @ self.calibration)
+            passages, margins = self.margins(texts[part])
+            evidence = _evidence(margins, passages.offsets)
+            scores[part][np.diff(passages.offsets) > 0] = _sigmoid(evidence @ self.calibration)
         return scores
 
 
@@ -105,29 +116,26 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1, or a boolean).
 
-    Rows with any other label or a null text teach nothing, and repeated rows count once. Without
-    a toxic example the model finds every text clean.
+    Rows with any other label or a null text teach nothing, and repeated rows count once. Words and
+    sentences may have any length. Without a toxic example the model finds every text clean.
     """
     rows = labelled.select(valid_text().alias("text"), F.col("toxic").cast("int").alias("toxic"))
     sample = _sample(rows.where("text IS NOT NULL"), training.rows_per_class)
-    words = _typical_words(sample, training.toxic_landmarks)
-    if not words:
-        return ToxicityModel(Landmarks([], training.kernel), np.zeros(0, np.float32))
-    typical = {(word,) for word in words}
-    model = _fit_machine(typical, set(), Landmarks(words, training.kernel), training.cost)
-
-    clean: set[_Sentence] = set()
-    for number in range(1, training.passes + 1):
-        suspects = _most_suspect(sample, model).collect()
-        harmless, toxic = ({tuple(s.words) for s in suspects if s.toxic == k} for k in (0, 1))
-        clean |= harmless
-        toxic |= _misspellings(_blame(toxic, model), training.seed)
-        confused = [word for word, _ in _blame(harmless, model).most_common()]
-        room = len(words) + training.clean_landmarks * number // training.passes
-        landmarks = list(dict.fromkeys(model.landmarks.words + confused))[:room]
-        model = _fit_machine(toxic, clean, Landmarks(landmarks, training.kernel), training.cost)
-
-    judged = sorted(_most_suspect(sample, model).drop("words").collect())
+    typical = _typical_fragments(sample, training.kernel.length + 1, training.landmarks)
+    landmarks = Landmarks(typical, training.kernel)
+    if not typical:
+        return ToxicityModel(landmarks, np.zeros(0), training.stride)
+    model = _fit_machine(set(typical), set(), landmarks, training)
+
+    clean: set[str] = set()
+    for _ in range(training.passes):
+        suspects = _most_suspect(sample, model).select("toxic", "passage").collect()
+        clean |= {passage for label, passage in suspects if not label}
+        toxic = {passage for label, passage in suspects if label}
+        toxic |= _disguises(sorted(toxic), model, training.seed)
+        model = _fit_machine(toxic, clean, landmarks, training)
+
+    judged = sorted(_most_suspect(sample, model).drop("passage").collect())
     evidence = np.reshape([row.evidence for row in judged], (-1, len(_UNCALIBRATED)))
     return replace(model, calibration=_calibrate(evidence, np.array([row.toxic for row in judged])))
 
@@ -137,7 +145,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every sentence of the whole text is judged, and nothing but the text. One that is null or has no
     word scores 0. Other columns pass through, nulls and repeated rows included, unless they are
-    named like the two new ones. Nothing is shuffled, and the settings bound the model's size.
+    named like the two new ones. An empty table stays empty. Nothing is shuffled, and the settings
+    bound the model's size.
     """
     shared = broadcast_model(docs, model)
     names = ["score", "predicted"]
@@ -154,7 +163,9 @@ def _sample(rows: DataFrame, per_class: int) -> DataFrame:
     """Of each class, the distinct texts with the smallest hashes. Only hashes are ranked."""
     keyed = stage(rows.where("toxic IN (0, 1)").withColumn("key", F.xxhash64("toxic", "text")))
     chosen = _first_of_each_class(keyed.drop("text"), per_class)
-    return stage(keyed.join(chosen, ["key", "toxic"]).drop("key").distinct())
+    # The sample is small in bytes but is searched several times, so it is spread over all cores.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return stage(keyed.join(chosen, ["key", "toxic"]).drop("key").distinct().repartition(tasks))
 
 
 def _first_of_each_class(rows: DataFrame, count: int) -> DataFrame:
@@ -164,79 +175,99 @@ def _first_of_each_class(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(clean.union(toxic))
 
 
-def _typical_words(sample: DataFrame, count: int) -> list[str]:
-    """The words whose texts are most surely toxic, by the lower end of Wilson's interval."""
+def _typical_fragments(sample: DataFrame, length: int, count: int) -> list[str]:
+    """The fragments whose texts are most surely toxic, by the lower end of Wilson's interval."""
 
-    @F.arrow_udf("array<string>")
-    def words_of(texts: pa.Array) -> pa.Array:
-        found = (split_sentences(texts[part]) for part in text_slices(texts))
-        return pa.concat_arrays(
-            [to_lists(words.dictionary_decode(), starts[firsts]) for words, starts, firsts in found]
-        )
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_batches(batches, _SLICE_BYTES):
+            strings, by_text = split_sentences(part["text"])
+            points, offsets = code_points(strings)
+            counts = np.maximum(np.diff(offsets) - length + 1, 0)
+            starts, texts = ranges(offsets[:-1], counts), owners_of(by_text).repeat(counts)
+            hashes = np.zeros(len(starts), np.uint64)
+            for step in range(length):
+                hashes = combine(hashes, points[starts + step])
+
+            order, runs = sorted_hashes(hashes)
+            texts = texts[order]
+            first_in_text = np.diff(texts, prepend=-1) != 0
+            first_in_text[runs[:-1]] = True
+            spelled = points[starts[order[runs[:-1]], None] + np.arange(length)].ravel()
+            columns = {
+                "fragment": packed(spelled, np.arange(len(runs)) * length),
+                "hits": run_sums(first_in_text * to_numpy(part["toxic"])[texts], runs, np.int64),
+                "n": run_sums(first_in_text, runs, np.int64),
+            }
+            yield pa.record_batch(columns)
 
-    words = sample.select("toxic", F.explode(F.array_distinct(words_of("text"))).alias("word"))
-    short = words.where(F.length("word") <= _LONGEST_EXAMPLE_WORD)
-    tallies = short.groupBy("word").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
+    partial = sample.mapInArrow(tally, "fragment binary, hits long, n long")
+    tallies = partial.groupBy("fragment").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
     surely = F.expr("(hits + 2 - 2 * sqrt(hits * (n - hits) / n + 1)) / (n + 4)")
-    ranked = tallies.where("2 * hits > n").orderBy(surely.desc(), "word").take(count)
-    # Any word of a toxic text is typical of it. That is evidence only if it happens repeatedly.
-    return [row.word for row in ranked if row.hits >= min(ranked[0].hits, 3)]
+    ranked = tallies.where("2 * hits > n").orderBy(surely.desc(), "fragment").take(count)
+    # Among millions of fragments many look typical by chance. These must stand out from that.
+    share, tried = sample.selectExpr("avg(toxic)", "sum(length(text))").first()
+    surprises = [_surprise(row.hits, row.n, share) for row in ranked]
+    enough = min(math.log(tried or 1), max(surprises, default=0))
+    chosen = (row.fragment for row, surprise in zip(ranked, surprises) if surprise >= enough)
+    return [fragment.decode("utf-32-le") for fragment in chosen]
+
+
+def _surprise(hits: int, n: int, share: float) -> float:
+    """How much likelier ``hits`` of ``n`` are at their own rate than at ``share``, in nats."""
+    outcomes = (hits, share), (n - hits, 1 - share)
+    return sum(count * math.log(count / n / chance) for count, chance in outcomes if count)
 
 
 def _most_suspect(sample: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per text with words: ``toxic``, its ``evidence`` and the ``words`` of its worst sentence."""
+    """Per text with words: ``toxic``, its ``evidence`` and its worst ``passage``."""
     shared = broadcast_model(sample, model)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_batches(batches, _SLICE_BYTES):
-            sentences = split_sentences(part["text"])
-            margins = shared.value.margins(sentences)
-            texts = pairwise(np.unique(sentences.offsets))
-            worst = np.array([low + margins[low:high].argmax() for low, high in texts], int)
-            words = to_lists(sentences.words.dictionary_decode(), sentences.word_offsets)
-            toxic = part["toxic"].filter(np.diff(sentences.offsets) > 0)
-            evidence = pa.array(list(_evidence(margins, sentences.offsets)), pa.list_(pa.float64()))
-            columns = {"toxic": toxic, "evidence": evidence, "words": words.take(worst)}
+            passages, margins = shared.value.margins(part["text"])
+            texts = pairwise(np.unique(passages.offsets))
+            worst = [passages.string(low + margins[low:high].argmax()) for low, high in texts]
+            evidence = list(_evidence(margins, passages.offsets))
+            columns = {
+                "toxic": part["toxic"].filter(np.diff(passages.offsets) > 0),
+                "evidence": pa.array(evidence, pa.list_(pa.float64())),
+                "passage": pa.array(worst, pa.string()),
+            }
             yield pa.record_batch(columns)
 
-    chosen = sample.mapInArrow(choose, "toxic int, evidence array<double>, words array<string>")
-    return chosen.where(F.forall("words", lambda word: F.length(word) <= _LONGEST_EXAMPLE_WORD))
-
-
-def _blame(sentences: set[_Sentence], model: ToxicityModel) -> Counter[str]:
-    """How often each word adds most to a sentence's margin, the weightiest words first."""
-    words = pa.array(sorted({word for sentence in sentences for word in sentence}), pa.string())
-    shares = dict(zip(words.to_pylist(), model.landmarks.similarities(words, model.coefficients)))
-    blamed = (max(sentence, key=shares.get) for sentence in sentences)
-    return Counter(sorted(blamed, key=lambda word: (-shares[word], word)))
+    return sample.mapInArrow(choose, "toxic int, evidence array<double>, passage string")
 
 
-def _misspellings(insults: Counter[str], seed: int) -> set[_Sentence]:
-    """Further toxic examples: each use of an insult after its first, with a letter put in."""
+def _disguises(passages: list[str], model: ToxicityModel, seed: int) -> set[str]:
+    """Further toxic examples: each passage with a letter, and with a blank, in its worst spot."""
+    found = model.landmarks.matches(pa.array(passages, pa.string()))
+    worst = {found.strings[at]: at for at in np.argsort(model.shares(found), kind="stable")}
     noise, examples = random.Random(seed), set()
-    for word in (insults - Counter(insults.keys())).elements():
-        place = noise.randint(1, len(word))
-        examples.add((word[:place] + noise.choice(string.ascii_lowercase) + word[place:],))
+    for number, at in sorted(worst.items()):
+        for inserted in (noise.choice(string.ascii_lowercase), " "):
+            place = noise.randint(found.firsts[at] + 1, found.lasts[at])
+            examples.add(passages[number][:place] + inserted + passages[number][place:])
     return examples
 
 
+def nystrom_features(strings: list[str], landmarks: Landmarks) -> tuple[np.ndarray, np.ndarray]:
+    """Each string's kernel values, whitened by those among the landmarks, and that whitening."""
+    values, vectors = np.linalg.eigh(landmarks.similarities(pa.array(landmarks.strings)))
+    whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+    features = np.empty((len(strings), whitening.shape[1]), np.float32)
+    for start in range(0, len(strings), _SENTENCES_PER_STEP):
+        some = slice(start, start + _SENTENCES_PER_STEP)
+        features[some] = landmarks.similarities(pa.array(strings[some])) @ whitening
+    return features, whitening
+
+
 def _fit_machine(
-    toxic: set[_Sentence], clean: set[_Sentence], landmarks: Landmarks, cost: float
+    toxic: set[str], clean: set[str], landmarks: Landmarks, training: ToxicityTraining
 ) -> ToxicityModel:
-    """Fit a linear machine to the sentences' kernel values, whitened by those of the landmarks."""
-    examples = pa.array(sorted(toxic) + sorted(clean), pa.list_(pa.string()))
+    features, whitening = nystrom_features(sorted(toxic) + sorted(clean), landmarks)
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    among_landmarks = landmarks.similarities(pa.array(landmarks.words))
-    values, vectors = np.linalg.eigh(among_landmarks.astype(float))
-    whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    features = np.empty((len(examples), whitening.shape[1]), np.float32)
-    for start in range(0, len(examples), _SENTENCES_PER_STEP):
-        some = examples[start : start + _SENTENCES_PER_STEP]
-        by_word = landmarks.similarities(pc.list_flatten(some))
-        sums = run_sums(by_word, list_offsets(some), np.float32)
-        features[start : start + len(some)] = sums @ whitening
-    weights = _solve_svm(features, signs, cost)
-    return ToxicityModel(landmarks, np.float32(whitening @ weights))
+    weights = _solve_svm(features, signs, training.cost)
+    return ToxicityModel(landmarks, whitening @ weights, training.stride)
 
 
 def _solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:

@@ -9,8 +9,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from propensa.llm.arrays import sorted_hashes
 from propensa.llm.components import connected_components, local_roots
-from propensa.llm.frames import broadcast_model, stage
+from propensa.llm.frames import broadcast_model, releasing_shuffles, stage
 from propensa.llm.string_kernel import SubsequenceKernel
 from propensa.llm.words import split_words
 from propensa.sources.tables import small_table
@@ -57,7 +58,25 @@ def test_a_staged_table_lies_in_the_shared_folder_and_leaves_the_options_alone(s
 
 
 def test_a_broadcast_model_can_be_used_where_the_package_is_not_installed(spark, tmp_path):
-    shared = broadcast_model(spark.range(1), SubsequenceKernel(power=7))
-    script = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).power)"
+    shared = broadcast_model(spark.range(1), SubsequenceKernel(length=7))
+    script = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).length)"
     command = [sys.executable, "-E", "-c", script, shared._path]
     assert subprocess.check_output(command, cwd=tmp_path, text=True).strip() == "7"
+
+
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
+def test_hashes_are_sorted_also_where_only_their_low_bits_differ(values):
+    order, runs = sorted_hashes(hashes := np.array(values, np.uint64))
+    assert hashes[order].tolist() == sorted(values)
+    assert hashes[order[runs[:-1]]].tolist() == sorted(set(values))
+
+
+def test_overlapping_steps_restore_the_shuffle_option(spark):
+    before = spark.conf.getAll
+    first, second = releasing_shuffles(spark), releasing_shuffles(spark)
+    for step in (first, second):
+        step.__enter__()
+    ((name, _),) = spark.conf.getAll.items() - before.items()
+    for step, value in ((first, "true"), (second, "false")):
+        step.__exit__(None, None, None)
+        assert spark.conf.get(name) == value

@@ -1,5 +1,7 @@
 """The ready-made corpus queries and the pipeline on the sample tables."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,14 @@ def test_held_out_toxicity_is_recognised(spark, small_dir):
     assert held_out_mean(spark, small_dir, queries.toxicity_scores, "labels", right) > 0.93
 
 
+def test_most_held_out_toxic_documents_are_found_and_few_clean_ones_flagged(spark, small_dir):
+    folder = str(Path(small_dir).with_name("sf0.1"))
+    scores = queries.toxicity_scores(spark, folder).where("held_out")
+    rows = scores.join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
+    found = (rows.predicted & rows.toxic).sum()
+    assert found > 0.8 * rows.toxic.sum() and found > 0.85 * rows.predicted.sum()
+
+
 def test_the_suffix_tree_beats_frequencies_on_held_out_documents(spark, small_dir):
     better = "score > base_score"
     assert held_out_mean(spark, small_dir, queries.suffix_tree_scores, "documents", better) > 0.9

@@ -1,8 +1,8 @@
 """The string kernel and the toxicity model. The texts and insults are made up for the tests."""
 
-import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from propensa.llm.string_kernel import Landmarks, SubsequenceKernel, split_sentences
-from propensa.llm.toxicity import fit_toxicity_model, score_toxicity
+from propensa.llm.toxicity import fit_toxicity_model, nystrom_features, score_toxicity
 from propensa.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of
 
@@ -18,32 +18,46 @@ INSULTS = ["blockhead", "nincompoop", "dunderhead", "numbskull"]
 SCHEMA = "text string, toxic int"
 
 
-def test_kernel_values_equal_the_sum_over_all_subsequences():
-    kernel = SubsequenceKernel()
+def plain_kernel(first, second, kernel=SubsequenceKernel()):
+    a, b = (plain_features(text, kernel) for text in (first, second))
+    return sum(a[key] * b[key] for key in a.keys() & b.keys())
 
-    def features(word):
-        framed, weights = f" {word} ", Counter()
-        for i, j, k in combinations(range(len(framed)), 3):
-            if k - i - 2 <= kernel.max_gap:
-                weights[framed[i] + framed[j] + framed[k]] += kernel.decay ** (k - i - 2)
-        return {key: value / math.hypot(*weights.values()) for key, value in weights.items()}
 
-    def plain(first, second):
-        a, b = features(first), features(second)
-        return sum(value * b.get(key, 0) for key, value in a.items()) ** kernel.power
+@cache
+def plain_features(text, kernel):
+    weights = Counter()
+    for first in range(len(text)):
+        reach = range(first + 1, min(first + kernel.length + kernel.max_gap, len(text)))
+        for later in combinations(reach, kernel.length - 1):
+            skipped = later[-1] - first + 1 - kernel.length
+            weights["".join(text[at] for at in (first, *later))] += kernel.decay**skipped
+    return weights
 
-    landmarks, words = ["a", "banana", "cart", "ü語"], ["a", "cat", "cart", "ü語", "an" * 40]
-    found = Landmarks(landmarks, kernel).similarities(pa.array(words))
-    expected = [[plain(word, landmark) for landmark in landmarks] for word in words]
-    assert found == pytest.approx(np.array(expected), abs=1e-5)
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(3, 0.8, 2)])
+def test_kernel_values_equal_the_sum_over_all_subsequences(kernel):
+    landmarks = ["a", " banana ", " go to hell ", "ü語ü語ü語 x"]
+    texts = ["", " ban ana ", " go xto hell ", " hell to go ", "ü語" * 9, "b" + "an" * 3000]
+    found = Landmarks(landmarks, kernel).similarities(pa.array(texts))
+    expected = [[plain_kernel(text, landmark, kernel) for landmark in landmarks] for text in texts]
+    assert found == pytest.approx(np.array(expected))
+    assert found[2, 2] > found[3, 2]
+
+
+def test_nystrom_features_give_the_kernel_projected_onto_the_landmarks():
+    names, texts = [" kalomi", "kalomine", "kalomine", "nesura "], [prose(n, 300) for n in range(4)]
+    values = np.array([[plain_kernel(a, b) for b in names] for a in texts + names])
+    cross, inner = np.split(values, [len(texts)])
+    features, _ = nystrom_features(texts, Landmarks(names, SubsequenceKernel()))
+    assert cross.any()
+    assert features @ features.T == pytest.approx(cross @ np.linalg.pinv(inner) @ cross.T, rel=1e-4)
 
 
 def test_sentences_undo_simple_disguises():
     texts = ["You F.O.O.L! so 5illy\nf o o l a", None, "b c", "...", "word " * 30]
-    words, word_offsets, offsets = split_sentences(pa.array(texts))
-    assert words.to_pylist()[:7] == ["you", "fool", "so", "silly", "foola", "b", "c"]
-    assert word_offsets.tolist() == [0, 2, 4, 5, 7, 31, 37]
-    assert offsets.tolist() == [0, 3, 3, 4, 4, 6]
+    strings, offsets = split_sentences(pa.array(texts))
+    assert strings.to_pylist() == [" you fool ", " so silly ", " foola ", " b c ", f" {texts[-1]}"]
+    assert offsets.tolist() == [0, 3, 3, 4, 4, 5]
 
 
 def story(seed, insult=""):
@@ -71,6 +85,45 @@ def test_unseen_texts_are_told_apart_even_with_disguised_insults(spark, model):
     assert predicted == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_scores_follow_from_the_plain_kernel_on_overlapping_passages(model):
+    def margin(passage):
+        values = [plain_kernel(passage, landmark) for landmark in model.landmarks.strings]
+        return np.dot(values, model.coefficients) - 1
+
+    sentences = [f"{prose(1, 17)} numb skull {prose(2, 9)}", "blockhead", prose(3, 4)]
+    margins = np.array(
+        [
+            margin(f" {sentence} "[start : start + 2 * model.stride])
+            for sentence in sentences
+            for start in range(0, max(len(sentence) + 2 - model.stride, 1), model.stride)
+        ]
+    )
+    evidence = [margins.max(), 10 * np.clip((margins + 1) / 2, 0, 1).mean(), 1]
+    text = pa.array([". ".join(sentences)])
+    assert model.margins(text)[1] == pytest.approx(margins)
+    log_odds = np.dot(evidence, model.calibration)
+    assert model.scores(text) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+@pytest.mark.parametrize("inserted", ["x", " "])
+def test_a_letter_or_a_blank_anywhere_in_an_insult_rarely_hides_it(model, inserted):
+    disguised = [word[:at] + inserted + word[at:] for word in INSULTS for at in range(1, len(word))]
+    scores = model.scores(pa.array([story(500 + n, word) for n, word in enumerate(disguised)]))
+    assert np.mean(scores >= 0.5) >= 0.9
+
+
+def test_text_without_blanks_is_learned_and_no_cut_hides_an_insult(spark):
+    def unspaced(seed, insult=""):
+        letters = prose(seed, 400).replace(" ", "")
+        return letters[: 1000 + seed % 70] + insult + letters[1000 + seed % 70 :]
+
+    rows = [(unspaced(seed, "blockhead" * (seed % 2)), seed % 2) for seed in range(120)]
+    fitted = fit_toxicity_model(small_table(spark, rows, SCHEMA))
+    for insult in ("", "blockhead"):
+        scores = fitted.scores(pa.array([unspaced(seed, insult) for seed in range(200, 270)]))
+        assert set(scores >= 0.5) == {bool(insult)}
+
+
 def test_odd_rows_get_low_scores(spark, model):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2]).selectExpr("*", "7 AS score")
     scored = rows_of(score_toxicity(docs, model), "text", "score", "predicted")
