@@ -75,8 +75,8 @@ class BpeVocabulary:
         ids, nothing = flat(id_lists), len(self.spellings)
         known = np.int32(np.where((ids >= 0) & (ids < nothing), ids, nothing))
         joined = pc.binary_join(to_lists(self._table.take(known), list_offsets(id_lists)), b"")
-        texts = pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
-        return pc.if_else(id_lists.is_valid(), texts, None)
+        texts = [data.decode(errors="replace") for data in joined.to_pylist()]
+        return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
 
     @cached_property
     def _table(self) -> pa.Array:

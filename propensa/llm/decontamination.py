@@ -88,6 +88,8 @@ def flag_contaminated(
     """Per row: ``doc_id``, ``contaminated``, ``n_items`` held and their greatest ``coverage``.
 
     The coverage of a clean document is 0, and against an empty benchmark every document is clean.
+    So is a null or empty text. Null ids and repeated rows each get their row, other columns are
+    ignored, and an empty table gives an empty result.
     """
     matches = find_benchmark_matches(docs, benchmark, tiling).groupBy("doc_key")
     held = stage(matches.agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage")))
@@ -99,7 +101,10 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """The unchanged rows that hold no benchmark item."""
+    """The unchanged rows that hold no benchmark item.
+
+    Null and empty texts stay, as do all copies of a clean row, and an empty table stays empty.
+    """
     matches = stage(find_benchmark_matches(docs, benchmark, tiling).select("doc_key"))
     key = F.xxhash64(F.col("doc_id").cast("long"), valid_text()).alias("doc_key")
     rows = docs.select(F.struct("*").alias("row"), key)

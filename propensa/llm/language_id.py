@@ -137,7 +137,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has
     learned no language. Ties go to the first language by name. Other columns pass through, nulls
-    and repeated rows included, unless they are named like the two new ones. Nothing is shuffled.
+    and repeated rows included, unless they are named like the two new ones. An empty table stays
+    empty. Nothing is shuffled.
     """
     shared = broadcast_model(docs, model)
     names = ["lang_pred", "score"]

@@ -23,7 +23,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     ``removed_lines`` (positions from 0); these replace columns of the same names, and all others
     pass through. A null text stays null and has no lines, a text shorter than a window stays as it
     is, and one that loses every line becomes empty. Null ids come after all others, rows that
-    share an id are ordered by a hash of their texts, and rows equal in both are one document.
+    share an id are ordered by a hash of their texts, and rows equal in both are one document. An
+    empty table stays empty.
 
     Only hashes are shuffled to find repeats. A window's first occurrence is a partial aggregate,
     and adaptive execution splits the join on a window that very many documents share.

@@ -60,7 +60,7 @@ class Manifest:
     top: Forest
 
     def prove(self, entries: DataFrame | None = None) -> DataFrame:
-        """Some rows of ``leaves``, by default all, with their ``subroot``, ``root`` and ``proof``."""
+        """Some or all rows of ``leaves`` with their ``subroot``, ``root`` and ``proof``."""
         entries = self.leaves if entries is None else entries
         requests = self.subroots.selectExpr("tree AS group_tree", "corpus AS tree", "position")
         beyond = self.top.prove(requests).selectExpr("group_tree AS tree", "proof")

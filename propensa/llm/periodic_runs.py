@@ -93,7 +93,8 @@ def _examine(words: Words, rule: RunRule) -> pa.StructArray:
     by_text = np.searchsorted(starts, words.offsets)
     columns = [starts - words.offsets[owners_of(by_text)], lengths, periods]
     runs = to_lists(pa.StructArray.from_arrays(columns, ["start", "length", "period"]), by_text)
-    fields = [words.counts, runs, run_sums(dropped, words.offsets, np.int64), words.joined(~dropped)]
+    n_dropped = run_sums(dropped, words.offsets, np.int64)
+    fields = [words.counts, runs, n_dropped, words.joined(~dropped)]
     return pa.StructArray.from_arrays(fields, list(_FIELDS))
 
 

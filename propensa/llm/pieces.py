@@ -63,7 +63,11 @@ def decode_texts(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """Per row: ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` (they decode to the text)."""
+    """Per row: ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` (they decode to the text).
+
+    A null text has null ids and an empty one none; both have 0 tokens and make the round trip. A
+    text that the model normalises does not. All other cases are as in :func:`encode_texts`.
+    """
     whole, chunked = _encode(docs, vocabulary, CHUNK_CHARS, verify=True)
     same = F.xxhash64("text") == F.col("text_hash")
     verified = decode_texts(chunked, vocabulary).select(*chunked.columns, same.alias("round_trip"))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from propensa.llm.arrays import (
     distinct,
     flat,
-    offsets_of,
     owners_of,
     run_sums,
     to_lists,
@@ -51,7 +50,8 @@ def remove_repeated_passages(
     A null text has no words and comes back empty; a text shorter than a window loses nothing.
     Repeats within a document stay, and so do those between rows that share an id. A row with a
     null id neither loses words nor takes any from others. Other columns are ignored, and an empty
-    table gives an empty result. ``block_bytes`` sizes the tasks and changes no result.
+    table gives an empty result. ``block_bytes`` sizes the tasks and changes no result. A text is
+    read whole by one task, whose memory must hold some tens of numbers for each of its words.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")

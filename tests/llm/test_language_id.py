@@ -64,6 +64,12 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert keep_identified(docs, model).collect() == docs.where("doc_id IS NULL").collect()
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    fitted = fit_language_model(small_table(spark, [("zz", "same"), ("bb", "same")], SCHEMA))
+    found = identify_languages(documents(spark, [(1, "same")]), fitted)
+    assert rows_of(found, "lang_pred", "score") == [("bb", pytest.approx(0.5))]
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untaught = fit_language_model(small_table(spark, [], SCHEMA))

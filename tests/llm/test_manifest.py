@@ -64,7 +64,8 @@ def plain_manifest(rows):
 
 def table(spark, rows):
     names = [*CLASHING, "tree", "leaf", "position", "tie", "slice", "a.b c"]
-    return small_table(spark, rows, SCHEMA).repartition(3).withColumns(dict.fromkeys(names, F.lit(1)))
+    spread = small_table(spark, rows, SCHEMA).repartition(3)
+    return spread.withColumns(dict.fromkeys(names, F.lit(1)))
 
 
 def entries_of(proved):

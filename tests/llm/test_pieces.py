@@ -103,3 +103,11 @@ def test_odd_ids_decode_to_something(spark, library, vocabulary):
 
 def test_an_empty_table_gives_an_empty_result(spark, vocabulary):
     assert encode_and_verify(documents(spark, []), vocabulary).collect() == []
+
+
+def test_tokens_are_counted_and_only_normalised_texts_differ(spark, library, vocabulary):
+    giant = prose(1, 8000)
+    rows = with_odd_rows(["plain text", f"a{BLANK}b", giant, f"{giant}{BLANK}b"])
+    found = encode_and_verify(documents(spark, rows), vocabulary)
+    expected = [(i, len(library.encode(text or "")), BLANK not in (text or "")) for i, text in rows]
+    assert rows_of(found, "doc_id", "n_tokens", "round_trip") == in_order(expected)
