@@ -56,7 +56,9 @@ class Blocks:
         return rows.repartitionById(self._partitions, name).toDF(*rows.columns).groupBy(name)
 
 
-def ask(buckets: int, block: int, keys: np.ndarray, **more: np.ndarray) -> pa.Table:
+def ask(
+    buckets: int, block: int, keys: np.ndarray, pack: Callable = to_lists, **more: np.ndarray
+) -> pa.Table:
     """One row per bucket with its range of the sorted unsigned ``keys`` and of further arrays."""
     targets = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
     firsts = np.flatnonzero(np.diff(targets, prepend=-1))
@@ -64,7 +66,7 @@ def ask(buckets: int, block: int, keys: np.ndarray, **more: np.ndarray) -> pa.Ta
     arrays = {"keys": keys.view(np.int64), **more}
     return pa.table(
         {"block": np.full(len(firsts), block, np.int32), "bucket": targets[firsts]}
-        | {name: to_lists(values, offsets) for name, values in arrays.items()}
+        | {name: pack(values, offsets) for name, values in arrays.items()}
     )
 
 

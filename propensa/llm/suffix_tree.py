@@ -15,10 +15,10 @@ bitmaps are broadcast, which spare the shuffles most of the keys that a table do
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,16 +27,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import Texts, distinct, flat, offsets_of, run_sums, text_batches, to_numpy
+from propensa.llm.arrays import (
+    Texts,
+    distinct,
+    offsets_of,
+    packed,
+    run_sums,
+    sorted_hashes,
+    text_batches,
+    text_slices,
+    to_numpy,
+    unpacked,
+)
 from propensa.llm.bitmaps import HashTest, hash_test
-from propensa.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
-from propensa.llm.frames import id_and_text, releasing_shuffles, stage
+from propensa.llm.blocks import BLOCK_BYTES, Blocks, ask
+from propensa.llm.frames import PassingTables, id_and_text, releasing_shuffles, stage
 from propensa.llm.words import GOLDEN, mix, split_words
+from propensa.operators.skew import Lookup, task_rows
 
 # A token sequence is keyed by the polynomial in GOLDEN whose coefficients are the tokens' hashes.
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64)).view(np.int64)
 (_END,) = mix(np.array([2], np.uint64))
-_ANSWERS = "block int, bucket int, answers array<long>, followers array<long>"
+_QUESTIONS = "block int, bucket int, keys binary"
+_ANSWERS = "block int, bucket int, counts binary, followers binary"
+# The words of so much text are hashed within the processor's cache.
+_SLICE_BYTES = 2**17
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_depth double"
 )
@@ -78,9 +93,12 @@ class _Tokens:
     """The lower-cased words of a batch of texts, with one end token after each text."""
 
     def __init__(self, texts: Texts) -> None:
-        words = split_words(pc.ascii_lower(texts))
-        self.hashes = np.insert(words.hashes, words.offsets[1:], _END)
-        self.offsets = offsets_of(words.counts + 1)
+        hashes, counts = [], []
+        for some in text_slices(texts, _SLICE_BYTES):
+            words = split_words(pc.ascii_lower(texts[some]))
+            hashes.append(np.insert(words.hashes, words.offsets[1:], _END))
+            counts.append(words.counts + 1)
+        self.hashes, self.offsets = np.concatenate(hashes), offsets_of(np.concatenate(counts))
 
     def sequences(self, longest: int) -> np.ndarray:
         """Row ``length`` has the key of that many tokens up to each place, from 0 to ``longest``.
@@ -99,19 +117,20 @@ def fit_suffix_tree(
     """Learn from all whole texts. Tokens are words, A-Z lower-cased, and one end per text.
 
     A null text is empty, repeated rows count each time, and ids and other columns do not matter.
-    The tree of an empty table knows only the unknown token, which has probability one.
+    The tree of an empty table knows only the unknown token, which has probability one. A text is
+    read by one task, which needs about 200 bytes for each of its words, also when scoring.
     """
     docs, spark = id_and_text(docs), docs.sparkSession
-    blocks = Blocks(docs, block_bytes)
-    end = int(_END.view(np.int64))
-    counts = stage(_count_next_tokens(docs, blocks, None, 0, block_bytes).select("key", "n"))
+    blocks, end = Blocks(docs, block_bytes), int(_END.view(np.int64))
+    of_fit, of_depth = PassingTables(spark), PassingTables(spark)
+    counts = of_fit.stage(_count_next_tokens(docs, blocks, None, 0, block_bytes).drop("suffix"))
     tokens, vocabulary = (size or 0 for size in counts.agg(F.sum("n"), F.count("*")).first())
 
     total, followers = max(tokens, 1), max(vocabulary, 1)
     states = [spark.createDataFrame(pa.table({"key": [0], "n": [total], "followers": [followers]}))]
     transitions = candidates = counts
     chance = (F.col("n") - 1 + followers / (vocabulary + 1)) / total
-    shorter = counts.select("key", F.col("key").alias("token"), chance)
+    shorter = counts.where("n > 1").select("key", F.col("key").alias("token"), chance)
 
     @F.arrow_udf("long")
     def context_of(keys: pa.Array, newest: pa.Array) -> pa.Array:
@@ -123,24 +142,27 @@ def fit_suffix_tree(
             break
         with releasing_shuffles(spark):
             wanted = hash_test(totals.select("context"))
-        counts = _count_next_tokens(docs, blocks, wanted, depth, block_bytes)
+        counts = of_depth.stage(_count_next_tokens(docs, blocks, wanted, depth, block_bytes))
         counts = counts.join(shorter.toDF("suffix", "token", "inherited"), "suffix").drop("suffix")
-        counts = stage(counts).withColumn("context", context_of("key", "token"))
+        counts = of_depth.stage(counts.withColumn("context", context_of("key", "token")))
         retained = F.col("divergence") >= growth.min_divergence
-        tested = _with_divergence(counts.join(totals, "context")).withColumn("retained", retained)
+        tested = with_divergence(counts, totals).withColumn("retained", retained)
 
         state = "if(retained AND leads, struct(context AS key, total AS n, followers), NULL)"
         chance = "if(retained, (n - 1 + followers * inherited) / total, inherited) AS chance"
         for_next_depth = ["token", chance] if depth < growth.max_depth else []
         columns = "key", "n", "retained", f"{state} AS state", *for_next_depth
-        judged = stage(tested.selectExpr(*columns))
+        judged = of_fit.stage(tested.selectExpr(*columns))
+        of_depth.release()
         states.append(judged.where("state IS NOT NULL").select("state.*"))
         transitions = transitions.union(judged.where("retained").select("key", "n"))
         if for_next_depth:
             shorter = judged.select("key", "token", "chance")
             # No context reaches past the beginning of its text.
             candidates = judged.where(F.col("token") != end).select("key", "n")
-    return SuffixTree(states, transitions, tokens, vocabulary)
+    tree = SuffixTree(list(map(stage, states)), stage(transitions), tokens, vocabulary)
+    of_fit.release()
+    return tree
 
 
 def _count_next_tokens(
@@ -158,38 +180,64 @@ def _count_next_tokens(
             if wanted:
                 passed = wanted(np.roll(suffixes, 1))
                 suffixes, found = suffixes[passed], found[passed]
-            places, ranks = distinct(found)
-            # The oldest token's term repeats more than the suffix does, so it compresses better.
-            oldest = (found[places] - suffixes[places]).view(np.int64)
-            counts = np.int32(np.bincount(ranks))
-            yield from ask(buckets, 0, found[places], oldest=oldest, counts=counts).to_batches()
+            order, runs = sorted_hashes(found)
+            places = order[runs[:-1]]
+            keys, more = found[places], {"counts": np.int32(np.diff(runs))}
+            if depth:
+                # The oldest token's term repeats more than the suffix, so it compresses better.
+                more["oldest"] = keys - suffixes[places]
+            yield from ask(buckets, 0, keys, packed, **more).to_batches()
 
     def add(bucket: pa.Table) -> pa.Table:
-        found = flat(bucket["keys"])
-        places, ranks = distinct(found)
-        counts = np.bincount(ranks, flat(bucket["counts"])).astype(np.int64)
-        columns = {"key": found[places], "suffix": (found - flat(bucket["oldest"]))[places]}
-        return pa.table(columns | {"n": counts}).filter(counts > min(depth, 1))
-
-    packed = f"{QUESTIONS}, oldest array<long>, counts array<int>"
-    partial = docs.select("text").mapInArrow(count, packed)
+        found = unpacked(bucket["keys"], np.int64)
+        order, runs = sorted_hashes(found.view(np.uint64))
+        counts = run_sums(unpacked(bucket["counts"], np.int32)[order], runs, np.int64)
+        kept = counts > min(depth, 1)
+        places = order[runs[:-1][kept]]
+        oldest = unpacked(bucket["oldest"], np.int64) if depth else found
+        keys = found[places]
+        return pa.table({"key": keys, "suffix": keys - oldest[places], "n": counts[kept]})
+
+    schema = f"{_QUESTIONS}, counts binary" + bool(depth) * ", oldest binary"
+    partial = docs.select("text").mapInArrow(count, schema)
     return blocks.buckets(partial).applyInArrow(add, "key long, suffix long, n long")
 
 
-def _with_divergence(counts: DataFrame) -> DataFrame:
+def with_divergence(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the context's ``followers``, and its count times its ``divergence`` from ``inherited``.
 
     Each occurrence is judged by the estimate that the others give. Without that, every rare
     context would seem to diverge, as its few tokens look far likelier than they are. A context
     that no token follows twice thus has no divergence and needs no row. Of any other context's
     rows, exactly one ``leads``.
+
+    ``totals`` counts the candidate contexts. The rows of an ordinary one meet in a task. Those of a
+    very frequent one stay spread, and its sums are partial aggregates that are joined back.
     """
-    context = "OVER (PARTITION BY context)"
-    followers = f"total - sum(n - 1) {context} AS followers"
-    sized = counts.selectExpr("*", followers, f"key = min(key) {context} AS leads")
-    repeated = f"sum(n * ln(((n - 2) / inherited + followers) / total)) {context}"
-    single = f"(total - sum(n) {context}) * ln(followers / total)"
-    return sized.selectExpr("*", f"{repeated} + {single} AS divergence")
+
+    def sizes(over: str) -> list[str]:
+        return [f"total - sum(n - 1) {over} AS followers", f"min(key) {over} AS leader"]
+
+    def divergence(over: str) -> str:
+        repeated = f"sum(n * ln(((n - 2) / inherited + followers) / total)) {over}"
+        return f"{repeated} + (total - sum(n) {over}) * ln(followers / total) AS divergence"
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        window = "OVER (PARTITION BY context)"
+        sized = rows.join(totals, "context").selectExpr("*", *sizes(window))
+        return sized.selectExpr("*", divergence(window))
+
+    frequent = totals.where(F.col("total") > task_rows(counts))
+    busy = known = Lookup(frequent.selectExpr("*", "total AS busy_rows"), ["context"])
+    if busy.count:
+        for sums in (sizes(""), [divergence("")]):
+            by_context = known.join(counts, busy=busy).groupBy(known.table.columns)
+            known = Lookup(by_context.agg(*map(F.expr, sums)), ["context"])
+        spread = known.join(counts, busy=busy).drop("busy_rows")
+        tested = in_one_task(busy.join(counts, "left_anti", busy)).unionByName(spread)
+    else:
+        tested = in_one_task(counts)
+    return tested.withColumn("leads", F.col("key") == F.col("leader"))
 
 
 def score_texts(
@@ -239,14 +287,16 @@ def _score(
     def send_sequences(block: pa.Table) -> pa.Table:
         *_, keys = visit(block)
         keys.sort()
-        return ask(buckets, block["block"][0].as_py(), keys[np.append(True, keys[1:] != keys[:-1])])
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        return ask(buckets, block["block"][0].as_py(), keys, packed)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, asked, keys = visit(block)
-        ranks = distinct(keys)[1]
+        order, runs = sorted_hashes(keys)
+        cells, answers = np.flatnonzero(asked)[order], answers.sort_by("bucket")
         counts, followers = np.zeros((2, *asked.shape), np.int64)
-        counts[asked] = received(answers)[ranks]
-        followers[asked] = flat(answers.sort_by("bucket")["followers"])[ranks]
+        for values, name in ((counts, "counts"), (followers, "followers")):
+            values.ravel()[cells] = _widened(answers[name]).repeat(np.diff(runs))
         chances = (np.maximum(counts[0] - 1, 0) + root_followers / choices) / root_total
         depths = np.zeros(len(chances))
         for depth in range(1, levels):
@@ -267,7 +317,7 @@ def _score(
             }
         )
 
-    questions = blocks.buckets(blocks.apply(send_sequences, QUESTIONS))
+    questions = blocks.buckets(blocks.apply(send_sequences, _QUESTIONS))
     met = questions.cogroup(blocks.buckets_of(entries, "key"))
     return blocks.apply(score, _SCORES, met.applyInArrow(_look_up, _ANSWERS))
 
@@ -276,8 +326,21 @@ def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
     """Each key's count and followers, or zeros. A state that is also a transition has two rows."""
     keys = to_numpy(entries["key"])
     rows, ranks = distinct(keys)
-    places = pd.Index(keys[rows]).get_indexer(flat(questions["keys"]))
+    places = pd.Index(keys[rows]).get_indexer(unpacked(questions["keys"], np.int64))
     counts = np.append(to_numpy(entries["n"])[rows], 0)[places]
     followers = np.int64(np.append(np.bincount(ranks, to_numpy(entries["followers"])), 0))[places]
-    more = answer(questions, followers)["answers"]
-    return answer(questions, counts).append_column("followers", more)
+    offsets = offsets_of(to_numpy(pc.binary_length(questions["keys"])) // keys.itemsize)
+    answers = {"counts": _narrowed(counts, offsets), "followers": _narrowed(followers, offsets)}
+    return pa.table({name: questions[name] for name in ("block", "bucket")} | answers)
+
+
+def _narrowed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of counts in the smallest type that holds them all, after a byte that names it."""
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    kind = bytes([values.itemsize])
+    runs = (kind + values[low:high].tobytes() for low, high in pairwise(offsets))
+    return pa.array(runs, pa.binary())
+
+
+def _widened(runs: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(run, f"u{run[0]}", offset=1) for run in runs.to_pylist()])
