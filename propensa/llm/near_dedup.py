@@ -9,6 +9,9 @@ which compare full shingle sets and return one link per document at most:
    copies in linear time.
 4. Buckets of such stars that still hold several components are finished exactly, lane against
    lane, without comparing the members of the largest component with each other.
+5. Texts made from one template crowd a bucket without being linked. Before a bucket needs many
+   tiles, Spark counts the shingles that each member has for itself alone. Members with too many of
+   those cannot reach the threshold, and are not compared.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from propensa.llm.minhash import CirculantMinHash, shingle_sets, similar_pairs
 
 # Every document weighs this much more than its text, which bounds the documents of a lane.
 _DOCUMENT_BYTES = 4096
+# Shares are rounded up by this before they rule out a link.
+_ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     if not crowded.isEmpty():
         found = connected_components(links)
         unsettled = with_components(members.join(crowded, "leader", "left_semi"), "doc_id", found)
-        links = found.union(_verify(_bucket_tiles(stage(unsettled), settings), texts, settings))
+        unsettled = _without_loners(stage(unsettled), texts, settings)
+        links = found.union(_verify(_bucket_tiles(unsettled, settings), texts, settings))
     components = connected_components(links.union(copies))
     return with_components(signed.select("doc_id", "n_shingles"), "doc_id", components)
 
@@ -140,22 +146,66 @@ def _star_tiles(stars: DataFrame, crowded: DataFrame) -> DataFrame:
     return sized.selectExpr("doc_id", "leader", f"explode({lanes}) AS lane")
 
 
-def _bucket_tiles(members: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """One tile per pair of lanes of a bucket in which different components can meet.
+def _without_loners(members: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """The members, of whom those in crowded buckets are judged by how much they share with any.
+
+    Both sets of a link share at least the threshold ``t`` of their shingles, so others are dropped.
+    The smaller shares ``2t / (1 + t)``; two members below that are ``aloof`` and never linked.
+    """
+    members = members.withColumn("aloof", F.lit(False))
+    crowded = stage(_lane_plans(members, settings).where("minor > 1").select("bucket"))
+    if crowded.isEmpty():
+        return members
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_batches(batches):
+            sets = shingle_sets(part["text"], settings.shingle_words)
+            sizes = np.array([len(shingles) for shingles in sets])
+            owners = {"doc_id": to_numpy(part["doc_id"]).repeat(sizes), "size": sizes.repeat(sizes)}
+            yield pa.record_batch(owners | {"shingle": np.concatenate(sets).view(np.int64)})
+
+    judged = members.join(crowded, "bucket", "left_semi")
+    own_shares = (
+        texts.join(judged.select("doc_id").distinct(), "doc_id")
+        .mapInArrow(list_shingles, "doc_id long, size long, shingle long")
+        .groupBy("shingle")
+        .agg(F.expr("count(*) AS n"), F.expr("min(doc_id) AS doc_id"), F.expr("min(size) AS size"))
+        .where("n = 1")
+        .groupBy("doc_id")
+        .agg(F.expr("count(*) / max(size) AS own_share"))
+    )
+    # An id with several texts may be linked through any of them.
+    alone = texts.groupBy("doc_id").count().where("count = 1")
+    own_shares = stage(own_shares.join(alone, "doc_id", "left_semi"))
+    shared, t = 1 + _ROUNDING - F.zeroifnull("own_share"), settings.threshold
+    hopeful = judged.join(own_shares, "doc_id", "left").where(shared >= t)
+    hopeful = hopeful.withColumn("aloof", shared < 2 * t / (1 + t)).drop("own_share")
+    return stage(hopeful.unionByName(members.join(crowded, "bucket", "left_anti")))
+
+
+def _lane_plans(members: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """Per bucket: the ``major`` lanes for members that need not meet, and the ``minor`` for others.
 
-    The largest component fills the major lanes and all others the minor ones, which come first.
+    Those members are the ``largest`` component or, where that is null, all the aloof ones.
     """
+    weight = f"least(bytes, {settings.lane_bytes})"
     parts = members.groupBy("bucket", "component_id").agg(
-        F.expr(f"sum(least(bytes / {settings.lane_bytes}, 1)) AS lanes")
+        F.expr(f"sum({weight}) AS weight"), F.expr(f"sum(if(aloof, {weight}, 0)) AS aloof")
     )
-    plans = parts.groupBy("bucket").agg(
-        F.expr("max_by(component_id, lanes) AS largest"),
-        F.expr("ceil(max(lanes)) AS major"),
-        F.expr("ceil(sum(lanes) - max(lanes)) AS minor"),
+    major = "greatest(max(weight), sum(aloof))"
+    return parts.groupBy("bucket").agg(
+        F.expr("if(max(weight) < sum(aloof), NULL, max_by(component_id, weight)) AS largest"),
+        F.expr(f"ceil({major} / {settings.lane_bytes}) AS major"),
+        F.expr(f"ceil((sum(weight) - {major}) / {settings.lane_bytes}) AS minor"),
     )
-    own = """if(component_id = largest,
+
+
+def _bucket_tiles(members: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """One tile per pair of lanes of a bucket in which a new link can be. Minor lanes come first."""
+    own = """if(coalesce(component_id = largest, aloof),
         minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor))"""
-    dealt = members.join(stage(plans.where("minor > 0")), "bucket").withColumn("own", F.expr(own))
+    plans = stage(_lane_plans(members, settings).where("minor > 0"))
+    dealt = members.join(plans, "bucket").withColumn("own", F.expr(own))
     others = "explode(sequence(0, minor + if(own < minor, major, 0) - 1)) AS other"
     return dealt.selectExpr("doc_id", "bucket", "own", others).selectExpr(
         "doc_id", "bucket", "least(own, other) AS low", "greatest(own, other) AS high"

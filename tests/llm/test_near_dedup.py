@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from propensa.llm import near_dedup
 from propensa.llm.minhash import CirculantMinHash
 from propensa.llm.near_dedup import NearDuplicates, drop_near_duplicates, find_near_duplicates
 from propensa.llm.words import mix
@@ -65,6 +66,31 @@ def test_groups_equal_those_from_all_pairs(spark, width, percent, lane_bytes):
     assert rows_of(found, "*") == in_order(plain_groups(rows, width, percent))
 
 
+def from_template(number, own_words):
+    return " ".join([prose(1, 200 - own_words), *(f"w{number}x{n}" for n in range(own_words))])
+
+
+def test_texts_from_one_template_lose_no_link_among_them(spark):
+    texts = [from_template(number, 22 + number % 3 * 9) for number in range(90)]
+    rows = with_odd_rows([*texts, edited(texts[5], 1, 2), edited(texts[6], 2, 2), prose(1, 172)])
+    found = find_near_duplicates(documents(spark, rows), NearDuplicates(3, 0.85, lane_bytes=40_000))
+    assert rows_of(found, "*") == in_order(plain_groups(rows, 3, 85))
+
+
+def test_twice_the_texts_from_one_template_are_sent_about_twice_as_often(spark, monkeypatch):
+    def counting(tiles, *arguments, verify=near_dedup._verify):
+        sent[-1] += tiles.count()
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    settings, sent = NearDuplicates(3, 0.85, lane_bytes=100_000), []
+    for count in (400, 800):
+        sent.append(0)
+        rows = [(number, from_template(number, 40 - number % 2 * 15)) for number in range(count)]
+        assert find_near_duplicates(documents(spark, rows), settings).where("NOT kept").isEmpty()
+    assert sent[1] < 2.3 * sent[0]
+
+
 def test_coordinates_are_minima_under_shifts_of_one_permutation():
     minhash = CirculantMinHash.for_threshold(0.8, 4, 0.01, seed=1, universe=64)
     assert sorted(minhash.initial) == sorted(minhash.circulant[:64]) == list(range(64))
