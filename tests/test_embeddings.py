@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from propensa.columns import ROUND_SCORES, SEQUENCE_FIELDS, TARGETS
 from propensa.jobs.field_embeddings import event_field_embeddings
 from propensa.models.embedding import FieldEmbeddings
-from propensa.models.sequence import embed_sequences
+from propensa.models.sequence import POOLED_SCALE, embed_sequences
 from propensa.operators.event_sample import SequenceEncoding
 from propensa.plans.sequences_sql import SEQUENCE_SAMPLE
 from propensa.sources.tables import small_table
@@ -118,7 +118,7 @@ def test_pooling_follows_its_formula_with_and_without_a_broadcast(set_conf, habi
     broadcast = inputs_of(habits, embeddings)
     expected = [np.hstack([pooled(f, row[f]) for f in WIDTHS]) for row in sorted(habits.collect())]
     found = np.array(broadcast["features"].to_pylist())[:, : sum(WIDTHS.values())]
-    np.testing.assert_allclose(found, expected, atol=1e-6)
+    np.testing.assert_allclose(found / POOLED_SCALE, expected, atol=1e-6)
     set_conf(AS_IF_HUGE)
     assert_same_rows(inputs_of(habits, embeddings), broadcast)
 
