@@ -1,4 +1,4 @@
-"""Recompression of word sequences, and the anchors that it gives equal windows.
+"""Recompression of word sequences, and the anchors and signatures that it gives equal windows.
 
 Recompression (Jez, "Recompression: a simple and powerful technique for word equations") shortens
 a sequence in rounds. A run round names each maximal run of one symbol. A pair round divides the
@@ -8,10 +8,13 @@ cluster gives the same names without a dictionary being exchanged.
 
 How a stretch is rewritten depends on its surroundings only at its two ends. Giving up the doubtful
 symbol at each end in every round leaves the stretch's interior, which is the same wherever it is.
+A high symbol of that interior, the anchor, reveals where a stretch may recur. The symbols given up
+until no interior is left spell the whole stretch, so they verify that it does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -35,6 +38,13 @@ class Rewrite(NamedTuple):
     joins_right: np.ndarray
 
 
+class Border(NamedTuple):
+    """What windows give up at one end in one round: ``counts`` times their symbol in ``names``."""
+
+    names: np.ndarray
+    counts: np.ndarray
+
+
 def name_runs(names: np.ndarray) -> Rewrite:
     opens = np.append(True, names[1:] != names[:-1])
     firsts = np.flatnonzero(opens)
@@ -54,6 +64,11 @@ def name_pairs(names: np.ndarray, bit: int) -> Rewrite:
     return Rewrite(named.compress(opens), opens, right, ~right)
 
 
+def rewrite(names: np.ndarray, number: int) -> Rewrite:
+    """The round with this number, counted from 0."""
+    return name_pairs(names, number) if number % _ROUNDS_PER_RUN_ROUND else name_runs(names)
+
+
 def window_anchors(words: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
     """For each window of ``width`` words from ``firsts``, a symbol that equal windows share.
 
@@ -68,7 +83,7 @@ def window_anchors(words: np.ndarray, firsts: np.ndarray, width: int) -> np.ndar
     for number in count():
         if not len(windows):
             return anchors
-        step = name_pairs(names, number) if number % _ROUNDS_PER_RUN_ROUND else name_runs(names)
+        step = rewrite(names, number)
         parents = np.cumsum(step.opens) - 1
         new_starts = starts.compress(np.append(step.opens, True))
         new_low, new_high = (parents + step.joins_left)[low], (parents - step.joins_right)[high]
@@ -90,3 +105,40 @@ def _name_spans(names: np.ndarray, starts: np.ndarray, low: np.ndarray, span: in
         named[growing] = combine(named[growing], names[symbols])
         symbols += 1
     return named
+
+
+def window_borders(
+    words: np.ndarray, firsts: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, Border, Border]]:
+    """Per round, the windows that still have an interior and what they give up left and right.
+
+    A window is its left borders in order and then its right borders in reverse order. Their
+    number grows with the logarithm of ``width``.
+    """
+    names, windows, low, high = words, np.arange(len(firsts)), firsts, firsts + width - 1
+    for number in count():
+        if not len(windows):
+            return
+        step = rewrite(names, number)
+        parents = np.cumsum(step.opens) - 1
+        first_children = np.flatnonzero(np.append(step.opens, True))
+        new_low, new_high = (parents + step.joins_left)[low], (parents - step.joins_right)[high]
+        # An interior that is a single run goes to the left border as a whole.
+        start = np.minimum(first_children[new_low], high + 1)
+        end = np.maximum(first_children[new_high + 1], start)
+        yield windows, Border(names[low], start - low), Border(names[high], high + 1 - end)
+
+        rest = np.flatnonzero(start < end)
+        names, windows, low, high = step.names, windows[rest], new_low[rest], new_high[rest]
+
+
+def window_signatures(words: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    """Two names per window, as (side, window): one of its left borders and one of its right ones.
+
+    Windows are equal if and only if both agree, barring a collision of 64-bit names.
+    """
+    signatures = np.ones((2, len(firsts)), np.uint64)
+    for windows, *borders in window_borders(words, firsts, width):
+        for side, (names, counts) in zip(signatures, borders):
+            side[windows] = combine(side[windows], names + counts.astype(np.uint64))
+    return signatures

@@ -2,13 +2,12 @@
 
 Spark passes over the blocks of the corpus three times. The first pass recompresses them and counts
 the documents of every anchor symbol. The second takes the windows whose anchor several documents
-share, names each in full with 128 bits and finds its first document. The third cuts the texts.
+share, recompresses them to the end and finds the first document with the same border symbols at
+every level. The third cuts the texts.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,15 +17,17 @@ from pyspark.sql import functions as F
 from propensa.llm.arrays import (
     distinct,
     flat,
+    offsets_of,
     owners_of,
+    ranges,
     run_sums,
     to_lists,
     to_numpy,
 )
 from propensa.llm.blocks import BLOCK_BYTES, QUESTIONS, Blocks, answer, ask, received
 from propensa.llm.frames import id_and_text
-from propensa.llm.recompression import window_anchors
-from propensa.llm.words import Words, split_words
+from propensa.llm.recompression import window_anchors, window_signatures
+from propensa.llm.words import Words, combine, split_words
 
 _ANCHORS = f"{QUESTIONS}, documents array<tinyint>"
 _WINDOWS = f"{QUESTIONS}, checks array<long>, doc_ids array<long>"
@@ -146,11 +147,21 @@ class _Block:
         )
 
     def _suspects(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows whose anchor is shared, and the two halves of their full names."""
+        """The windows whose anchor is shared, and their signatures as a key and a check."""
         _, ranks = distinct(self.anchors)
         suspects = np.flatnonzero(shared[ranks])
-        name = partial(self.words.window_hashes, self.firsts[suspects], self.width)
-        return suspects, name(seed=1), name(seed=2)
+        left, right = np.empty((2, len(suspects)), np.uint64)
+        for start in range(0, len(suspects), _WINDOWS_PER_STEP):
+            some = slice(start, start + _WINDOWS_PER_STEP)
+            left[some], right[some] = self._signatures(self.firsts[suspects[some]])
+        # The key picks the bucket. With both sides in it, windows that begin alike are spread.
+        return suspects, combine(left, right), right
+
+    def _signatures(self, firsts: np.ndarray) -> np.ndarray:
+        """Surroundings change no signature, so the words between these windows are skipped."""
+        lengths = np.append(np.minimum(np.diff(firsts), self.width), self.width)
+        covered = self.words.hashes[ranges(firsts, lengths)]
+        return window_signatures(covered, offsets_of(lengths)[:-1], self.width)
 
 
 def _spans(words: Words, removed: np.ndarray) -> pa.Array:

@@ -7,7 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from propensa.llm.recompression import name_pairs, name_runs, window_anchors
+from propensa.llm.recompression import (
+    name_pairs,
+    name_runs,
+    rewrite,
+    window_anchors,
+    window_borders,
+    window_signatures,
+)
 from propensa.llm.substring_dedup import remove_repeated_passages
 from propensa.llm.words import mix
 from tests.llm.corpora import documents, in_order, prose, with_odd_rows, words_of
@@ -34,6 +41,39 @@ def test_rounds_shorten_a_text_and_windows_share_anchors():
     assert len(set(window_anchors(words, np.arange(3951), 50))) < 1600
 
 
+@settings(deadline=None, max_examples=300)
+@given(SYMBOLS, SYMBOLS.filter(bool), SYMBOLS)
+def test_the_borders_spell_their_window(before, window, after):
+    text = before + window + after
+    names, spellings, head, tail = hashes(text), [[symbol] for symbol in text], [], []
+    rounds = window_borders(names, np.array([len(before)]), len(window))
+    for number, (_, left, right) in enumerate(rounds):
+        meaning = dict(zip(names, spellings))
+        head = head + meaning[left.names[0]] * int(left.counts[0])
+        tail = meaning[right.names[0]] * int(right.counts[0]) + tail
+        step = rewrite(names, number)
+        groups = np.split(names, np.flatnonzero(step.opens)[1:])
+        spellings = [[word for name in group for word in meaning[name]] for group in groups]
+        names = step.names
+    assert head + tail == window
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 13, 50])
+def test_signatures_agree_exactly_where_windows_do(width):
+    choose = random.Random(width)
+    phrases = [choose.choices([1, 1, 2, 3], k=choose.randint(1, 40)) for _ in range(6)]
+    text = [word for _ in range(200) for word in choose.choice([*phrases, [1] * 60, [1, 2] * 30])]
+    firsts = np.arange(len(text) - width + 1)
+    windows = [tuple(text[first : first + width]) for first in firsts]
+    signatures = list(zip(*window_signatures(hashes(text), firsts, width)))
+    assert len(set(windows)) == len(set(signatures)) == len(set(zip(windows, signatures)))
+    assert len(set(windows)) < len(windows)
+
+
+def test_a_long_window_is_verified_by_few_symbols():
+    assert len(list(window_borders(hashes(range(1, 100_001)), np.array([0]), 100_000))) < 60
+
+
 def plain_removal(rows, width):
     def windows(words):
         return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
