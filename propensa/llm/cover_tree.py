@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from propensa.llm.arrays import offsets_of, ranges, slices_by_size
+from propensa.llm.arrays import flat, offsets_of, ranges, slices_by_size
 from propensa.llm.components import local_roots
 
 # Radii are widened by this angle, which exceeds any rounding error of an arc cosine.
 SLACK = 1e-6
+# The radius below the root. Unrelated vectors lie at about a right angle, so it keeps them apart.
+FIRST_RADIUS = np.pi / 3
 
 _PAIRS_PER_STEP = 2**13
 _CELLS_PER_PRODUCT = 2**19
@@ -27,6 +30,13 @@ def angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    points = flat(vectors).reshape(len(vectors), -1)
+    # Scaling by a power of two first is exact, and keeps the squares from overflowing.
+    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def row_cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", first, second)
 
@@ -35,7 +45,7 @@ def nested_centres(points: np.ndarray, reach: float) -> np.ndarray:
     """The centre that covers each point, as (level, point), down to a radius of ``reach / 4``."""
     rough = points.astype(np.float32)
     cosines = rough @ rough.T
-    levels, radius = [np.zeros(len(points), np.int32)], np.pi / 3
+    levels, radius = [np.zeros(len(points), np.int32)], FIRST_RADIUS
     while radius > max(reach / 8, SLACK):
         parents, centres = levels[-1], levels[-1].copy()
         uncovered = np.flatnonzero(cosines[parents, np.arange(len(points))] < np.cos(radius))

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: every pair above a cosine threshold, by cover-tree dual traversal.
 
-Spark holds the top of the tree. Vectors belong to the cell of their nearest pivot, and two cells
-meet only if their covering radii can bridge the distance between them. A cell is dealt into blocks
-of bounded size, and each block builds its cover tree once. Trees travel in groves: a task gets two
-groves and traverses all pairs of their trees that meet, so a tree is sent once per grove.
+Spark grows and traverses the top of the tree level by level, until its nodes fit tasks. Each block
+of such a node builds its cover tree once and is outlined by a few of its balls. Two blocks meet only
+if their outlines come near enough. Trees travel in groves: a task gets two groves and traverses all
+pairs of their trees that meet, so a tree is sent once per grove.
 
 A big group of near copies makes a core: the vectors within half the threshold angle of one pivot.
 They are all linked with each other, so they are counted and never compared.
@@ -15,8 +15,8 @@ dimensions leave any exact method close to comparing all blocks with each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,25 @@ from pyspark.sql import functions as F
 
 from propensa.llm.arrays import flat, list_offsets, to_numpy
 from propensa.llm.components import connected_components, local_roots, with_components
-from propensa.llm.cover_tree import SLACK, CoverTree, angles, count_links, nested_centres
-from propensa.llm.frames import stage
+from propensa.llm.cover_levels import Descent, touching_children
+from propensa.llm.cover_tree import CoverTree, count_links, nested_centres, unit_vectors
+from propensa.llm.frames import PassingTables, stage
+from propensa.operators.ordering import sums_before
 
-_SAMPLE_PER_CELL = 4
-_ROWS_PER_STEP = 2048
+_BALLS_PER_OUTLINE = 16
 _GROVE_BYTES = 32 * 2**20
 _MOST_TREES_PER_GROVE = 64
 
 
+class Forest(NamedTuple):
+    """The ``trees`` of all ``blocks``, the ``tiles`` of two that meet and the links of ``cores``."""
+
+    blocks: int
+    trees: DataFrame
+    tiles: DataFrame
+    cores: DataFrame
+
+
 def find_similar_embeddings(
     embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 4096, max_cells: int = 1024
 ) -> DataFrame:
@@ -46,11 +56,12 @@ def find_similar_embeddings(
     null id, which is kept with a null component. Rows that share an id count once, as the smallest
     of their vectors. Other columns are ignored, and an empty table gives an empty result.
 
-    ``block_rows`` sizes the tasks, and ``max_cells`` bounds the pivots that are sampled, collected
-    and broadcast. Neither changes the result.
+    ``block_rows`` sizes the tasks, and ``max_cells`` bounds the pivots around which one node is
+    split. Neither changes the result.
     """
     if not -1 < threshold < 1:
         raise ValueError(f"threshold lies between -1 and 1, not {threshold}")
+    descent = Descent(math.acos(threshold), block_rows, max_cells)
     rows = embeddings.selectExpr("vec_id::long AS vec_id", "embedding::array<double> AS vector")
     # The search for NaN gives null if a component is null, which fails the filter as well.
     complete = rows.where("vec_id IS NOT NULL AND NOT array_contains(vector, double('nan'))")
@@ -60,52 +71,52 @@ def find_similar_embeddings(
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
 
     parts = [vectors.selectExpr("vec_id", "0L AS links", "vec_id AS root").limit(0)]
-    for length, count in lengths.where("count > 1").collect():
-        cells = min(math.ceil(1.25 * count / block_rows), max_cells)
+    for length, _ in lengths.where("count > 1").collect():
         alike = vectors.where(F.size("vector") == length)
-        parts.append(_find_links(alike, threshold, cells, block_rows))
+        parts.append(_find_links(alike, length, threshold, descent))
     found = reduce(DataFrame.union, parts)
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     counted = rows.select("vec_id").join(counts, "vec_id", "left").fillna(0, ["n_links"])
     return with_components(counted, "vec_id", connected_components(found.select("vec_id", "root")))
 
 
-def _find_links(vectors: DataFrame, threshold: float, cells: int, block_rows: int) -> DataFrame:
+def _find_links(vectors: DataFrame, length: int, threshold: float, descent: Descent) -> DataFrame:
     """Rows of a ``vec_id``, some of its ``links`` as a count, and a ``root`` that they lead to."""
-    reach = math.acos(threshold)
-    pivots = _choose_pivots(vectors, cells, reach)
-    placed = stage(_place(vectors, pivots, reach))
-    measures = "count(*) AS size", "max(angle) AS radius", "min(vec_id) AS root"
-    parts = placed.groupBy("cell", "core").agg(*map(F.expr, measures)).toPandas()
-
-    # A small core is cheaper to leave with the rest of its cell, in which case it is no clique.
-    parts["clique"] = parts["core"] & (parts["size"] > block_rows // 4)
-    parts["node"] = parts.groupby(["cell", "clique"]).ngroup()
-    nodes = parts.groupby(["cell", "clique"], as_index=False).agg({"size": "sum", "radius": "max"})
-    nodes["blocks"] = -(-nodes["size"] // block_rows)
-    nodes["first"] = nodes["blocks"].cumsum() - nodes["blocks"]
-
     spark = vectors.sparkSession
-    layout = spark.createDataFrame(pa.table(parts.join(nodes[["blocks", "first"]], "node")))
-    members = placed.join(F.broadcast(layout), ["cell", "core"])
-    cliques = members.where("clique").selectExpr("vec_id", "size - 1 AS links", "root")
+    tables = PassingTables(spark)
+    forest = plant_forest(vectors, descent, tables)
+    tree_bytes = descent.block_rows * length * np.float64().nbytes
+    width = _trees_per_grove(forest.blocks, tree_bytes, spark.sparkContext.defaultParallelism)
+    links = _traverse(forest.trees, _meetings(forest.tiles, width), threshold)
+    found = stage(links.union(forest.cores))
+    tables.release()
+    return found
+
+
+def plant_forest(vectors: DataFrame, descent: Descent, tables: PassingTables) -> Forest:
+    """Deal the rows of ``vec_id`` and ``vector`` into blocks, and find the blocks that meet.
+
+    Blocks are numbered in the order of the tree, so those of a grove lie near each other.
+    """
+    leaves, pairs, members = descent.run(vectors, tables)
+    core = (F.col("radius") <= descent.reach / 2).alias("core")
+    blocks = F.ceil(F.col("size") / descent.block_rows).alias("blocks")
+    sized = leaves.select("node", "size", "root", core, blocks)
+    layout = tables.stage(sums_before(sized, [], ["node"], {"first": "blocks"}))
+
+    placed = members.join(layout, "node")
     block = "first + pmod(xxhash64(vec_id), blocks) AS block"
-    dealt = members.selectExpr(block, "vec_id", "vector")
-
-    centres, radii = pivots[nodes["cell"]], nodes["radius"].to_numpy() + SLACK
-    near = np.triu(angles(centres @ centres.T) - radii - radii[:, None] <= reach)
-    np.fill_diagonal(near, ~nodes["clique"])
-    spans = nodes[["first", "blocks"]].to_numpy()[np.argwhere(near)].reshape(-1, 4)
-    pairs = spark.createDataFrame(pa.table(list(spans.T), ["first", "blocks", "other", "others"]))
-    tiles = (
-        pairs.selectExpr("explode(sequence(first, first + blocks - 1)) AS low", "other", "others")
-        .repartition("low")
-        .selectExpr("low", "explode(sequence(greatest(low, other), other + others - 1)) AS high")
+    dealt = placed.selectExpr("node", block, "vec_id", "vector")
+    trees = tables.stage(_build_trees(dealt, descent.reach))
+    outlines = trees.selectExpr("node AS parent", "block AS node", "inline(outline)")
+    counted = layout.where("core").selectExpr("node AS low", "node AS high")
+    undecided = pairs.join(counted, ["low", "high"], "left_anti")
+    return Forest(
+        layout.agg(F.sum("blocks")).first()[0],
+        trees,
+        touching_children(undecided, outlines, descent.reach),
+        placed.where("core").selectExpr("vec_id", "size - 1 AS links", "root"),
     )
-    trees = stage(_build_trees(dealt, reach))
-    tree_bytes, cores = block_rows * pivots[0].nbytes, spark.sparkContext.defaultParallelism
-    width = _trees_per_grove(int(nodes["blocks"].sum()), tree_bytes, cores)
-    return stage(_traverse(trees, _meetings(tiles, width), threshold).union(cliques))
 
 
 def _trees_per_grove(trees: int, tree_bytes: int, cores: int) -> int:
@@ -114,53 +125,32 @@ def _trees_per_grove(trees: int, tree_bytes: int, cores: int) -> int:
     return max(min(spread, _GROVE_BYTES // tree_bytes, _MOST_TREES_PER_GROVE), 1)
 
 
-def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    points = flat(vectors).reshape(len(vectors), -1)
-    # Scaling by a power of two first is exact, and keeps the squares from overflowing.
-    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
-
-
-def _choose_pivots(vectors: DataFrame, cells: int, reach: float) -> np.ndarray:
-    """At most ``cells`` sampled vectors of which no two are linked, so a core is never divided."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_CELL * cells)
-    points, pivots = _unit(sample.toArrow()["vector"]), []
-    while len(points) and len(pivots) < cells:
-        pivots.append(points[0])
-        points = points[1:][angles(points[1:] @ points[0]) > reach]
-    return np.array(pivots)
-
-
-def _place(vectors: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
-    """Add each vector's ``cell``, its ``angle`` to the pivot and whether it is in the ``core``."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_STEP):
-                part = batch[start : start + _ROWS_PER_STEP]
-                cosines = _unit(part["vector"]) @ shared.value.T
-                part = part.append_column("cell", pa.array(cosines.argmax(axis=1)))
-                yield part.append_column("angle", pa.array(angles(cosines.max(axis=1))))
-
-    placed = vectors.mapInArrow(place, "vec_id long, vector array<double>, cell long, angle double")
-    return placed.withColumn("core", F.col("angle") + SLACK <= reach / 2)
-
-
 def _build_trees(dealt: DataFrame, reach: float) -> DataFrame:
-    """One row per block with its ``ids``, its unit ``points`` and their ``centres``, row by row."""
+    """One row per block with its ``ids``, its unit ``points`` and their ``centres``, row by row.
+
+    Its ``outline`` is the deepest level of its tree that has only a few balls.
+    """
 
     def build(block: pa.Table) -> pa.Table:
-        points = _unit(block["vector"])
+        points = unit_vectors(block["vector"])
+        centres = nested_centres(points, reach)
+        levels = CoverTree(points, centres).levels
+        *_, coarse = (level for level in levels if len(level.radii) <= _BALLS_PER_OUTLINE)
+        balls = zip(coarse.vectors, coarse.radii)
         columns = {
+            "node": block["node"][:1],
             "block": block["block"][:1],
             "ids": [to_numpy(block["vec_id"])],
             "points": [points.ravel()],
-            "centres": [nested_centres(points, reach).ravel()],
+            "centres": [centres.ravel()],
+            "outline": [[{"centre": centre, "radius": radius} for centre, radius in balls]],
         }
         return pa.table(columns)
 
-    schema = "block long, ids array<long>, points array<double>, centres array<int>"
+    schema = (
+        "node string, block long, ids array<long>, points array<double>, centres array<int>,"
+        " outline array<struct<centre: array<double>, radius: double>>"
+    )
     return dealt.groupBy("block").applyInArrow(build, schema)
 
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from propensa.llm.cover_levels import Descent
 from propensa.llm.cover_tree import (
     CoverTree,
     angles,
@@ -13,7 +14,8 @@ from propensa.llm.cover_tree import (
     nested_centres,
     touching_balls,
 )
-from propensa.llm.embedding_dedup import find_similar_embeddings
+from propensa.llm.embedding_dedup import find_similar_embeddings, plant_forest
+from propensa.llm.frames import PassingTables
 from propensa.sources.tables import small_table
 from tests.llm.corpora import in_order, rows_of, smallest_reachable
 
@@ -30,6 +32,24 @@ def cloud(seed, count, dimensions):
     return random.permutation(points / np.linalg.norm(points, axis=1, keepdims=True))
 
 
+def clusters(count, size=24, dimensions=64):
+    """Unit vectors in tight clusters, within which some pairs are linked and others are not."""
+    random = np.random.default_rng(count)
+    points = random.normal(size=(count, dimensions)).repeat(size, axis=0)
+    points += 0.22 * random.normal(size=points.shape)
+    return random.permutation(points / np.linalg.norm(points, axis=1, keepdims=True))
+
+
+def vectors_of(spark, points):
+    return small_table(spark, enumerate(points), "vec_id long, vector array<double>")
+
+
+def groups_from_all_pairs(points, threshold=0.95):
+    linked = points @ points.T >= threshold
+    roots = smallest_reachable(np.argwhere(linked).tolist())
+    return [(i, int(row.sum()) - 1, roots[i], roots[i] == i) for i, row in enumerate(linked)]
+
+
 def tree_of(points):
     return CoverTree(points, nested_centres(points, REACH))
 
@@ -79,15 +99,56 @@ def test_pairs_a_hair_from_the_threshold_are_told_apart(dimensions):
 @pytest.mark.parametrize(("block_rows", "max_cells"), [(4096, 1024), (30, 1024), (60, 3)])
 def test_groups_equal_those_from_all_pairs(spark, block_rows, max_cells):
     points = cloud(3, 450, 4)
-    linked = points @ points.T >= 0.95
-    roots = smallest_reachable(np.argwhere(linked).tolist())
-    expected = [(i, int(row.sum()) - 1, roots[i], roots[i] == i) for i, row in enumerate(linked)]
+    expected = groups_from_all_pairs(points)
     scaled = points * np.geomspace(1e-200, 1e200, len(points))[:, None]
     table = small_table(spark, enumerate(scaled), SCHEMA).repartition(3)
     found = find_similar_embeddings(table, block_rows=block_rows, max_cells=max_cells)
     assert rows_of(found, "*") == in_order(expected)
 
 
+@pytest.mark.parametrize("threshold", [0.95, 0.3])
+def test_a_tree_of_many_levels_loses_no_link(spark, threshold):
+    points = clusters(40)
+    table = small_table(spark, enumerate(points), SCHEMA)
+    found = find_similar_embeddings(table, threshold, block_rows=24, max_cells=4)
+    assert rows_of(found, "*") == in_order(groups_from_all_pairs(points, threshold))
+
+
+@pytest.fixture(scope="module")
+def forests(spark):
+    """Of 60 and of 240 clusters, far more than one level of four cells can hold."""
+    tables = (vectors_of(spark, clusters(count)) for count in (60, 240))
+    return [plant_forest(table, Descent(REACH, 24, 4), PassingTables(spark)) for table in tables]
+
+
+def test_most_blocks_of_clustered_vectors_never_meet(forests):
+    assert forests[1].tiles.count() < math.comb(forests[1].blocks, 2) / 10
+
+
+@pytest.mark.xfail(strict=True, reason="in many dimensions, each level cuts through some clusters")
+def test_block_pairs_grow_in_proportion_to_clustered_vectors(forests):
+    assert forests[1].tiles.count() < 5.5 * forests[0].tiles.count()
+
+
+def test_upper_levels_cover_their_vectors_and_drop_distant_pairs(spark):
+    turns = np.linspace(0, 2 * np.pi, 2000, endpoint=False)
+    points = np.column_stack([np.cos(turns), np.sin(turns)])
+    descent = Descent(0.01, block_rows=20, max_cells=8)
+    leaves, pairs, members = descent.run(vectors_of(spark, points), PassingTables(spark))
+    placed = members.join(leaves, "node").collect()
+    assert sorted(row.vec_id for row in placed) == list(range(2000))
+    assert all(angles(points[row.vec_id] @ row.centre) <= row.radius for row in placed)
+    assert max(row["size"] for row in placed) <= 40
+    assert pairs.count() < 6 * leaves.count()
+
+
+def test_vectors_that_no_pivot_separates_end_the_descent(spark):
+    vectors = vectors_of(spark, np.eye(200))
+    leaves, _, members = Descent(REACH, 10, 2).run(vectors, PassingTables(spark))
+    assert members.count() <= 3 * 200
+    assert members.join(leaves, "node").count() == 200
+
+
 def test_vectors_of_every_length_are_compared_among_themselves(spark):
     commonest = [[1.0, 0.0], [2.0, 0.1], [0.0, 1.0]]
     others = [[1.0, 0.0, 0.0], [1.0, 0.0, 0.0], [3.0], [5.0], [1.0, 0.0, 0.0, 0.0]]
