@@ -58,10 +58,10 @@ class Descent:
     max_cells: int
 
     def run(self, vectors: DataFrame, tables: PassingTables) -> UpperLevels:
-        """Descend from a root that holds all ``vectors``, which have one length and unique ids."""
-        levels = [vectors.selectExpr("'' AS node", "vec_id", "vector")]
-        root = _measure(levels[0].withColumn("angle", F.lit(math.pi)), "node")
-        nodes = tables.stage(root.withColumn("crowded", F.expr(self._crowded)))
+        """Descend from one root for each length of the ``vectors``, whose ids are unique."""
+        levels = [vectors.selectExpr("string(size(vector)) AS node", "vec_id", "vector")]
+        roots = _measure(levels[0].withColumn("angle", F.lit(math.pi)), "node")
+        nodes = tables.stage(roots.withColumn("crowded", F.expr(self._crowded)))
         pairs = nodes.selectExpr("node AS low", "node AS high")
         while not (crowded := nodes.where("crowded")).isEmpty():
             lanes = f"ceil(size / {_BLOCKS_PER_LANE * self.block_rows}) AS lanes"
@@ -81,7 +81,7 @@ class Descent:
         return f"size > {2 * self.block_rows} AND radius > {self.reach / 2!r}D"
 
     def _choose_pivots(self, members: DataFrame) -> DataFrame:
-        """Per ``parent`` and ``cell``: the pivot as ``centre``, and its inner child's ``border``."""
+        """Per ``parent`` and ``cell``: the pivot as ``centre`` and its inner ``border``."""
 
         def choose(sample: pa.Table) -> pa.Table:
             (node,) = sample.select(["parent", "lanes", "size", "radius", "cells"])[:1].to_pylist()

@@ -15,7 +15,6 @@ dimensions leave any exact method close to comparing all blocks with each other.
 from __future__ import annotations
 
 import math
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +35,7 @@ _MOST_TREES_PER_GROVE = 64
 
 
 class Forest(NamedTuple):
-    """The ``trees`` of all ``blocks``, the ``tiles`` of two that meet and the links of ``cores``."""
+    """The ``trees`` of all ``blocks``, the ``tiles`` of two that meet and the ``cores``' links."""
 
     blocks: int
     trees: DataFrame
@@ -61,31 +60,25 @@ def find_similar_embeddings(
     """
     if not -1 < threshold < 1:
         raise ValueError(f"threshold lies between -1 and 1, not {threshold}")
-    descent = Descent(math.acos(threshold), block_rows, max_cells)
     rows = embeddings.selectExpr("vec_id::long AS vec_id", "embedding::array<double> AS vector")
     # The search for NaN gives null if a component is null, which fails the filter as well.
     complete = rows.where("vec_id IS NOT NULL AND NOT array_contains(vector, double('nan'))")
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     usable = complete.where((largest > 0) & (largest < math.inf))
     vectors = stage(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-
-    parts = [vectors.selectExpr("vec_id", "0L AS links", "vec_id AS root").limit(0)]
-    for length, _ in lengths.where("count > 1").collect():
-        alike = vectors.where(F.size("vector") == length)
-        parts.append(_find_links(alike, length, threshold, descent))
-    found = reduce(DataFrame.union, parts)
+    found = _find_links(vectors, threshold, Descent(math.acos(threshold), block_rows, max_cells))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     counted = rows.select("vec_id").join(counts, "vec_id", "left").fillna(0, ["n_links"])
     return with_components(counted, "vec_id", connected_components(found.select("vec_id", "root")))
 
 
-def _find_links(vectors: DataFrame, length: int, threshold: float, descent: Descent) -> DataFrame:
+def _find_links(vectors: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     """Rows of a ``vec_id``, some of its ``links`` as a count, and a ``root`` that they lead to."""
     spark = vectors.sparkSession
     tables = PassingTables(spark)
     forest = plant_forest(vectors, descent, tables)
-    tree_bytes = descent.block_rows * length * np.float64().nbytes
+    longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    tree_bytes = descent.block_rows * longest * np.float64().nbytes
     width = _trees_per_grove(forest.blocks, tree_bytes, spark.sparkContext.defaultParallelism)
     links = _traverse(forest.trees, _meetings(forest.tiles, width), threshold)
     found = stage(links.union(forest.cores))
@@ -112,7 +105,7 @@ def plant_forest(vectors: DataFrame, descent: Descent, tables: PassingTables) ->
     counted = layout.where("core").selectExpr("node AS low", "node AS high")
     undecided = pairs.join(counted, ["low", "high"], "left_anti")
     return Forest(
-        layout.agg(F.sum("blocks")).first()[0],
+        layout.agg(F.sum("blocks")).first()[0] or 0,
         trees,
         touching_children(undecided, outlines, descent.reach),
         placed.where("core").selectExpr("vec_id", "size - 1 AS links", "root"),
