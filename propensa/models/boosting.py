@@ -46,8 +46,8 @@ def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> E
     """Train all tasks together. ``rows`` is read twice.
 
     The binned rows take a byte per feature and task. If that fits the broadcast budget they are
-    grouped by model, and otherwise they stay where they are. Neither this nor their order or
-    partitioning changes a tree.
+    grouped by model, and otherwise they are spread over the cluster. Neither this nor their order
+    or partitioning changes a tree.
     """
     tallies = ", ".join(f"array(count({task.label}), count_if({task.label} = 1))" for task in tasks)
     row_count, counts = rows.selectExpr("count(*)", f"array({tallies})").first()
@@ -59,9 +59,11 @@ def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> E
     ]
 
     if row_count and bins.names:
-        small = fits_broadcast(rows, row_count * (len(bins.names) + len(tasks)))
-        grow = grow_by_models if small else grow_by_rows
-        grow(_binned_rows(rows, bins, tasks), bins, models)
+        binned = _binned_rows(rows, bins, tasks)
+        if fits_broadcast(rows, row_count * (len(bins.names) + len(tasks))):
+            grow_by_models(binned, bins, models)
+        else:
+            grow_by_rows(binned, row_count, bins, models)
     boosters = [Booster(model.base, Trees(model.splits, model.values)) for model in models]
     return Ensemble(bins, {task.name: booster for task, booster in zip(tasks, boosters)})
 

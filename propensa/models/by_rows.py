@@ -1,112 +1,82 @@
 """Boosting with the rows spread over the cluster: one Spark aggregation per tree level.
 
-Each task adds the derivatives of its rows into histograms. Spark sums those by model and feature
-and finds each feature's best split, so only one candidate per feature is collected. All models
-share every pass.
+The binned rows are dealt evenly once and then stay where they are. All models share every pass,
+which :mod:`propensa.models.level_sums` describes. A lost executor costs its share of the current
+trees, as the rows are checkpointed and no cached sum outlives its tree.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from propensa.models.binning import FeatureBins, to_matrix
-from propensa.models.growth import UNLABELLED, GrowingModel
-from propensa.models.trees import Histograms, Split, Trees, derivatives, find_leaves, predict
+from propensa.models.growth import GrowingModel
+from propensa.models.level_sums import Request, best_splits, sum_level
+from propensa.models.trees import Trees, predict
 from propensa.sources.workspace import checkpoint
 
 # The rows keep their log-odds as of their last checkpoint, and tasks add the trees grown since.
 _PASSES_PER_UPDATE = 48
+_PARTITION_BYTES = 128 * 2**20
 _ROWS = "bins array<tinyint>, labels array<tinyint>, log_odds array<double>"
-_PARTIAL_SUMS = "model long, feature long, sums array<double>"
-_CANDIDATES = "model long, gain float, feature long, low long, end long, sums array<double>"
 
 
-class _Request(NamedTuple):
-    """What a pass needs to know of one unfinished model."""
-
-    features: np.ndarray
-    recent: Trees
-    upper_levels: np.ndarray
-    l2: float
-
-
-def grow_by_rows(binned: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel]) -> None:
+def grow_by_rows(
+    binned: DataFrame, row_count: int, bins: FeatureBins, models: Sequence[GrowingModel]
+) -> None:
     """Finish the models on rows of ``bins`` and ``labels``, the latter with one entry per model."""
     bases = ", ".join(f"{model.base!r}D" for model in models)
-    rows = binned.selectExpr("*", f"array({bases}) AS log_odds")
-    while not all(model.finished for model in models):
+    row_bytes = len(bins.names) + len(models) * (np.int8().nbytes + np.float64().nbytes)
+    rows = _deal_evenly(binned, row_count * row_bytes).selectExpr("*", f"array({bases}) log_odds")
+    while depth := _deepest(models):
         rows, included = checkpoint(rows).persist(), [model.tree for model in models]
         try:
-            for _ in range(_PASSES_PER_UPDATE):
-                _add_level(rows, bins, models, included)
+            for _ in range(math.ceil(_PASSES_PER_UPDATE / depth)):
+                _descend(rows, bins, models, included)
         finally:
             rows.unpersist()
         rows = _add_trees(rows, [model.trees_from(first) for model, first in zip(models, included)])
 
 
-def _add_level(
+def _deal_evenly(rows: DataFrame, size: int) -> DataFrame:
+    """Equal partitions in whole waves of tasks, since every pass waits for its slowest task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(size / cores / _PARTITION_BYTES))
+
+
+def _deepest(models: Sequence[GrowingModel]) -> int:
+    """The greatest depth of an unfinished model, or 0 if there is none."""
+    return max((model.shape.depth for model in models if not model.finished), default=0)
+
+
+def _descend(
     rows: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel], included: Sequence[int]
 ) -> None:
-    """Grow each unfinished model, of whose trees the rows' log-odds hold the first ``included``."""
-    requests = {
-        number: _Request(
-            np.flatnonzero(model.offered),
-            model.trees_from(included[number]),
-            model.splits[model.tree, : model.level],
-            model.shape.l2,
-        )
-        for number, model in enumerate(models)
-        if not model.finished
-    }
-    if requests:
-        for number, split in _best_splits(rows, bins, requests).items():
-            models[number].add(split)
-
-
-def _best_splits(
-    rows: DataFrame, bins: FeatureBins, requests: dict[int, _Request]
-) -> dict[int, Split]:
-    sizes, nominal = bins.sizes, bins.nominal
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layouts = {n: Histograms(requests[n].features, sizes, nominal) for n in requests}
-        totals = {}
-        for batch in batches:
-            binned, labels, log_odds = map(to_matrix, batch.columns)
-            for number, (_, recent, upper_levels, _) in requests.items():
-                taught = labels[number] != UNLABELLED
-                own, layout = binned[:, taught], layouts[number]
-                current = predict(own, recent, log_odds[number, taught])
-                slopes = derivatives(current, labels[number, taught])
-                (nodes,) = find_leaves(own, upper_levels[None])
-                sums = np.empty((2 ** len(upper_levels), len(layout.owners)), complex)
-                layout.add_up(layout.cells(own), nodes, slopes, sums)
-                totals[number] = totals.get(number, 0) + sums
-        for number, sums in totals.items():
-            parts = np.split(sums, layouts[number].offsets[1:-1], axis=1)
-            names = {"model": [number] * len(parts), "feature": layouts[number].features}
-            yield pa.record_batch(names | {"sums": [part.ravel().view(float) for part in parts]})
-
-    def choose(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        number, feature = (part.as_py() for part in key)
-        sums = sum(to_matrix(batch["sums"]).sum(axis=1) for batch in batches).view(complex)
-        layout, offered = Histograms(np.array([feature]), sizes, nominal), np.ones(len(sizes), bool)
-        split = layout.best_split(sums.reshape(-1, sizes[feature]), requests[number].l2, offered)
-        row = {"model": number, **split._asdict(), "sums": split.sums.view(float)}
-        yield pa.record_batch({name: [value] for name, value in row.items()})
-
-    partial_sums = rows.mapInArrow(add_up, _PARTIAL_SUMS)
-    candidates = partial_sums.groupBy("model", "feature").applyInArrow(choose, _CANDIDATES)
-    ranked = candidates.toArrow().sort_by([("gain", "descending"), ("feature", "ascending")])
-    best = ranked.to_pandas().drop_duplicates("model").itertuples(index=False)
-    return {number: Split(*question, sums.view(complex)) for number, *question, sums in best}
+    """Grow one tree of the deepest models, and as many of each other as fit into those passes.
+
+    The rows' log-odds hold each model's first ``included`` trees.
+    """
+    growing = [(number, model) for number, model in enumerate(models) if not model.finished]
+    cores, level = rows.sparkSession.sparkContext.defaultParallelism, None
+    with ExitStack() as cached:
+        for passes_left in range(_deepest(models), 0, -1):
+            lanes = np.arange(len(growing) * math.ceil(cores / len(growing)))
+            requests = [
+                Request.of(model, number, included[number], own.tolist())
+                for (number, model), own in zip(growing, np.split(lanes, len(growing)))
+                if not model.finished and model.levels_left <= passes_left
+            ]
+            level = sum_level(rows, bins, requests, above=level)
+            if passes_left > 1:
+                cached.callback(level.persist().unpersist)
+            for number, split in best_splits(level).items():
+                models[number].add(split)
 
 
 def _add_trees(rows: DataFrame, recent: Sequence[Trees]) -> DataFrame:

@@ -16,12 +16,16 @@ _LONGEST_STEP = 1.5
 
 
 class GrowingModel:
-    """``tree`` trees are complete, and the next has ``level`` levels. It may use ``features``."""
+    """``tree`` trees are complete, and the next has ``level`` levels. It may use ``features``.
+
+    ``lighter_side`` is 1 if the rows that answer that tree's last question with yes weigh less than
+    the others, and else 0.
+    """
 
     def __init__(self, shape: Boosting, usable: np.ndarray, labelled: int, positives: int) -> None:
         self.shape, self.features = shape, np.flatnonzero(usable)
         self.base = math.log((positives + 0.5) / (labelled - positives + 0.5))
-        self.tree = self.level = 0
+        self.tree = self.level = self.lighter_side = 0
         self.splits = np.zeros((shape.trees, shape.depth, 3), np.int32)
         self.values = np.zeros((shape.trees, 2**shape.depth), np.float32)
         self.offered = usable.copy()
@@ -32,6 +36,10 @@ class GrowingModel:
     def finished(self) -> bool:
         return self.tree == self.shape.trees
 
+    @property
+    def levels_left(self) -> int:
+        return self.shape.depth - self.level
+
     def trees_from(self, first: int) -> Trees:
         return Trees(self.splits[first : self.tree], self.values[first : self.tree])
 
@@ -39,10 +47,13 @@ class GrowingModel:
         """Add a level. After the last, the leaves take their share of a Newton step."""
         self.splits[self.tree, self.level] = split.feature, split.low, split.end
         self.level += 1
-        if self.level == self.shape.depth:
+        if self.levels_left:
+            no, yes = split.sums.imag.reshape(2, -1).sum(axis=1)
+            self.lighter_side = int(yes < no)
+        else:
             step = -split.sums.real / (split.sums.imag + self.shape.l2)
             self.values[self.tree] = self.shape.rate * step.clip(-_LONGEST_STEP, _LONGEST_STEP)
-            self.tree, self.level = self.tree + 1, 0
+            self.tree, self.level, self.lighter_side = self.tree + 1, 0, 0
             self._offer_features()
 
     def _offer_features(self) -> None:

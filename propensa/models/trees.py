@@ -67,9 +67,19 @@ class Histograms:
     ) -> np.ndarray:
         """Fill ``sums`` with the histogram of rows that lie in these ``nodes``."""
         sums.fill(0)
+        self.scatter(cells, nodes, slopes, sums)
+        return self.accumulate(sums)
+
+    def scatter(
+        self, cells: np.ndarray, nodes: np.ndarray, slopes: np.ndarray, sums: np.ndarray
+    ) -> None:
+        """Add each row to the cells of its own bins only, which leaves many cells empty."""
         for some in _steps(len(cells), len(self.features)):
             places = cells[some] + nodes[some, None].astype(np.intp) * len(self.owners)
             np.add.at(sums.ravel(), places.ravel(), slopes[some].repeat(len(self.features)))
+
+    def accumulate(self, sums: np.ndarray) -> np.ndarray:
+        """Turn scattered sums, in place, into those of the rows that answer each cell with yes."""
         by_category = sums[:, self._nominal_cells]
         # Each feature's bins add up to the whole node, so this starts the running sum afresh.
         sums[:, self.offsets[1:-1]] -= sums[:, : self.offsets[1]].sum(axis=1, keepdims=True)
