@@ -76,9 +76,23 @@ class Descent:
             levels.append(placed.select("node", "vec_id", "vector"))
         return UpperLevels(nodes, pairs, reduce(DataFrame.union, levels))
 
+    def undecided(self, upper: UpperLevels) -> DataFrame:
+        """The pairs of leaves whose vectors must be compared: all but a core with itself."""
+        counted = upper.leaves.where(self.core).selectExpr("node AS low", "node AS high")
+        return upper.pairs.join(counted, ["low", "high"], "left_anti")
+
+    @property
+    def leaf_rows(self) -> int:
+        return 2 * self.block_rows
+
+    @property
+    def core(self) -> str:
+        """The SQL test of a node whose vectors are all linked with each other."""
+        return f"radius <= {self.reach / 2!r}D"
+
     @property
     def _crowded(self) -> str:
-        return f"size > {2 * self.block_rows} AND radius > {self.reach / 2!r}D"
+        return f"size > {self.leaf_rows} AND NOT {self.core}"
 
     def _choose_pivots(self, members: DataFrame) -> DataFrame:
         """Per ``parent`` and ``cell``: the pivot as ``centre`` and its inner ``border``."""

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: every pair above a cosine threshold, by cover-tree dual traversal.
 
 Spark grows and traverses the top of the tree level by level, until its nodes fit tasks. Each block
-of such a node builds its cover tree once and is outlined by a few of its balls. Two blocks meet only
-if their outlines come near enough. Trees travel in groves: a task gets two groves and traverses all
-pairs of their trees that meet, so a tree is sent once per grove.
+of such a node builds its cover tree and is outlined by a few of its balls. Two blocks meet only if
+their outlines come near enough. Trees travel in groves: a task gets two groves and traverses all
+pairs of their trees that meet, so a tree is sent once per grove. Where the outlines show that many
+clusters were cut on the way down, each is first gathered in blocks of its own.
 
 A big group of near copies makes a core: the vectors within half the threshold angle of one pivot.
 They are all linked with each other, so they are counted and never compared.
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from propensa.llm.arrays import flat, list_offsets, to_numpy
 from propensa.llm.components import connected_components, local_roots, with_components
-from propensa.llm.cover_levels import Descent, touching_children
+from propensa.llm.cover_clusters import BALLS_PER_OUTLINE, reunite_clusters
+from propensa.llm.cover_levels import Descent, UpperLevels, touching_children
 from propensa.llm.cover_tree import CoverTree, count_links, nested_centres, unit_vectors
 from propensa.llm.frames import PassingTables, stage
 from propensa.operators.ordering import sums_before
 
-_BALLS_PER_OUTLINE = 16
 _GROVE_BYTES = 32 * 2**20
 _MOST_TREES_PER_GROVE = 64
 
@@ -91,23 +92,26 @@ def plant_forest(vectors: DataFrame, descent: Descent, tables: PassingTables) ->
 
     Blocks are numbered in the order of the tree, so those of a grove lie near each other.
     """
-    leaves, pairs, members = descent.run(vectors, tables)
-    core = (F.col("radius") <= descent.reach / 2).alias("core")
+    upper = descent.run(vectors, tables)
+    forest = _plant_leaves(upper, descent, tables)
+    reunited = reunite_clusters(vectors, upper, forest.trees, descent, tables)
+    return forest if reunited is None else _plant_leaves(reunited, descent, tables)
+
+
+def _plant_leaves(upper: UpperLevels, descent: Descent, tables: PassingTables) -> Forest:
     blocks = F.ceil(F.col("size") / descent.block_rows).alias("blocks")
-    sized = leaves.select("node", "size", "root", core, blocks)
+    sized = upper.leaves.select("node", "size", "root", F.expr(descent.core).alias("core"), blocks)
     layout = tables.stage(sums_before(sized, [], ["node"], {"first": "blocks"}))
 
-    placed = members.join(layout, "node")
+    placed = upper.members.join(layout, "node")
     block = "first + pmod(xxhash64(vec_id), blocks) AS block"
     dealt = placed.selectExpr("node", block, "vec_id", "vector")
     trees = tables.stage(_build_trees(dealt, descent.reach))
     outlines = trees.selectExpr("node AS parent", "block AS node", "inline(outline)")
-    counted = layout.where("core").selectExpr("node AS low", "node AS high")
-    undecided = pairs.join(counted, ["low", "high"], "left_anti")
     return Forest(
         layout.agg(F.sum("blocks")).first()[0] or 0,
         trees,
-        touching_children(undecided, outlines, descent.reach),
+        touching_children(descent.undecided(upper), outlines, descent.reach),
         placed.where("core").selectExpr("vec_id", "size - 1 AS links", "root"),
     )
 
@@ -121,28 +125,31 @@ def _trees_per_grove(trees: int, tree_bytes: int, cores: int) -> int:
 def _build_trees(dealt: DataFrame, reach: float) -> DataFrame:
     """One row per block with its ``ids``, its unit ``points`` and their ``centres``, row by row.
 
-    Its ``outline`` is the deepest level of its tree that has only a few balls.
+    Its ``outline`` is the deepest level of its tree that has only a few balls, and ``balls`` says
+    which of them covers each point.
     """
 
     def build(block: pa.Table) -> pa.Table:
         points = unit_vectors(block["vector"])
         centres = nested_centres(points, reach)
         levels = CoverTree(points, centres).levels
-        *_, coarse = (level for level in levels if len(level.radii) <= _BALLS_PER_OUTLINE)
-        balls = zip(coarse.vectors, coarse.radii)
+        *_, coarse = (level for level in levels if len(level.radii) <= BALLS_PER_OUTLINE)
+        balls = zip(coarse.vectors, coarse.radii, coarse.sizes)
         columns = {
             "node": block["node"][:1],
             "block": block["block"][:1],
             "ids": [to_numpy(block["vec_id"])],
             "points": [points.ravel()],
             "centres": [centres.ravel()],
-            "outline": [[{"centre": centre, "radius": radius} for centre, radius in balls]],
+            "outline": [[dict(zip(("centre", "radius", "size"), ball)) for ball in balls]],
+            "balls": [coarse.node_of.astype(np.int8)],
         }
         return pa.table(columns)
 
     schema = (
         "node string, block long, ids array<long>, points array<double>, centres array<int>,"
-        " outline array<struct<centre: array<double>, radius: double>>"
+        " outline array<struct<centre: array<double>, radius: double, size: long>>,"
+        " balls array<tinyint>"
     )
     return dealt.groupBy("block").applyInArrow(build, schema)
 
@@ -188,5 +195,5 @@ def _traverse(trees: DataFrame, meetings: DataFrame, threshold: float) -> DataFr
         np.minimum.at(smallest, roots, ids)
         return pa.table({"vec_id": ids, "links": links, "root": smallest[roots]}).filter(links > 0)
 
-    met = meetings.join(trees, "block").groupBy("groves")
+    met = meetings.join(trees.drop("outline", "balls"), "block").groupBy("groves")
     return met.applyInArrow(traverse, "vec_id long, links long, root long")

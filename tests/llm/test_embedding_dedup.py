@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 
+from propensa.llm import embedding_dedup
+from propensa.llm.cover_clusters import reunite_clusters
 from propensa.llm.cover_levels import Descent
 from propensa.llm.cover_tree import (
     CoverTree,
@@ -125,11 +127,32 @@ def test_most_blocks_of_clustered_vectors_never_meet(forests):
     assert forests[1].tiles.count() < math.comb(forests[1].blocks, 2) / 10
 
 
-@pytest.mark.xfail(strict=True, reason="in many dimensions, each level cuts through some clusters")
 def test_block_pairs_grow_in_proportion_to_clustered_vectors(forests):
     assert forests[1].tiles.count() < 5.5 * forests[0].tiles.count()
 
 
+def test_reunited_clusters_hold_every_vector_once_and_hardly_meet(forests):
+    forest = forests[1]
+    ids = forest.trees.selectExpr("explode(ids)").toArrow()[0].to_pylist()
+    assert sorted(ids) == list(range(240 * 24))
+    assert forest.tiles.count() < 1.5 * 240
+
+
+def test_a_core_within_a_reunited_cluster_is_counted_once(spark, monkeypatch):
+    def watching(*arguments):
+        reunited = reunite_clusters(*arguments)
+        core_sizes.extend(rows_of(reunited.leaves.where(f"radius <= {REACH / 2}"), "size"))
+        return reunited
+
+    core_sizes, points = [], clusters(30)
+    points = np.vstack([points, points[[0] * 70]])
+    monkeypatch.setattr(embedding_dedup, "reunite_clusters", watching)
+    table = small_table(spark, enumerate(points), SCHEMA)
+    found = find_similar_embeddings(table, block_rows=24, max_cells=4)
+    assert rows_of(found, "*") == in_order(groups_from_all_pairs(points))
+    assert (71,) in core_sizes
+
+
 def test_upper_levels_cover_their_vectors_and_drop_distant_pairs(spark):
     turns = np.linspace(0, 2 * np.pi, 2000, endpoint=False)
     points = np.column_stack([np.cos(turns), np.sin(turns)])
