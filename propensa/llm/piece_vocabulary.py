@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from propensa.llm.arrays import flat, list_offsets, to_lists
+from propensa.llm.arrays import flat, list_offsets, slices_by_size, to_lists
 from propensa.llm.words import mix
 
 # The character that stands for a space in pieces.
@@ -27,6 +27,7 @@ NO_PIECE = -1
 
 _CODE_POINTS = 0x110000
 _REMEMBERED_PAIRS = 2**22
+_IDS_PER_STEP = 2**16
 
 
 class PieceVocabulary:
@@ -78,6 +79,11 @@ class PieceVocabulary:
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The texts of lists of ids. An id that is null or out of range reads as unknown."""
+        steps = slices_by_size(np.diff(list_offsets(id_lists)), _IDS_PER_STEP)
+        parts = [self._spell(id_lists[some]) for some in steps]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+    def _spell(self, id_lists: pa.Array) -> pa.Array:
         ids = flat(id_lists)
         known = np.int32(np.where((ids >= 0) & (ids < len(self._pieces)), ids, self.unknown))
         joined = pc.binary_join(to_lists(self._spellings.take(known), list_offsets(id_lists)), b"")
@@ -117,7 +123,8 @@ class PieceVocabulary:
     @cached_property
     def _answers(self) -> np.ndarray:
         """Per slot, the last pair of ids judged there, with the answer as its lowest bit."""
-        return np.full(_REMEMBERED_PAIRS, np.iinfo(np.int64).min)
+        narrowest = np.min_scalar_type(-2 * len(self._pieces) ** 2)
+        return np.full(_REMEMBERED_PAIRS, np.iinfo(narrowest).min, narrowest)
 
     def _stay_apart(self, before: int, after: int) -> bool:
         if before == NO_PIECE or self.unknown in (before, after):

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import list_offsets, slices_by_size, text_batches, text_slices
+from propensa.llm.arrays import text_batches, text_slices
 from propensa.llm.frames import broadcast_model, id_and_text, stage, with_fields
 from propensa.llm.piece_lattice import best_exits, encode, transfer
 from propensa.llm.piece_vocabulary import PieceVocabulary
@@ -26,8 +26,8 @@ CHUNK_CHARS = 2**14
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _CUTS = "document struct<doc_id: long, text_hash: long>, chunk long, skip long, extra long"
-_SLICE_BYTES = 4 * 2**20
-_IDS_PER_STEP = 2**20
+# Working arrays take some 25 times the text that is encoded at once.
+_SLICE_BYTES = 2**20
 
 
 def encode_texts(
@@ -55,9 +55,7 @@ def decode_texts(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     @F.arrow_udf("text string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        parts = slices_by_size(np.diff(list_offsets(id_lists)), _IDS_PER_STEP)
-        texts = pa.concat_arrays([shared.value.decode(id_lists[some]) for some in parts])
-        return pa.StructArray.from_arrays([texts], ["text"])
+        return pa.StructArray.from_arrays([shared.value.decode(id_lists)], ["text"])
 
     return with_fields(rows, decode("ids"), ["text"])
 
