@@ -124,19 +124,21 @@ def recent_transactions(transactions: DataFrame, limit: int) -> DataFrame:
 
 
 def token_counts(sequences: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per sequence, field and code: how often it occurs, its share, and the events since."""
-    tokens = sequences.selectExpr(
-        "id",
-        "array_size(event_time) AS length",
-        f"posexplode(array({', '.join(fields)})) AS (pos, codes)",
-    ).selectExpr("id", "length", "pos", "posexplode(codes) AS (place, code)")
+    """Per sequence, field and code: how often it occurs, its share, and the events since.
+
+    Codes are never null. They are counted within their sequence's own row, so nothing is shuffled.
+    """
+    newest_first = ", ".join(f"reverse({field})" for field in fields)
     return (
-        tokens.groupBy("id", "length", "pos", "code")
-        .agg(
-            F.expr("count(*) AS token_count"),
-            F.expr("count(*) / length AS share"),
-            F.expr("length - 1 - max(place) AS events_since"),
+        sequences.selectExpr(
+            "id",
+            "array_size(event_time) AS length",
+            f"posexplode(array({newest_first})) AS (pos, codes)",
         )
+        .withColumn("code", F.explode(F.array_distinct("codes")))
+        .withColumn("token_count", F.expr("bigint(size(codes) - size(array_remove(codes, code)))"))
+        .withColumn("share", F.expr("token_count / length"))
+        .withColumn("events_since", F.expr("int(array_position(codes, code) - 1)"))
         .select("id", field_name(fields), "code", "token_count", "share", "events_since")
     )
 
