@@ -14,7 +14,7 @@ from propensa.plans.features import client_feature_table
 from propensa.plans.sequences import client_event_sequences
 from propensa.session import concurrently
 from propensa.settings import DEFAULTS, Settings
-from propensa.sources.bucketed import ClientLayout
+from propensa.sources.bucketed import MOST_BUCKETS, ClientLayout
 from propensa.sources.extracts import Extracts
 from propensa.sources.schemas import RAW
 from propensa.sources.workspace import checkpoint, output_folder
@@ -22,8 +22,6 @@ from propensa.sources.workspace import checkpoint, output_folder
 log = logging.getLogger(__name__)
 
 _BUCKET_ROWS = 2**23
-# The most that Spark allows by default.
-_MOST_BUCKETS = 100_000
 
 
 def store_by_client(spark: SparkSession, input_dir: str, output_dir: str) -> str:
@@ -44,7 +42,7 @@ def store_by_client(spark: SparkSession, input_dir: str, output_dir: str) -> str
     busy = Lookup(sizes.where(f"busy_rows > {limit}"), ["client_id"])
     rows = sizes.where(f"busy_rows <= {limit}").agg(F.sum("busy_rows")).first()[0] or 0
     buckets = max(math.ceil(rows / _BUCKET_ROWS), spark.sparkContext.defaultParallelism)
-    layout = ClientLayout.begin(spark, folder, min(buckets, _MOST_BUCKETS), source)
+    layout = ClientLayout.begin(spark, folder, min(buckets, MOST_BUCKETS), source)
 
     def write(kind: str) -> None:
         shares = (busy.join(tables[kind], how, busy) for how in ("left_anti", "left_semi"))
