@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.models.binning import FeatureBins, to_bins
-from propensa.models.by_models import grow_by_models
+from propensa.models.by_models import grow_by_models, task_bytes
 from propensa.models.by_rows import grow_by_rows
 from propensa.models.ensemble import Booster, Ensemble
 from propensa.models.growth import UNLABELLED, GrowingModel
@@ -45,9 +45,9 @@ class Task:
 def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> Ensemble:
     """Train all tasks together. ``rows`` is read twice.
 
-    The binned rows take a byte per feature and task. If that fits the broadcast budget they are
-    grouped by model, and otherwise they are spread over the cluster. Neither this nor their order
-    or partitioning changes a tree.
+    The binned rows take about a byte per feature. If those of each model fit the broadcast budget
+    they are grouped by model, and otherwise they are spread over the cluster. Neither this nor
+    their order or partitioning changes a tree.
     """
     tallies = ", ".join(f"array(count({task.label}), count_if({task.label} = 1))" for task in tasks)
     row_count, counts = rows.selectExpr("count(*)", f"array({tallies})").first()
@@ -60,7 +60,7 @@ def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> E
 
     if row_count and bins.names:
         binned = _binned_rows(rows, bins, tasks)
-        if fits_broadcast(rows, row_count * (len(bins.names) + len(tasks))):
+        if fits_broadcast(rows, task_bytes(bins, models)):
             grow_by_models(binned, bins, models)
         else:
             grow_by_rows(binned, row_count, bins, models)

@@ -7,36 +7,59 @@ from the tasks that bin them to the tasks that learn from them, and only trees a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from propensa.models.binning import FeatureBins, to_matrix
+from propensa.models.bundles import Bundles
 from propensa.models.growth import UNLABELLED, GrowingModel
 from propensa.models.trees import Histograms, derivatives
 
+_ROWS_PER_STEP = 2**13
+# With fewer rows a leaf, taking the margins of bundles costs more than bundling saves.
+_FEWEST_LEAF_ROWS = 2**10
+
+
+def task_bytes(bins: FeatureBins, models: Sequence[GrowingModel]) -> int:
+    """The size of the most rows that one task would get: those that its own model learns from."""
+    widths = (len(Bundles(model.features, bins.sizes).members) + 1 for model in models)
+    return np.int16().nbytes * max(model.labelled * width for model, width in zip(models, widths))
+
 
 def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel]) -> None:
     """Finish the models on rows of ``bins`` and ``labels`` whose size the caller has checked."""
     sizes, nominal = bins.sizes, bins.nominal
     longest_first = np.argsort([-model.values.size for model in models])
+    bundlings = {own: Bundles(own, sizes) for own in {tuple(model.features) for model in models}}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_bins, labels = map(to_matrix, batch.columns)
-            for turn, own in enumerate(labels[longest_first]):
-                taught = np.vstack([all_bins, own]).T[own != UNLABELLED]
+            codes = {features: bundles.pack(all_bins) for features, bundles in bundlings.items()}
+            for turn, number in enumerate(longest_first):
+                rows = np.vstack([codes[tuple(models[number].features)], labels[number]])
+                taught = rows.compress(labels[number] != UNLABELLED, axis=1)
                 yield pa.record_batch({"turn": np.int32([turn]), "rows": [taught.tobytes()]})
 
-    def grow(blocks: pa.Table) -> pa.Table:
-        number = longest_first[blocks["turn"][0].as_py()]
-        rows = np.frombuffer(b"".join(blocks["rows"].to_pylist()), np.int8)
-        columns, model = np.ascontiguousarray(rows.reshape(-1, len(sizes) + 1).T), models[number]
-        _boost(model, Histograms(model.features, sizes, nominal), columns[:-1], columns[-1])
+    def grow(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        number = longest_first[key[0].as_py()]
+        model, filled = models[number], 0
+        bundles = bundlings[tuple(model.features)]
+        rows = np.empty((len(bundles.members) + 1, model.labelled), np.int16)
+        for block in (block for batch in batches for block in batch["rows"]):
+            block = np.frombuffer(block.as_py(), np.int16).reshape(len(rows), -1)
+            rows[:, filled : filled + block.shape[1]] = block
+            filled += block.shape[1]
+        layout = Histograms(model.features, sizes, nominal)
+        _boost(model, layout, bundles, rows[:-1, :filled], rows[-1, :filled])
         trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
-        return pa.table({"model": [number]} | trees)
+        yield pa.record_batch({"model": [number]} | trees)
 
     dealt = binned.mapInArrow(deal, "turn int, rows binary").repartitionById(len(models), "turn")
     schema = "model long, splits array<int>, values array<float>"
@@ -45,25 +68,50 @@ def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[Growin
         models[number].splits.flat, models[number].values.flat = splits, values
 
 
-def _boost(model: GrowingModel, layout: Histograms, bins: np.ndarray, labels: np.ndarray) -> None:
-    cells, log_odds = layout.cells(bins), np.full(len(labels), model.base)
+def _boost(
+    model: GrowingModel, layout: Histograms, bundles: Bundles, codes: np.ndarray, labels: np.ndarray
+) -> None:
+    add_up, unpacking = _adding(layout, bundles, codes, model.shape.depth), bundles.unpacking()
+    log_odds, slopes = np.full(len(labels), model.base), np.empty(len(labels), complex)
     sums, spare = np.empty((2, 2 ** (model.shape.depth - 1), len(layout.owners)), complex)
+    steps = [slice(n, n + _ROWS_PER_STEP) for n in range(0, len(labels), _ROWS_PER_STEP)]
     while not model.finished:
-        slopes, nodes = derivatives(log_odds, labels), np.zeros(len(labels), np.intp)
-        layout.add_up(cells, nodes, slopes, sums[:1])
+        for some in steps:
+            slopes[some] = derivatives(log_odds[some], labels[some])
+        nodes = np.zeros(len(labels), np.uint8)
+        add_up(None, nodes, slopes, sums[:1])
         for count in 2 ** np.arange(model.shape.depth):
             split = layout.best_split(sums[:count], model.shape.l2, model.offered)
             model.add(split)
-            inside = (split.low <= bins[split.feature]) & (bins[split.feature] < split.end)
+            bundle, bins = unpacking[split.feature]
+            inside = ((split.low <= bins) & (bins < split.end)).take(codes[bundle])
             if model.level:
                 # Only the smaller side is added up. The other is what it leaves of the parents.
                 no, yes = sums[:count], sums[count : 2 * count]
                 mostly_yes = 2 * np.count_nonzero(inside) > len(inside)
-                few = np.flatnonzero(inside != mostly_yes)
                 side = spare[:count] if mostly_yes else yes
-                layout.add_up(cells[few], nodes[few], slopes[few], side)
+                add_up(np.flatnonzero(inside != mostly_yes), nodes, slopes, side)
                 if mostly_yes:
                     np.subtract(no, side, out=yes)
                 no -= yes
-            nodes += count * inside
-        log_odds += model.values[model.tree - 1, nodes]
+            nodes += np.uint8(count) * inside
+        for some in steps:
+            log_odds[some] += model.values[model.tree - 1].take(nodes[some])
+
+
+def _adding(layout: Histograms, bundles: Bundles, codes: np.ndarray, depth: int) -> Callable:
+    """:meth:`Bundles.add_up` for these rows, or its equal if they would leave most cells empty."""
+    if codes.shape[1] >= _FEWEST_LEAF_ROWS * 2**depth:
+        return partial(bundles.add_up, layout, codes)
+    bins = np.zeros((len(bundles.sizes), codes.shape[1]), np.uint8)
+    for feature, (bundle, own) in bundles.unpacking().items():
+        bins[feature] = own.take(codes[bundle])
+    cells = layout.cells(bins)
+
+    def add_up(
+        chosen: np.ndarray | None, nodes: np.ndarray, slopes: np.ndarray, sums: np.ndarray
+    ) -> None:
+        some = slice(None) if chosen is None else chosen
+        layout.add_up(cells[some], nodes[some], slopes[some], sums)
+
+    return add_up

@@ -23,7 +23,7 @@ class GrowingModel:
     """
 
     def __init__(self, shape: Boosting, usable: np.ndarray, labelled: int, positives: int) -> None:
-        self.shape, self.features = shape, np.flatnonzero(usable)
+        self.shape, self.features, self.labelled = shape, np.flatnonzero(usable), labelled
         self.base = math.log((positives + 0.5) / (labelled - positives + 0.5))
         self.tree = self.level = self.lighter_side = 0
         self.splits = np.zeros((shape.trees, shape.depth, 3), np.int32)
