@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.operators.skew import Lookup, key_sizes, task_rows
+from propensa.operators.skew import Lookup, key_sizes, task_count, task_rows
 from propensa.plans.features import client_feature_table
 from propensa.plans.sequences import client_event_sequences
 from propensa.session import concurrently
@@ -21,8 +20,6 @@ from propensa.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
-_BUCKET_ROWS = 2**23
-
 
 def store_by_client(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """Copy a delivery into sorted buckets by client, which batch jobs accept as their input.
@@ -41,7 +38,8 @@ def store_by_client(spark: SparkSession, input_dir: str, output_dir: str) -> str
     sizes, limit = checkpoint(key_sizes(owners, ["client_id"])), task_rows(owners)
     busy = Lookup(sizes.where(f"busy_rows > {limit}"), ["client_id"])
     rows = sizes.where(f"busy_rows <= {limit}").agg(F.sum("busy_rows")).first()[0] or 0
-    buckets = max(math.ceil(rows / _BUCKET_ROWS), spark.sparkContext.defaultParallelism)
+    # One task reads and sorts a whole bucket.
+    buckets = max(task_count(owners, rows), spark.sparkContext.defaultParallelism)
     layout = ClientLayout.begin(spark, folder, min(buckets, MOST_BUCKETS), source)
 
     def write(kind: str) -> None:

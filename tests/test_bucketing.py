@@ -12,12 +12,14 @@ from propensa.jobs.bucketing import (
     bucketed_feature_table,
     store_by_client,
 )
+from propensa.operators import skew
 from propensa.operators.feature_table import model_free_table
 from propensa.operators.skew import BUSY_ROWS
 from propensa.plans import features, features_sql, loading, loading_sql, sequences, sequences_sql
 from propensa.settings import DEFAULTS
-from propensa.sources.bucketed import is_gathered
+from propensa.sources.bucketed import ClientLayout, is_gathered
 from propensa.sources.extracts import Extracts
+from propensa.sources.schemas import RAW
 from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.deliveries import AS_IF_HUGE
 
@@ -102,3 +104,11 @@ def test_a_copy_is_kept_until_its_source_changes(spark, tiny_dir, empty_dir, tmp
     assert layouts() == 1
     assert bucketed_feature_table(spark, empty_dir, tmp_path).isEmpty()
     assert layouts() == 2
+
+
+def test_a_bucket_has_no_more_rows_than_a_task_can_sort(spark, awkward_dir, tmp_path, monkeypatch):
+    rows = sum(Extracts(spark, awkward_dir).raw(kind).count() for kind in RAW)
+    most = max(rows // (2 * spark.sparkContext.defaultParallelism), 1)
+    monkeypatch.setattr(skew, "_MOST_TASK_ROWS", most)
+    layout = ClientLayout.find(spark, store_by_client(spark, awkward_dir, tmp_path))
+    assert rows / layout.buckets <= most
