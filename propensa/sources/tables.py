@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from propensa.sources.files import claim, mark_finished
 
+# A task that meets more subfolders than this sorts its remaining rows.
+_OPEN_FILES_OPTION, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 48
+
 
 def keys_first(frame: DataFrame) -> DataFrame:
     """The layout of every result: id, population and client lead, as far as they are there."""
@@ -25,11 +29,28 @@ def store(frame: DataFrame, path: str, stamp: str = "", by: str | None = None) -
     """
     spark = frame.sparkSession
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(claim(spark, path), partitionBy=by)
+    with _files_side_by_side(spark) if by else nullcontext():
+        writer.parquet(claim(spark, path), partitionBy=by)
     mark_finished(spark, path, stamp)
     return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+@contextmanager
+def _files_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per subfolder, where it would otherwise sort all its rows first.
+
+    A session that has its own number of open files keeps it.
+    """
+    if spark.conf.get(_OPEN_FILES_OPTION, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_OPTION, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_OPTION)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Literal rows as a table whose size the planner knows and that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 @dataclass
 class Effort:
     rows_shuffled: int = 0
+    # The most bytes that one task took to sort, join or aggregate.
+    task_memory: int = 0
     # Per metric of a file scan: its name, the scanned location and its value.
     scans: list[tuple[str, str, int]] = field(default_factory=list)
 
@@ -60,6 +62,7 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
             totals[key] = value
         if task := event.get("Task Metrics"):
             effort.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            effort.task_memory = max(effort.task_memory, task["Peak Execution Memory"])
             for update in event["Task Info"]["Accumulables"]:
                 if update.get("Metadata") == "sql":
                     totals[update["ID"]] += int(update["Update"])
