@@ -40,7 +40,7 @@ def test_gathered_events_are_collected_where_they_lie(spark, log, set_conf, monk
     lanes, clients = Lanes(log, 50), Lookup(log.select(CLIENT).distinct(), CLIENT)
     with measured(spark) as effort:
         gathered = lanes.gather(log, clients, lambda events: events)
-        collected = lanes.collect(gathered, CLIENT, ["amount"]).collect()
+        collected = lanes.collect(gathered, CLIENT, ["amount"], gathered=True).collect()
     assert not clients.fits
     assert effort.rows_shuffled < 1.05 * ROWS
     assert gathered.groupBy("lane").count().rdd.getNumPartitions() == ROWS / 500
