@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from propensa.columns import CLIENT, SNAPSHOT
 from propensa.functions.calendar import days_since, wall_clock
 from propensa.operators.geo import monthly_cell_partials
+from propensa.operators.skew import task_count
 from propensa.operators.snapshots import as_of, expand_cutoffs, known_clients, with_event_month
 from propensa.operators.transaction_features import (
     Anchors,
@@ -41,6 +42,7 @@ from propensa.operators.transaction_features import (
 )
 from propensa.settings import Settings
 from propensa.sources.extracts import Extracts
+from propensa.sources.files import input_bytes
 
 # Each measure's type, and the aggregate that merges it.
 _MEASURES = {
@@ -54,6 +56,10 @@ _MEASURES = {
     "last_time": ("timestamp_ntz", "max"),
 }
 _MONTH = "unix_date(event_month)"
+# The smallest item with the highest tally. Ordering by a struct would make Spark sort all totals.
+_TOP_ITEM = f"max_by(item, cast(tally AS decimal(17)) * {2**64} - item)"
+# About what an event or a total takes in a Parquet file.
+_STORED_ROW_BYTES = 16
 
 
 def event_totals(extracts: Extracts, settings: Settings) -> DataFrame:
@@ -78,8 +84,9 @@ def event_totals(extracts: Extracts, settings: Settings) -> DataFrame:
         .withColumn("population", F.explode(F.lit(list(extracts.populations))))
     )
     dialogs = _parts(talks, _part("dialog", "NULL", tally="cnt", last_time="last_time"))
-    monthly = transactions.union(pings).union(dialogs)
-    return merge_totals(expand_cutoffs(monthly, "event_month", settings.cutoffs))
+    # Repeating comes after the shuffle, so more cutoffs move no more data.
+    monthly = _by_client(transactions.union(pings).union(dialogs))
+    return _merged(expand_cutoffs(monthly, "event_month", settings.cutoffs))
 
 
 def window_totals(transactions: DataFrame, anchors: Anchors, settings: Settings) -> DataFrame:
@@ -95,7 +102,7 @@ def window_totals(transactions: DataFrame, anchors: Anchors, settings: Settings)
         .withColumn("item", F.expr(f"if({may_leave}, bigint({instant}), NULL)"))
     )
     measures = _measures(tally="1", last_time="event_time")
-    return merge_totals(counted.selectExpr(*SNAPSHOT, "part", "item", *measures))
+    return _merged(counted.selectExpr(*SNAPSHOT, "part", "item", *measures))
 
 
 def in_longest_window(moment: str, anchors: Anchors, settings: Settings) -> Column:
@@ -107,8 +114,21 @@ def in_longest_window(moment: str, anchors: Anchors, settings: Settings) -> Colu
 
 def merge_totals(*totals: DataFrame) -> DataFrame:
     """The totals of all the events behind several tables of totals."""
+    return _merged(_by_client(reduce(DataFrame.unionByName, totals)))
+
+
+def _merged(totals: DataFrame) -> DataFrame:
     merges = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _MEASURES.items()]
-    return reduce(DataFrame.unionByName, totals).groupBy(*SNAPSHOT, "part", "item").agg(*merges)
+    return totals.groupBy(*SNAPSHOT, "part", "item").agg(*merges)
+
+
+def _by_client(totals: DataFrame) -> DataFrame:
+    """Bring each client's totals together, in more tasks the larger the files behind them are.
+
+    Its features then need no further shuffle, and its long id compresses away where it is stored.
+    """
+    rows = input_bytes(totals) // _STORED_ROW_BYTES
+    return totals.repartition(task_count(totals, rows), *CLIENT).sortWithinPartitions(CLIENT)
 
 
 def newest_transactions(totals: DataFrame, roster: DataFrame) -> Anchors:
@@ -143,7 +163,7 @@ def features_from_totals(totals: DataFrame, anchors: Anchors, settings: Settings
         f"{of('sum(bit_count(days))', 'geo_days')} AS geo_nunique_dt",
         f"{of('sum(1)', 'cell')} AS geo_nunique",
         f"{of('sum(tally)', 'cell')} AS geo_cnt",
-        f"{of('min_by(item, struct(-tally, item))', 'cell')} AS geo_top",
+        f"{of(_TOP_ITEM, 'cell')} AS geo_top",
         f"datediff(cutoff, to_date({of('max(last_time)', 'cell')})) AS geo_since_last",
         "sum(rows) AS trx_cnt",
         f"{of('max(last_time)', 'type')} AS trx_since_last",

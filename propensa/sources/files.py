@@ -54,6 +54,17 @@ def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return files.select("path", "length", "modificationTime", "_metadata.file_path")
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads. None is opened."""
+    spark, total = frame.sparkSession, 0
+    path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    options = spark._jsc.hadoopConfiguration()
+    for name in frame.inputFiles():
+        location = path(uri(name))
+        total += location.getFileSystem(options).getFileStatus(location).getLen()
+    return total
+
+
 def describe(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the :func:`data_files` under some paths."""
     files = data_files(spark, paths)
