@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.operators.ordering import sums_before
@@ -30,20 +34,51 @@ def rank_correlations(values: DataFrame) -> DataFrame:
 
     ``values`` has one ``value`` per ``row`` and column ``pos``. Each column is ranked once, over
     all its values, and a pair is correlated over the rows that have both. The correlation is null
-    where either has only one value there. A row's pairs are aggregated in the task that forms them.
+    where either has only one value there. No row is split into its pairs: tasks reduce batches of
+    rows to the moments of each pair, which Spark merges.
     """
-    entries = F.expr("collect_list(struct(pos, rank)) AS entries")
-    pairs = (
-        with_mean_ranks(values)
-        .groupBy("row")
-        .agg(entries)
-        .selectExpr("entries", "inline(entries) AS (pos_a, a)")
-        .selectExpr("pos_a", "a", "inline(entries) AS (pos_b, b)")
-        .where("pos_a < pos_b")
-    )
-    pearson = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
-    varies = "min(a) < max(a) AND min(b) < max(b)"
-    return pairs.groupBy("pos_a", "pos_b").agg(
-        F.expr("count(*) AS row_count"),
+    lists = F.expr("collect_list(pos) AS positions"), F.expr("collect_list(rank) AS ranks")
+    moments = _pair_moments(with_mean_ranks(values).groupBy("row").agg(*lists).drop("row"))
+    pair = Window.partitionBy("pos_a", "pos_b")
+    for side in "ab":
+        mean = F.sum(F.expr(f"n * mean_{side}")).over(pair) / F.sum("n").over(pair)
+        moments = moments.withColumn(f"off_{side}", F.col(f"mean_{side}") - mean)
+    spreads = "sum(squares_a + n * off_a * off_a) * sum(squares_b + n * off_b * off_b)"
+    pearson = f"try_divide(sum(products + n * off_a * off_b), sqrt({spreads}))"
+    varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
+    return moments.groupBy("pos_a", "pos_b").agg(
+        F.expr("sum(n) AS row_count"),
         F.expr(f"if({varies}, greatest(least({pearson}, 1), -1), NULL) AS correlation"),
     )
+
+
+def _pair_moments(rows: DataFrame) -> DataFrame:
+    """Per batch and pair, over the ``n`` rows with both: range, mean and sums about that mean."""
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, place = np.unique(batch["positions"].flatten(), return_inverse=True)
+            owners = np.arange(len(batch)).repeat(batch["ranks"].value_lengths())
+            ranks = np.full((len(batch), len(positions)), np.nan)
+            ranks[owners, place] = batch["ranks"].flatten()
+            present, filled = ~np.isnan(ranks), np.nan_to_num(ranks)
+            counts = np.float64(present.T) @ np.float64(present)
+            # Entry [given, own] describes column ``own`` over the rows that also have ``given``.
+            mean = np.float64(present.T) @ filled / counts.clip(1)
+            low, high, squares, products = np.empty((4, *counts.shape))
+            for given, has in enumerate(present.T):
+                common = ranks[has]
+                low[given], high[given] = np.fmin.reduce(common), np.fmax.reduce(common)
+                centred = np.where(present[has], common - mean[given], 0)
+                squares[given] = np.einsum("ij,ij->j", centred, centred)
+                products[given] = common[:, given] @ centred - mean[:, given] * centred.sum(axis=0)
+
+            a, b = np.nonzero(np.triu(counts, 1))
+            columns = {"pos_a": positions[a], "pos_b": positions[b], "n": np.int64(counts[a, b])}
+            for name, own in {"low": low, "high": high, "mean": mean, "squares": squares}.items():
+                columns |= {f"{name}_a": own[b, a], f"{name}_b": own[a, b]}
+            yield pa.record_batch(columns | {"products": products[a, b]})
+
+    sides = [f"{name}_a double, {name}_b double" for name in ("low", "high", "mean", "squares")]
+    schema = f"pos_a int, pos_b int, n long, {', '.join(sides)}, products double"
+    return rows.mapInArrow(reduce_batches, schema)
