@@ -42,3 +42,20 @@ def test_many_nodes_are_added_up_in_the_room_of_one():
         tracemalloc.stop()
     assert sums[:, -1].sum() == slopes.sum()
     assert peak < 2**19
+
+
+def test_each_node_adds_up_its_own_smaller_side(monkeypatch):
+    def counting(self, layout, words, chosen, *rest, add_up=Bundles.add_up):
+        added.append(words.shape[1] if chosen is None else len(chosen))
+        add_up(self, layout, words, chosen, *rest)
+
+    # The three features nearly always agree, so below the first split every side is lopsided.
+    random, sizes, rows, added = np.random.default_rng(1), np.full(3, 2), 20_000, []
+    bins = np.int8(random.integers(0, 2, rows) ^ (random.random((3, rows)) < 0.05))
+    labels = np.int8(random.random(rows) < bins.mean(axis=0))
+    model = GrowingModel(Boosting(1, 3, 0.1), sizes > 0, rows, int(labels.sum()))
+    layout, bundles = Histograms(model.features, sizes, sizes < 0), Bundles(model.features, sizes)
+    monkeypatch.setattr(Bundles, "add_up", counting)
+    by_models._boost(model, layout, bundles, bundles.pack(bins), labels)
+    assert sorted(model.splits[0, :, 0]) == [0, 1, 2]
+    assert added[-1] < rows / 8
