@@ -45,7 +45,7 @@ class Task:
 def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> Ensemble:
     """Train all tasks together. ``rows`` is read twice.
 
-    The binned rows take about a byte per feature. If those of each model fit the broadcast budget
+    The binned rows take under a byte per feature. If those of each model fit the broadcast budget
     they are grouped by model, and otherwise they are spread over the cluster. Neither this nor
     their order or partitioning changes a tree.
     """

@@ -1,6 +1,6 @@
 """Boosting with the rows spread over the cluster: one Spark aggregation per tree level.
 
-The binned rows are dealt evenly once and then stay where they are. All models share every pass,
+The binned rows are dealt evenly and packed once, and then stay put. All models share every pass,
 which :mod:`propensa.models.level_sums` describes. A lost executor costs its share of the current
 trees, as the rows are checkpointed and no cached sum outlives its tree.
 """
@@ -16,32 +16,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from propensa.models.binning import FeatureBins, to_matrix
+from propensa.models.bundles import Bundles
 from propensa.models.growth import GrowingModel
 from propensa.models.level_sums import Request, best_splits, sum_level
+from propensa.models.row_blocks import BLOCK_SCHEMA, RowBlock, read_blocks
 from propensa.models.trees import Trees, predict
 from propensa.sources.workspace import checkpoint
 
 # The rows keep their log-odds as of their last checkpoint, and tasks add the trees grown since.
 _PASSES_PER_UPDATE = 48
 _PARTITION_BYTES = 128 * 2**20
-_ROWS = "bins array<tinyint>, labels array<tinyint>, log_odds array<double>"
 
 
 def grow_by_rows(
     binned: DataFrame, row_count: int, bins: FeatureBins, models: Sequence[GrowingModel]
 ) -> None:
     """Finish the models on rows of ``bins`` and ``labels``, the latter with one entry per model."""
-    bases = ", ".join(f"{model.base!r}D" for model in models)
+    bundles = Bundles(np.unique(np.concatenate([model.features for model in models])), bins.sizes)
     row_bytes = len(bins.names) + len(models) * (np.int8().nbytes + np.float64().nbytes)
-    rows = _deal_evenly(binned, row_count * row_bytes).selectExpr("*", f"array({bases}) log_odds")
+    rows = _in_blocks(_deal_evenly(binned, row_count * row_bytes), bundles, models)
     while depth := _deepest(models):
         rows, included = checkpoint(rows).persist(), [model.tree for model in models]
         try:
             for _ in range(math.ceil(_PASSES_PER_UPDATE / depth)):
-                _descend(rows, bins, models, included)
+                _descend(rows, bins, bundles, models, included)
         finally:
             rows.unpersist()
-        rows = _add_trees(rows, [model.trees_from(first) for model, first in zip(models, included)])
+        recent = [model.trees_from(first) for model, first in zip(models, included)]
+        rows = _add_trees(rows, bundles, recent)
 
 
 def _deal_evenly(rows: DataFrame, size: int) -> DataFrame:
@@ -50,13 +52,28 @@ def _deal_evenly(rows: DataFrame, size: int) -> DataFrame:
     return rows.repartition(cores * math.ceil(size / cores / _PARTITION_BYTES))
 
 
+def _in_blocks(binned: DataFrame, bundles: Bundles, models: Sequence[GrowingModel]) -> DataFrame:
+    bases = np.array([[model.base] for model in models])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, labels = map(to_matrix, batch.columns)
+            yield RowBlock(bundles.pack(bins), labels, bases.repeat(len(batch), axis=1)).to_batch()
+
+    return binned.mapInArrow(pack, BLOCK_SCHEMA)
+
+
 def _deepest(models: Sequence[GrowingModel]) -> int:
     """The greatest depth of an unfinished model, or 0 if there is none."""
     return max((model.shape.depth for model in models if not model.finished), default=0)
 
 
 def _descend(
-    rows: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel], included: Sequence[int]
+    rows: DataFrame,
+    bins: FeatureBins,
+    bundles: Bundles,
+    models: Sequence[GrowingModel],
+    included: Sequence[int],
 ) -> None:
     """Grow one tree of the deepest models, and as many of each other as fit into those passes.
 
@@ -72,19 +89,20 @@ def _descend(
                 for (number, model), own in zip(growing, np.split(lanes, len(growing)))
                 if not model.finished and model.levels_left <= passes_left
             ]
-            level = sum_level(rows, bins, requests, above=level)
+            level = sum_level(rows, bins, bundles, requests, above=level)
             if passes_left > 1:
                 cached.callback(level.persist().unpersist)
             for number, split in best_splits(level).items():
                 models[number].add(split)
 
 
-def _add_trees(rows: DataFrame, recent: Sequence[Trees]) -> DataFrame:
+def _add_trees(rows: DataFrame, bundles: Bundles, recent: Sequence[Trees]) -> DataFrame:
+    asked = {feature for trees in recent for feature in trees.splits[..., 0].ravel().tolist()}
+
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            binned, _, log_odds = map(to_matrix, batch.columns)
-            updated = np.column_stack([predict(binned, *pair) for pair in zip(recent, log_odds)])
-            column = pa.FixedSizeListArray.from_arrays(updated.ravel(), len(recent))
-            yield batch.set_column(2, "log_odds", column.cast(pa.list_(pa.float64())))
+        for block in (block for batch in batches for block in read_blocks(batch)):
+            binned = bundles.unpack(block.words, asked)
+            updated = np.stack([predict(binned, *pair) for pair in zip(recent, block.log_odds)])
+            yield block._replace(log_odds=updated).to_batch()
 
-    return rows.mapInArrow(update, _ROWS)
+    return rows.mapInArrow(update, BLOCK_SCHEMA)

@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from propensa.models.binning import FeatureBins, to_matrix
+from propensa.models.binning import FeatureBins
+from propensa.models.bundles import Bundles, row_steps
 from propensa.models.growth import UNLABELLED, GrowingModel
+from propensa.models.row_blocks import RowBlock, joined, read_blocks
 from propensa.models.trees import Histograms, Split, Trees, derivatives, find_leaves, predict
 
 _CELLS = "lane long, filled binary, cells binary"
@@ -56,6 +58,11 @@ class Request(NamedTuple):
         """How many nodes the tasks add up: the root, or one child of each node above."""
         return 2 ** max(len(self.upper_levels) - 1, 0)
 
+    @property
+    def features_asked(self) -> list[int]:
+        """The features that decide a row's log-odds and node."""
+        return np.union1d(self.recent.splits[..., 0], self.upper_levels[:, 0]).tolist()
+
 
 def pack_cells(histogram: np.ndarray) -> dict[str, bytes]:
     """A bit per cell that says whether it is ``filled``, and the ``cells`` that are."""
@@ -70,7 +77,11 @@ def add_cells(histogram: np.ndarray, packed: Mapping[str, bytes]) -> None:
 
 
 def sum_level(
-    rows: DataFrame, bins: FeatureBins, requests: Sequence[Request], above: DataFrame | None
+    rows: DataFrame,
+    bins: FeatureBins,
+    bundles: Bundles,
+    requests: Sequence[Request],
+    above: DataFrame | None,
 ) -> DataFrame:
     """Per ``lane``: its ``model``, its best split, and its cells unless the tree ends here.
 
@@ -92,7 +103,7 @@ def sum_level(
         yield pa.RecordBatch.from_pylist([{"lane": lane, **kept, **candidate}])
 
     columns = "int(lane) AS lane", "filled", "cells"
-    cells = _partial_sums(rows, bins, requests).selectExpr(*columns, "false AS above")
+    cells = _partial_sums(rows, bins, bundles, requests).selectExpr(*columns, "false AS above")
     if above is not None:
         cells = cells.union(above.where("length(filled) > 0").selectExpr(*columns, "true"))
     tasks = min(max(owners) + 1, rows.sparkSession.sparkContext.defaultParallelism)
@@ -110,9 +121,12 @@ def best_splits(level: DataFrame) -> dict[int, Split]:
     }
 
 
-def _partial_sums(rows: DataFrame, bins: FeatureBins, requests: Sequence[Request]) -> DataFrame:
+def _partial_sums(
+    rows: DataFrame, bins: FeatureBins, bundles: Bundles, requests: Sequence[Request]
+) -> DataFrame:
     """Per partition and ``lane``, the packed cells of the rows on the lighter side."""
     sizes, nominal = bins.sizes, bins.nominal
+    asked = {feature for request in requests for feature in request.features_asked}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
@@ -121,16 +135,10 @@ def _partial_sums(rows: DataFrame, bins: FeatureBins, requests: Sequence[Request
             by_bin = np.zeros((request.nodes_added, len(layout.owners)), complex)
             tallies.append((request, layout, by_bin))
 
-        for batch in batches:
-            binned, labels, log_odds = map(to_matrix, batch.columns)
+        for block in (block for batch in batches for block in joined(read_blocks(batch))):
+            binned = bundles.unpack(block.words, asked)
             for request, layout, by_bin in tallies:
-                (leaves,) = find_leaves(binned, request.upper_levels[None])
-                sides, nodes = np.divmod(leaves, request.nodes_added)
-                added = (labels[request.model] != UNLABELLED) & (sides == request.lighter_side)
-                own = binned[:, added]
-                current = predict(own, request.recent, log_odds[request.model, added])
-                slopes = derivatives(current, labels[request.model, added])
-                layout.scatter(layout.cells(own), nodes[added], slopes, by_bin)
+                bundles.scatter(layout, block.words, *_lighter_rows(request, block, binned), by_bin)
 
         for request, _, by_bin in tallies:
             ends = np.cumsum([sizes[features].sum() for features in request.lanes.values()])
@@ -140,6 +148,27 @@ def _partial_sums(rows: DataFrame, bins: FeatureBins, requests: Sequence[Request
     return rows.mapInArrow(add_up, _CELLS)
 
 
+def _lighter_rows(
+    request: Request, block: RowBlock, binned: np.ndarray
+) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+    """The rows to add up, or None for all, then every row's node and, if added, its derivatives."""
+    labels, log_odds = block.labels[request.model], block.log_odds[request.model]
+    (leaves,) = find_leaves(binned, request.upper_levels[None])
+    sides, nodes = leaves // request.nodes_added, leaves & (request.nodes_added - 1)
+    chosen = np.flatnonzero((labels != UNLABELLED) & (sides == request.lighter_side))
+    everyone = len(chosen) == len(labels) and request.nodes_added == 1
+
+    splits = request.recent.splits.copy()
+    features, splits[..., 0].flat = np.unique(splits[..., 0].ravel(), return_inverse=True)
+    binned, recent = binned[features], Trees(splits, request.recent.values)
+    slopes = np.empty(len(labels), complex)
+    for step in row_steps(len(chosen)):
+        some = step if everyone else chosen[step]
+        own = binned[:, some] if everyone else binned.take(some, axis=1)
+        slopes[some] = derivatives(predict(own, recent, log_odds[some]), labels[some])
+    return None if everyone else chosen, nodes, slopes
+
+
 def _all_nodes(request: Request, width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """A lane's sums by node and bin, from the partitions' cells and those of the level above."""
     added, parents = np.zeros((2, request.nodes_added, width), complex)
