@@ -1,12 +1,15 @@
-"""Snapshot ids, and the split of clients that follows from their id alone."""
+"""Snapshot ids, packed client ids, and the split of clients that follows from their id alone."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The last byte of a packed id tells how to read the others.
+_AS_HEX, _AS_TEXT = "X'01'", "X'00'"
+
 
 def snapshot_id(client: Column | str = "client_id", cutoff: Column | str = "cutoff") -> Column:
     """``<client>_<yyyy-MM-dd>``: the key under which a snapshot's scores are stored."""
@@ -21,3 +24,23 @@ def in_holdout(digits: Sequence[str], key: Column | str = "client_id") -> Column
 def client_fold(digits: Sequence[str], key: Column | str = "client_id") -> Column:
     """The fold of a holdout client, which is the first digit of its id; null for all others."""
     return F.when(in_holdout(digits, key), F.conv(F.substring(key, 1, 1), 16, 10).cast("int"))
+
+
+def with_packed_ids(rows: DataFrame) -> DataFrame:
+    """Client ids as bytes that are equal exactly where the ids are, to group and join by.
+
+    Ids are most of a narrow row, and Spark's shuffles cannot compress them. One of lower-case hex
+    digits takes half the room here, and any other keeps its own bytes. They are no readable text,
+    but stay strings because Spark has a faster way to group by those.
+    """
+    is_hex = "lower(hex(unhex(client_id))) = client_id"
+    packed = f"if({is_hex}, unhex(client_id) || {_AS_HEX}, binary(client_id) || {_AS_TEXT})"
+    return rows.withColumn("client_id", F.expr(f"string({packed})"))
+
+
+def with_plain_ids(rows: DataFrame) -> DataFrame:
+    """Packed client ids as they were delivered."""
+    mark = "substr(binary(client_id), -1)"
+    content = "substr(binary(client_id), 1, octet_length(client_id) - 1)"
+    plain = f"if({mark} = {_AS_HEX}, lower(hex({content})), string({content}))"
+    return rows.withColumn("client_id", F.expr(plain))

@@ -64,9 +64,10 @@ def refresh_month(
     extracts = Extracts(spark, input_dir, through=month)
     changes = _new_snapshots(extracts, output_dir, previous, replace(settings, cutoffs=(month,)))
     if table.latest(before=version):
-        waiting = table.read(version, [previous]).drop(*TARGETS)
-        labelled = waiting.join(next_month_labels(extracts.panel, [previous]), SNAPSHOT, "left")
-        changes = changes.unionByName(labelled)
+        packed = extracts.packed()
+        waiting = packed.keyed_alike(table.read(version, [previous])).drop(*TARGETS)
+        labelled = waiting.join(next_month_labels(packed.panel, [previous]), SNAPSHOT, "left")
+        changes = changes.unionByName(packed.unpacked(labelled))
     table.append(changes, version, replacing=[previous])
     return table.read()
 
@@ -75,13 +76,16 @@ def _new_snapshots(
     extracts: Extracts, output_dir: str, previous: date, settings: Settings
 ) -> DataFrame:
     totals, files = _advance_totals(extracts, output_dir, previous, settings)
+    # The totals were merged under plain ids, since the keys decide in which order amounts add up.
+    extracts = extracts.packed()
+    totals = extracts.keyed_alike(totals)
     if settings.window_anchor == "newest":
         anchors = newest_transactions(totals, extracts.roster)
     else:
         anchors = window_anchors(extracts, settings)
     trailing = restricted(extracts, files.where(in_longest_window("newest", anchors, settings)))
     totals = totals.unionByName(window_totals(trailing.transactions, anchors, settings))
-    return table_from_totals(totals, extracts.panel, anchors, settings)
+    return extracts.unpacked(table_from_totals(totals, extracts.panel, anchors, settings))
 
 
 def _advance_totals(

@@ -56,6 +56,7 @@ _MEASURES = {
     "last_time": ("timestamp_ntz", "max"),
 }
 _MONTH = "unix_date(event_month)"
+_DAYS_PART = "if(part = 'type', 'trx_days', 'geo_days')"
 # The smallest item with the highest tally. Ordering by a struct would make Spark sort all totals.
 _TOP_ITEM = f"max_by(item, cast(tally AS decimal(17)) * {2**64} - item)"
 # About what an event or a total takes in a Parquet file.
@@ -65,17 +66,11 @@ _STORED_ROW_BYTES = 16
 def event_totals(extracts: Extracts, settings: Settings) -> DataFrame:
     """All parts but the windows, for listed and unlisted clients. Each log is read once."""
     last = settings.last_cutoff
-    of_types = {name: name for name in _MEASURES if name not in ("tally", "days")}
-    transactions = _parts(
-        monthly_partials(as_of(extracts.transactions, last), {}, settings),
-        _part("type", "kind", **of_types),
-        _part("trx_days", _MONTH, days="days"),
-    )
-    pings = _parts(
-        monthly_cell_partials(as_of(extracts.pings, last)),
-        _part("cell", "geohash_4", tally="cnt", last_time="last_time"),
-        _part("geo_days", _MONTH, days="days"),
-    )
+    of_types = {name: name for name in _MEASURES if name != "tally"}
+    by_type = monthly_partials(as_of(extracts.transactions, last), {}, settings)
+    transactions = _part(by_type, "type", "kind", **of_types)
+    by_cell = monthly_cell_partials(as_of(extracts.pings, last))
+    pings = _part(by_cell, "cell", "geohash_4", tally="cnt", days="days", last_time="last_time")
     # A client's dialogs count in whichever population lists it.
     talks = (
         with_event_month(as_of(extracts.dialogs, last))
@@ -83,9 +78,9 @@ def event_totals(extracts: Extracts, settings: Settings) -> DataFrame:
         .agg(F.expr("count(*) AS cnt"), F.expr("max(event_time) AS last_time"))
         .withColumn("population", F.explode(F.lit(list(extracts.populations))))
     )
-    dialogs = _parts(talks, _part("dialog", "NULL", tally="cnt", last_time="last_time"))
+    dialogs = _part(talks, "dialog", "NULL", tally="cnt", last_time="last_time")
     # Repeating comes after the shuffle, so more cutoffs move no more data.
-    monthly = _by_client(transactions.union(pings).union(dialogs))
+    monthly = _days_apart(_by_client(transactions.union(pings).union(dialogs)))
     return _merged(expand_cutoffs(monthly, "event_month", settings.cutoffs))
 
 
@@ -202,9 +197,15 @@ def _measures(**given: str) -> list[str]:
     ]
 
 
-def _part(name: str, item: str, **measures: str) -> str:
-    return f"struct('{name}' AS part, bigint({item}) AS item, {', '.join(_measures(**measures))})"
+def _part(monthly: DataFrame, name: str, item: str, **measures: str) -> DataFrame:
+    named = f"'{name}' AS part", f"bigint({item}) AS item"
+    return monthly.selectExpr(*CLIENT, "event_month", *named, *_measures(**measures))
 
 
-def _parts(monthly: DataFrame, *parts: str) -> DataFrame:
-    return monthly.selectExpr(*CLIENT, "event_month", f"inline(array({', '.join(parts)}))")
+def _days_apart(monthly: DataFrame) -> DataFrame:
+    """Active days travel within the rows of types and cells, and only here get their own."""
+    others = _measures(**{name: name for name in _MEASURES if name != "days"})
+    days = f"{_DAYS_PART} AS part", f"bigint({_MONTH}) AS item", *_measures(days="days")
+    own, of_days = (f"struct({', '.join(row)})" for row in (("part", "item", *others), days))
+    rows = f"if(days IS NULL, array({own}), array({own}, {of_days}))"
+    return monthly.selectExpr(*CLIENT, "event_month", f"inline({rows})")

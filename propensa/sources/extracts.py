@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from propensa.columns import CLIENT, POPULATIONS, TARGETS
 from propensa.functions.calendar import through_day
+from propensa.functions.keys import with_packed_ids, with_plain_ids
 from propensa.functions.numeric import nan_to_null
 from propensa.sources.bucketed import SHARES, ClientLayout, Share, with_gathered_mark
 from propensa.sources.files import describe
@@ -38,12 +39,28 @@ class Extracts:
     flags_through: date | None = None
     after: date | None = None
     shares: Sequence[Share] = SHARES
+    packed_ids: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @cached_property
     def layout(self) -> ClientLayout | None:
         return ClientLayout.find(self.spark, self.folder)
 
+    def packed(self) -> Extracts:
+        """The same rows with packed client ids, for steps that only group and join by them.
+
+        A delivery that is stored by client keeps the ids that its buckets go by.
+        """
+        return self if self.layout else replace(self, packed_ids=True)
+
+    def keyed_alike(self, rows: DataFrame) -> DataFrame:
+        """Rows with plain client ids, given the form of id that these tables have."""
+        return with_packed_ids(rows) if self.packed_ids else rows
+
+    def unpacked(self, rows: DataFrame) -> DataFrame:
+        """Rows that come from these tables, with plain client ids."""
+        return with_plain_ids(rows) if self.packed_ids else rows
+
     def per_share(self, build: Callable[[Extracts], DataFrame]) -> DataFrame:
         """The result of a step that treats every client by itself.
 
@@ -71,7 +88,7 @@ class Extracts:
         else:
             tables = [self._table(kind, population) for population in self.populations]
         rows = reduce(DataFrame.unionByName, tables)
-        return rows if self.clients is None else rows.where(self.clients)
+        return self.keyed_alike(rows if self.clients is None else rows.where(self.clients))
 
     @cached_property
     def flags(self) -> DataFrame:

@@ -73,7 +73,9 @@ def restricted(extracts: Extracts, files: DataFrame) -> Extracts:
         # A delivery that is stored by client comes all at once, and each file spans all times.
         return extracts
     visible = extracts.populations, extracts.through
-    return Increment(extracts.spark, extracts.folder, *visible, files=paths)
+    return Increment(
+        extracts.spark, extracts.folder, *visible, packed_ids=extracts.packed_ids, files=paths
+    )
 
 
 def content_digest(extracts: Extracts) -> str:

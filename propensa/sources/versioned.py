@@ -122,7 +122,7 @@ class AppendTable:
             # Without this, every small file that is read would be written as a file again.
             rows = rows.hint("rebalance", self.by) if self.by else rows.hint("rebalance")
         path = f"{self.folder}/{place}"
-        rows.write.parquet(path, partitionBy=self.by)
+        rows.write.parquet(path, partitionBy=self.by, compression="zstd")
         merges = {value: folders[-1][1] + 1 for value, folders in merged.items()}
         if not self.by:
             return {"": (place, merges.get("", 0))}

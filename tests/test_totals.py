@@ -5,6 +5,8 @@ from propensa.settings import DEFAULTS
 from propensa.sources.extracts import Extracts
 from propensa.sources.workspace import checkpoint
 from tests.compare import plan_of
+from tests.deliveries import event, write_delivery
+from tests.effort import measured
 
 
 def cells(spark):
@@ -34,3 +36,17 @@ def test_merged_totals_become_features_where_they_lie(spark):
 def test_totals_are_repeated_for_their_cutoffs_after_the_last_shuffle(spark, awkward_dir):
     plan = plan_of(event_totals(Extracts(spark, awkward_dir), DEFAULTS))
     assert not any("cutoff" in line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_active_days_are_shuffled_within_the_rows_of_their_types(spark, tmp_path):
+    log = [
+        event("a", f"2022-{month:02d}-05", event_type=kind, amount=1.0)
+        for month in range(1, 11)
+        for kind in DEFAULTS.event_types
+    ]
+    extracts = Extracts(spark, write_delivery(tmp_path, {"trx_train": log}))
+    with measured(spark) as effort:
+        totals = event_totals(extracts, DEFAULTS).collect()
+    assert [row.total for row in totals if row.part == "type"] == [10.0] * 30
+    assert [row.days.bit_count() for row in totals if row.part == "trx_days"] == [1] * 30
+    assert effort.rows_shuffled == 2 * len(log)
