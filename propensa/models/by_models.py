@@ -23,6 +23,8 @@ from propensa.models.trees import Histograms, derivatives
 _FEWEST_LEAF_ROWS = 2**10
 # So many rows tell well enough which side of a node is smaller. A wrong guess only costs time.
 _ROWS_PER_GUESS = 2**12
+# Rows of up to so many words have so few features that many of them are equal.
+_MOST_MERGED_WORDS = 2
 
 
 def task_bytes(bins: FeatureBins, models: Sequence[GrowingModel]) -> int:
@@ -63,7 +65,7 @@ def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[Growin
             words[:, filled : filled + len(own)] = packed.reshape(len(words), len(own))
             filled += len(own)
         layout = Histograms(model.features, sizes, nominal)
-        _boost(model, layout, bundles, words[:, :filled], labels[:filled])
+        _boost(model, layout, bundles, *_merged(words[:, :filled], labels[:filled]))
         trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
         yield pa.record_batch({"model": [number]} | trees)
 
@@ -76,7 +78,12 @@ def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[Growin
 
 
 def _boost(
-    model: GrowingModel, layout: Histograms, bundles: Bundles, words: np.ndarray, labels: np.ndarray
+    model: GrowingModel,
+    layout: Histograms,
+    bundles: Bundles,
+    words: np.ndarray,
+    labels: np.ndarray,
+    copies: np.ndarray | None = None,
 ) -> None:
     add_up, steps = _adding(layout, bundles, words, model.shape.depth), row_steps(len(labels))
     log_odds, slopes = np.full(len(labels), model.base), np.empty(len(labels), complex)
@@ -84,6 +91,8 @@ def _boost(
     while not model.finished:
         for some in steps:
             slopes[some] = derivatives(log_odds[some], labels[some])
+        if copies is not None:
+            slopes *= copies
         nodes = np.zeros(len(labels), np.uint8)
         add_up(None, nodes, slopes, sums[:1])
         for count in 2 ** np.arange(model.shape.depth):
@@ -104,6 +113,18 @@ def _boost(
             log_odds[some] += model.values[model.tree - 1].take(nodes[some])
 
 
+def _merged(words: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray | None, ...]:
+    """Narrow rows once each, and how often they occur. Equal rows always have equal derivatives."""
+    if len(words) > _MOST_MERGED_WORDS:
+        return words, labels, None
+    order = np.lexsort((labels, *words))
+    words, labels = words.take(order, axis=1), labels.take(order)
+    fresh = np.ones(len(labels), bool)
+    fresh[1:] = (words[:, 1:] != words[:, :-1]).any(axis=0) | (labels[1:] != labels[:-1])
+    firsts = np.flatnonzero(fresh)
+    return words.take(firsts, axis=1), labels.take(firsts), np.diff(firsts, append=len(labels))
+
+
 def _mostly_inside(inside: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
     few = slice(None, None, len(nodes) // _ROWS_PER_GUESS + 1)
     return np.bincount(nodes[few], inside[few] - 0.5, count) > 0
