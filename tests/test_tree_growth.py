@@ -28,3 +28,11 @@ def test_equal_rows_are_worked_on_once_and_count_as_often_as_they_occur(monkeypa
     np.testing.assert_array_equal(model.splits, splits)
     np.testing.assert_allclose(model.values, values, atol=1e-5)
     assert sum(worked_on) <= model.shape.trees * 2 * sizes.prod()
+
+
+def test_models_with_more_rows_features_or_levels_start_first():
+    def model(depth, features, rows):
+        return GrowingModel(Boosting(10, depth, 0.1), np.arange(90) < features, rows, 1)
+
+    models = [model(2, 2, 300), model(2, 90, 300), model(6, 90, 300), model(6, 90, 400)]
+    assert by_models._longest_first(models).tolist() == [3, 2, 1, 0]
