@@ -7,6 +7,7 @@ from the tasks that bin them to the tasks that learn from them, and only trees a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -50,29 +51,33 @@ def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[Growin
                 block = {"words": [words.tobytes()], "labels": [labels[number, taught].tobytes()]}
                 yield pa.record_batch({"turn": np.int32([turn])} | block)
 
-    def grow(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        number = longest_first[key[0].as_py()]
-        model, filled = models[number], 0
-        bundles = bundlings[tuple(model.features)]
-        words = np.empty((bundles.width, model.labelled), np.uint64)
-        labels = np.empty(model.labelled, np.int8)
+    def receive(batches: Iterator[pa.RecordBatch]) -> dict[int, list[np.ndarray]]:
+        held, filled = {}, Counter()
         for block in (block for batch in batches for block in batch.to_struct_array()):
+            number = longest_first[block["turn"].as_py()]
+            count, width = models[number].labelled, bundlings[tuple(models[number].features)].width
+            if number not in held:
+                held[number] = np.empty((width, count), np.uint64), np.empty(count, np.int8)
             own = np.frombuffer(block["labels"].as_buffer(), np.int8)
             packed = np.frombuffer(block["words"].as_buffer(), np.uint64)
-            labels[filled : filled + len(own)] = own
-            words[:, filled : filled + len(own)] = packed.reshape(len(words), len(own))
-            filled += len(own)
-        layout = Histograms(model.features, sizes, nominal)
-        _boost(model, layout, bundles, *_merged(words[:, :filled], labels[:filled]))
-        trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
-        yield pa.record_batch({"model": [number]} | trees)
+            (words, labels), some = held[number], slice(filled[number], filled[number] + len(own))
+            words[:, some], labels[some] = packed.reshape(width, len(own)), own
+            filled[number] = some.stop
+        return {number: [part[..., : filled[number]] for part in held[number]] for number in held}
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (words, labels) in receive(batches).items():
+            model = models[number]
+            layout = Histograms(model.features, sizes, nominal)
+            _boost(model, layout, bundlings[tuple(model.features)], *_merged(words, labels))
+            trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
+            yield pa.record_batch({"model": [number]} | trees)
 
     blocks = binned.mapInArrow(deal, "turn int, words binary, labels binary")
     dealt = blocks.repartitionById(len(models), "turn")
     schema = "model long, splits array<int>, values array<float>"
-    grown = dealt.groupBy("turn").applyInArrow(grow, schema).toArrow()
+    # As a group, the blocks would be sorted and stay in memory beside their copy during training.
+    grown = dealt.mapInArrow(grow, schema).toArrow()
     for number, splits, values in grown.to_pandas().itertuples(index=False):
         models[number].splits.flat, models[number].values.flat = splits, values
 

@@ -3,11 +3,14 @@
 import numpy as np
 
 from propensa.models import by_models
+from propensa.models.binning import FeatureBins
+from propensa.models.boosting import Task, fit_boosters
 from propensa.models.bundles import Bundles
 from propensa.models.growth import GrowingModel
 from propensa.models.trees import Histograms, derivatives
 from propensa.settings import Boosting
 from tests.test_boosting import plain_boosting
+from tests.effort import measured
 
 
 def test_equal_rows_are_worked_on_once_and_count_as_often_as_they_occur(monkeypatch):
@@ -36,3 +39,16 @@ def test_models_with_more_rows_features_or_levels_start_first():
 
     models = [model(2, 2, 300), model(2, 90, 300), model(6, 90, 300), model(6, 90, 400)]
     assert by_models._longest_first(models).tolist() == [3, 2, 1, 0]
+
+
+def fit_stumps(spark):
+    rows = spark.range(0, 900, numPartitions=2).selectExpr("id % 3 AS a")
+    tasks = [Task(f"above_{n}", f"int(a > {n})", Boosting(1, 1, 0.5)) for n in range(2)]
+    return fit_boosters(rows, FeatureBins(["a"], [[0, 1]], {}), tasks).boosters
+
+
+def test_spark_holds_no_copy_of_the_rows_while_a_model_grows(spark):
+    with measured(spark) as effort:
+        stumps = fit_stumps(spark)
+    assert [model.trees.splits[0, 0, 2] for model in stumps.values()] == [2, 3]
+    assert effort.task_memory < 2**20
