@@ -59,16 +59,21 @@ def fit_boosters(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> E
     ]
 
     if row_count and bins.names:
-        binned = _binned_rows(rows, bins, tasks)
+        labelled = _labelled_vectors(rows, bins, tasks)
         if fits_broadcast(rows, task_bytes(bins, models)):
-            grow_by_models(binned, bins, models)
+            grow_by_models(labelled, bins, models)
         else:
-            grow_by_rows(binned, row_count, bins, models)
+            grow_by_rows(_binned_rows(labelled, bins), row_count, bins, models)
     boosters = [Booster(model.base, Trees(model.splits, model.values)) for model in models]
     return Ensemble(bins, {task.name: booster for task, booster in zip(tasks, boosters)})
 
 
-def _binned_rows(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> DataFrame:
+def _labelled_vectors(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> DataFrame:
+    labels = ", ".join(f"tinyint(coalesce({task.label}, {UNLABELLED}))" for task in tasks)
+    return rows.select(bins.vector().alias("vector"), F.expr(f"array({labels}) AS labels"))
+
+
+def _binned_rows(labelled: DataFrame, bins: FeatureBins) -> DataFrame:
     edges = bins.edges
 
     @F.arrow_udf("array<tinyint>")
@@ -76,5 +81,4 @@ def _binned_rows(rows: DataFrame, bins: FeatureBins, tasks: Sequence[Task]) -> D
         binned = to_bins(vectors, edges).T.ravel().view(np.int8)
         return pa.FixedSizeListArray.from_arrays(binned, len(edges)).cast(pa.list_(pa.int8()))
 
-    labels = ", ".join(f"tinyint(coalesce({task.label}, {UNLABELLED}))" for task in tasks)
-    return rows.select(bin_row(bins.vector()).alias("bins"), F.expr(f"array({labels}) AS labels"))
+    return labelled.select(bin_row("vector").alias("bins"), "labels")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from propensa.models.binning import FeatureBins, to_matrix
+from propensa.models.binning import FeatureBins, to_bins, to_matrix
 from propensa.models.bundles import Bundles, row_steps
 from propensa.models.growth import UNLABELLED, GrowingModel
 from propensa.models.trees import Histograms, derivatives
@@ -35,15 +35,16 @@ def task_bytes(bins: FeatureBins, models: Sequence[GrowingModel]) -> int:
     return max(model.labelled * width for model, width in zip(models, widths))
 
 
-def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel]) -> None:
-    """Finish the models on rows of ``bins`` and ``labels`` whose size the caller has checked."""
-    sizes, nominal = bins.sizes, bins.nominal
+def grow_by_models(rows: DataFrame, bins: FeatureBins, models: Sequence[GrowingModel]) -> None:
+    """Finish the models on rows of ``vector`` and ``labels`` whose size the caller has checked."""
+    edges, sizes, nominal = bins.edges, bins.sizes, bins.nominal
     longest_first = _longest_first(models)
     bundlings = {own: Bundles(own, sizes) for own in {tuple(model.features) for model in models}}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_bins, labels = map(to_matrix, batch.columns)
+            # Binning in a step of its own would give every task a second Python worker.
+            all_bins, labels = to_bins(batch["vector"], edges), to_matrix(batch["labels"])
             packed = {features: bundles.pack(all_bins) for features, bundles in bundlings.items()}
             for turn, number in enumerate(longest_first):
                 taught = labels[number] != UNLABELLED
@@ -73,7 +74,7 @@ def grow_by_models(binned: DataFrame, bins: FeatureBins, models: Sequence[Growin
             trees = {"splits": [model.splits.ravel()], "values": [model.values.ravel()]}
             yield pa.record_batch({"model": [number]} | trees)
 
-    blocks = binned.mapInArrow(deal, "turn int, words binary, labels binary")
+    blocks = rows.mapInArrow(deal, "turn int, words binary, labels binary")
     dealt = blocks.repartitionById(len(models), "turn")
     schema = "model long, splits array<int>, values array<float>"
     # As a group, the blocks would be sorted and stay in memory beside their copy during training.

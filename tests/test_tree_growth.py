@@ -9,8 +9,9 @@ from propensa.models.bundles import Bundles
 from propensa.models.growth import GrowingModel
 from propensa.models.trees import Histograms, derivatives
 from propensa.settings import Boosting
-from tests.test_boosting import plain_boosting
+from tests.compare import plan_of
 from tests.effort import measured
+from tests.test_boosting import plain_boosting
 
 
 def test_equal_rows_are_worked_on_once_and_count_as_often_as_they_occur(monkeypatch):
@@ -52,3 +53,16 @@ def test_spark_holds_no_copy_of_the_rows_while_a_model_grows(spark):
         stumps = fit_stumps(spark)
     assert [model.trees.splits[0, 0, 2] for model in stumps.values()] == [2, 3]
     assert effort.task_memory < 2**20
+
+
+def test_a_task_bins_and_deals_its_rows_in_one_python_worker(spark, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+
+    def watching(frame, to_arrow=frame_type.toArrow):
+        plans.append(plan_of(frame))
+        return to_arrow(frame)
+
+    monkeypatch.setattr(frame_type, "toArrow", watching)
+    fit_stumps(spark)
+    _, dealing = plans[-1].split("Exchange")
+    assert dealing.count("MapInArrow") + dealing.count("EvalPython") == 1
