@@ -17,6 +17,7 @@ from propensa.operators.skew import (
     Transform,
     by_group_size,
     key_sizes,
+    small_splits,
     task_count,
     task_rows,
 )
@@ -73,7 +74,8 @@ class Lanes:
         However often the result is read or collected, no event is shuffled again.
         """
         joined = finish(self.join(events, clients))
-        return checkpoint_buckets(joined, "lane", self._join_tasks(clients))
+        with small_splits(events.sparkSession):
+            return checkpoint_buckets(joined, "lane", self._join_tasks(clients))
 
     def collect(
         self, dealt: DataFrame, keys: Sequence[str], fields: Sequence[str], gathered: bool = False

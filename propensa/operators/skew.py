@@ -7,9 +7,10 @@ are for steps that must keep every event.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.sizes import row_bytes
@@ -33,6 +34,9 @@ _MOST_LANES = 20_000
 _MOST_TASK_ROWS = 2**18
 _FEWEST_TASK_ROWS = 2**15
 
+# Events take about ten times their size in Parquet while a task sorts them for a shuffle.
+_SPLIT_OPTION, _MOST_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 16 * 2**20
+
 
 def _option(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -59,6 +63,28 @@ def task_count(frame: DataFrame, rows: int) -> int:
     return max(math.ceil(rows / _MOST_TASK_ROWS), min(cores, rows // _FEWEST_TASK_ROWS), 2)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within this, jobs read files in pieces that a task can shuffle whole without spilling.
+
+    A task that feeds hundreds of partitions sorts all its rows first. A session that has smaller
+    pieces of its own keeps them.
+    """
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if to_bytes(spark.conf.get(_SPLIT_OPTION)) <= _MOST_SPLIT_BYTES:
+        yield
+        return
+    chosen = spark.conf.get(_SPLIT_OPTION, None)
+    spark.conf.set(_SPLIT_OPTION, _MOST_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SPLIT_OPTION)
+        else:
+            spark.conf.set(_SPLIT_OPTION, chosen)
+
+
 def key_sizes(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key with its number of events as ``busy_rows``."""
     return events.groupBy(*keys).agg(F.expr("count(*) AS busy_rows"))

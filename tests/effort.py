@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 @dataclass
 class Effort:
     rows_shuffled: int = 0
+    # The most rows that one task put into a shuffle.
+    task_rows_shuffled: int = 0
     # The most bytes that one task took to sort, join or aggregate.
     task_memory: int = 0
     # Per metric of a file scan: its name, the scanned location and its value.
@@ -61,7 +63,9 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
         for key, value in event.get("accumUpdates", []):
             totals[key] = value
         if task := event.get("Task Metrics"):
-            effort.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            shuffled = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            effort.rows_shuffled += shuffled
+            effort.task_rows_shuffled = max(effort.task_rows_shuffled, shuffled)
             effort.task_memory = max(effort.task_memory, task["Peak Execution Memory"])
             for update in event["Task Info"]["Accumulables"]:
                 if update.get("Metadata") == "sql":
