@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.operators.skew import Lookup, key_sizes, task_count, task_rows
+from propensa.operators.skew import Lookup, key_sizes, small_splits, task_count, task_rows
 from propensa.plans.features import client_feature_table
 from propensa.plans.sequences import client_event_sequences
 from propensa.session import concurrently
@@ -46,7 +46,8 @@ def store_by_client(spark: SparkSession, input_dir: str, output_dir: str) -> str
         shares = (busy.join(tables[kind], how, busy) for how in ("left_anti", "left_semi"))
         layout.write(kind, *shares)
 
-    concurrently(spark, *(partial(write, kind) for kind in tables))
+    with small_splits(spark):
+        concurrently(spark, *(partial(write, kind) for kind in tables))
     layout.finish(spark)
     return folder
 

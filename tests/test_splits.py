@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from propensa.columns import CLIENT
+from propensa.jobs.bucketing import store_by_client
 from propensa.operators import skew
 from propensa.operators.sequences import Lanes
 from propensa.sources.extracts import Extracts
@@ -44,3 +45,10 @@ def test_events_are_gathered_piece_by_piece(spark, delivery):
     assert gathered.count() == ROWS
     assert effort.task_rows_shuffled <= ROWS / 4
     assert spark.conf.get(SPLIT_BYTES, None) is None
+
+
+def test_a_delivery_is_dealt_into_buckets_piece_by_piece(spark, delivery, tmp_path):
+    with measured(spark) as effort:
+        stored = store_by_client(spark, delivery, tmp_path / "stored")
+    assert Extracts(spark, stored).transactions.count() == ROWS
+    assert effort.task_rows_shuffled <= ROWS / 4
