@@ -27,6 +27,7 @@ from propensa.operators.event_sample import (
 )
 from propensa.operators.geo import first_cells, location_features, modal_cells, with_capped_cell
 from propensa.operators.quantiles import bin_table, exact_edges
+from propensa.operators.skew import small_splits
 from propensa.operators.snapshots import known_events, tabular_snapshots
 from propensa.operators.target_encoding import TargetEncoder, TargetEncoding
 from propensa.settings import DEFAULTS, Settings
@@ -107,7 +108,8 @@ def field_dictionaries(
 ) -> DataFrame:
     """The frequency-rank dictionary of every field that the sequence model reads."""
     events = snapshot_events(Extracts(spark, input_dir), settings)
-    return fit_event_encoder(events, settings).dictionary
+    with small_splits(spark):
+        return fit_event_encoder(events, settings).dictionary
 
 
 def encode_new_transactions(

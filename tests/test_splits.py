@@ -7,6 +7,7 @@ from propensa.columns import CLIENT
 from propensa.jobs.bucketing import store_by_client
 from propensa.operators import skew
 from propensa.operators.sequences import Lanes
+from propensa.plans.encoding import field_dictionaries
 from propensa.sources.extracts import Extracts
 from tests.deliveries import event, flags, write_delivery
 from tests.effort import measured
@@ -52,3 +53,11 @@ def test_a_delivery_is_dealt_into_buckets_piece_by_piece(spark, delivery, tmp_pa
         stored = store_by_client(spark, delivery, tmp_path / "stored")
     assert Extracts(spark, stored).transactions.count() == ROWS
     assert effort.task_rows_shuffled <= ROWS / 4
+
+
+def test_dictionaries_are_fitted_piece_by_piece(spark, set_conf, delivery):
+    set_conf({skew.BROADCAST_BYTES: 500})
+    with measured(spark) as effort:
+        counts = {row.row_count for row in field_dictionaries(spark, delivery).collect()}
+    assert counts == {ROWS}
+    assert effort.task_rows_shuffled <= ROWS / 4 < ROWS <= effort.rows_shuffled
