@@ -7,7 +7,7 @@ from propensa.models import by_models
 from propensa.models.bin_index import BinIndex
 from propensa.models.bundles import Bundles
 from propensa.models.growth import GrowingModel
-from propensa.models.trees import Histograms, derivatives
+from propensa.models.trees import Histograms, Split, derivatives
 from propensa.settings import Boosting
 
 SIZES = np.array([64, 2, 127, 64, 5, 32, 9, 3, 12, 2])
@@ -69,3 +69,26 @@ def test_no_root_is_added_up_from_the_packed_rows(monkeypatch):
 
     monkeypatch.setattr(Bundles, "add_up", below_root)
     assert grown(Boosting(3, 2, 0.5), 20_000).finished
+
+
+def test_the_index_answers_every_question_as_the_bins_do():
+    layout, bundles, bins, _ = gappy_rows(20_000)
+    index = BinIndex.if_small(layout, bundles, bundles.pack(bins))
+    for feature in layout.features:
+        for last in range(SIZES[feature]):
+            for low in (0, last):
+                answers = index.inside(Split(0, feature, low, last + 1, None))
+                assert (answers == ((low <= bins[feature]) & (bins[feature] <= last))).all()
+
+
+def test_more_trees_unpack_no_more_features(monkeypatch):
+    def counting(self, words, feature, bins=Bundles.bins):
+        unpacked[-1] += words.shape[1]
+        return bins(self, words, feature)
+
+    unpacked = []
+    monkeypatch.setattr(Bundles, "bins", counting)
+    for trees in (1, 5):
+        unpacked.append(0)
+        grown(Boosting(trees, 3, 0.5), 20_000)
+    assert unpacked[0] == unpacked[1]
