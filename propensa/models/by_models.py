@@ -19,6 +19,7 @@ from propensa.models.bin_index import BinIndex
 from propensa.models.binning import FeatureBins, to_bins, to_matrix
 from propensa.models.bundles import Bundles, row_steps
 from propensa.models.growth import UNLABELLED, GrowingModel
+from propensa.models.paired_rows import PairedRows
 from propensa.models.trees import Histograms, Split, derivatives
 
 # With fewer rows a leaf, taking the margins of bundles costs more than bundling saves.
@@ -99,7 +100,7 @@ def _boost(
     copies: np.ndarray | None = None,
 ) -> None:
     index, steps = BinIndex.if_small(layout, bundles, words), row_steps(len(labels))
-    add_up = _adding(layout, bundles, words, model.shape.depth)
+    add_up = _adding(layout, bundles, words, model.shape.depth, below_root=bool(index))
     log_odds, slopes = np.full(len(labels), model.base), np.empty(len(labels), complex)
     sums = np.empty((2 ** (model.shape.depth - 1), len(layout.owners)), complex)
     while not model.finished:
@@ -151,9 +152,16 @@ def _mostly_inside(inside: np.ndarray, nodes: np.ndarray, count: int) -> np.ndar
     return np.bincount(nodes[few], inside[few] - 0.5, count) > 0
 
 
-def _adding(layout: Histograms, bundles: Bundles, words: np.ndarray, depth: int) -> Callable:
-    """:meth:`Bundles.add_up` for these rows, or its equal if they would leave most cells empty."""
+def _adding(
+    layout: Histograms, bundles: Bundles, words: np.ndarray, depth: int, below_root: bool
+) -> Callable:
+    """:meth:`Bundles.add_up` for these rows, or an equal that is faster for them.
+
+    There is one for nodes ``below_root`` only, and one for rows that would leave most cells empty.
+    """
     if words.shape[1] >= _FEWEST_LEAF_ROWS * 2**depth:
+        if below_root and PairedRows.suits(layout, bundles):
+            return PairedRows(layout, bundles, words).add_up
         return partial(bundles.add_up, layout, words)
     cells = layout.cells(bundles.unpack(words, layout.features))
 

@@ -66,6 +66,12 @@ def narrowed(slopes: np.ndarray) -> np.ndarray:
     return (units[::2] << _HESSIAN_BITS) + units[1::2]
 
 
+def narrowing_parts(slopes: np.ndarray) -> int:
+    """Into how many equal parts to cut these rows, so that each can most likely be narrowed."""
+    # A row's Hessian is at most a quarter. Heavier ones stand for many rows and are not worth it.
+    return int(min(slopes.imag.sum(), len(slopes) / 4) / (0.9 * _MOST_HESSIAN)) + 1
+
+
 def widened(sums: np.ndarray) -> np.ndarray:
     """Sums of :func:`narrowed` derivatives as complex numbers again."""
     if np.iscomplexobj(sums):

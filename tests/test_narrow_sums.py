@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from propensa.models.trees import derivatives, narrowed, widened
+from propensa.models.trees import derivatives, narrowed, narrowing_parts, widened
 
 
 def random_slopes(rows):
@@ -27,3 +27,10 @@ def test_no_sum_overflows(slope, rows):
 def test_gradients_that_cancel_in_the_total_do_not_hide_an_overflow():
     slopes = np.repeat([1 + 0j, -1 + 0j], 5000)
     np.testing.assert_array_equal(widened(narrowed(slopes).cumsum()), slopes.cumsum())
+
+
+def test_too_many_rows_are_cut_into_parts_that_can_be_narrowed():
+    slopes = random_slopes(50_000)
+    assert np.iscomplexobj(narrowed(slopes))
+    parts = np.array_split(slopes, narrowing_parts(slopes))
+    assert not any(np.iscomplexobj(narrowed(part)) for part in parts)
